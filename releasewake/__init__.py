@@ -1,3 +1,10 @@
 """Spark jobs that measure how activity in online communities changes around a release date."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run in tasks travel with them, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,15 +1,25 @@
-"""Running independent Spark actions side by side."""
+"""Keeping the whole cluster busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
 T = TypeVar("T")
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are few but costly to process, which Spark would put in few tasks."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run the actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -1,7 +1,7 @@
 """Tail probabilities for hypothesis tests. They run once per test, after all aggregation."""
 
 import math
-from functools import lru_cache
+from functools import cache
 from itertools import accumulate
 
 import pandas as pd
@@ -35,7 +35,6 @@ def snap_to_zero(value: Column) -> Column:
     return F.when(F.abs(value) <= _NUMERICAL_NOISE, 0.0).otherwise(value)
 
 
-@lru_cache(maxsize=65_536)
 def _u_lower_tail(smaller: int, larger: int, u: int) -> float:
     """P(U <= u) for tie-free samples, from the Gaussian binomial coefficient's expansion."""
     if u >= smaller * larger:
@@ -54,9 +53,10 @@ def _u_lower_tail(smaller: int, larger: int, u: int) -> float:
 @F.pandas_udf(DoubleType())
 def exact_u_lower_tail(smaller: pd.Series, larger: pd.Series, u: pd.Series) -> pd.Series:
     """The exact Mann-Whitney P(U <= u) for two sample sizes; null where ``u`` is null."""
+    lower_tail = cache(_u_lower_tail)
     return pd.Series(
         [
-            None if pd.isna(statistic) else _u_lower_tail(int(m), int(n), int(statistic))
+            None if pd.isna(statistic) else lower_tail(int(m), int(n), int(statistic))
             for m, n, statistic in zip(smaller, larger, u)
         ],
         dtype="float64",

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructType
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _END_KEY = "releasewake: end of text"
+_ANY_FRACTION = r":\s*+-?\d++[.eE]"
 _FRACTIONAL_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
 
 
@@ -41,7 +42,9 @@ def parse_record(line: Column, schema: StructType) -> Column:
     """
     names = "|".join(re.escape(field.name) for field in schema if field.dataType == StringType())
     number_field = rf'("(?:{names})"\s*:\s*)({_FRACTIONAL_NUMBER})'
-    return parse_object(F.regexp_replace(line, number_field, '$1"$2"'), schema)
+    quoted = F.regexp_replace(line, number_field, '$1"$2"')
+    text = F.when(~is_json_object(line), None).when(line.rlike(_ANY_FRACTION), quoted)
+    return F.from_json(text.otherwise(line), schema, STRICT_JSON)
 
 
 def top_level_fields(text: Column) -> Column:

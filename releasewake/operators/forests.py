@@ -6,38 +6,42 @@ majority in a reply tree, take no part in the passes. A pass in which no node re
 shows that all remaining nodes lead into cycles.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasewake.operators.joins import lookup
+from releasewake.operators.joins import lookup, prefilter
 from releasewake.sources.scratch import Checkpoint, materialize
 
 
 def node_depths(nodes: DataFrame) -> DataFrame:
-    """Each ``id`` with its ``depth`` and the whole row of its ``root`` as a struct.
+    """Each ``id`` with its ``depth`` and its ``root``, a struct of that node's other columns.
 
     A root is a node whose parent is null or not in the forest. Both results are null for a node
     that leads into a cycle.
     """
-    forest = _with_child_counts(nodes)
+    forest = materialize(nodes)
     start = forest.select(
         "id",
-        F.struct(*nodes.columns).alias("root"),
+        F.struct(*nodes.drop("parent").columns).alias("root"),
         F.lit(0).cast("long").alias("depth"),
         F.col("parent").alias("ancestor"),
-        "n_children",
-    )
-    inner = _double_until_settled(
-        start.where(F.col("n_children") > 0).drop("n_children"),
-        lambda state, _: _climb(state, state),
-    )
-    leaves = _climb(start.where(F.col("n_children") == 0), inner)
-    is_settled = F.col("ancestor").isNull()
-    return inner.unionByName(leaves).select(
-        "id", *(F.when(is_settled, F.col(name)).alias(name) for name in ("root", "depth"))
     )
+    is_open, n_open = F.col("ancestor").isNotNull(), F.count("ancestor")
+    parents = forest.select(F.col("parent").alias("id")).distinct()
+    climbing = Checkpoint(start.join(parents, "id", "left_semi"), n_open=n_open)
+    # A node that has reached its root stays in the table of that pass and is not written again.
+    passes, n_open_before = [climbing], None
+    while climbing.totals["n_open"] not in (0, n_open_before):
+        n_open_before, waiting = climbing.totals["n_open"], climbing.rows.where(is_open)
+        known = Checkpoint.union(passes).where(~is_open).union(waiting)
+        wanted = prefilter(known, waiting.select(F.col("ancestor").alias("id")), "id")
+        climbing = Checkpoint(_climb(waiting, wanted), n_open=n_open)
+        passes.append(climbing)
+
+    settled = Checkpoint.union(passes).where(~is_open)
+    replies = _climb(start.where(is_open), settled.union(climbing.rows.where(is_open)))
+    results = (F.when(~is_open, F.col(name)).alias(name) for name in ("root", "depth"))
+    return start.where(~is_open).union(replies).select("id", *results)
 
 
 def subtree_sizes(nodes: DataFrame) -> DataFrame:
@@ -45,33 +49,20 @@ def subtree_sizes(nodes: DataFrame) -> DataFrame:
 
     Nodes that lead into a cycle are left out.
     """
-    start = (
-        _with_child_counts(nodes.select("id", "parent"))
-        .where(F.col("n_children") > 0)
-        .withColumnRenamed("parent", "ancestor")
-        .withColumns({"n_descendants": F.col("n_children"), "height": F.lit(1).cast("long")})
+    forest = materialize(nodes.select("id", F.col("parent").alias("ancestor")))
+    parents = forest.groupBy(F.col("ancestor").alias("id")).agg(
+        F.count("*").alias("n_children"),
+        F.count("*").alias("n_descendants"),
+        F.lit(1).cast("long").alias("height"),
     )
-    return _double_until_settled(start, _gather).where(F.col("ancestor").isNull()).drop("ancestor")
-
-
-def _with_child_counts(nodes: DataFrame) -> DataFrame:
-    nodes = materialize(nodes)
-    children = nodes.groupBy(F.col("parent").alias("id")).agg(F.count("*").alias("n_children"))
-    return materialize(nodes.join(children, "id", "left").fillna(0, ["n_children"]))
-
-
-def _double_until_settled(
-    start: DataFrame, step: Callable[[DataFrame, int], DataFrame]
-) -> DataFrame:
-    """Apply ``step(state, stride)`` with strides 1, 2, 4, ... while ancestors keep running out."""
     n_open = F.count("ancestor")
-    state = Checkpoint(step(start, 1), n_open=n_open)
-    stride, n_open_before = 2, None
+    state = Checkpoint(forest.join(parents, "id"), n_open=n_open)
+    stride, n_open_before = 1, None
     while state.totals["n_open"] not in (0, n_open_before):
         n_open_before = state.totals["n_open"]
-        state = state.advance(step(state.rows, stride), n_open=n_open)
+        state = state.advance(_gather(state.rows, stride), n_open=n_open)
         stride *= 2
-    return state.rows
+    return state.rows.where(F.col("ancestor").isNull()).drop("ancestor")
 
 
 def _with_ancestor_row(state: DataFrame, known: DataFrame, *columns: str) -> DataFrame:

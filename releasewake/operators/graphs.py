@@ -1,19 +1,23 @@
 """Iterative algorithms on graphs given as edge tables with the columns ``src`` and ``dst``.
 
-Every pass is saved to the shared checkpoint folder, so plans stay short and a lost executor costs
-one pass at most. No node's neighbours are ever collected: hubs are summed before each shuffle and
-split in each join.
+Progress is saved to the shared checkpoint folder every few passes, so plans stay short and a lost
+executor costs little. No node's neighbours are ever collected: hubs are summed before each shuffle
+and split in each join. Where a table holds many networks, ``keys`` tell them apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasewake.operators.joins import lookup, splits_needed
+from releasewake.operators.joins import lookup, repeated_lookup
 from releasewake.sources.scratch import Checkpoint, materialize
 
+_PASSES_PER_CHECKPOINT = 5
+_PEELS_PER_CHECKPOINT = 3
+# The number of a stand-in for all nodes without outgoing edges; real nodes count from 0.
+_DEAD_ENDS = -1
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge as it stands and reversed, with its other columns."""
@@ -22,53 +26,73 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(*edges.drop("src", "dst").columns, ends)
 
 
+def with_both_ends(edges: DataFrame, nodes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Keep the edges between the given nodes, adding their rows as ``source`` and ``target``."""
+    details = F.struct(*nodes.drop(*keys, "node").columns)
+    joined = edges
+    for end, name in {"src": "source", "dst": "target"}.items():
+        described = nodes.select(*keys, F.col("node").alias(end), details.alias(name))
+        joined = lookup(joined, described, [*keys, end], skewed_like=edges)
+    return joined
+
+
+def _numbered_nodes(edges: DataFrame, keys: Sequence[str] = ()) -> Checkpoint:
+    """Each ``node`` with its degrees and a ``number``, which is far cheaper to shuffle."""
+    return Checkpoint(
+        edges.select(*keys, F.posexplode(F.array("dst", "src")).alias("is_out", "node"))
+        .groupBy(*keys, "node")
+        .agg(F.sum(1 - F.col("is_out")).alias("in_degree"), F.sum("is_out").alias("out_degree"))
+        .withColumn("number", F.monotonically_increasing_id()),
+        n_nodes=F.count("*"),
+        n_dead_ends=F.count(F.when(F.col("out_degree") == 0, 1)),
+    )
+
+
+def _iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], passes: int) -> DataFrame:
+    """Apply a step that reads its input only once, saving the state now and then and at the end."""
+    state, saved = start, None
+    for done in range(1, passes + 1):
+        state = step(state)
+        if done % _PASSES_PER_CHECKPOINT == 0 or done == passes:
+            saved = saved.advance(state) if saved else Checkpoint(state)
+            state = saved.rows
+    return state
+
+
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``node`` of distinct directed edges with ``in_degree``, ``out_degree`` and ``rank``.
 
-    Ranks start equal and always add up to 1: a node without outgoing edges gives to all nodes.
-    The edges are partitioned once, so an iteration shuffles only one value per node and the
-    pre-summed contributions.
+    Ranks start equal and always add up to 1, because a dead end gives to all nodes. One stand-in
+    node receives a copy of whatever the dead ends do and passes it on for them (Ipsen and Selee,
+    2007), so that an iteration is a single join and sum.
     """
     edges = materialize(edges)
-    ends = edges.select(F.posexplode(F.array("dst", "src")).alias("is_out", "node"))
-    degrees = ends.groupBy("node").agg(
-        F.sum(1 - F.col("is_out")).alias("in_degree"), F.sum("is_out").alias("out_degree")
-    )
-    is_dead_end = F.col("out_degree") == 0
-    nodes = Checkpoint(degrees, n=F.count("*"), n_dead_ends=F.count(F.when(is_dead_end, 1)))
-    even_share = 1 / max(nodes.totals["n"], 1)
-
-    splits = splits_needed(edges, F.col("out_degree"))
-    hubs = nodes.rows.where(splits > 1).select(F.col("node").alias("src"), splits.alias("splits"))
-    split = F.coalesce(F.pmod(F.hash("dst"), F.col("splits")), F.lit(0))
-    links = (
-        lookup(edges, hubs, "src", "left")
-        .select("src", split.alias("split"), "dst")
-        .repartition("src", "split")
-        .sortWithinPartitions("src", "split")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = _numbered_nodes(edges)
+    stand_in = F.lit(_DEAD_ENDS).cast("long")
+
+    def even_share(node: str) -> Column:
+        n_represented = F.when(F.col(node) == stand_in, nodes.totals["n_dead_ends"]).otherwise(1)
+        return n_represented / max(nodes.totals["n_nodes"], 1)
+
+    receivers = F.array(F.col("target.number"), F.when(F.col("target.out_degree") == 0, stand_in))
+    along_edges = with_both_ends(edges, nodes.rows.drop("in_degree")).select(
+        F.col("source.number").alias("src"),
+        F.explode(receivers).alias("dst"),
+        (1 / F.col("source.out_degree")).alias("share"),
     )
-    stranded = F.coalesce(F.sum(F.when(is_dead_end, F.col("rank"))), F.lit(0.0))
-    state = Checkpoint(nodes.rows.withColumn("rank", F.lit(even_share)), stranded=stranded)
-    try:
-        for _ in range(iterations):
-            shares = state.rows.where(~is_dead_end).select(
-                F.col("node").alias("src"),
-                F.explode(F.sequence(F.lit(0), splits - 1)).alias("split"),
-                (damping * F.col("rank") / F.col("out_degree")).alias("rank"),
-            )
-            received = links.join(shares, ["src", "split"]).select(F.col("dst").alias("node"), "rank")
-            base = (1 - damping + damping * state.totals["stranded"]) * even_share
-            ranks = (
-                state.rows.withColumn("rank", F.lit(base))
-                .unionByName(received, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*(F.sum(name).alias(name) for name in ("in_degree", "out_degree", "rank")))
-            )
-            state = state.advance(ranks, stranded=stranded)
-    finally:
-        links.unpersist()
-    return state.rows
+    everyone = nodes.rows.select("number").union(edges.sparkSession.range(1).select(stand_in))
+    from_dead_ends = everyone.select(stand_in, "number", even_share("number"))
+
+    with repeated_lookup(along_edges.dropna().union(from_dead_ends), "src") as send:
+
+        def step(ranks: DataFrame) -> DataFrame:
+            received = F.sum(F.col("rank") * F.col("share"))
+            rank = damping * received + (1 - damping) * even_share("dst")
+            return send(ranks).groupBy("dst").agg(rank).toDF("src", "rank")
+
+        start = everyone.select("number", even_share("number")).toDF("src", "rank")
+        ranks = _iterate(start, step, iterations)
+    return nodes.rows.join(ranks.toDF("number", "rank"), "number").drop("number")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -109,50 +133,54 @@ def _small_star(downward: DataFrame) -> DataFrame:
 
 
 def k_core(ties: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """The ties within each network's k-core, the largest part where all have ``k`` neighbours.
+    """Find each network's k-core, the largest part in which all nodes have ``k`` neighbours.
 
-    ``ties`` holds each undirected edge once, and ``keys`` tell the networks apart. Nodes with too
-    few neighbours are peeled off until none is left.
+    ``ties`` holds each undirected edge once. Nodes with too few neighbours are peeled off until
+    none is left. Returns the keys, ``node``, ``degree`` and ``core_degree``, the number of
+    neighbours within the core, which is null for a node outside it.
     """
-    n_ties = F.count("*")
-    state, n_before = Checkpoint(ties, n_ties=n_ties), None
-    while state.totals["n_ties"] not in (0, n_before):
-        n_before = state.totals["n_ties"]
-        degrees = both_directions(state.rows).groupBy(*keys, "src").count()
-        strong = degrees.where(F.col("count") >= k).drop("count")
-        kept = lookup(state.rows, strong, [*keys, "src"], "left_semi")
-        kept = lookup(kept, strong.withColumnRenamed("src", "dst"), [*keys, "dst"], "left_semi")
-        state = state.advance(kept, n_ties=n_ties)
-    return state.rows
-
-
-def propagate_labels(ties: DataFrame, keys: Sequence[str], max_passes: int = 10) -> DataFrame:
+
+    def strong_nodes(arcs: DataFrame) -> DataFrame:
+        return arcs.groupBy("src").count().where(F.col("count") >= k).toDF("number", "core_degree")
+
+    ties = materialize(ties)
+    degree = (F.col("in_degree") + F.col("out_degree")).alias("degree")
+    nodes = _numbered_nodes(ties, keys).rows.select(*keys, "node", "number", degree)
+    candidates = with_both_ends(ties, nodes.where(F.col("degree") >= k).drop("degree"), keys)
+    arcs = both_directions(candidates.select("source.number", "target.number").toDF("src", "dst"))
+
+    n_arcs = F.count("*")
+    state, n_before = Checkpoint(arcs, n_arcs=n_arcs), None
+    while state.totals["n_arcs"] not in (0, n_before):
+        n_before, arcs = state.totals["n_arcs"], state.rows
+        for _ in range(_PEELS_PER_CHECKPOINT):
+            strong = strong_nodes(arcs).select("number")
+            arcs = lookup(state.rows, strong.toDF("dst"), "dst", "left_semi")
+        arcs = lookup(arcs, strong.toDF("src"), "src", "left_semi", skewed_like=state.rows)
+        state = state.advance(arcs, n_arcs=n_arcs)
+    return nodes.join(strong_nodes(state.rows), "number", "left").drop("number")
+
+
+def propagate_labels(ties: DataFrame, keys: Sequence[str], passes: int = 5) -> DataFrame:
     """Cluster each network by label propagation (Raghavan, Albert and Kumara, 2007).
 
-    ``ties`` holds each undirected edge once, with a ``weight``. In every pass a node adopts the
-    label with most weight around it, the smallest on a draw. It also votes for its own label with
-    the weight of its strongest tie, which keeps neighbours from swapping labels forever. Returns
-    the keys, ``node`` and ``label``.
+    ``ties`` holds each undirected edge once, with a whole ``weight``. In every pass a node adopts
+    the label with most weight around it, the greatest on a draw. It also votes for its own label
+    with the weight of its strongest tie, which keeps neighbours from swapping labels forever.
+    Labels are hashes of names, so the result is repeatable. Returns the keys, ``node``, ``label``.
     """
-    src, label = F.col("src"), F.col("label")
-    arcs = both_directions(ties)
-    loops = arcs.groupBy(*keys, src).agg(F.max("weight").alias("weight")).withColumn("dst", src)
-    voters = materialize(arcs.unionByName(loops))
-
-    def elect(votes: DataFrame) -> DataFrame:
-        return (
-            votes.groupBy(*keys, "dst", label)
-            .agg((-F.sum("weight")).alias("against"), F.max(src == F.col("dst")).alias("is_own"))
-            .groupBy(*keys, F.col("dst").alias("src"))
-            .agg(F.min(F.struct("against", label, "is_own")).alias("winner"))
-            .select(*keys, src, "winner.label", "winner.is_own")
-        )
+    nodes = _numbered_nodes(ties, keys).rows.select(*keys, "node", "number")
+    numbered = with_both_ends(ties, nodes, keys).select("weight", "source.number", "target.number")
+    arcs = both_directions(materialize(numbered.toDF("weight", "src", "dst")))
+    loops = arcs.groupBy("src").agg(F.max("weight").alias("weight")).withColumn("dst", F.col("src"))
+
+    with repeated_lookup(arcs.unionByName(loops), "src") as send:
+
+        def step(labels: DataFrame) -> DataFrame:
+            votes = send(labels).groupBy("dst", "label").agg(F.sum("weight").alias("votes"))
+            standing = F.col("votes") + F.col("label") / 2.0**65
+            return votes.groupBy("dst").agg(F.max_by("label", standing)).toDF("src", "label")
 
-    n_changed = F.count(F.when(~F.col("is_own"), 1))
-    state = Checkpoint(elect(voters.withColumn("label", src)), n_changed=n_changed)
-    for _ in range(max_passes - 1):
-        if state.totals["n_changed"] == 0:
-            break
-        votes = lookup(voters, state.rows.drop("is_own"), [*keys, "src"])
-        state = state.advance(elect(votes), n_changed=n_changed)
-    return state.rows.select(*keys, src.alias("node"), label)
+        start = nodes.select("number", F.xxhash64("node")).toDF("src", "label")
+        labels = _iterate(start, step, passes)
+    return nodes.join(labels.toDF("number", "label"), "number").drop("number")

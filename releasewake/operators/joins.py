@@ -1,13 +1,18 @@
 """Joins of a large table, in which one key may hold a large share of the rows, to a keyed one."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from releasewake.concurrency import shuffle_tasks
+from releasewake.sources.scratch import Checkpoint
+
 # The session setting for how many rows of one key a join task takes before the key is split.
 ROWS_PER_SPLIT_SETTING = "spark.releasewake.join.rowsPerSplit"
-DEFAULT_ROWS_PER_SPLIT = 100_000
+DEFAULT_ROWS_PER_SPLIT = 50_000
 
 # Any key beyond the largest thousand holds under 0.1% of the rows and is joined unsplit.
 MAX_HOT_KEYS = 1_000
@@ -21,16 +26,18 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def splits_needed(table: DataFrame, n_rows: Column) -> Column:
-    """Over how many tasks of the table's session a key with ``n_rows`` rows should be spread."""
-    conf = table.sparkSession.conf
-    rows_per_split = int(conf.get(ROWS_PER_SPLIT_SETTING, str(DEFAULT_ROWS_PER_SPLIT)))
-    n_tasks = int(conf.get("spark.sql.shuffle.partitions"))
-    return F.least(F.ceil(n_rows / rows_per_split), F.lit(4 * n_tasks)).cast("int")
+def splits_needed(spark: SparkSession, n_rows: Column) -> Column:
+    """Over how many tasks a key with ``n_rows`` rows should be spread."""
+    wanted = F.ceil(n_rows / _rows_per_split(spark))
+    return F.least(wanted, F.lit(4 * shuffle_tasks(spark))).cast("int")
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension with few rows per key, never sending a hot key to one task.
 
@@ -40,27 +47,44 @@ def lookup(
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        skewed_like: A table with the same hot keys as ``facts`` that is cheaper to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join.")
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
+    hot = None if facts.isStreaming else _hot_keys(skewed_like or facts, keys)
+    joined = _deal(facts, hot, keys).join(_copy(dimension, hot, keys), [*keys, "_split"], how)
+    return joined.drop("_split")
 
-    if facts.isStreaming:
-        facts = facts.withColumn("_splits", F.lit(STREAM_SPLITS))
-        dimension = dimension.withColumn("_splits", F.lit(STREAM_SPLITS))
-    else:
-        hot = F.broadcast(_hot_keys(facts, keys))
-        facts, dimension = facts.join(hot, keys, "left"), dimension.join(hot, keys, "left")
-    splits = F.coalesce("_splits", F.lit(1))
-    # A row's input partition is the same when its task is retried, and tells exact copies apart.
-    # Rows with a null key match nothing, so they can go anywhere.
-    origin = F.spark_partition_id()
-    has_null_key = F.greatest(F.lit(False), *(F.isnull(key) for key in keys))
-    dealt = facts.withColumn("_split", F.when(has_null_key, origin).otherwise(origin % splits))
-    copied = dimension.withColumn("_split", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return dealt.join(copied.drop("_splits"), [*keys, "_split"], how).drop("_split", "_splits")
+
+@contextmanager
+def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Prepare facts for many inner `lookup` calls, each of which shuffles only its dimension.
+
+    Yields the function that takes a dimension. The facts are cached in their join partitions and
+    backed by a scratch table, from which a lost executor's share is rebuilt.
+    """
+    spark, keys = facts.sparkSession, [key]
+    saved = Checkpoint(facts, n_rows=F.count("*"))
+    hot = Checkpoint(_hot_keys(saved.rows, keys), n_keys=F.count("*"))
+    is_skewed = hot.totals["n_keys"] > 0
+    on = [key, "_split"] if is_skewed else keys
+    n_tasks = min(math.ceil((saved.totals["n_rows"] + 1) / _rows_per_split(spark)), shuffle_tasks(spark))
+    dealt = _deal(saved.rows, hot.rows, keys) if is_skewed else saved.rows
+    placed = dealt.repartition(n_tasks, *on).sortWithinPartitions(on).persist()
+
+    def join(dimension: DataFrame) -> DataFrame:
+        copied = _copy(dimension, hot.rows, keys) if is_skewed else dimension
+        return placed.join(copied.repartition(n_tasks, *on).hint("merge"), on).drop("_split")
+
+    try:
+        yield join
+    finally:
+        placed.unpersist()
+        saved.discard()
+        hot.discard()
 
 
 def prefilter(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -72,14 +96,42 @@ def prefilter(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return facts.join(F.broadcast(wanted), key, "left_semi") if fits_broadcast(wanted) else facts
 
 
+def _rows_per_split(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_SPLIT_SETTING, str(DEFAULT_ROWS_PER_SPLIT)))
+
+
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     return (
         facts.dropna(subset=keys)
         .groupBy(*keys)
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_splits", splits_needed(facts, F.col("_rows")))
+        .withColumn("_splits", splits_needed(facts.sparkSession, F.col("_rows")))
         .where(F.col("_splits") > 1)
         .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
         .drop("_rows")
     )
+
+
+def _with_splits(rows: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
+    if hot is None:
+        return rows.withColumn("_splits", F.lit(STREAM_SPLITS))
+    return rows.join(F.broadcast(hot), keys, "left").fillna(1, ["_splits"])
+
+
+def _deal(facts: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Give each fact one ``_split`` of its key, chosen by its input partition.
+
+    That tells exact copies apart and is the same again when a task is retried. Rows with a null
+    key match nothing, so they can go anywhere.
+    """
+    origin = F.spark_partition_id()
+    has_null_key = F.greatest(F.lit(False), *(F.isnull(key) for key in keys))
+    split = F.when(has_null_key, origin).otherwise(origin % F.col("_splits"))
+    return _with_splits(facts, hot, keys).withColumn("_split", split).drop("_splits")
+
+
+def _copy(dimension: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Repeat each dimension row for every ``_split`` of its key."""
+    every_split = F.explode(F.sequence(F.lit(0), F.col("_splits") - 1))
+    return _with_splits(dimension, hot, keys).withColumn("_split", every_split).drop("_splits")

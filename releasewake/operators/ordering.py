@@ -61,20 +61,24 @@ def max_before(
 
 
 def as_of(probes: DataFrame, events: DataFrame, key: str, forward: bool = False) -> DataFrame:
-    """Add to each probe the nearest row of ``events`` with the same key, as a struct ``event``.
+    """Add to each probe the ``event_time`` of the nearest event with the same key, if any.
 
     Both tables have a ``time`` in epoch seconds, and ``events`` has one row per key and time. The
     nearest event is the latest one strictly before the probe, or, looking ``forward``, the
     earliest one not before it. The work stays linear even if a key is hot on both sides.
     """
-    moment = -F.col("time") if forward else F.col("time")
-    event = F.struct(moment.alias("_moment"), *events.drop(key).columns).alias("_event")
-    timeline = probes.unionByName(events.select(key, "time", event), allowMissingColumns=True)
-    is_probe = F.col("_event").isNull()
+    direction = -1 if forward else 1
+    moment, is_probe = direction * F.col("time"), F.col("_event").isNull()
+    timeline = probes.unionByName(
+        events.select(key, "time", moment.alias("_event")), allowMissingColumns=True
+    )
     order = [moment, is_probe if forward else ~is_probe]
     band = F.floor(moment / _SECONDS_PER_BAND)
-    scanned = max_before(timeline, [key], order, F.col("_event"), "event", band)
-    return scanned.where(is_probe).select(*probes.columns, "event")
+    return (
+        max_before(timeline, [key], order, F.col("_event"), "_nearest", band)
+        .where(is_probe)
+        .select(*probes.columns, (direction * F.col("_nearest")).alias("event_time"))
+    )
 
 
 def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:
@@ -99,6 +103,7 @@ def _scan_earlier(
         banded.groupBy(*keys, "_band")
         .agg(aggregate(value).alias("_total"))
         .select(slot, aggregate(F.col("_total")).over(_earlier(keys, ["_band"])).alias("_carried"))
+        .dropna(subset=["_carried"])
     )
-    scanned = banded.select("*", slot).join(earlier_bands, "_slot")
+    scanned = banded.select("*", slot).join(earlier_bands, "_slot", "left")
     return scanned, [F.col("_carried"), aggregate(value).over(_earlier(["_slot"], order))]

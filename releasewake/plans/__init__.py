@@ -2,4 +2,6 @@
 
 Each job is a function of DataFrames. Its ``run_<name>(spark, data_dir)`` companion applies it to a
 folder of Parquet tables, and ``<name>.sql``, where present, states the same result in DuckDB SQL.
+Companions of jobs that write tables take a ``store`` folder for them; without one, the tables last
+only as long as the application.
 """

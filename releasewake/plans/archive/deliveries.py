@@ -125,9 +125,11 @@ def schema_drift_report(deliveries: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-def run_delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_delivery_validation(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The verdict on every delivered line, after loading the usable ones."""
-    return delivery_validation(Tables(spark, data_dir).deliveries, scratch_folder(spark))
+    return delivery_validation(Tables(spark, data_dir).deliveries, store or scratch_folder(spark))
 
 
 def run_schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,23 +157,27 @@ def _new_comments(comments: DataFrame, lines: DataFrame) -> DataFrame:
     return lookup(delivered, archived, "id", "left_anti")
 
 
-def run_upsert_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_upsert_submissions(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """What becomes of every post when the delivery is merged into the archive."""
     tables = Tables(spark, data_dir)
     delivered = parse_lines(tables.submission_lines, SUBMISSIONS)
-    table = post_table(spark, scratch_folder(spark))
+    table = post_table(spark, store or scratch_folder(spark))
     return upsert_submissions(table, delivered, tables.submissions)
 
 
-def run_upsert_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_upsert_releases(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """What changes when the release list is refreshed from the fetched documents."""
     tables = Tables(spark, data_dir)
     fetched = release_metadata(tables.titles, tables.title_docs)
-    return upsert_releases(release_list(spark, scratch_folder(spark)), fetched, tables.releases)
+    return upsert_releases(release_list(spark, store or scratch_folder(spark)), fetched, tables.releases)
 
 
-def run_monthly_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_monthly_counts_refresh(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Monthly comment counts after a late delivery."""
     tables = Tables(spark, data_dir)
-    stored = MonthlyCounts(spark, scratch_folder(spark))
+    stored = MonthlyCounts(spark, store or scratch_folder(spark))
     return stored.refresh(tables.comments, tables.comment_lines)

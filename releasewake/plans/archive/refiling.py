@@ -60,6 +60,8 @@ def archive_repartition(archives: Mapping[str, DataFrame], output: str) -> DataF
     return sizes.join(moves, folder)
 
 
-def run_archive_repartition(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_archive_repartition(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The folders of both archives after refiling them by creation time."""
-    return archive_repartition(Tables(spark, data_dir).archives, scratch_folder(spark))
+    return archive_repartition(Tables(spark, data_dir).archives, store or scratch_folder(spark))

@@ -84,9 +84,11 @@ def window_manifest(output: str, releases: DataFrame) -> DataFrame:
     )
 
 
-def run_extract_release_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_extract_release_windows(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The manifest of an extract of the two years around each release."""
     tables = Tables(spark, data_dir)
-    output = scratch_folder(spark)
+    output = store or scratch_folder(spark)
     extract_release_windows(tables.archives, tables.releases, output)
     return window_manifest(output, tables.releases)

@@ -131,7 +131,8 @@ def newcomer_origins(comments: DataFrame, releases: DataFrame) -> DataFrame:
     )
     flows = materialize(
         as_of(arrivals, visits, "author")
-        .groupBy("subreddit", F.coalesce("event.origin", F.lit(NO_ORIGIN)).alias("origin"))
+        .join(visits.withColumnRenamed("time", "event_time"), ["author", "event_time"], "left")
+        .groupBy("subreddit", F.coalesce("origin", F.lit(NO_ORIGIN)).alias("origin"))
         .agg(F.count("*").alias("n_authors"))
     )
     totals = flows.groupBy("subreddit").agg(F.sum("n_authors").alias("n_newcomers"))

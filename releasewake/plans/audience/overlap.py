@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releasewake.functions.text import has_author
-from releasewake.operators.graphs import both_directions, connected_components
+from releasewake.operators.graphs import both_directions, connected_components, with_both_ends
 from releasewake.operators.joins import lookup
 from releasewake.operators.ordering import top_per_group
 from releasewake.sources.scratch import materialize
@@ -56,24 +56,17 @@ def shared_audiences(members: DataFrame, min_shared: int) -> tuple[DataFrame, Da
         .agg(F.count("*").alias("n_shared"))
         .where(F.col("n_shared") >= min_shared)
     )
-    for end in ("src", "dst"):
-        pairs = lookup(pairs, sizes.toDF(end, f"{end}_size"), end)
-    jaccard = F.col("n_shared") / (F.col("src_size") + F.col("dst_size") - F.col("n_shared"))
-    return sizes, pairs.select("src", "dst", "n_shared", jaccard.alias("jaccard"))
-
-
-def closest_neighbours(pairs: DataFrame, k: int) -> DataFrame:
-    """Each community's ``k`` most similar partners among the pairs of `shared_audiences`."""
-    neighbours = both_directions(pairs).withColumnsRenamed({"src": "subreddit", "dst": "neighbour"})
-    return top_per_group(neighbours, ["subreddit"], [F.desc("jaccard"), "neighbour"], k).select(
-        "subreddit", "neighbour", "position", "n_shared", "jaccard"
-    )
+    union = F.col("source.n_authors") + F.col("target.n_authors") - F.col("n_shared")
+    sized = with_both_ends(pairs, sizes.withColumnRenamed("subreddit", "node"))
+    return sizes, sized.select(*pairs.columns, (F.col("n_shared") / union).alias("jaccard"))
 
 
 def audience_overlap(comments: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
     """For every community, the ``k`` others whose audiences are most like its own."""
     _, pairs = shared_audiences(memberships(comments), MIN_SHARED_BY_NEIGHBOURS)
-    return closest_neighbours(pairs, k)
+    neighbours = both_directions(pairs).withColumnsRenamed({"src": "subreddit", "dst": "neighbour"})
+    closest = top_per_group(neighbours, ["subreddit"], [F.desc("jaccard"), "neighbour"], k)
+    return closest.select("subreddit", "neighbour", "position", "n_shared", "jaccard")
 
 
 def community_groups(comments: DataFrame) -> DataFrame:

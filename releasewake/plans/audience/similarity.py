@@ -64,7 +64,8 @@ def _members_with_reach(comments: DataFrame, min_audience: int) -> DataFrame:
     sizes = members.groupBy("subreddit").agg(F.count("*").alias("authors"))
     reaches = members.groupBy("author").agg(F.count("*").alias("reach"))
     sized = lookup(members, sizes.where(F.col("authors") >= min_audience), "subreddit")
-    return materialize(lookup(sized, reaches.where(F.col("reach") > 1), "author"))
+    shared = reaches.where(F.col("reach") > 1)
+    return materialize(lookup(sized, shared, "author", skewed_like=members))
 
 
 def _set_aside(members: DataFrame, least_overlap: Column) -> DataFrame:
@@ -89,7 +90,7 @@ def _meetings(members: DataFrame) -> DataFrame:
         renamed = (F.col(name).alias(f"{name}_{suffix}") for name in ("subreddit", "authors", "aside"))
         return members.select("author", block.alias("block"), *renamed)
 
-    n_blocks = splits_needed(members, F.pow("reach", 2))
+    n_blocks = splits_needed(members.sparkSession, F.pow("reach", 2))
     first = side("a", F.pmod(F.hash("subreddit"), n_blocks))
     second = side("b", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     return first.join(second, ["author", "block"]).where(F.col("subreddit_a") < F.col("subreddit_b"))

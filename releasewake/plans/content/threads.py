@@ -71,7 +71,7 @@ def first_reply_latency(
     wait, n_posts = F.col("wait"), F.col("n_posts")
     histogram = materialize(
         as_of(posts, prefilter(replies, posts, "id").distinct(), "id", forward=True)
-        .groupBy(*_STRATUM, (F.col("event.time") - F.col("time")).alias("wait"))
+        .groupBy(*_STRATUM, (F.col("event_time") - F.col("time")).alias("wait"))
         .agg(F.count("*").alias("n_waiting"))
     )
     n_waiting = F.col("n_waiting")
@@ -157,9 +157,11 @@ def run_first_reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_reply_latency(tables.submissions, tables.comments, tables.releases)
 
 
-def run_stratified_thread_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stratified_thread_sample(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """A repeatable sample of ten whole threads per community and period."""
     tables = Tables(spark, data_dir)
     return stratified_thread_sample(
-        tables.submissions, tables.comments, tables.releases, scratch_folder(spark)
+        tables.submissions, tables.comments, tables.releases, store or scratch_folder(spark)
     )

@@ -50,7 +50,7 @@ def release_lift_ranking(
     levels = lifts.dropna(subset=["lift"]).groupBy("lift").count()
     ranks = sum_before(levels, [], [lift.desc()], F.col("count"), "n_ahead", -magnitude_band(lift))
     with_site = lookup(lifts, _site_lifts(rows), "release_index", "left")
-    return lookup(with_site, materialize(ranks), "lift", "left").select(
+    return lookup(with_site, materialize(ranks), "lift", "left", skewed_like=lifts).select(
         "subreddit",
         "previous_rows",
         "release_rows",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from releasewake.concurrency import spread
 from releasewake.functions.dates import is_before
 from releasewake.functions.distributions import snap_to_zero
 from releasewake.operators.activity import monthly_counts, relative_to_release
@@ -60,7 +61,7 @@ def permutation_shift_test(
         return F.sort_array(F.collect_list(F.when(side, F.col("n_rows"))))
 
     return (
-        relative_to_release(monthly_counts(comments), releases)
+        spread(relative_to_release(monthly_counts(comments), releases), "subreddit")
         .groupBy("subreddit")
         .agg(
             *_mean_shift(F.col("n_rows"), F.lit(1)),
@@ -131,6 +132,7 @@ def _histogram_slices(posts: DataFrame) -> DataFrame:
             F.sum("count").alias("size"),
             F.sum(value.cast("double") * F.col("count")).alias("total"),
         )
+        .transform(spread, "subreddit")
         .withColumns(
             {
                 "slice_sizes": F.collect_list("size").over(whole_sample),

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from releasewake.concurrency import spread
 from releasewake.operators.activity import (
     aligned_counts,
     array_total,
@@ -114,6 +115,7 @@ def _donor_pools(series: DataFrame, n_donors: int) -> DataFrame:
     offered = donors.select("release_index", "place", F.struct("subreddit", "counts").alias("donor"))
     return (
         lookup(wanted, offered, ["release_index", "place"])
+        .transform(spread, "subreddit")
         .groupBy("subreddit", "counts")
         .agg(F.sort_array(F.collect_list("donor")).alias("pool"))
     )

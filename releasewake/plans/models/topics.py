@@ -6,6 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from releasewake.concurrency import spread
 from releasewake.functions.dates import is_before
 from releasewake.functions.text import is_readable, terms
 from releasewake.operators.filters import with_period
@@ -19,7 +20,7 @@ VOCABULARY_SIZE = 20_000
 _MIN_TERM_TEXTS = 3
 _MIN_TERM_COMMUNITIES = 2
 _N_UPDATES = 20
-_TEXTS_PER_UPDATE = 5_000
+_TEXTS_PER_UPDATE = 2_000
 
 _RESULT = """subreddit string, topic int, top_terms array<string>, n_before bigint, n_after bigint,
     share_before double, share_after double, share_change double"""
@@ -45,7 +46,8 @@ def discussion_topics(
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     has_known_term = F.size(F.unwrap_udt(F.col("features"))["values"]) > 0
     corpus = Checkpoint(
-        counter.transform(texts).drop("terms").where(has_known_term), n_texts=F.count("*")
+        spread(counter.transform(texts).where(has_known_term), "id").drop("id", "terms"),
+        n_texts=F.count("*"),
     )
     # The updates together see every text once on average, and a small corpus more often.
     rate = min(1.0, max(1 / _N_UPDATES, _TEXTS_PER_UPDATE / corpus.totals["n_texts"]))
@@ -87,7 +89,7 @@ def _texts(submissions: DataFrame, comments: DataFrame, releases: DataFrame) ->
         with_period(both.dropna().where(F.col("text") != ""), releases)
         .groupBy("subreddit", "period", "source", "id")
         .agg(terms(F.max("text")).alias("terms"))
-        .drop("source", "id")
+        .drop("source")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from releasewake.functions.text import comment_id_of, has_author
 from releasewake.operators.filters import with_period
-from releasewake.operators.graphs import both_directions, k_core, page_rank
+from releasewake.operators.graphs import k_core, page_rank
 from releasewake.operators.joins import lookup
 from releasewake.sources.scratch import materialize
 from releasewake.sources.tables import Tables
@@ -33,8 +33,9 @@ def replies_between_authors(comments: DataFrame, keys: Sequence[str] = ()) -> Da
 def reply_ties(comments: DataFrame, releases: DataFrame) -> DataFrame:
     """The undirected ties of each community and period; ``weight`` counts the comments answered."""
     rows = comments.select("subreddit", "year", "month", "id", "parent_id", "author")
+    tracked = materialize(with_period(rows, releases).select(*NETWORK, "id", "parent_id", "author"))
     return (
-        replies_between_authors(materialize(with_period(rows, releases)), NETWORK)
+        replies_between_authors(tracked, NETWORK)
         .groupBy(*NETWORK, F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .agg(F.count("*").alias("weight"))
     )
@@ -48,19 +49,16 @@ def author_influence(comments: DataFrame) -> DataFrame:
 
 def reply_network_cores(comments: DataFrame, releases: DataFrame, k: int = CORE_DEGREE) -> DataFrame:
     """The size of each reply network and of its core, where everyone has ties to ``k`` others."""
-
-    def size(ties: DataFrame, prefix: str) -> DataFrame:
-        return (
-            both_directions(ties)
-            .groupBy(NETWORK)
-            .agg(
-                F.count_distinct("src").alias(f"{prefix}_authors"),
-                F.count_if(F.col("src") < F.col("dst")).alias(f"{prefix}_ties"),
-            )
+    return (
+        k_core(reply_ties(comments, releases).drop("weight"), NETWORK, k)
+        .groupBy(NETWORK)
+        .agg(
+            F.count("*").alias("n_authors"),
+            F.floor(F.sum("degree") / 2).alias("n_ties"),
+            F.count("core_degree").alias("core_authors"),
+            F.floor(F.zeroifnull(F.sum("core_degree")) / 2).alias("core_ties"),
         )
-
-    ties = materialize(reply_ties(comments, releases).drop("weight"))
-    return size(ties, "n").join(size(k_core(ties, NETWORK, k), "core"), NETWORK, "left").fillna(0)
+    )
 
 
 def run_author_influence(spark: SparkSession, data_dir: str) -> DataFrame:

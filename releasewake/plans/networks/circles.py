@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releasewake.functions.dates import PERIODS
-from releasewake.operators.graphs import both_directions, propagate_labels
+from releasewake.operators.graphs import propagate_labels, with_both_ends
 from releasewake.operators.joins import lookup
 from releasewake.plans.networks.authors import NETWORK, reply_ties
 from releasewake.sources.scratch import materialize
@@ -24,17 +24,18 @@ def circle_members(comments: DataFrame, releases: DataFrame) -> DataFrame:
     the circle's ``n_authors`` and ``cohesion``.
     """
     ties = materialize(reply_ties(comments, releases))
-    labels = propagate_labels(ties, NETWORK)
-    arcs = lookup(both_directions(ties), labels.toDF(*NETWORK, "src", "label"), [*NETWORK, "src"])
-    arcs = lookup(arcs, labels.toDF(*NETWORK, "dst", "other_label"), [*NETWORK, "dst"])
-    inside = F.when(F.col("label") == F.col("other_label"), F.col("weight"))
+    labels = materialize(propagate_labels(ties, NETWORK))
+    inside = F.when(F.col("source.label") == F.col("target.label"), F.col("weight"))
+    cohesions = (
+        with_both_ends(ties, labels, NETWORK)
+        .withColumn("label", F.explode(F.array("source.label", "target.label")))
+        .groupBy(*NETWORK, "label")
+        .agg((F.sum(inside) / F.sum("weight")).alias("cohesion"))
+    )
     circles = materialize(
-        arcs.groupBy(*NETWORK, "label")
-        .agg(
-            F.min("src").alias("circle"),
-            F.count_distinct("src").alias("n_authors"),
-            (F.sum(inside) / F.sum("weight")).alias("cohesion"),
-        )
+        labels.groupBy(*NETWORK, "label")
+        .agg(F.min("node").alias("circle"), F.count("*").alias("n_authors"))
+        .join(cohesions, [*NETWORK, "label"])
         .where((F.col("n_authors") >= MIN_CIRCLE_SIZE) & (F.col("cohesion") > MIN_COHESION))
     )
     members = lookup(labels, circles, [*NETWORK, "label"])

@@ -50,9 +50,9 @@ def run_parse_release_date(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_write_json_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_write_json_gzip(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The post archive as it reads back after an export to gzip JSON Lines."""
-    path = f"{scratch_folder(spark)}/submissions"
+    path = f"{store or scratch_folder(spark)}/submissions"
     write_json_gzip(Tables(spark, data_dir).submissions, path)
     return read_archive(spark, path, SUBMISSIONS)
 

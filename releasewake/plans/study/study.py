@@ -100,9 +100,9 @@ def release_study(
     return save_table(study.summary(), f"{output}/summary")
 
 
-def run_release_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_release_study(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The whole study, from extracting the subset to one summary row per community."""
     tables = Tables(spark, data_dir)
-    folder = scratch_folder(spark)
+    folder = store or scratch_folder(spark)
     write_subset(tables.archives, tables.titles, f"{folder}/subset")
     return release_study(f"{folder}/subset", tables.titles, tables.title_docs, f"{folder}/study")

@@ -18,6 +18,14 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._system.exists(self._path.suffix(f"/{name}"))
 
+    def overlaps(self, other: "Folder") -> bool:
+        """Whether the two are the same folder, or one lies inside the other."""
+        first, second = (
+            folder._system.makeQualified(folder._path).toString().rstrip("/") + "/"
+            for folder in (self, other)
+        )
+        return first.startswith(second) or second.startswith(first)
+
     def entries(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is missing."""
         if not self.exists():

@@ -7,7 +7,7 @@ Readers take the newest row of each key; now and then the changes are folded int
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -34,6 +34,8 @@ class KeyedTable:
     Attributes:
         schema: The table's columns, as a ``StructType`` or in DDL.
         keys: The columns that identify a row; they must not be null.
+        combine: Reduces the rows written for each key to one, for a table whose upserts add to a
+            row instead of replacing it. Such a table takes no deletions.
         compact_after: How many upserts may pile up before they are folded into a snapshot.
     """
 
@@ -41,6 +43,7 @@ class KeyedTable:
     path: str
     schema: StructType | str
     keys: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int = 32
 
     def exists(self) -> bool:
@@ -59,6 +62,8 @@ class KeyedTable:
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi")
         if len(parts) > 1:
+            if self.combine:
+                return self.combine(rows).select(self._fields().names)
             newest = F.max_by(F.struct(*rows.columns), "_version").alias("newest")
             rows = rows.groupBy(*self.keys).agg(newest).select("newest.*")
         return rows.where(~F.col("_deleted")).select(self._fields().names)

@@ -6,6 +6,7 @@ its true size. All scratch folders are removed when the application ends.
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,6 +14,13 @@ from releasewake.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Scratch tables hold mostly unique keys, on which dictionaries only cost time. Without them, a
+# table's size on disk is also a better guide to its size in memory.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -46,10 +54,17 @@ class Checkpoint:
         observation = Observation()
         if totals:
             rows = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-        rows.write.mode("append").parquet(path)
+        rows.write.options(**_WRITE_OPTIONS).parquet(path, mode="append")
         self.rows = spark.read.schema(rows.schema).parquet(path)
         self.totals = observation.get if totals else {}
-        self._folder = Folder(spark, path)
+        self._path = path
+
+    @staticmethod
+    def union(checkpoints: Sequence["Checkpoint"]) -> DataFrame:
+        """The rows of several checkpoints with the same columns, read in one scan."""
+        first = checkpoints[0].rows
+        reader = first.sparkSession.read.schema(first.schema)
+        return reader.parquet(*(checkpoint._path for checkpoint in checkpoints))
 
     def advance(self, rows: DataFrame, **totals: Column) -> "Checkpoint":
         """Save the next state of an iteration and free this one."""
@@ -59,7 +74,7 @@ class Checkpoint:
 
     def discard(self) -> None:
         """Free the table. Nothing that still reads it may be run afterwards."""
-        self._folder.remove_temporary()
+        Folder(self.rows.sparkSession, self._path).remove_temporary()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -95,22 +95,31 @@ def start_shift_monitor(
     return keep_current(table, monthly_counts(tracked, ["subreddit", "period"]), interval, retest)
 
 
-def run_stream_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_monthly_activity(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Distinct posts and comments per community and month, after streaming both archives."""
-    tables, table = Tables(spark, data_dir), monthly_activity_table(spark, scratch_folder(spark))
+    tables = Tables(spark, data_dir)
+    table = monthly_activity_table(spark, store or scratch_folder(spark))
     start_monthly_activity(tables.submission_stream, tables.comment_stream, table).awaitTermination()
     return table.read()
 
 
-def run_stream_release_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_release_comparison(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The month comparison, after streaming the posts."""
-    tables, table = Tables(spark, data_dir), comparison_table(spark, scratch_folder(spark))
+    tables = Tables(spark, data_dir)
+    table = comparison_table(spark, store or scratch_folder(spark))
     start_release_comparison(tables.submission_stream, tables.releases, table).awaitTermination()
     return table.read()
 
 
-def run_stream_shift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_shift_monitor(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Each community's before/after rank test, after streaming the comments."""
-    tables, table = Tables(spark, data_dir), shift_table(spark, scratch_folder(spark))
+    tables = Tables(spark, data_dir)
+    table = shift_table(spark, store or scratch_folder(spark))
     start_shift_monitor(tables.comment_stream, tables.releases, table).awaitTermination()
     return table.read()

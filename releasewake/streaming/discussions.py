@@ -23,23 +23,37 @@ _PRECEDENCE = ["retrieved_on", "score", "body", "subreddit", "author"]
 _MATCH = "post_id string, comment_id string, post_time bigint, delay_seconds bigint"
 
 
+def _newest_crawls(crawls: DataFrame) -> DataFrame:
+    """The winning row of each id, with the sum of its rows' ``n_versions``."""
+    others = [name for name in COMMENTS.names if name not in (*_PRECEDENCE, "id")]
+    winner = F.max(F.struct(*_PRECEDENCE, *others))
+    return (
+        crawls.groupBy("id")
+        .agg(winner.alias("winner"), F.sum("n_versions").alias("n_versions"))
+        .select("id", "winner.*", "n_versions")
+    )
+
+
 def comment_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `start_latest_comments` maintains: all columns, and ``n_versions``."""
-    return KeyedTable(spark, path, StructType(list(COMMENTS)).add("n_versions", "long"), ["id"])
+    schema = StructType(list(COMMENTS)).add("n_versions", "long")
+    return KeyedTable(spark, path, schema, ["id"], combine=_newest_crawls)
 
 
 def start_latest_comments(
     comments: DataFrame, table: KeyedTable, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the newest crawl of every comment; an older one that arrives later replaces nothing."""
-    others = [name for name in COMMENTS.names if name not in (*_PRECEDENCE, "id")]
-    latest = (
-        comments.dropna(subset=["id"])
-        .groupBy("id")
-        .agg(F.max(F.struct(*_PRECEDENCE, *others)).alias("winner"), F.count("*").alias("n_versions"))
-        .select("id", "winner.*", "n_versions")
-    )
-    return keep_current(table, latest, interval)
+    """Keep the newest crawl of every comment; an older one that arrives later replaces nothing.
+
+    The table picks the winner among batches by the rule that picks it within one. So the stream
+    needs no state, which would be a second copy of the whole archive.
+    """
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(_newest_crawls(batch), batch_id)
+
+    crawls = comments.dropna(subset=["id"]).withColumn("n_versions", F.lit(1))
+    return keep_current(table, crawls, interval, upsert)
 
 
 def start_early_replies(
@@ -106,22 +120,29 @@ def start_busy_windows(
     return keep_current(table, bursts, interval)
 
 
-def run_stream_latest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_latest_comments(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The newest version of every comment, after streaming all crawls."""
-    table = comment_table(spark, scratch_folder(spark))
+    table = comment_table(spark, store or scratch_folder(spark))
     start_latest_comments(Tables(spark, data_dir).comment_stream, table).awaitTermination()
     return table.read().select("id", *_PRECEDENCE, "n_versions")
 
 
-def run_stream_early_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_early_replies(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The comments that each post drew in its first hour, after streaming both archives."""
-    tables, output = Tables(spark, data_dir), scratch_folder(spark)
+    tables = Tables(spark, data_dir)
+    output = store or scratch_folder(spark)
     start_early_replies(tables.submission_stream, tables.comment_stream, output).awaitTermination()
     return read_early_replies(spark, output)
 
 
-def run_stream_busy_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_busy_windows(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Each community's bursts of discussion, after streaming the comments."""
-    table = busy_window_table(spark, scratch_folder(spark))
+    table = busy_window_table(spark, store or scratch_folder(spark))
     start_busy_windows(Tables(spark, data_dir).comment_stream, table).awaitTermination()
     return table.read()

@@ -20,6 +20,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows for the progress report would cost a read before every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 _SETTINGS_LOCK = Lock()
 

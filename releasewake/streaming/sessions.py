@@ -83,8 +83,10 @@ def _assign_sessions(new: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def run_stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_author_sessions(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Every author's visits to each community, after streaming the comments."""
-    table = session_table(spark, scratch_folder(spark))
+    table = session_table(spark, store or scratch_folder(spark))
     start_author_sessions(Tables(spark, data_dir).comment_stream, table).awaitTermination()
     return table.read()

@@ -2,19 +2,12 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "forum_submissions",
-    "forum_comments",
-    "submission_lines",
-    "comment_lines",
-    "releases",
-    "titles",
-    "title_docs",
-)
+from tests.forums import SCHEMAS
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -42,12 +35,18 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 def query(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in SCHEMAS:
+            path = Path(data_dir, f"{table}.parquet")
+            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(table)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
 
+def select(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the tables in a folder."""
+    return query(data_dir, sql)[1]
+
+
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     """A DataFrame has the columns and rows of a DuckDB statement."""
     columns, rows = query(data_dir, sql)

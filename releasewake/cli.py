@@ -9,12 +9,18 @@ from releasewake.plans.study.extract import STUDY_SCOPE, Scope, extract_subset
 from releasewake.plans.study.study import release_study
 from releasewake.session import build_session
 from releasewake.sources.schemas import TITLE_DOCS, TITLES
+from releasewake.streaming.subset import start_extract_subset
 
 
 def _extract(arguments: argparse.Namespace) -> None:
     tracked = build_session().read.schema("subreddit string").parquet(arguments.titles)
     scope = Scope(arguments.years, arguments.since, arguments.months)
-    extract_subset(arguments.submissions, arguments.comments, tracked, arguments.output, scope)
+    if not arguments.follow:
+        extract_subset(arguments.submissions, arguments.comments, tracked, arguments.output, scope)
+        return
+    arrivals = {"submissions": arguments.submissions, "comments": arguments.comments}
+    for query in start_extract_subset(arrivals, tracked, arguments.output, scope):
+        query.awaitTermination()
 
 
 def _study(arguments: argparse.Namespace) -> None:
@@ -64,13 +70,18 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument(
         "--months", type=int, nargs="+", choices=range(1, 13), default=STUDY_SCOPE.months
     )
+    extract.add_argument(
+        "--follow",
+        action="store_true",
+        help="append the files that have arrived in year=/month= folders since the last such run",
+    )
     extract.set_defaults(action=_extract)
 
     study = commands.add_parser("study", help="run the whole study on a subset")
     study.add_argument("--subset", required=True, help="folder that 'extract' wrote")
     study.add_argument("--titles", required=True, help="Parquet table of subreddit, title_id")
     study.add_argument("--title-docs", required=True, help="Parquet table of title_id, payload")
-    study.add_argument("--output", required=True, help="result folder; its tables are replaced")
+    study.add_argument("--output", required=True, help="new folder for the result tables")
     study.set_defaults(action=_study)
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")

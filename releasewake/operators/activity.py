@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasewake.functions.dates import is_filed, month_index, period_of
+from releasewake.operators.joins import prefilter
 from releasewake.operators.releases import release_months
 from releasewake.sources.schemas import SOURCES
 
@@ -35,12 +36,20 @@ def counts_by_source() -> list[Column]:
 
 
 def monthly_counts(
-    rows: DataFrame, keys: Sequence[str] = ("subreddit",), measures: Sequence[Column] = ()
+    rows: DataFrame,
+    keys: Sequence[str] = ("subreddit",),
+    measures: Sequence[Column] = (),
+    needed_for: DataFrame | None = None,
 ) -> DataFrame:
     """``n_rows`` and any further measures per key and ``month_index``.
 
     Rows with a null key, year or month are ignored, and months without rows are absent.
+
+    Args:
+        needed_for: The communities that the result will be joined to. Others may be left out.
     """
+    if needed_for is not None:
+        rows = prefilter(rows, needed_for, "subreddit")
     for key in keys:
         rows = rows.where(F.col(key).isNotNull())
     return (
@@ -50,10 +59,12 @@ def monthly_counts(
     )
 
 
-def monthly_counts_by_source(submissions: DataFrame, comments: DataFrame) -> DataFrame:
-    """``n_rows`` per ``subreddit``, ``source`` and ``month_index``."""
+def monthly_counts_by_source(
+    submissions: DataFrame, comments: DataFrame, needed_for: DataFrame | None = None
+) -> DataFrame:
+    """The `monthly_counts` of both archives per ``subreddit`` and ``source``."""
     rows = stack_sources(submissions, comments, "subreddit", "year", "month")
-    return monthly_counts(rows, ["subreddit", "source"])
+    return monthly_counts(rows, ["subreddit", "source"], needed_for=needed_for)
 
 
 def relative_to_release(monthly: DataFrame, releases: DataFrame) -> DataFrame:
@@ -91,6 +102,17 @@ def array_total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
 
 
-def month_span(rows: DataFrame) -> tuple[int | None, int | None]:
-    """The indexes of an archive's earliest and latest month. Runs a job."""
-    return tuple(rows.agg(F.min(month_index()), F.max(month_index())).first())
+def is_covered(rows: DataFrame, offsets: range) -> Column:
+    """Whether these offsets from ``release_index`` lie within an archive's first and last month.
+
+    Runs a job to find those two.
+    """
+    earliest, latest = rows.agg(F.min(month_index()), F.max(month_index())).first()
+    release_index = F.col("release_index")
+    return (release_index + offsets[0] >= earliest) & (release_index + offsets[-1] <= latest)
+
+
+def covered_series(rows: DataFrame, releases: DataFrame, offsets: range) -> DataFrame:
+    """The `aligned_counts` of the releases for which the archive covers all the offsets."""
+    anchors = release_months(releases).where(is_covered(rows, offsets))
+    return aligned_counts(monthly_counts(rows, needed_for=releases), anchors, offsets)

@@ -8,7 +8,7 @@ Every ``calendar`` argument is the result of `release_calendar`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasewake.functions.dates import AFTER, BEFORE, PERIODS, month_index
+from releasewake.functions.dates import AFTER, BEFORE, PERIODS, month_index, month_of, year_of
 from releasewake.operators.activity import monthly_counts
 from releasewake.operators.joins import lookup
 from releasewake.operators.releases import NO_PREVIOUS_MONTH
@@ -47,6 +47,24 @@ def _sum_in(month: str, measure: str) -> Column:
     return F.sum(F.when(F.col("month_index") == F.col(month), F.col(measure)))
 
 
+def in_compared_months(submissions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The posts of the calendar months that some comparison needs, of whichever community.
+
+    Like the pooled weights, these months are always few enough to broadcast. On an archive in
+    year and month folders, Spark uses them to skip folders unread.
+    """
+    index, previous = F.col("month_index"), F.col("previous_index")
+    # Spark only prunes by a filtered table. This filter drops the releases without a comparison.
+    months = (
+        _compared_months(calendar)
+        .select(F.explode(F.array(previous, previous + 1)).alias("month_index"))
+        .where(index >= 0)
+        .select(year_of(index).alias("year"), month_of(index).alias("month"))
+        .distinct()
+    )
+    return submissions.join(F.broadcast(months), ["year", "month"], "left_semi")
+
+
 def join_release_month(submissions: DataFrame, calendar: DataFrame) -> DataFrame:
     """The posts of each community's release month, with its calendar columns."""
     return lookup(submissions, calendar, _COMMUNITY_MONTH)
@@ -77,14 +95,15 @@ def join_period_totals(release_totals: DataFrame, previous_totals: DataFrame) ->
     return release_totals.join(previous_totals, "subreddit")
 
 
-def monthly_posts(submissions: DataFrame) -> DataFrame:
-    """Monthly counts of posts, with ``n_counted`` known ``num_comments`` and ``comment_sum``."""
+def monthly_posts(submissions: DataFrame, needed_for: DataFrame | None = None) -> DataFrame:
+    """`monthly_counts` of posts, with ``n_counted`` known ``num_comments`` and ``comment_sum``."""
     return monthly_counts(
         submissions,
         measures=[
             F.count("num_comments").alias("n_counted"),
             F.sum("num_comments").alias("comment_sum"),
         ],
+        needed_for=needed_for,
     )
 
 
@@ -135,13 +154,13 @@ def baseline_comment_total(
     """Each community's ``total`` of comments under the ``'pooled'`` or its ``'own'`` baseline."""
     if baseline not in BASELINES:
         raise ValueError(f"The baseline must be one of {BASELINES}, not {baseline!r}.")
-    totals = comment_totals(monthly_posts(submissions), calendar)
+    totals = comment_totals(monthly_posts(submissions, calendar), calendar)
     return totals.select("subreddit", F.col(f"{baseline}_total").alias("total"))
 
 
 def release_comment_total(submissions: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each community's ``total`` of comments on the posts of its release month."""
-    totals = comment_totals(monthly_posts(submissions), calendar)
+    totals = comment_totals(monthly_posts(submissions, calendar), calendar)
     return totals.select("subreddit", F.col("release_total").alias("total"))
 
 

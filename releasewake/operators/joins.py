@@ -1,6 +1,5 @@
 """Joins of a large table, in which one key may hold a large share of the rows, to a keyed one."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -71,7 +70,7 @@ def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
     hot = Checkpoint(_hot_keys(saved.rows, keys), n_keys=F.count("*"))
     is_skewed = hot.totals["n_keys"] > 0
     on = [key, "_split"] if is_skewed else keys
-    n_tasks = min(math.ceil((saved.totals["n_rows"] + 1) / _rows_per_split(spark)), shuffle_tasks(spark))
+    n_tasks = min(saved.totals["n_rows"] // _rows_per_split(spark) + 1, shuffle_tasks(spark))
     dealt = _deal(saved.rows, hot.rows, keys) if is_skewed else saved.rows
     placed = dealt.repartition(n_tasks, *on).sortWithinPartitions(on).persist()
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 Order = Sequence[Column | str]
 
 _BANDS_PER_E_FOLD = 256
+_BANDS_PER_TIE = 64
 _SECONDS_PER_BAND = 30 * 86_400
 
 
@@ -23,6 +24,11 @@ def magnitude_band(value: Column) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
 
 
+def tie_band(count: Column, name: str) -> Column:
+    """A band for ordering by a count that many rows share, with ties in hashed order of a name."""
+    return F.struct(count.alias("count"), F.pmod(F.hash(name), F.lit(_BANDS_PER_TIE)).alias("tie"))
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``position`` counting from 1.
 

@@ -6,8 +6,10 @@ community must have only one date. Rows without a date take no part in any analy
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from releasewake.functions.dates import month_index, month_of, parse_release_date, year_of
 from releasewake.functions.metadata import extract_air_date
@@ -22,7 +24,9 @@ NO_PREVIOUS_MONTH = -1
 
 def release_table(spark: SparkSession, rows: Iterable[tuple[str, int, int, int]]) -> DataFrame:
     """A release table from hand-kept ``(subreddit, year, month, day)`` tuples."""
-    return spark.createDataFrame(list(rows), RELEASES)
+    # Spark knows the size of an Arrow table, so a short list passes the check for broadcasting.
+    records = [dict(zip(RELEASES.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(RELEASES)))
 
 
 def distinct_releases(releases: DataFrame) -> DataFrame:

@@ -39,10 +39,11 @@ def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
 
     def is_mistyped(field: Column) -> Column:
-        found = sql_type(field["value"])
+        key, found = field["key"], sql_type(field["value"])
         return (
-            F.when(field["key"].isin(columns_of_type(schema, BIGINT)), ~found.isin("BIGINT", "VOID"))
-            .when(field["key"].isin(columns_of_type(schema, BOOLEAN)), ~found.isin("BOOLEAN", "VOID"))
+            F.when(found == "VOID", False)
+            .when(key.isin(columns_of_type(schema, BIGINT)), found != "BIGINT")
+            .when(key.isin(columns_of_type(schema, BOOLEAN)), found != "BOOLEAN")
             .otherwise(False)
         )
 
@@ -63,7 +64,7 @@ def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def load_delivery(lines: DataFrame, schema: StructType, output: str) -> DataFrame:
-    """Sort one delivery into ``output/records`` and ``output/quarantine``; return its verdicts.
+    """Sort a delivery into new ``records`` and ``quarantine`` tables, and return its verdicts.
 
     Usable lines become typed records whose bad fields are null. Malformed and unkeyed lines are
     kept with their raw text and verdict, so that they can be repaired and delivered again.

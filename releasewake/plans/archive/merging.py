@@ -18,7 +18,8 @@ _PRECEDENCE = ["retrieved_on", "is_stored", "score", "num_comments", "subreddit"
 _REPORTED = ["retrieved_on", "score", "num_comments", "subreddit", "title"]
 
 _CELL = ["subreddit", "year", "month"]
-_CELL_SCHEMA = "subreddit string, year int, month int"
+_COUNTS = "subreddit string, year int, month int, n_stored bigint, n_added bigint, n_total bigint"
+_LEDGER = "subreddit string, year int, month int, id string"
 
 
 def post_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -118,9 +119,8 @@ class MonthlyCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        measures = "n_stored bigint, n_added bigint, n_total bigint"
-        self.counts = KeyedTable(spark, f"{path}/counts", f"{_CELL_SCHEMA}, {measures}", _CELL)
-        self.ledger = KeyedTable(spark, f"{path}/added", f"{_CELL_SCHEMA}, id string", [*_CELL, "id"])
+        self.counts = KeyedTable(spark, f"{path}/counts", _COUNTS, _CELL)
+        self.ledger = KeyedTable(spark, f"{path}/added", _LEDGER, [*_CELL, "id"])
 
     def refresh(self, comments: DataFrame, lines: DataFrame) -> DataFrame:
         """Add the delivered comments that the archive lacks, and return all counts.
@@ -171,7 +171,8 @@ def run_upsert_releases(spark: SparkSession, data_dir: str, store: str | None =
     """What changes when the release list is refreshed from the fetched documents."""
     tables = Tables(spark, data_dir)
     fetched = release_metadata(tables.titles, tables.title_docs)
-    return upsert_releases(release_list(spark, store or scratch_folder(spark)), fetched, tables.releases)
+    table = release_list(spark, store or scratch_folder(spark))
+    return upsert_releases(table, fetched, tables.releases)
 
 
 def run_monthly_counts_refresh(

@@ -122,12 +122,13 @@ def activity_gaps(submissions: DataFrame, comments: DataFrame, releases: DataFra
 
     ``n_before`` of a run's ``n_months`` are earlier than the release month.
     """
-    monthly = relative_to_release(monthly_counts_by_source(submissions, comments), releases)
+    monthly = monthly_counts_by_source(submissions, comments, releases)
     series = Window.partitionBy("subreddit", "source").orderBy("month_index")
     start, resumed = F.col("month_index") + 1, F.col("resumed")
     n_before = F.greatest(F.least(resumed, "release_index") - start, F.lit(0))
     return (
-        monthly.withColumn("resumed", F.lead("month_index").over(series))
+        relative_to_release(monthly, releases)
+        .withColumn("resumed", F.lead("month_index").over(series))
         .where(resumed > start)
         .select(
             "subreddit",

@@ -11,7 +11,7 @@ from releasewake.functions.dates import created_seconds, is_filed, utc_date
 from releasewake.operators.activity import stack_sources
 from releasewake.sources.schemas import FOLDER_COLUMNS, SOURCES
 from releasewake.sources.scratch import scratch_folder
-from releasewake.sources.tables import Tables, by_month
+from releasewake.sources.tables import Tables, partitioned_writer
 
 # The year and month of the folder for records that have neither a time nor a folder.
 UNFILED = -1
@@ -30,7 +30,7 @@ def refile(rows: DataFrame, path: str) -> DataFrame:
 
     A record without a usable time stays in its folder. Returns the written archive.
     """
-    writer = by_month(rows.withColumns(_true_folder()))
+    writer = partitioned_writer(rows.withColumns(_true_folder()), *FOLDER_COLUMNS)
     writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -46,10 +46,10 @@ def archive_repartition(archives: Mapping[str, DataFrame], output: str) -> DataF
         [partial(refile, archives[source], f"{output}/{source}") for source in SOURCES],
     )
     folder = ["source", *FOLDER_COLUMNS]
-    sizes = stack_sources(*written, *FOLDER_COLUMNS).groupBy(folder).agg(F.count("*").alias("n_rows"))
-    stored = stack_sources(*(archives[source] for source in SOURCES), "created_utc", *FOLDER_COLUMNS)
+    sizes = stack_sources(*written, *FOLDER_COLUMNS).groupBy(folder).count()
     moves = (
-        stored.withColumn("stored", F.struct(*FOLDER_COLUMNS))
+        stack_sources(archives["submissions"], archives["comments"], "created_utc", *FOLDER_COLUMNS)
+        .withColumn("stored", F.struct(*FOLDER_COLUMNS))
         .withColumns(_true_folder())
         .groupBy(folder)
         .agg(
@@ -57,7 +57,7 @@ def archive_repartition(archives: Mapping[str, DataFrame], output: str) -> DataF
             F.count_if(created_seconds().isNull()).alias("n_untimed"),
         )
     )
-    return sizes.join(moves, folder)
+    return sizes.withColumnRenamed("count", "n_rows").join(moves, folder)
 
 
 def run_archive_repartition(

@@ -1,7 +1,9 @@
 """A resumable extract of the months around each community's own release."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,63 +11,69 @@ from pyspark.sql import functions as F
 from releasewake.concurrency import in_parallel
 from releasewake.functions.dates import is_before, month_index, month_of, year_of
 from releasewake.operators.activity import monthly_counts_by_source, relative_to_release
-from releasewake.operators.filters import with_period
+from releasewake.operators.filters import filter_months, with_period
 from releasewake.operators.releases import release_months
 from releasewake.plans.study.extract import read_subset
 from releasewake.sources.files import Folder
 from releasewake.sources.scratch import scratch_folder
-from releasewake.sources.tables import Tables, by_month
+from releasewake.sources.tables import Tables, partitioned_writer
 
 WINDOW = range(-12, 12)
-MONTHS_PER_COMMIT = 60
-
-_PROGRESS_FOLDER = "_finished"
 
 
 def extract_release_windows(
-    archives: Mapping[str, DataFrame],
-    releases: DataFrame,
-    output: str,
-    window: range = WINDOW,
-    months_per_commit: int = MONTHS_PER_COMMIT,
+    archives: Mapping[str, DataFrame], releases: DataFrame, output: str, window: range = WINDOW
 ) -> None:
     """Write the rows near each release as gzip JSON Lines to ``output/<source>/year=/month=``.
 
-    Months are written in batches, and each batch is recorded once it is complete. Running the job
-    again with the same inputs leaves the recorded months alone and replaces whatever a stopped
-    run left of the others. Changed inputs need a new output folder.
+    Every month is recorded once it is complete. Running the job again leaves those months alone
+    and replaces whatever a stopped run left of the others. The open months of one year are written
+    together, by a job that skips the archive's folders or row groups of other years.
 
     Args:
         window: The months to keep, as offsets from the release month.
-        months_per_commit: Smaller batches lose less work in a stop. Each batch is one pass over
-            the archive, which costs nothing extra if that is in year and month folders.
-    """
-    months = _window_months(releases, window)
-
-    def extract(source: str) -> None:
-        rows = archives[source]
-        offset = month_index() - F.col("release_index")
-        kept = with_period(rows, releases).where(offset.between(window[0], window[-1]))
-        _write_months(kept.select(rows.columns), months, f"{output}/{source}", months_per_commit)
-
-    in_parallel(releases.sparkSession, [partial(extract, source) for source in archives])
 
-
-def _window_months(releases: DataFrame, window: range) -> range:
-    """The month indexes from the start of the earliest window to the end of the latest."""
-    first, last = release_months(releases).agg(F.min("release_index"), F.max("release_index")).first()
-    return range(0) if first is None else range(first + window.start, last + window.stop)
+    Raises:
+        ValueError: If ``output`` was begun with other releases or another window.
+    """
+    spark = releases.sparkSession
+    months_of_year = defaultdict(set)
+    for release_index in _register_request(releases, window, output):
+        for offset in window:
+            year, month = divmod(release_index + offset, 12)
+            months_of_year[year].add(month + 1)
+    in_window = (month_index() - F.col("release_index")).between(window[0], window[-1])
+
+    def finish_year(source: str, year: int) -> None:
+        progress = Folder(spark, f"{output}/_finished/{source}/{year}")
+        open_months = sorted(months_of_year[year] - set(map(int, progress.entries())))
+        if not open_months:
+            return
+        rows = filter_months(archives[source].where(F.col("year") == year), open_months)
+        kept = with_period(rows, releases).where(in_window).select(rows.columns).drop("year")
+        writer = partitioned_writer(kept, "month").option("partitionOverwriteMode", "dynamic")
+        writer.json(f"{output}/{source}/year={year}", mode="overwrite", compression="gzip")
+        for month in open_months:
+            progress.add_marker(str(month))
+
+    for source in archives:
+        Folder(spark, f"{output}/{source}").create()
+    in_parallel(
+        spark,
+        [partial(finish_year, source, year) for source in archives for year in months_of_year],
+    )
 
 
-def _write_months(rows: DataFrame, months: range, path: str, months_per_commit: int) -> None:
-    progress = Folder(rows.sparkSession, f"{path}/{_PROGRESS_FOLDER}")
-    progress.create()
-    next_month = max((int(name) + 1 for name in progress.entries()), default=months.start)
-    for first in range(next_month, months.stop, months_per_commit):
-        last = min(first + months_per_commit, months.stop) - 1
-        writer = by_month(rows.where(month_index().between(first, last)))
-        writer.option("partitionOverwriteMode", "dynamic").json(path, "overwrite", "gzip")
-        progress.add_marker(str(last))
+def _register_request(releases: DataFrame, window: range, output: str) -> list[int]:
+    """Make sure that an output never mixes two requests; return the distinct release months."""
+    months = release_months(releases).groupBy("release_index")
+    checksums = sorted(map(tuple, months.agg(F.bit_xor(F.xxhash64("subreddit"))).collect()))
+    fingerprint = sha256(repr((checksums, window)).encode()).hexdigest()
+    requests = Folder(releases.sparkSession, f"{output}/_request")
+    if requests.entries() not in ([], [fingerprint]):
+        raise ValueError(f"{output} holds an extract for another request; choose a new folder.")
+    requests.add_marker(fingerprint)
+    return [release_index for release_index, _ in checksums]
 
 
 def window_manifest(output: str, releases: DataFrame) -> DataFrame:

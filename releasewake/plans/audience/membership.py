@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from releasewake.functions.dates import SECONDS_PER_DAY, created_seconds, month_index, month_of, year_of
+from releasewake.functions.dates import (
+    SECONDS_PER_DAY,
+    created_seconds,
+    month_index,
+    month_of,
+    year_of,
+)
 from releasewake.functions.text import has_author, known_author
 from releasewake.operators.activity import counts_by_source, stack_sources
 from releasewake.operators.filters import with_period

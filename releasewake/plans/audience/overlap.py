@@ -32,8 +32,8 @@ def shared_audiences(members: DataFrame, min_shared: int) -> tuple[DataFrame, Da
     """The sizes and overlaps of the audiences that `memberships` give.
 
     Returns:
-        ``subreddit, n_authors`` for every audience, and ``src, dst, n_shared, jaccard`` with
-        ``src < dst`` for every two that have at least ``min_shared`` authors in common.
+        ``subreddit, n_authors`` for every audience, and ``src, dst, n_shared`` with ``src < dst``
+        for every two that have at least ``min_shared`` authors in common.
     """
     # One community beyond the limit is enough to recognize a bot.
     people = materialize(
@@ -56,14 +56,18 @@ def shared_audiences(members: DataFrame, min_shared: int) -> tuple[DataFrame, Da
         .agg(F.count("*").alias("n_shared"))
         .where(F.col("n_shared") >= min_shared)
     )
+    return sizes, pairs
+
+
+def _with_jaccard(sizes: DataFrame, pairs: DataFrame) -> DataFrame:
     union = F.col("source.n_authors") + F.col("target.n_authors") - F.col("n_shared")
     sized = with_both_ends(pairs, sizes.withColumnRenamed("subreddit", "node"))
-    return sizes, sized.select(*pairs.columns, (F.col("n_shared") / union).alias("jaccard"))
+    return sized.select(*pairs.columns, (F.col("n_shared") / union).alias("jaccard"))
 
 
 def audience_overlap(comments: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
     """For every community, the ``k`` others whose audiences are most like its own."""
-    _, pairs = shared_audiences(memberships(comments), MIN_SHARED_BY_NEIGHBOURS)
+    pairs = _with_jaccard(*shared_audiences(memberships(comments), MIN_SHARED_BY_NEIGHBOURS))
     neighbours = both_directions(pairs).withColumnsRenamed({"src": "subreddit", "dst": "neighbour"})
     closest = top_per_group(neighbours, ["subreddit"], [F.desc("jaccard"), "neighbour"], k)
     return closest.select("subreddit", "neighbour", "position", "n_shared", "jaccard")
@@ -75,8 +79,8 @@ def community_groups(comments: DataFrame) -> DataFrame:
     Tests on the members of one group are not independent of each other.
     """
     sizes, pairs = shared_audiences(memberships(comments), MIN_SHARED_IN_GROUP)
-    components = connected_components(pairs.where(F.col("jaccard") >= MIN_JACCARD_IN_GROUP))
-    followers = components.toDF("subreddit", "group_name")
+    links = _with_jaccard(sizes, pairs).where(F.col("jaccard") >= MIN_JACCARD_IN_GROUP)
+    followers = connected_components(links).toDF("subreddit", "group_name")
     group_sizes = followers.groupBy("group_name").agg((F.count("*") + 1).alias("group_size"))
     named = sizes.join(followers, "subreddit", "left").withColumn(
         "group_name", F.coalesce("group_name", "subreddit")

@@ -69,9 +69,13 @@ def _members_with_reach(comments: DataFrame, min_audience: int) -> DataFrame:
 
 
 def _set_aside(members: DataFrame, least_overlap: Column) -> DataFrame:
-    """Mark each community's most widespread authors, staying below ``least_overlap`` of them."""
+    """Mark each community's most widespread authors, staying below ``least_overlap`` of them.
+
+    ``is_aside`` marks them, and ``aside`` gives their lowest reach, their number and the community.
+    """
     reach = F.col("reach")
-    histogram = members.where(reach > _ORDINARY_REACH).groupBy("subreddit", "authors", reach).count()
+    widespread = members.where(reach > _ORDINARY_REACH)
+    histogram = widespread.groupBy("subreddit", "authors", reach).count()
     n_so_far = F.col("n_wider") + F.col("count")
     cuts = (
         sum_before(histogram, ["subreddit"], [reach.desc()], F.col("count"), "n_wider")
@@ -87,23 +91,25 @@ def _meetings(members: DataFrame) -> DataFrame:
     """One row per author and two of their communities; a wide author is spread over many tasks."""
 
     def side(suffix: str, block: Column) -> DataFrame:
-        renamed = (F.col(name).alias(f"{name}_{suffix}") for name in ("subreddit", "authors", "aside"))
-        return members.select("author", block.alias("block"), *renamed)
+        names = {name: f"{name}_{suffix}" for name in ("subreddit", "authors", "aside")}
+        return members.select("author", block.alias("block"), *names).withColumnsRenamed(names)
 
     n_blocks = splits_needed(members.sparkSession, F.pow("reach", 2))
     first = side("a", F.pmod(F.hash("subreddit"), n_blocks))
     second = side("b", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    return first.join(second, ["author", "block"]).where(F.col("subreddit_a") < F.col("subreddit_b"))
+    in_order = F.col("subreddit_a") < F.col("subreddit_b")
+    return first.join(second, ["author", "block"]).where(in_order)
 
 
 def _shared_among_aside(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """One row for each author that a candidate pair shares but that was set aside."""
-    owner = F.col("aside.subreddit")
-    other = F.when(owner == F.col("subreddit_a"), F.col("subreddit_b")).otherwise(F.col("subreddit_a"))
+    owner, first, second = F.col("aside.subreddit"), F.col("subreddit_a"), F.col("subreddit_b")
+    other = F.when(owner == first, second).otherwise(first)
     widespread = members.where(F.col("reach") > _ORDINARY_REACH)
-    probes = (
-        candidates.select(*_PAIR, owner.alias("subreddit"), other.alias("other"))
-        .join(widespread.where("is_aside").select("subreddit", "author"), "subreddit")
+    probes = lookup(
+        candidates.select(*_PAIR, owner.alias("subreddit"), other.alias("other")),
+        widespread.where("is_aside").select("subreddit", "author"),
+        "subreddit",
     )
     present = widespread.select(F.col("subreddit").alias("other"), "author")
     shared = probes.join(present, ["other", "author"], "left_semi")

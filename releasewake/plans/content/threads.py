@@ -29,25 +29,28 @@ THREADS_PER_STRATUM = 10
 _STRATUM = ["subreddit", "period"]
 
 
-def top_release_posts(submissions: DataFrame, releases: DataFrame, k: int = N_TOP_POSTS) -> DataFrame:
+def top_release_posts(
+    submissions: DataFrame, releases: DataFrame, k: int = N_TOP_POSTS
+) -> DataFrame:
     """The ``k`` most commented posts of each release month, with their ``share`` of its comments.
 
     Of the crawls of one post, that with most comments stands for it.
     """
     details = ["num_comments", "score", "title"]
-    crawls = submissions.select("subreddit", "year", "month", "id", *details)
+    counted = submissions.dropna(subset=["id", "num_comments"])
+    crawls = counted.select("subreddit", "year", "month", "id", *details)
     posts = materialize(
-        join_release_month(crawls.dropna(subset=["id", "num_comments"]), distinct_releases(releases))
+        join_release_month(crawls, distinct_releases(releases))
         .groupBy("subreddit", "id")
         .agg(F.max(F.struct(*details)).alias("best"))
         .select("subreddit", "id", "best.*")
     )
     totals = posts.groupBy("subreddit").agg(F.sum("num_comments").alias("total"))
-    share = F.when(F.col("total") > 0, F.col("num_comments") / F.col("total"))
+    share = F.when(F.col("total") > 0, F.col("num_comments") / F.col("total")).alias("share")
     return (
         top_per_group(posts, ["subreddit"], [F.desc("num_comments"), "id"], k)
         .join(totals, "subreddit")
-        .select("subreddit", "position", "id", "title", "score", "num_comments", share.alias("share"))
+        .select("subreddit", "position", "id", "title", "score", "num_comments", share)
     )
 
 
@@ -68,13 +71,12 @@ def first_reply_latency(
         .drop("release_index")
     )
     replies = comments.select(post_id_of(F.col("link_id")).alias("id"), time).dropna()
-    wait, n_posts = F.col("wait"), F.col("n_posts")
     histogram = materialize(
         as_of(posts, prefilter(replies, posts, "id").distinct(), "id", forward=True)
         .groupBy(*_STRATUM, (F.col("event_time") - F.col("time")).alias("wait"))
         .agg(F.count("*").alias("n_waiting"))
     )
-    n_waiting = F.col("n_waiting")
+    wait, n_waiting = F.col("wait"), F.col("n_waiting")
     sizes = histogram.groupBy(_STRATUM).agg(
         F.sum(n_waiting).alias("n_posts"),
         F.sum(F.when(wait.isNull(), 0).otherwise(n_waiting)).alias("n_answered"),
@@ -88,7 +90,7 @@ def first_reply_latency(
     ranked = sum_before(histogram, _STRATUM, [wait], n_answered, "n_faster", magnitude_band(wait))
     return (
         lookup(ranked, sizes, _STRATUM)
-        .groupBy(*_STRATUM, n_posts, "n_answered")
+        .groupBy(*_STRATUM, "n_posts", "n_answered")
         .agg(percentile(50).alias("median_seconds"), percentile(90).alias("p90_seconds"))
     )
 
@@ -132,7 +134,7 @@ def stratified_thread_sample(
     in_parallel(
         spark,
         [
-            partial(write_json_gzip, rows.drop("thread"), f"{output}/{source}")
+            partial(write_json_gzip, rows.drop("thread"), f"{output}/{source}", replace=False)
             for source, rows in samples.items()
         ],
     )

@@ -2,7 +2,8 @@ WITH months AS ({{comment_months}}),
 dense AS (
     SELECT subreddit, n_months, month_index, coalesce(n_rows, 0) AS n
     FROM (SELECT subreddit, high - low + 1 AS n_months, unnest(range(low, high + 1)) AS month_index
-          FROM (SELECT subreddit, min(month_index) low, max(month_index) high FROM months GROUP BY 1))
+          FROM (SELECT subreddit, min(month_index) AS low, max(month_index) AS high
+                FROM months GROUP BY ALL))
     LEFT JOIN months USING (subreddit, month_index)
     WHERE n_months >= 12),
 cuts AS (

@@ -42,7 +42,7 @@ def untracked_around_releases(
 
 
 def _window_figures(months: DataFrame) -> DataFrame:
-    """Per community and release month: ``early`` and ``late`` volume, and the level's ``change``."""
+    """``early`` and ``late`` volume and the level's ``change``, by community and release month."""
     is_early, n_rows = F.col("month_offset") < 0, F.col("n_rows")
     signed_level = F.when(is_early, -F.log1p(n_rows)).otherwise(F.log1p(n_rows))
     return (

@@ -2,7 +2,8 @@ WITH days AS (
     SELECT subreddit, day_offset, release_date + day_offset AS activity_date
     FROM (SELECT *, unnest(range(-30, 30))::INT AS day_offset FROM ({{release_months}}))),
 events AS (
-    SELECT subreddit, utc_date AS activity_date, author, true AS is_post FROM ({{timed_submissions}})
+    SELECT subreddit, utc_date AS activity_date, author, true AS is_post
+    FROM ({{timed_submissions}})
     UNION ALL SELECT subreddit, utc_date, author, false FROM ({{timed_comments}}))
 SELECT subreddit, day_offset, activity_date, count(*) FILTER (is_post) AS n_posts,
        count(*) FILTER (NOT is_post) AS n_comments,

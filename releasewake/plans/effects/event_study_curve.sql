@@ -1,6 +1,7 @@
 WITH months AS (
     SELECT source, subreddit, month_index, count(*) AS n FROM ({{archive_rows}}) GROUP BY ALL),
-spans AS (SELECT source, min(month_index) AS low, max(month_index) AS high FROM months GROUP BY ALL),
+spans AS (
+    SELECT source, min(month_index) AS low, max(month_index) AS high FROM months GROUP BY ALL),
 points AS (
     SELECT source, unnest(range(-12, 13))::INT AS month_offset
     FROM (VALUES ('submissions'), ('comments')) sources(source)),

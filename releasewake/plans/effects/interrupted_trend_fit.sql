@@ -1,10 +1,5 @@
 WITH points AS (
-    SELECT subreddit, t, t >= 0 AS is_late, coalesce(n_rows, 0) AS n, ln(1 + n) AS y
-    FROM (SELECT subreddit, t, release_index + t AS month_index
-          FROM (SELECT *, unnest(range(-12, 12)) AS t FROM ({{release_months}}))
-          WHERE release_index - 12 >= (SELECT min(year * 12 + month - 1) FROM forum_comments)
-            AND release_index + 11 <= (SELECT max(year * 12 + month - 1) FROM forum_comments))
-    LEFT JOIN ({{comment_months}}) USING (subreddit, month_index)),
+    SELECT *, t >= 0 AS is_late, ln(1 + n) AS y FROM ({{covered_months}}) WHERE t >= -12),
 lines AS (
     SELECT subreddit, is_late, regr_intercept(y, t) AS a, regr_slope(y, t) AS b
     FROM points GROUP BY ALL)
@@ -12,4 +7,4 @@ SELECT subreddit, sum(n)::BIGINT AS n_comments, max(a) FILTER (NOT is_late) AS i
        max(b) FILTER (NOT is_late) AS slope, max(a) FILTER (is_late) - intercept AS jump,
        max(b) FILTER (is_late) - slope AS slope_change, sqrt(avg(pow(y - a - b * t, 2))) AS rmse
 FROM points JOIN lines USING (subreddit, is_late)
-GROUP BY subreddit HAVING sum(n) > 0
+GROUP BY subreddit HAVING count(*) = 24 AND sum(n) > 0

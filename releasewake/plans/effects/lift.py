@@ -42,11 +42,9 @@ def release_lift_ranking(
     """
     rows = stack_sources(submissions, comments, "subreddit", "year", "month")
     lift = F.col("lift")
-    lifts = materialize(
-        _two_months(monthly_counts(rows), release_months(releases), ["subreddit"]).withColumn(
-            "lift", F.try_divide("release_rows", "previous_rows")
-        )
-    )
+    monthly = monthly_counts(rows, needed_for=releases)
+    pairs = _two_months(monthly, release_months(releases), ["subreddit"])
+    lifts = materialize(pairs.withColumn("lift", F.try_divide("release_rows", "previous_rows")))
     levels = lifts.dropna(subset=["lift"]).groupBy("lift").count()
     ranks = sum_before(levels, [], [lift.desc()], F.col("count"), "n_ahead", -magnitude_band(lift))
     with_site = lookup(lifts, _site_lifts(rows), "release_index", "left")
@@ -79,7 +77,7 @@ def paired_release_test(
     Only releases early in their month take part.
     """
     anchors = release_months(releases.where(is_early_release())).select("*", each_source())
-    monthly = monthly_counts_by_source(submissions, comments)
+    monthly = monthly_counts_by_source(submissions, comments, releases)
     pairs = _two_months(monthly, anchors, ["subreddit", "source"]).select(
         "source", (F.col("release_rows") - F.col("previous_rows")).alias("growth")
     )
@@ -102,7 +100,7 @@ def genre_lift(comments: DataFrame, titles: DataFrame, title_docs: DataFrame) ->
         )
     )
     return (
-        _two_months(monthly_counts(comments), anchors, ["subreddit"])
+        _two_months(monthly_counts(comments, needed_for=titles), anchors, ["subreddit"])
         .withColumn("genre", F.explode("genres"))
         .groupBy("genre")
         .agg(

@@ -1,7 +1,6 @@
 """Least-squares estimates of the release effect: per community, and over the whole panel."""
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,11 +9,9 @@ from pyspark.sql import functions as F
 
 from releasewake.functions.distributions import snap_to_zero
 from releasewake.operators.activity import (
-    aligned_counts,
     array_total,
+    covered_series,
     each_source,
-    month_span,
-    monthly_counts,
     monthly_counts_by_source,
 )
 from releasewake.operators.releases import release_months
@@ -25,6 +22,8 @@ TREND_MONTHS = 12
 # Beside the month indexes, these label the two other variables in a matrix of cross products.
 _TREATED, _OUTCOME = 2**62, 2**62 + 1
 _RANK_TOLERANCE = 1e-10
+_ENTRY = "source string, a bigint, b bigint, product double, n_cells bigint, n_treated bigint"
+_PANEL_FIT = "source string, n_cells bigint, n_treated bigint, effect double, rmse double"
 
 
 def interrupted_trend_fit(comments: DataFrame, releases: DataFrame) -> DataFrame:
@@ -34,15 +33,10 @@ def interrupted_trend_fit(comments: DataFrame, releases: DataFrame) -> DataFrame
     (t = 0) on. That is one free line on either side, so both have closed forms. Communities whose
     two years the archive doesn't cover, or holds no comment for, are left out.
     """
-    earliest, latest = month_span(comments)
     before, after = range(-TREND_MONTHS, 0), range(TREND_MONTHS)
-    release_index = F.col("release_index")
-    covered = release_months(releases).where(
-        (release_index + before[0] >= earliest) & (release_index + after[-1] <= latest)
-    )
     levels = F.transform("counts", lambda count: F.log1p(count))
     fits = (
-        aligned_counts(monthly_counts(comments), covered, range(before.start, after.stop))
+        covered_series(comments, releases, range(before.start, after.stop))
         .select(
             "subreddit",
             array_total(F.col("counts")).alias("n_comments"),
@@ -103,15 +97,12 @@ def panel_release_effect(
         .agg(F.collect_list(cell).alias("cells"))
         .select("source", "cells.month_index", "cells.treated", "cells.outcome")
     )
-    entry = "source string, a bigint, b bigint, product double, n_cells bigint, n_treated bigint"
     fits = (
-        series.mapInPandas(_cross_products, entry)
+        series.mapInPandas(_cross_products, _ENTRY)
         .groupBy("source", "a", "b")
         .agg(*(F.sum(name).alias(name) for name in ("product", "n_cells", "n_treated")))
         .groupBy("source")
-        .applyInPandas(
-            _solve_panel, "source string, n_cells bigint, n_treated bigint, effect double, rmse double"
-        )
+        .applyInPandas(_solve_panel, _PANEL_FIT)
     )
     sources = releases.sparkSession.range(1).select(each_source())
     return sources.join(fits, "source", "left").fillna(0, ["n_cells", "n_treated"])
@@ -135,7 +126,7 @@ def _cross_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     for values in (flat["treated"].astype(float), flat["outcome"])
                 ]
             )
-            with_months = np.array(list(map(partial(np.bincount, month), centred)))
+            with_months = np.array([np.bincount(month, values) for values in centred])
             products = np.block([[among_months, with_months.T], [with_months, centred @ centred.T]])
 
             labels = np.append(months, [_TREATED, _OUTCOME])

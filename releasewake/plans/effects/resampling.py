@@ -61,7 +61,8 @@ def permutation_shift_test(
         return F.sort_array(F.collect_list(F.when(side, F.col("n_rows"))))
 
     return (
-        spread(relative_to_release(monthly_counts(comments), releases), "subreddit")
+        relative_to_release(monthly_counts(comments, needed_for=releases), releases)
+        .transform(spread, "subreddit")
         .groupBy("subreddit")
         .agg(
             *_mean_shift(F.col("n_rows"), F.lit(1)),
@@ -110,9 +111,11 @@ def bootstrap_shift_interval(
             *_mean_shift(F.col("total"), F.col("size")),
             F.sort_array(F.collect_list("means")).alias("parts"),
         )
-        .where((F.col("n_before") >= MIN_BOOTSTRAP_POSTS) & (F.col("n_after") >= MIN_BOOTSTRAP_POSTS))
+        .where(F.col("n_before") >= MIN_BOOTSTRAP_POSTS)
+        .where(F.col("n_after") >= MIN_BOOTSTRAP_POSTS)
         .withColumn("bounds", interval("parts"))
-        .withColumns({"shift_low": F.col("bounds")[0], "shift_high": F.col("bounds")[1]})
+        .withColumn("shift_low", snap_to_zero(F.col("bounds")[0]))
+        .withColumn("shift_high", snap_to_zero(F.col("bounds")[1]))
         .drop("parts", "bounds")
     )
 
@@ -147,7 +150,8 @@ def _redraw_slice(part: tuple, n_samples: int) -> np.ndarray:
     size = part.slice_sizes.sum()
     shares = np.random.default_rng(part.seed).multinomial(size, part.slice_sizes / size, n_samples)
     within = np.random.default_rng([part.seed, part.slice_number + 1])
-    drawn = within.multinomial(shares[:, part.slice_number], part.frequencies / part.frequencies.sum())
+    chances = part.frequencies / part.frequencies.sum()
+    drawn = within.multinomial(shares[:, part.slice_number], chances)
     return part.sign * (drawn @ part.levels.astype(float)) / size
 
 

@@ -16,12 +16,12 @@ from releasewake.operators.activity import (
     aligned_counts,
     array_total,
     counts_at,
-    month_span,
+    is_covered,
     monthly_counts,
     stack_sources,
 )
 from releasewake.operators.joins import lookup
-from releasewake.operators.ordering import sum_before
+from releasewake.operators.ordering import sum_before, tie_band
 from releasewake.operators.releases import release_months
 from releasewake.plans.effects.controls import untracked_around_releases
 from releasewake.sources.scratch import materialize
@@ -33,7 +33,6 @@ N_DONORS = 30
 MIN_ACTIVE_MONTHS = 3
 
 _OFFSETS = range(-FIT_MONTHS, EFFECT_MONTHS)
-_TIE_BANDS = 32
 _SOLVER_STEPS = 200
 _FIT = """actual array<double>, synthetic array<double>, weights array<double>,
     effect double, pre_rmse double, post_rmse double, placebo_effect_sd double, placebo_p double"""
@@ -79,22 +78,21 @@ def synthetic_control_effect(
 def _ranked_series(rows: DataFrame, releases: DataFrame, titles: DataFrame) -> DataFrame:
     """The aligned series of all communities, with the number of smaller donors as ``place``."""
     monthly = materialize(monthly_counts(rows))
-    earliest, latest = month_span(rows)
-    release_index, history = F.col("release_index"), F.slice("counts", 1, FIT_MONTHS)
+    history = F.slice("counts", 1, FIT_MONTHS)
     treated = aligned_counts(monthly, release_months(releases), _OFFSETS)
     donors = (
         untracked_around_releases(monthly, releases, titles, _OFFSETS)
-        .groupBy("subreddit", release_index)
+        .groupBy("subreddit", "release_index")
         .agg(counts_at(F.col("month_offset"), _OFFSETS).alias("counts"))
     )
     series = materialize(
         treated.withColumn("is_donor", F.lit(False))
         .unionByName(donors.withColumn("is_donor", F.lit(True)))
-        .where((release_index + _OFFSETS[0] >= earliest) & (release_index + _OFFSETS[-1] <= latest))
+        .where(is_covered(rows, _OFFSETS))
         .where(F.size(F.array_remove(history, 0)) >= MIN_ACTIVE_MONTHS)
         .withColumn("volume", array_total(history))
     )
-    band = F.struct("volume", F.pmod(F.xxhash64("subreddit"), F.lit(_TIE_BANDS)).alias("tie"))
+    band = tie_band(F.col("volume"), "subreddit")
     is_donor = F.col("is_donor").cast("long")
     return materialize(
         sum_before(series, ["release_index"], [band, "subreddit"], is_donor, "place", band)
@@ -112,9 +110,9 @@ def _donor_pools(series: DataFrame, n_donors: int) -> DataFrame:
         .join(F.broadcast(per_release_month), "release_index")
         .withColumn("place", F.explode(F.sequence(first, first + n_donors - 1)))
     )
-    offered = donors.select("release_index", "place", F.struct("subreddit", "counts").alias("donor"))
+    donor = F.struct("subreddit", "counts").alias("donor")
     return (
-        lookup(wanted, offered, ["release_index", "place"])
+        lookup(wanted, donors.select("release_index", "place", donor), ["release_index", "place"])
         .transform(spread, "subreddit")
         .groupBy("subreddit", "counts")
         .agg(F.sort_array(F.collect_list("donor")).alias("pool"))

@@ -42,7 +42,7 @@ def event_study_curve(
     """
     point = ["source", "month_offset"]
     histogram = (
-        relative_to_release(monthly_counts_by_source(submissions, comments), releases)
+        relative_to_release(monthly_counts_by_source(submissions, comments, releases), releases)
         .where(F.col("month_offset").between(offsets[0], offsets[-1]))
         .groupBy("source", F.col("month_offset").cast("int").alias("month_offset"), "n_rows")
         .count()

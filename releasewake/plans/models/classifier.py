@@ -25,7 +25,8 @@ def release_language_classifier(comments: DataFrame, releases: DataFrame) -> Dat
     As such a model is only word counts, one pass over the comments trains all of them. The two
     periods get equal priors, so that the probability reflects the text alone.
     """
-    features = F.transform(terms(F.max("body")), lambda term: F.pmod(F.hash(term), F.lit(N_FEATURES)))
+    words = terms(F.max("body"))
+    features = F.transform(words, lambda term: F.pmod(F.hash(term), F.lit(N_FEATURES)))
     crawls = comments.select("subreddit", "id", "year", "month", "body").dropna()
     documents = materialize(
         with_period(crawls.where(is_readable(F.col("body"))), releases)

@@ -25,8 +25,9 @@ def release_response_clusters(
     Returns each community's ``n_comments``, ``profile``, ``cluster`` and its ``distance`` from the
     cluster's mean profile.
     """
+    monthly = monthly_counts(comments, needed_for=releases)
     profiles = materialize(
-        aligned_counts(monthly_counts(comments), release_months(releases), PROFILE_OFFSETS)
+        aligned_counts(monthly, release_months(releases), PROFILE_OFFSETS)
         .withColumn("n_comments", array_total(F.col("counts")))
         .where(F.col("n_comments") >= MIN_COMMENTS)
         .withColumn("profile", F.transform("counts", lambda count: count / F.col("n_comments")))

@@ -52,7 +52,7 @@ def activity_forecast(comments: DataFrame) -> DataFrame:
 
 
 def _forecast_cases(series: DataFrame, starts: list[int]) -> DataFrame:
-    """One row per community, start and step ahead, with features from the months before the start."""
+    """One row per community, start and step ahead, with features from before the start."""
     position = F.col("start") - _OFFSETS.start
 
     def mean_level(span: int) -> Column:

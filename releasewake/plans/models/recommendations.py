@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from releasewake.operators.graphs import both_directions, with_both_ends
 from releasewake.operators.joins import lookup
-from releasewake.operators.ordering import sum_before, top_per_group
+from releasewake.operators.ordering import sum_before, tie_band, top_per_group
 from releasewake.plans.audience.overlap import memberships, shared_audiences
-from releasewake.operators.graphs import both_directions
 from releasewake.sources.scratch import materialize
 from releasewake.sources.tables import Tables
 
 N_RECOMMENDATIONS = 5
 FIRST_UNSEEN_YEAR = 2022
-N_NEIGHBOURS = 10
 
-_MIN_SHARED = 2
-_TIE_BANDS = 32
+# The model: how many others each community votes for, and how many authors they must share.
+N_NEIGHBOURS = 10
+MIN_SHARED_AUTHORS = 2
 
 
 def community_recommendations(
@@ -25,53 +25,53 @@ def community_recommendations(
 
     This is a nearest-neighbour model on communities, learnt from the years before the given one.
     Each of an author's communities votes for those that its members are most often also in, by the
-    share who are. Popularity breaks ties and fills up, so an author gets fewer than ``k`` only if
-    no community is left.
+    share who are. All other communities follow in order of popularity, which also breaks ties, so
+    an author gets fewer than ``k`` only if no community is left.
     """
     members = materialize(memberships(comments.where(F.col("year") < first_unseen_year)))
     chart = materialize(_popularity_chart(members))
-    ranked_members = materialize(lookup(members, chart, "subreddit"))
-
-    sizes, pairs = shared_audiences(members, _MIN_SHARED)
-    closest = top_per_group(both_directions(pairs), ["src"], [F.desc("n_shared"), "dst"], N_NEIGHBOURS)
-    neighbours = materialize(
-        lookup(closest.join(sizes.toDF("src", "size"), "src"), chart.toDF("dst", "place"), "dst")
-        .select(F.col("src").alias("subreddit"), "place", (F.col("n_shared") / F.col("size")).alias("score"))
-    )
+    joined = materialize(lookup(members, chart, "subreddit").select("author", "place"))
+    votes = lookup(members, materialize(_neighbour_votes(members, chart)), "subreddit")
     scores = (
-        lookup(members, neighbours, "subreddit")
-        .drop("subreddit")
-        .unionByName(_popular_candidates(ranked_members, k), allowMissingColumns=True)
-        .unionByName(
-            ranked_members.select("author", "place", F.lit(1).alias("joined")),
-            allowMissingColumns=True,
-        )
+        votes.unionByName(_popular_candidates(joined, k), allowMissingColumns=True)
+        .unionByName(joined.withColumn("is_member", F.lit(True)), allowMissingColumns=True)
         .groupBy("author", "place")
-        .agg(F.sum(F.col("score").cast("decimal(8, 7)")).alias("score"), F.count("joined").alias("joined"))
-        .where(F.col("joined") == 0)
+        .agg(F.sum("vote").alias("score"), F.max("is_member").alias("is_member"))
+        .where(F.col("is_member").isNull())
     )
     best = materialize(top_per_group(scores, ["author"], [F.desc("score"), "place"], k))
     return lookup(best, chart, "place").select("author", "position", "subreddit")
 
 
 def _popularity_chart(members: DataFrame) -> DataFrame:
-    """Each community's unique ``place`` by number of authors, counting from 0."""
-    sizes = members.groupBy("subreddit").count()
-    tie = F.pmod(F.hash("subreddit"), F.lit(_TIE_BANDS))
-    band = F.struct((-F.col("count")).alias("order"), tie.alias("tie"))
-    return sum_before(sizes, [], [band, "subreddit"], F.lit(1), "place", band).drop("count")
+    """Each community's ``n_authors`` and its unique ``place`` by them, counting from 0."""
+    sizes = members.groupBy("subreddit").agg(F.count("*").alias("n_authors"))
+    band = tie_band(-F.col("n_authors"), "subreddit")
+    return sum_before(sizes, [], [band, "subreddit"], F.lit(1), "place", band)
+
+
+def _neighbour_votes(members: DataFrame, chart: DataFrame) -> DataFrame:
+    """Each community's ``vote`` for its neighbours' places, in millionths to add up exactly."""
+    _, pairs = shared_audiences(members, MIN_SHARED_AUTHORS)
+    order = [F.desc("n_shared"), "dst"]
+    closest = materialize(top_per_group(both_directions(pairs), ["src"], order, N_NEIGHBOURS))
+    vote = F.floor(F.col("n_shared") / F.col("source.n_authors") * 1_000_000)
+    return with_both_ends(closest, chart.withColumnRenamed("subreddit", "node")).select(
+        F.col("src").alias("subreddit"), "target.place", vote.alias("vote")
+    )
 
 
-def _popular_candidates(ranked_members: DataFrame, k: int) -> DataFrame:
+def _popular_candidates(joined: DataFrame, k: int) -> DataFrame:
     """Chart places that include each author's ``k`` best free ones.
 
     Those lie within ``k`` places after the top of the chart or after a community of the author's,
     and an author of n communities finds them all among the first n + k.
     """
-    reaches = ranked_members.groupBy("author").count()
-    obstacles = lookup(ranked_members, reaches, "author").where(F.col("place") < F.col("count") + k)
-    starts = reaches.select("author", F.lit(-1).alias("place")).union(obstacles.select("author", "place"))
-    return starts.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + k)))
+    place = F.col("place")
+    reaches = joined.groupBy("author").count()
+    obstacles = lookup(joined, reaches, "author").where(place < F.col("count") + k)
+    starts = reaches.withColumn("place", F.lit(-1)).unionByName(obstacles)
+    return starts.select("author", F.explode(F.sequence(place + 1, place + k)).alias("place"))
 
 
 def run_community_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def _texts(submissions: DataFrame, comments: DataFrame, releases: DataFrame) ->
 
 
 def _vocabulary(texts: DataFrame) -> list[str]:
-    """The terms that topics are made of: widely used, but neither function words nor local names."""
+    """The most widely used terms that are neither function words nor local names."""
     usage = (
         texts.select("subreddit", F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("term")

@@ -17,37 +17,40 @@ NETWORK = ["subreddit", "period"]
 
 
 def replies_between_authors(comments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per comment of ``dst`` that a different author ``src`` answered, within each group."""
+    """One row per crawl in which ``src`` answers a comment, ``parent``, of another author ``dst``.
+
+    Both comments must agree in the ``keys``.
+    """
     known = comments.where(has_author())
     answered = known.select(*keys, F.col("id").alias("parent"), F.col("author").alias("dst"))
     answers = known.select(
         *keys, comment_id_of(F.col("parent_id")).alias("parent"), F.col("author").alias("src")
     )
-    return (
-        lookup(answers.dropna().distinct(), answered.distinct(), [*keys, "parent"])
-        .where(F.col("src") != F.col("dst"))
-        .select(*keys, "src", "dst")
-    )
+    replies = lookup(answers.dropna(), answered.distinct(), [*keys, "parent"])
+    return replies.where(F.col("src") != F.col("dst"))
 
 
 def reply_ties(comments: DataFrame, releases: DataFrame) -> DataFrame:
     """The undirected ties of each community and period; ``weight`` counts the comments answered."""
     rows = comments.select("subreddit", "year", "month", "id", "parent_id", "author")
     tracked = materialize(with_period(rows, releases).select(*NETWORK, "id", "parent_id", "author"))
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     return (
         replies_between_authors(tracked, NETWORK)
-        .groupBy(*NETWORK, F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .agg(F.count("*").alias("weight"))
+        .groupBy(*NETWORK, *ends)
+        .agg(F.count_distinct("parent").alias("weight"))
     )
 
 
 def author_influence(comments: DataFrame) -> DataFrame:
     """Each author's PageRank after 20 iterations, where replying to someone is a vote for them."""
-    ranks = page_rank(replies_between_authors(comments).distinct())
+    ranks = page_rank(replies_between_authors(comments).select("src", "dst").distinct())
     return ranks.withColumnsRenamed({"node": "author", "rank": "influence"})
 
 
-def reply_network_cores(comments: DataFrame, releases: DataFrame, k: int = CORE_DEGREE) -> DataFrame:
+def reply_network_cores(
+    comments: DataFrame, releases: DataFrame, k: int = CORE_DEGREE
+) -> DataFrame:
     """The size of each reply network and of its core, where everyone has ties to ``k`` others."""
     return (
         k_core(reply_ties(comments, releases).drop("weight"), NETWORK, k)

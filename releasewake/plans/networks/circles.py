@@ -50,26 +50,29 @@ def author_circles(comments: DataFrame, releases: DataFrame) -> DataFrame:
     one), ``regrouped`` (both), ``dissolved`` (no later circle) or ``formed`` (no earlier one).
     """
     circle = F.struct("circle", "n_authors", "cohesion")
+    own_circles = (F.max(F.when(F.col("period") == name, circle)).alias(name) for name in PERIODS)
     moves = materialize(
         circle_members(comments, releases)
         .groupBy("subreddit", "author")
-        .agg(*(F.max(F.when(F.col("period") == period, circle)).alias(period) for period in PERIODS))
+        .agg(*own_circles)
         .groupBy("subreddit", *PERIODS)
         .agg(F.count("*").alias("n_shared"))
     )
-    smaller = F.least("before.n_authors", "after.n_authors")
-    is_link = F.col("before").isNotNull() & F.col("after").isNotNull()
-    is_link &= F.col("n_shared") / smaller >= MIN_CARRY_OVER
-
-    rows = moves.where(is_link)
-    unlinked = []
-    for period in PERIODS:
-        fan = moves.dropna(subset=[period]).groupBy("subreddit", period)
-        fan = fan.agg(F.count_if(is_link).alias(f"{period}_links"))
-        rows = lookup(rows, fan, ["subreddit", period])
-        unlinked.append(fan.where(F.col(f"{period}_links") == 0))
-    for lone in unlinked:
-        rows = rows.unionByName(lone, allowMissingColumns=True)
+    carry_over = F.col("n_shared") / F.least("before.n_authors", "after.n_authors")
+    is_link = F.isnotnull("before") & F.isnotnull("after") & (carry_over >= MIN_CARRY_OVER)
+    earlier, later = (
+        moves.dropna(subset=[period])
+        .groupBy("subreddit", period)
+        .agg(F.count_if(is_link).alias(f"{period}_links"))
+        for period in PERIODS
+    )
+    links = moves.where(is_link)
+    rows = (
+        lookup(links, earlier, ["subreddit", "before"])
+        .transform(lookup, later, ["subreddit", "after"], skewed_like=links)
+        .unionByName(earlier.where(F.col("before_links") == 0), allowMissingColumns=True)
+        .unionByName(later.where(F.col("after_links") == 0), allowMissingColumns=True)
+    )
 
     splits, merges = F.col("before_links") > 1, F.col("after_links") > 1
     change = (

@@ -14,7 +14,10 @@ def _reply_forest(comments: DataFrame) -> DataFrame:
     return (
         comments.dropna(subset=["id"])
         .groupBy("id")
-        .agg(comment_id_of(link).alias("parent"), link.startswith(POST_PREFIX).alias("answers_post"))
+        .agg(
+            comment_id_of(link).alias("parent"),
+            link.startswith(POST_PREFIX).alias("answers_post"),
+        )
     )
 
 

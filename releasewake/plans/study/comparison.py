@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releasewake.functions.dates import month_index, month_of, period_of, year_of
-from releasewake.operators.comparison import compare_months, monthly_posts
+from releasewake.operators.comparison import compare_months, in_compared_months, monthly_posts
 from releasewake.operators.joins import lookup
 from releasewake.operators.releases import (
     CUTOFF_DAY,
@@ -24,7 +24,9 @@ def release_comparison(
     submissions: DataFrame, releases: DataFrame, cutoff_day: int = CUTOFF_DAY
 ) -> DataFrame:
     """Compare the two months in one scan of the posts; see `compare_months` for the columns."""
-    return compare_months(monthly_posts(submissions), release_calendar(releases, cutoff_day))
+    calendar = release_calendar(releases, cutoff_day)
+    monthly = monthly_posts(in_compared_months(submissions, calendar), releases)
+    return compare_months(monthly, calendar)
 
 
 def comparison_series(comparison: DataFrame, measure: str = "count") -> DataFrame:

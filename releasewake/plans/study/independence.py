@@ -20,7 +20,12 @@ from releasewake.operators.releases import release_calendar
 from releasewake.sources.scratch import materialize
 from releasewake.sources.tables import Tables
 
-TABLE_LAYOUT = {"row": "period", "column": "subreddit", "observed": "observed", "keys": ["baseline"]}
+TABLE_LAYOUT = {
+    "row": "period",
+    "column": "subreddit",
+    "observed": "observed",
+    "keys": ["baseline"],
+}
 
 
 def contingency_cells(totals: DataFrame) -> DataFrame:
@@ -50,7 +55,8 @@ def independence_report(totals: DataFrame) -> DataFrame:
 def run_baseline_comment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's release-month comment total beside its pooled and its own baseline."""
     tables = Tables(spark, data_dir)
-    return comment_totals(monthly_posts(tables.submissions), release_calendar(tables.releases))
+    releases = tables.releases
+    return comment_totals(monthly_posts(tables.submissions, releases), release_calendar(releases))
 
 
 def run_contingency_cells(spark: SparkSession, data_dir: str) -> DataFrame:

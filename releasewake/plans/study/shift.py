@@ -24,7 +24,7 @@ SERIES_KEYS = ("subreddit", "source")
 
 def monthly_activity(submissions: DataFrame, comments: DataFrame, releases: DataFrame) -> DataFrame:
     """Each tracked community's ``n_rows`` per source and month, with the month's ``period``."""
-    monthly = monthly_counts_by_source(submissions, comments)
+    monthly = monthly_counts_by_source(submissions, comments, releases)
     return relative_to_release(monthly, releases).select(
         *SERIES_KEYS,
         year_of(F.col("month_index")).alias("year"),

@@ -91,8 +91,8 @@ def release_study(
 ) -> DataFrame:
     """Run the study on an extracted subset, with release dates from the title documents.
 
-    Writes the tables of `Study` and their ``summary`` under ``output``, and returns the summary.
-    A community with a bad date is left out; one with an empty sample gets null results.
+    Writes the tables of `Study` and their ``summary`` to new folders under ``output``, and returns
+    the summary. A community with a bad date is left out; one with an empty sample gets nulls.
     """
     subset = read_subset(titles.sparkSession, subset_folder)
     releases = release_metadata(titles, title_docs)

@@ -4,7 +4,8 @@ SELECT TRY_CAST(regexp_extract(doc -> '$.archived', '^(true|false)$') AS BOOLEAN
        doc ->> '$.author_flair_css_class' AS author_flair_css_class,
        doc ->> '$.author_flair_text' AS author_flair_text,
        doc ->> '$.body' AS body,
-       TRY_CAST(regexp_extract(doc -> '$.controversiality', '^-?[0-9]+$') AS BIGINT) AS controversiality,
+       TRY_CAST(regexp_extract(doc -> '$.controversiality', '^-?[0-9]+$') AS BIGINT)
+           AS controversiality,
        doc ->> '$.created_utc' AS created_utc,
        doc ->> '$.distinguished' AS distinguished,
        TRY_CAST(regexp_extract(doc -> '$.downs', '^-?[0-9]+$') AS BIGINT) AS downs,
@@ -16,7 +17,8 @@ SELECT TRY_CAST(regexp_extract(doc -> '$.archived', '^(true|false)$') AS BOOLEAN
        doc ->> '$.parent_id' AS parent_id,
        TRY_CAST(regexp_extract(doc -> '$.retrieved_on', '^-?[0-9]+$') AS BIGINT) AS retrieved_on,
        TRY_CAST(regexp_extract(doc -> '$.score', '^-?[0-9]+$') AS BIGINT) AS score,
-       TRY_CAST(regexp_extract(doc -> '$.score_hidden', '^(true|false)$') AS BOOLEAN) AS score_hidden,
+       TRY_CAST(regexp_extract(doc -> '$.score_hidden', '^(true|false)$') AS BOOLEAN)
+           AS score_hidden,
        doc ->> '$.subreddit' AS subreddit,
        doc ->> '$.subreddit_id' AS subreddit_id,
        TRY_CAST(regexp_extract(doc -> '$.ups', '^-?[0-9]+$') AS BIGINT) AS ups,

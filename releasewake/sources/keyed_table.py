@@ -7,8 +7,9 @@ Readers take the newest row of each key; now and then the changes are folded int
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed yet."""
-        return bool(self._committed_parts())
+        return bool(self._current_parts())
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The table's rows.
@@ -70,7 +71,8 @@ class KeyedTable:
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that the upsert with this version inserted or replaced."""
-        parts = [part for part in self._committed_parts() if part.version == version]
+        recent = takewhile(lambda part: part.version >= version, self._committed_parts())
+        parts = sorted(part for part in recent if part.version == version)
         return self._scan(parts[:1]).where(~F.col("_deleted")).select(self._fields().names)
 
     def upsert(
@@ -83,7 +85,7 @@ class KeyedTable:
         """
         earlier = self._current_parts(before=version)
         if version is None:
-            version = earlier[-1].version + 1 if earlier else 0
+            version = earlier[0].version + 1 if earlier else 0
         changes = rows.select(*self._fields().names, F.lit(False).alias("_deleted"))
         if deleted is not None and earlier:
             markers = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
@@ -98,7 +100,7 @@ class KeyedTable:
         parts = self._current_parts()
         if len(parts) > 1:
             rows = self.read().withColumn("_deleted", F.lit(False))
-            self._commit(rows, parts[-1].version, "snapshot")
+            self._commit(rows, parts[0].version, "snapshot")
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer needs; remove them once no reader is using them."""
@@ -108,22 +110,21 @@ class KeyedTable:
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
-    def _committed_parts(self) -> list[_Part]:
+    def _committed_parts(self) -> Iterator[_Part]:
+        """The complete folders, newest first."""
         folder = Folder(self.spark, self.path)
-        return sorted(
-            _Part(int(match[1]), match[2] == "snapshot", name)
-            for name in folder.entries()
-            if (match := _PART_NAME.fullmatch(name)) and folder.holds(f"{name}/_SUCCESS")
-        )
+        for name in reversed(folder.entries()):
+            if (match := _PART_NAME.fullmatch(name)) and folder.holds(f"{name}/_SUCCESS"):
+                yield _Part(int(match[1]), match[2] == "snapshot", name)
 
     def _current_parts(self, before: int | None = None) -> list[_Part]:
-        """The latest snapshot and one part for each version after it."""
+        """One part for each version back to the latest snapshot, newest first."""
         current: dict[int, _Part] = {}
         for part in self._committed_parts():
             if before is None or part.version < before:
+                current.setdefault(part.version, part)
                 if part.is_snapshot:
-                    current.clear()
-                current[part.version] = part
+                    break
         return list(current.values())
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:

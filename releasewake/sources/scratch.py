@@ -21,6 +21,8 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_created: set[str] = set()
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -37,9 +39,20 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new, empty, shared folder that lasts as long as the application."""
     path = f"{_shared_root(spark).rstrip('/')}/releasewake-{uuid.uuid4().hex}"
     Folder(spark, path).create_temporary()
+    _created.add(path)
     return path
 
 
+def free_scratch(spark: SparkSession, *paths: str) -> None:
+    """Remove the given scratch folders, or all, in a session that outlives many jobs.
+
+    Results that still read from them cannot be computed afterwards.
+    """
+    for path in _created.intersection(paths or _created):
+        _created.discard(path)
+        Folder(spark, path).remove_temporary()
+
+
 class Checkpoint:
     """A DataFrame computed once and saved as a scratch table.
 
@@ -74,7 +87,7 @@ class Checkpoint:
 
     def discard(self) -> None:
         """Free the table. Nothing that still reads it may be run afterwards."""
-        Folder(self.rows.sparkSession, self._path).remove_temporary()
+        free_scratch(self.rows.sparkSession, self._path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

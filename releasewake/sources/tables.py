@@ -87,14 +87,14 @@ class Tables:
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a result as Parquet in place of any earlier one, and return the written table."""
-    rows.write.parquet(path, mode="overwrite")
+    """Write a result as Parquet to a new folder, and return the written table."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def by_month(rows: DataFrame) -> DataFrameWriter:
-    """A writer for ``year=/month=`` folders with few, evenly sized files.
+def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer for one folder per value of the columns, with few, evenly sized files.
 
-    Rebalancing brings each month's rows together, but splits a large month over several tasks.
+    Rebalancing brings each folder's rows together, but splits a large one over several tasks.
     """
-    return rows.hint("rebalance", *schemas.FOLDER_COLUMNS).write.partitionBy(*schemas.FOLDER_COLUMNS)
+    return rows.hint("rebalance", *columns).write.partitionBy(*columns)

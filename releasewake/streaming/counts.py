@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from releasewake.functions.dates import is_before, month_index
-from releasewake.operators.activity import counts_by_source, monthly_counts, stack_sources
+from releasewake.operators.activity import (
+    counts_by_source,
+    monthly_counts,
+    relative_to_release,
+    stack_sources,
+)
 from releasewake.operators.filters import with_period
 from releasewake.operators.releases import is_early_release
 from releasewake.plans.study.shift import monthly_rank_tests
 from releasewake.sources.keyed_table import KeyedTable
 from releasewake.sources.scratch import scratch_folder
 from releasewake.sources.tables import Tables
-from releasewake.streaming.runner import keep_current
+from releasewake.streaming.runner import first_arrivals, keep_current
 
 
 def monthly_activity_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -28,7 +33,7 @@ def start_monthly_activity(
     counts = (
         stack_sources(submissions, comments, *table.keys, "id")
         .dropna()
-        .dropDuplicates()
+        .transform(first_arrivals)
         .groupBy(*table.keys)
         .agg(*counts_by_source())
     )
@@ -81,18 +86,19 @@ def start_shift_monitor(
     months = KeyedTable(
         table.spark,
         f"{table.path}/_months",
-        "subreddit string, month_index bigint, period string, n_rows bigint",
+        "subreddit string, month_index bigint, n_rows bigint",
         ["subreddit", "month_index"],
     )
 
     def retest(changed: DataFrame, batch_id: int) -> None:
         months.upsert(changed, batch_id)
-        activity = months.read(matching=months.written_in(batch_id).select("subreddit").distinct())
+        touched = months.written_in(batch_id).select("subreddit").distinct()
+        activity = relative_to_release(months.read(matching=touched), releases)
         volumes = activity.groupBy("subreddit").agg(F.sum("n_rows").alias("n_comments"))
-        table.upsert(volumes.join(monthly_rank_tests(activity, ["subreddit"]), "subreddit"), batch_id)
+        tests = monthly_rank_tests(activity, ["subreddit"])
+        table.upsert(volumes.join(tests, "subreddit"), batch_id)
 
-    tracked = with_period(comments.select("subreddit", "year", "month"), releases)
-    return keep_current(table, monthly_counts(tracked, ["subreddit", "period"]), interval, retest)
+    return keep_current(table, monthly_counts(comments, needed_for=releases), interval, retest)
 
 
 def run_stream_monthly_activity(
@@ -101,7 +107,8 @@ def run_stream_monthly_activity(
     """Distinct posts and comments per community and month, after streaming both archives."""
     tables = Tables(spark, data_dir)
     table = monthly_activity_table(spark, store or scratch_folder(spark))
-    start_monthly_activity(tables.submission_stream, tables.comment_stream, table).awaitTermination()
+    query = start_monthly_activity(tables.submission_stream, tables.comment_stream, table)
+    query.awaitTermination()
     return table.read()
 
 

@@ -11,7 +11,7 @@ from releasewake.sources.keyed_table import KeyedTable
 from releasewake.sources.schemas import COMMENTS
 from releasewake.sources.scratch import scratch_folder
 from releasewake.sources.tables import Tables
-from releasewake.streaming.runner import keep_current, start
+from releasewake.streaming.runner import first_arrivals, keep_current, start
 
 EARLY_SECONDS = 3_600
 
@@ -71,7 +71,7 @@ def start_early_replies(
     posts = (
         submissions.select(F.col("id").alias("post_id"), created_seconds().alias("post_time"))
         .dropna()
-        .dropDuplicates()
+        .transform(first_arrivals)
         .withColumn("hour", F.explode(F.array(hour_of("post_time"), hour_of("post_time", 1))))
     )
     replies = (
@@ -81,7 +81,7 @@ def start_early_replies(
             created_seconds().alias("time"),
         )
         .dropna()
-        .dropDuplicates()
+        .transform(first_arrivals)
         .withColumn("hour", hour_of("time"))
     )
     delay = (F.col("time") - F.col("post_time")).alias("delay_seconds")

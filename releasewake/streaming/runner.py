@@ -6,9 +6,10 @@ State therefore never expires, and is kept in RocksDB rather than on the executo
 ``interval`` such as ``'5 minutes'`` at which to keep looking for more.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -26,6 +27,21 @@ _STATE_DEFAULTS = {
 _SETTINGS_LOCK = Lock()
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however far apart its copies arrive.
+
+    Unlike in a batch job, Spark doesn't thin out copies before it shuffles them. Doing so here
+    keeps a flood of equal rows from all reaching one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:

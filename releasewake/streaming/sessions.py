@@ -23,7 +23,7 @@ _MEMBER = ["subreddit", "author"]
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `start_author_sessions` maintains; times are in epoch seconds."""
-    schema = "subreddit string, author string, first_time bigint, last_time bigint, n_comments bigint"
+    schema = "subreddit string, author string, first_time long, last_time long, n_comments long"
     return KeyedTable(spark, path, schema, [*_MEMBER, "first_time"])
 
 
@@ -44,8 +44,8 @@ def start_author_sessions(
             )
             .where(~F.col("is_stored"))
         )
-        absorbed = spans.rows.where(F.col("is_stored") & (F.col("first_time") > F.col("session_start")))
-        table.upsert(changed, batch_id, deleted=absorbed)
+        is_absorbed = F.col("is_stored") & (F.col("first_time") > F.col("session_start"))
+        table.upsert(changed, batch_id, deleted=spans.rows.where(is_absorbed))
         spans.discard()
 
     timed = comments.where(has_author()).select(*_MEMBER, created_seconds().alias("time")).dropna()

@@ -12,6 +12,9 @@ from releasewake.session import build_session
 from releasewake.sources.tables import Tables
 from tests.forums import awkward_forum, write_forum
 
+# No table passes the size check for broadcasting, and many keys count as hot.
+AS_AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SPLIT_SETTING: "20"}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
@@ -45,6 +48,7 @@ def spark():
             ),
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -54,9 +58,8 @@ def spark():
 
 @pytest.fixture
 def as_at_scale(spark):
-    """Takes the paths meant for large data: nothing is broadcast, and many keys count as hot."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SPLIT_SETTING: "20"}
-    with settings(spark, large):
+    """Takes the paths meant for large data."""
+    with settings(spark, AS_AT_SCALE):
         yield
 
 

@@ -40,7 +40,8 @@ _BAD_LINES = [
 ]
 _AIR_DATES = [
     *("2020-10-03T00:00:00+00:00", "2021-01-01T00:30:00+09:00", "2020-4-9", "2020-10-10T"),
-    *("2021-04-11", "2020-10-1", "2021-10-02", "2020-02-30", "2020-04-09 ", "soon", "2021", None, 7),
+    *("2021-04-11", "2020-10-1", "2021-10-02"),
+    *("2020-02-30", "2020-04-09 ", "soon", "2021", None, 7),
 ]
 
 

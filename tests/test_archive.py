@@ -8,40 +8,43 @@ from pyspark.sql import functions as F
 from releasewake.plans.archive import merging
 from releasewake.plans.archive.deliveries import delivery_validation, schema_drift_report
 from releasewake.plans.archive.refiling import refile
-from releasewake.plans.archive.windows import extract_release_windows, window_manifest
+from releasewake.plans.archive.windows import run_extract_release_windows
+from releasewake.plans.study.extract import read_subset
 from releasewake.sources.files import Folder
 from releasewake.sources.schemas import SUBMISSIONS
 from releasewake.sql_statements import statement
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.forums import seconds
+from tests.forums import monthly_rows, seconds
 
 
 def delivery(*records):
     return [(number, 2020, 9, json.dumps(record)) for number, record in enumerate(records)]
 
 
-def test_a_stopped_window_extract_keeps_finished_months(awkward, tmp_path, monkeypatch):
-    def extract():
-        extract_release_windows(awkward.archives, releases, str(tmp_path), months_per_commit=16)
-
-    def stop_at_second_batch(folder, name):
-        if folder.entries():
+def test_a_stopped_window_extract_keeps_finished_months(spark, forum, tmp_path, monkeypatch):
+    def stop_before_march(folder, name):
+        if name == "3":
             raise InterruptedError
         add_marker(folder, name)
 
-    releases, add_marker = awkward.releases.where("year between 2020 and 2021"), Folder.add_marker
+    rows = [{**row, "body": "é\n"} for row in monthly_rows("a", (2018, 11), 30 * [2])]
+    tables = forum(forum_comments=rows, releases=[("a", 2020, 1, 20)])
+    add_marker = Folder.add_marker
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "add_marker", stop_at_second_batch)
-        extract()
-    finished = set(tmp_path.glob("*/year=2019/*/*.json.gz"))
-    unfinished = set(tmp_path.glob("*/year=2020/month=10/*.json.gz"))
-    assert finished and unfinished and not list(tmp_path.glob("*/year=2022"))
+        patch.setattr(Folder, "add_marker", stop_before_march)
+        run_extract_release_windows(spark, tables.folder, str(tmp_path))
+    [finished] = tmp_path.glob("comments/year=2019/month=2/*.json.gz")
+    [unfinished] = tmp_path.glob("comments/year=2019/month=3/*.json.gz")
+
+    manifest = run_extract_release_windows(spark, tables.folder, str(tmp_path))
+    assert finished.exists() and not unfinished.exists()
+    assert_matches_sql(manifest, tables.folder, statement("extract_release_windows"))
+    expected = tables.comments.where("year in (2019, 2020)").collect()
+    assert_rows(read_subset(spark, str(tmp_path))["comments"], expected)
 
-    extract()
-    assert all(path.exists() for path in finished)
-    assert not any(path.exists() for path in unfinished)
-    manifest = window_manifest(str(tmp_path), releases)
-    assert_matches_sql(manifest, awkward.folder, statement("extract_release_windows"))
+    moved = forum(forum_comments=rows, releases=[("a", 2020, 2, 1)])
+    with pytest.raises(ValueError, match="another request"):
+        run_extract_release_windows(spark, moved.folder, str(tmp_path))
 
 
 def test_refiling_changes_only_the_folder_and_replaces_earlier_output(forum, tmp_path):
@@ -117,7 +120,8 @@ def test_a_failed_fetch_never_overwrites_a_stored_date(spark, forum, tmp_path):
         return merging.run_upsert_releases(spark, tables.folder, str(tmp_path)).first().action
 
     moved = json.dumps({"data": {"aired": {"from": "2020-04-02"}}})
-    assert [merge(moved), merge(moved), merge('{"status": 429}')] == ["updated", "confirmed", "kept"]
+    actions = [merge(payload) for payload in (moved, moved, '{"status": 429}')]
+    assert actions == ["updated", "confirmed", "kept"]
     assert_rows(merging.release_list(spark, str(tmp_path)).read(), [("a", 2020, 4, 2)])
 
 

@@ -1,5 +1,6 @@
 """Sketches, samples, resampling and fitted effects against exact or brute-force values."""
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -195,8 +196,8 @@ def test_panel_effect_equals_least_squares_with_all_indicators(awkward):
     )
     expected = []
     for source, panel in cells.groupby("source"):
-        design = pd.get_dummies(panel[["treated", "subreddit", "month"]], columns=cells.columns[1:3])
-        design = design.to_numpy(float)
+        indicators = pd.get_dummies(panel[["subreddit", "month"]].astype(str))
+        design = np.column_stack([panel["treated"], indicators])
         solution = np.linalg.lstsq(design, panel["y"], rcond=None)[0]
         rmse = float(np.sqrt(np.mean((panel["y"] - design @ solution) ** 2)))
         expected.append((source, len(panel), int(panel["treated"].sum()), float(solution[0]), rmse))
@@ -205,14 +206,17 @@ def test_panel_effect_equals_least_squares_with_all_indicators(awkward):
 
 
 def test_panel_effect_is_unknown_when_all_communities_are_treated_at_once(forum):
+    def rows(**counts):
+        return [row for name in counts for row in monthly_rows(name, (2020, 1), counts[name])]
+
     tables = forum(
-        forum_comments=monthly_rows("a", (2020, 1), [1, 4]) + monthly_rows("b", (2020, 1), [1, 1]),
-        forum_submissions=monthly_rows("a", (2020, 1), [1, 6]) + monthly_rows("c", (2020, 1), [2, 4]),
+        forum_comments=rows(a=[1, 4], b=[1, 1]),
+        forum_submissions=rows(a=[1, 6], c=[2, 4]),
         releases=[("a", 2020, 2, 1), ("b", 2020, 2, 20)],
     )
     assert_rows(
         panel_release_effect(tables.submissions, tables.comments, tables.releases),
-        [("comments", 4, 2, None, float(np.log(4) / 4)), ("submissions", 4, 1, float(np.log(3)), 0.0)],
+        [("comments", 4, 2, None, math.log(4) / 4), ("submissions", 4, 1, math.log(3), 0.0)],
     )
 
 

@@ -69,7 +69,7 @@ def test_forecast_covers_established_communities_and_ignores_test_months(awkward
 
 
 def test_engagement_model_beats_the_training_mean(sample):
-    mean = np.mean([actual for _, is_scored, actual in select(sample.folder, POSTS) if not is_scored])
+    mean = np.mean([actual for _, late, actual in select(sample.folder, POSTS) if not late])
     scored = post_engagement_model(sample.submissions, sample.releases).toPandas()
     error, naive_error = (np.mean((scored["actual"] - x) ** 2) for x in (scored["predicted"], mean))
     assert error < 0.97 * naive_error
@@ -139,7 +139,9 @@ def test_equal_profiles_share_a_cluster(forum, n_shapes):
     names = {(i, size): f"{i}x{size}" for i in range(n_shapes) for size in (1, 3)}
     tables = forum(
         forum_comments=[
-            row for (i, size), name in names.items() for row in size * monthly_rows(name, (2020, 1), shapes[i])
+            row
+            for (i, size), name in names.items()
+            for row in size * monthly_rows(name, (2020, 1), shapes[i])
         ],
         releases=[(name, 2020, 2, 1) for name in names.values()],
     )

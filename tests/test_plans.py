@@ -5,12 +5,13 @@ import re
 import pytest
 
 from releasewake.operators.filters import filter_tracked
+from releasewake.operators.releases import release_table
 from releasewake.plans.content.language import run_rising_terms
-from releasewake.plans.study.comparison import run_release_comparison
+from releasewake.plans.study.comparison import release_comparison, run_release_comparison
 from releasewake.plans.study.extract import STUDY_SCOPE
 from releasewake.plans.study.shift import run_activity_shift_report
 from releasewake.sources.jsonlines import read_archive, read_delivery
-from releasewake.sources.schemas import COMMENTS
+from releasewake.sources.schemas import COMMENTS, SUBMISSIONS
 from tests.forums import write_lines
 
 
@@ -41,8 +42,20 @@ def test_the_extract_prunes_folders_and_parses_a_line_once(spark, sample, tmp_pa
     assert text.count("from_json") <= 1
 
 
-def test_a_small_list_of_communities_is_broadcast(sample, plan):
-    assert "BroadcastHashJoin LeftSemi" in plan(filter_tracked(sample.comments, sample.titles))
+def test_the_comparison_never_opens_the_folders_of_other_months(spark, tmp_path):
+    for month in (9, 10):
+        write_lines(tmp_path / f"year=2020/month={month}/a.json", ['{"subreddit":"a"}'])
+    for folder in ("year=2019/month=9", "year=2020/month=3"):
+        # Reading this made-up file would fail, because it is not compressed as its name says.
+        write_lines(tmp_path / folder / "a.json.deflate", ["not compressed"])
+    posts = read_archive(spark, str(tmp_path), SUBMISSIONS)
+    comparison = release_comparison(posts, release_table(spark, [("a", 2020, 10, 1)]))
+    assert comparison.collect() == [("a", 0, 0, None, None)]
+
+
+def test_a_small_list_of_communities_is_broadcast(spark, sample, plan):
+    for tracked in (sample.titles, release_table(spark, [("a", 2020, 10, 1)])):
+        assert "BroadcastHashJoin LeftSemi" in plan(filter_tracked(sample.comments, tracked))
 
 
 def test_a_large_list_of_communities_is_joined_on_split_keys(sample, plan, as_at_scale):

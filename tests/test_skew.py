@@ -36,7 +36,8 @@ def test_a_split_lookup_equals_a_plain_join(facts, dimension, as_at_scale, how):
 
 
 def test_copies_and_null_keys_are_spread_over_many_tasks(spark, facts, dimension, as_at_scale):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+    fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, fixed_tasks):
         assert largest_share(facts.join(dimension, "key", "left")) > 0.4
         assert largest_share(lookup(facts, dimension, "key", "left")) < 0.1
         with repeated_lookup(facts, "key") as join:

@@ -51,8 +51,8 @@ def test_folders_give_year_and_month_and_bad_fields_are_null(spark, tmp_path):
 
 
 def test_flat_records_give_their_own_month_and_numbers_keep_their_spelling(spark, tmp_path):
-    line = '{"body":"\\"id\\": 1.5","created_utc": 1600000100.50,"edited":false,"year":2020,"month":9}'
-    write_lines(tmp_path / "a.json", [line])
+    line = '{"body":"\\"id\\": 1.5","created_utc": 1600000100.50,"edited":false,'
+    write_lines(tmp_path / "a.json", [line + '"year":2020,"month":9}'])
     comments = scan_comments(spark, str(tmp_path))
     assert comments.schema == COMMENTS
     assert_rows(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from releasewake.functions.dates import AFTER, BEFORE, PERIODS, month_index, month_of, year_of
 from releasewake.operators.activity import monthly_counts
 from releasewake.operators.joins import lookup
-from releasewake.operators.releases import NO_PREVIOUS_MONTH
+from releasewake.operators.releases import NO_PREVIOUS_MONTH, broadcast_months
 
 BASELINES = ("pooled", "own")
 
@@ -26,12 +26,9 @@ def _previous_months(calendar: DataFrame) -> DataFrame:
 
 
 def _pooled_weights(calendar: DataFrame) -> DataFrame:
-    """How many releases have each month as their previous one.
-
-    Releases have real dates, so there are under 120,000 such months: always safe to broadcast.
-    """
+    """How many releases have each month as their previous one."""
     months = _previous_months(calendar).groupBy(month_index().alias("month_index"))
-    return F.broadcast(months.agg(F.count("*").alias("weight")))
+    return broadcast_months(months.agg(F.count("*").alias("weight")))
 
 
 def _compared_months(calendar: DataFrame) -> DataFrame:
@@ -50,8 +47,7 @@ def _sum_in(month: str, measure: str) -> Column:
 def in_compared_months(submissions: DataFrame, calendar: DataFrame) -> DataFrame:
     """The posts of the calendar months that some comparison needs, of whichever community.
 
-    Like the pooled weights, these months are always few enough to broadcast. On an archive in
-    year and month folders, Spark uses them to skip folders unread.
+    On an archive in year and month folders, Spark skips the other years and months unread.
     """
     index, previous = F.col("month_index"), F.col("previous_index")
     # Spark only prunes by a filtered table. This filter drops the releases without a comparison.
@@ -62,7 +58,7 @@ def in_compared_months(submissions: DataFrame, calendar: DataFrame) -> DataFrame
         .select(year_of(index).alias("year"), month_of(index).alias("month"))
         .distinct()
     )
-    return submissions.join(F.broadcast(months), ["year", "month"], "left_semi")
+    return submissions.join(broadcast_months(months), ["year", "month"], "left_semi")
 
 
 def join_release_month(submissions: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from releasewake.sources.scratch import Checkpoint, materialize
 
 
 def node_depths(nodes: DataFrame) -> DataFrame:
-    """Each ``id`` with its ``depth`` and its ``root``, a struct of that node's other columns.
+    """Each ``id`` with its ``depth`` and its ``root``: that node's columns except ``parent``.
 
     A root is a node whose parent is null or not in the forest. Both results are null for a node
     that leads into a cycle.

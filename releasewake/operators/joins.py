@@ -1,5 +1,6 @@
 """Joins of a large table, in which one key may hold a large share of the rows, to a keyed one."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -21,7 +22,9 @@ STREAM_SPLITS = 16
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's size is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    limit = int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
@@ -70,7 +73,8 @@ def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
     hot = Checkpoint(_hot_keys(saved.rows, keys), n_keys=F.count("*"))
     is_skewed = hot.totals["n_keys"] > 0
     on = [key, "_split"] if is_skewed else keys
-    n_tasks = min(saved.totals["n_rows"] // _rows_per_split(spark) + 1, shuffle_tasks(spark))
+    n_full_tasks = saved.totals["n_rows"] // _rows_per_split(spark)
+    n_tasks = min(max(n_full_tasks, spark.sparkContext.defaultParallelism), shuffle_tasks(spark))
     dealt = _deal(saved.rows, hot.rows, keys) if is_skewed else saved.rows
     placed = dealt.repartition(n_tasks, *on).sortWithinPartitions(on).persist()
 

@@ -55,6 +55,14 @@ def release_months(releases: DataFrame) -> DataFrame:
     return distinct_releases(releases).select("subreddit", month_index().alias("release_index"))
 
 
+def broadcast_months(months: DataFrame) -> DataFrame:
+    """Broadcast a table with at most one short row per release month or previous month.
+
+    Releases have real dates, so there are at most 120,000 such months, however large the data.
+    """
+    return F.broadcast(months)
+
+
 def release_calendar(releases: DataFrame, cutoff_day: int = CUTOFF_DAY) -> DataFrame:
     """Each release with the ``previous_month`` and ``previous_year`` that it is compared with."""
     previous = F.when(is_early_release(cutoff_day), month_index() - 1)

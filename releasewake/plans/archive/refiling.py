@@ -11,7 +11,7 @@ from releasewake.functions.dates import created_seconds, is_filed, utc_date
 from releasewake.operators.activity import stack_sources
 from releasewake.sources.schemas import FOLDER_COLUMNS, SOURCES
 from releasewake.sources.scratch import scratch_folder
-from releasewake.sources.tables import Tables, partitioned_writer
+from releasewake.sources.tables import Tables
 
 # The year and month of the folder for records that have neither a time nor a folder.
 UNFILED = -1
@@ -30,8 +30,9 @@ def refile(rows: DataFrame, path: str) -> DataFrame:
 
     A record without a usable time stays in its folder. Returns the written archive.
     """
-    writer = partitioned_writer(rows.withColumns(_true_folder()), *FOLDER_COLUMNS)
-    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite")
+    # Rebalancing brings each month's rows together, but splits a large month over several tasks.
+    writer = rows.withColumns(_true_folder()).hint("rebalance", *FOLDER_COLUMNS).write
+    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", FOLDER_COLUMNS)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,6 +1,5 @@
 """A resumable extract of the months around each community's own release."""
 
-from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
 from hashlib import sha256
@@ -11,12 +10,12 @@ from pyspark.sql import functions as F
 from releasewake.concurrency import in_parallel
 from releasewake.functions.dates import is_before, month_index, month_of, year_of
 from releasewake.operators.activity import monthly_counts_by_source, relative_to_release
-from releasewake.operators.filters import filter_months, with_period
+from releasewake.operators.filters import with_period
 from releasewake.operators.releases import release_months
 from releasewake.plans.study.extract import read_subset
 from releasewake.sources.files import Folder
-from releasewake.sources.scratch import scratch_folder
-from releasewake.sources.tables import Tables, partitioned_writer
+from releasewake.sources.scratch import free_scratch, scratch_folder
+from releasewake.sources.tables import Tables
 
 WINDOW = range(-12, 12)
 
@@ -27,8 +26,8 @@ def extract_release_windows(
     """Write the rows near each release as gzip JSON Lines to ``output/<source>/year=/month=``.
 
     Every month is recorded once it is complete. Running the job again leaves those months alone
-    and replaces whatever a stopped run left of the others. The open months of one year are written
-    together, by a job that skips the archive's folders or row groups of other years.
+    and replaces whatever a stopped run left of the others. Each archive is read once, into a
+    scratch table from which the open months are then committed a year at a time.
 
     Args:
         window: The months to keep, as offsets from the release month.
@@ -37,31 +36,36 @@ def extract_release_windows(
         ValueError: If ``output`` was begun with other releases or another window.
     """
     spark = releases.sparkSession
-    months_of_year = defaultdict(set)
-    for release_index in _register_request(releases, window, output):
-        for offset in window:
-            year, month = divmod(release_index + offset, 12)
-            months_of_year[year].add(month + 1)
+    release_indexes = _register_request(releases, window, output)
+    wanted = {index + offset for index in release_indexes for offset in window}
     in_window = (month_index() - F.col("release_index")).between(window[0], window[-1])
 
-    def finish_year(source: str, year: int) -> None:
-        progress = Folder(spark, f"{output}/_finished/{source}/{year}")
-        open_months = sorted(months_of_year[year] - set(map(int, progress.entries())))
-        if not open_months:
-            return
-        rows = filter_months(archives[source].where(F.col("year") == year), open_months)
-        kept = with_period(rows, releases).where(in_window).select(rows.columns).drop("year")
-        writer = partitioned_writer(kept, "month").option("partitionOverwriteMode", "dynamic")
-        writer.json(f"{output}/{source}/year={year}", mode="overwrite", compression="gzip")
-        for month in open_months:
-            progress.add_marker(str(month))
-
-    for source in archives:
+    def extract(source: str) -> None:
         Folder(spark, f"{output}/{source}").create()
-    in_parallel(
-        spark,
-        [partial(finish_year, source, year) for source in archives for year in months_of_year],
-    )
+        progress = Folder(spark, f"{output}/_finished/{source}")
+        finished = {int(index) for name in progress.entries() for index in name.split("+")}
+        if open_months := sorted(wanted - finished):
+            rows = archives[source].where(month_index().isin(open_months))
+            kept = with_period(rows, releases).where(in_window).select(rows.columns)
+            _write_by_year(kept, open_months, f"{output}/{source}", progress)
+
+    in_parallel(spark, [partial(extract, source) for source in archives])
+
+
+def _write_by_year(rows: DataFrame, months: list[int], path: str, progress: Folder) -> None:
+    """Replace the folders of the rows' months, recording each year's months once they are safe."""
+    spark, staging = rows.sparkSession, scratch_folder(rows.sparkSession)
+    rows.hint("rebalance", "year", "month").write.partitionBy("year").parquet(staging, "append")
+
+    def commit(year: int) -> None:
+        if Folder(spark, staging).holds(f"year={year}"):
+            staged = spark.read.schema(rows.drop("year").schema).parquet(f"{staging}/year={year}")
+            writer = staged.write.partitionBy("month").option("partitionOverwriteMode", "dynamic")
+            writer.json(f"{path}/year={year}", mode="overwrite", compression="gzip")
+        progress.add_marker("+".join(str(index) for index in months if index // 12 == year))
+
+    in_parallel(spark, [partial(commit, year) for year in {index // 12 for index in months}])
+    free_scratch(spark, staging)
 
 
 def _register_request(releases: DataFrame, window: range, output: str) -> list[int]:

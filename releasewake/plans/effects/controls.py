@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from releasewake.functions.distributions import snap_to_zero
 from releasewake.operators.activity import monthly_counts, relative_to_release
 from releasewake.operators.joins import lookup
-from releasewake.operators.releases import community_names, release_months
+from releasewake.operators.releases import broadcast_months, community_names, release_months
 from releasewake.sources.scratch import materialize
 from releasewake.sources.tables import Tables
 
@@ -30,8 +30,7 @@ def untracked_around_releases(
     repeated, so grouping them by community and release month needs no further shuffle.
     """
     tracked = community_names(releases.select("subreddit").union(titles.select("subreddit")))
-    # Releases have real dates, so there are under 120,000 release months to broadcast.
-    anchors = F.broadcast(release_months(releases).select("release_index").distinct())
+    anchors = broadcast_months(release_months(releases).select("release_index").distinct())
     return (
         monthly.repartition("subreddit")
         .join(tracked, "subreddit", "left_anti")
@@ -77,7 +76,7 @@ def difference_in_differences(
     per_release_month = controls.groupBy("release_index").agg(
         F.count("*").alias("n_controls"), F.avg("change").alias("control_change")
     )
-    return treated.join(F.broadcast(per_release_month), "release_index", "left").select(
+    return treated.join(broadcast_months(per_release_month), "release_index", "left").select(
         "subreddit",
         snap_to_zero(F.col("change")).alias("own_change"),
         F.coalesce("n_controls", F.lit(0)).alias("n_controls"),

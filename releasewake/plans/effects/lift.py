@@ -60,7 +60,7 @@ def release_lift_ranking(
 
 
 def _site_lifts(rows: DataFrame) -> DataFrame:
-    """The whole site's growth into each month that follows an active one."""
+    """The whole site's growth into each month after an active one; one row per month."""
     next_month = Window.orderBy("month_index").rangeBetween(1, 1)
     following = F.coalesce(F.sum("n_rows").over(next_month), F.lit(0))
     return monthly_counts(rows, keys=[]).select(

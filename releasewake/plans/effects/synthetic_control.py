@@ -22,7 +22,7 @@ from releasewake.operators.activity import (
 )
 from releasewake.operators.joins import lookup
 from releasewake.operators.ordering import sum_before, tie_band
-from releasewake.operators.releases import release_months
+from releasewake.operators.releases import broadcast_months, release_months
 from releasewake.plans.effects.controls import untracked_around_releases
 from releasewake.sources.scratch import materialize
 from releasewake.sources.tables import Tables
@@ -107,7 +107,7 @@ def _donor_pools(series: DataFrame, n_donors: int) -> DataFrame:
     first = F.greatest(centred, F.lit(0))
     wanted = (
         series.where(~F.col("is_donor"))
-        .join(F.broadcast(per_release_month), "release_index")
+        .join(broadcast_months(per_release_month), "release_index")
         .withColumn("place", F.explode(F.sequence(first, first + n_donors - 1)))
     )
     donor = F.struct("subreddit", "counts").alias("donor")

@@ -76,6 +76,7 @@ def _covered_releases(
     submissions: DataFrame, comments: DataFrame, releases: DataFrame, offsets: range
 ) -> DataFrame:
     """For every source and offset, the number of releases whose month there the archive covers."""
+    # One row per source, so always safe to broadcast.
     spans = (
         stack_sources(submissions, comments, month_index().alias("month_index"))
         .groupBy("source")

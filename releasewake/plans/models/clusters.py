@@ -41,6 +41,7 @@ def release_response_clusters(
         clustered = profiles.withColumn("cluster", F.lit(0))
 
     mean = F.array(*(F.avg(F.col("profile")[i]) for i in range(len(PROFILE_OFFSETS))))
+    # One row per cluster, so always safe to broadcast.
     centres = clustered.groupBy("cluster").agg(mean.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, centre: (own - centre) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -18,6 +18,7 @@ FIRST_SCORED_YEAR = 2022
 _CATEGORIES = ("subreddit", "author", "flair", "domain")
 # A category's mean is shrunk towards the overall mean as if it had this many average posts more.
 _PRIOR_POSTS = 20
+_N_FOLDS = 5
 _FADING_DAYS = 60
 
 
@@ -97,20 +98,26 @@ def _circumstances() -> dict[str, Column]:
 
 
 def _category_means(posts: DataFrame) -> DataFrame:
-    """For each post and category, the shrunk mean ``excess`` of the other posts with its value."""
+    """For each post and category, the shrunk mean ``excess`` of other folds' posts with its value.
+
+    Leaving out only the post itself would let the model read its result off a very common value.
+    """
+    fold, excess = F.pmod(F.hash("id"), F.lit(_N_FOLDS)), F.col("excess")
     values = posts.fillna("", list(_CATEGORIES)).unpivot(
         ["id", "excess"], list(_CATEGORIES), "category", "value"
     )
-    totals = materialize(
-        values.dropna(subset=["excess"])
+    outside_each_fold = (
+        F.sum(F.when(fold != held_out, excess)) / (F.count_if(fold != held_out) + _PRIOR_POSTS)
+        for held_out in range(_N_FOLDS)
+    )
+    means = materialize(
+        values.where(excess.isNotNull())
         .groupBy("category", "value")
-        .agg(F.sum("excess").alias("total"), F.count("*").alias("n_posts"))
+        .agg(F.array(*outside_each_fold).alias("means"))
     )
-    others_total = F.col("total") - F.coalesce("excess", F.lit(0.0))
-    n_others = F.col("n_posts") - F.col("excess").isNotNull().cast("int")
-    mean = F.coalesce(others_total / (n_others + _PRIOR_POSTS), F.lit(0.0))
+    mean = F.zeroifnull(F.get("means", fold))
     return (
-        lookup(values, totals, ["category", "value"], "left")
+        lookup(values, means, ["category", "value"], "left")
         .groupBy("id")
         .agg(*(F.max(F.when(F.col("category") == name, mean)).alias(name) for name in _CATEGORIES))
     )

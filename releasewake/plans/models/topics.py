@@ -10,7 +10,7 @@ from releasewake.concurrency import spread
 from releasewake.functions.dates import is_before
 from releasewake.functions.text import is_readable, terms
 from releasewake.operators.filters import with_period
-from releasewake.sources.scratch import Checkpoint, materialize
+from releasewake.sources.scratch import Checkpoint
 from releasewake.sources.tables import Tables
 
 N_TOPICS = 8
@@ -18,7 +18,6 @@ N_LABEL_TERMS = 8
 VOCABULARY_SIZE = 20_000
 
 _MIN_TERM_TEXTS = 3
-_MIN_TERM_COMMUNITIES = 2
 _N_UPDATES = 20
 _TEXTS_PER_UPDATE = 2_000
 
@@ -37,10 +36,13 @@ def discussion_topics(
 
     Returns one row per community and ``topic``, with the topic's ``top_terms``, the numbers of
     texts in both periods, the topic's mean share of them and its ``share_change``. A share is null
-    for a period without texts. Each post or comment counts once, however often it was crawled.
+    for a period without texts. Each post or comment counts once, however often it was crawled,
+    provided that it has a word of the model's vocabulary.
     """
-    texts = materialize(_texts(submissions, comments, releases))
-    vocabulary = _vocabulary(texts)
+    is_mixed = F.min("subreddit") != F.max("subreddit")
+    saved = Checkpoint(_texts(submissions, comments, releases), is_mixed=is_mixed)
+    texts = saved.rows
+    vocabulary = _vocabulary(texts, min_communities=2 if saved.totals["is_mixed"] else 1)
     if not vocabulary:
         return texts.sparkSession.createDataFrame([], _RESULT)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
@@ -49,6 +51,7 @@ def discussion_topics(
         spread(counter.transform(texts).where(has_known_term), "id").drop("id", "terms"),
         n_texts=F.count("*"),
     )
+    saved.discard()
     # The updates together see every text once on average, and a small corpus more often.
     rate = min(1.0, max(1 / _N_UPDATES, _TEXTS_PER_UPDATE / corpus.totals["n_texts"]))
     model = LDA(
@@ -93,7 +96,7 @@ def _texts(submissions: DataFrame, comments: DataFrame, releases: DataFrame) ->
     )
 
 
-def _vocabulary(texts: DataFrame) -> list[str]:
+def _vocabulary(texts: DataFrame, min_communities: int) -> list[str]:
     """The most widely used terms that are neither function words nor local names."""
     usage = (
         texts.select("subreddit", F.explode(F.array_distinct("terms")).alias("term"))
@@ -101,7 +104,7 @@ def _vocabulary(texts: DataFrame) -> list[str]:
         .agg(F.count("*").alias("n_texts"), F.count_distinct("subreddit").alias("n_communities"))
         .where(~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .where(F.col("n_texts") >= _MIN_TERM_TEXTS)
-        .where(F.col("n_communities") >= _MIN_TERM_COMMUNITIES)
+        .where(F.col("n_communities") >= min_communities)
     )
     return [row["term"] for row in usage.orderBy(F.desc("n_texts"), "term").take(VOCABULARY_SIZE)]
 

@@ -4,6 +4,7 @@ A written table outlives any executor, cuts the lineage of an iterative job, and
 its true size. All scratch folders are removed when the application ends.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -21,6 +22,7 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_log = logging.getLogger(__name__)
 _created: set[str] = set()
 
 
@@ -71,6 +73,7 @@ class Checkpoint:
         self.rows = spark.read.schema(rows.schema).parquet(path)
         self.totals = observation.get if totals else {}
         self._path = path
+        _log.info("Saved %s to %s %s", rows.columns, path, self.totals)
 
     @staticmethod
     def union(checkpoints: Sequence["Checkpoint"]) -> DataFrame:

@@ -1,8 +1,8 @@
-"""The input tables, stored as Parquet in one folder, and writers for result tables."""
+"""The input tables, stored as Parquet in one folder, and the writer of result tables."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from releasewake.sources import schemas
@@ -90,11 +90,3 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a result as Parquet to a new folder, and return the written table."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer for one folder per value of the columns, with few, evenly sized files.
-
-    Rebalancing brings each folder's rows together, but splits a large one over several tasks.
-    """
-    return rows.hint("rebalance", *columns).write.partitionBy(*columns)

@@ -1,43 +1,22 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
 
-from releasewake.operators.joins import ROWS_PER_SPLIT_SETTING
 from releasewake.session import build_session
 from releasewake.sources.tables import Tables
+from tests.configuring import AS_AT_SCALE, settings
 from tests.forums import awkward_forum, write_forum
 
-# No table passes the size check for broadcasting, and many keys count as hot.
-AS_AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SPLIT_SETTING: "20"}
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the duration of a block."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
         "releasewake-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",

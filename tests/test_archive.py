@@ -22,8 +22,8 @@ def delivery(*records):
 
 
 def test_a_stopped_window_extract_keeps_finished_months(spark, forum, tmp_path, monkeypatch):
-    def stop_before_march(folder, name):
-        if name == "3":
+    def stop_in_2020(folder, name):
+        if name.startswith(f"{2020 * 12}+"):
             raise InterruptedError
         add_marker(folder, name)
 
@@ -31,10 +31,10 @@ def test_a_stopped_window_extract_keeps_finished_months(spark, forum, tmp_path,
     tables = forum(forum_comments=rows, releases=[("a", 2020, 1, 20)])
     add_marker = Folder.add_marker
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "add_marker", stop_before_march)
+        patch.setattr(Folder, "add_marker", stop_in_2020)
         run_extract_release_windows(spark, tables.folder, str(tmp_path))
     [finished] = tmp_path.glob("comments/year=2019/month=2/*.json.gz")
-    [unfinished] = tmp_path.glob("comments/year=2019/month=3/*.json.gz")
+    [unfinished] = tmp_path.glob("comments/year=2020/month=3/*.json.gz")
 
     manifest = run_extract_release_windows(spark, tables.folder, str(tmp_path))
     assert finished.exists() and not unfinished.exists()

@@ -5,7 +5,9 @@ from pyspark.errors import AnalysisException
 
 from releasewake.cli import main
 from releasewake.plans.archive.merging import release_list
+from releasewake.plans.study.extract import subset_listing
 from tests.comparing import assert_rows
+from tests.forums import write_lines
 
 
 def test_list_describes_the_jobs(capsys):
@@ -28,3 +30,14 @@ def test_run_writes_the_result_and_keeps_stored_tables(spark, forum, tmp_path):
 def test_run_rejects_a_store_for_a_job_without_tables(tmp_path):
     with pytest.raises(SystemExit, match="keeps no tables"):
         main(["run", "release_calendar", "--data", str(tmp_path), "--store", str(tmp_path)])
+
+
+def test_a_following_extract_adds_only_new_files(spark, forum, tmp_path):
+    titles = f"{forum(titles=[('a', 1)]).folder}/titles.parquet"
+    archives = ["--submissions", f"{tmp_path}/posts", "--comments", f"{tmp_path}/replies"]
+    (tmp_path / "replies").mkdir()
+    for folder in ("posts", "replies"):
+        write_lines(tmp_path / folder / "year=2020/month=9/a.json", ['{"subreddit":"a"}'])
+        main(["extract", *archives, "--titles", titles, "--output", f"{tmp_path}/out", "--follow"])
+    written = subset_listing(spark, f"{tmp_path}/out").select("source", "year")
+    assert_rows(written, [("submissions", 2020), ("comments", 2020)])

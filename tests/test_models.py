@@ -50,6 +50,18 @@ def test_forecast_beats_repeating_the_last_month(sample):
     assert error < 0.9 * naive_error
 
 
+def test_forecast_sees_through_a_spike_in_the_last_known_month(forum):
+    rng = np.random.default_rng(0)
+    levels = {f"town{i}": int(rng.integers(3, 12)) for i in range(30)}
+    series = {name: rng.poisson(level, 48) for name, level in levels.items()}
+    series["town0"][-7] *= 10
+    comments = [row for name in series for row in monthly_rows(name, (2018, 1), series[name])]
+    odd = [{}, {"subreddit": "town0", "year": 2030}, {"year": 2030, "month": 1}]
+    forecast = activity_forecast(forum(forum_comments=comments + odd).comments).collect()
+    assert len(forecast) == 30 * 6
+    assert all(0.5 < row.predicted / levels[row.subreddit] < 2 for row in forecast)
+
+
 def test_forecast_covers_established_communities_and_ignores_test_months(awkward):
     counts, forecast = comment_months(awkward), activity_forecast(awkward.comments).collect()
     start = max(index for _, index in counts) - 5
@@ -75,6 +87,20 @@ def test_engagement_model_beats_the_training_mean(sample):
     assert error < 0.97 * naive_error
 
 
+def test_engagement_model_learns_a_planted_flair_effect(forum):
+    draws = {"Megathread": 50, "megathread ": 50, "Meme": 1, None: 6}
+    posts = [
+        {"id": f"{year}{flair}{i}", "year": year, "link_flair_text": flair, "num_comments": count}
+        for flair, count in draws.items()
+        for year in (2021, 2022)
+        for i in range(100)
+    ]
+    tables = forum(forum_submissions=posts + posts[::7] + [{}, {"id": "x", "num_comments": -1}])
+    scored = post_engagement_model(tables.submissions, tables.releases).collect()
+    assert len(scored) == 400
+    assert all(row.predicted == pytest.approx(row.actual, abs=0.15) for row in scored)
+
+
 def test_engagement_model_scores_every_post_without_its_counters(awkward):
     scored = post_engagement_model(awkward.submissions, awkward.releases).collect()
     expected = [(post, actual) for post, late, actual in select(awkward.folder, POSTS) if late]
@@ -96,6 +122,23 @@ def test_classifier_separates_the_periods_in_unseen_communities(sample):
     assert area_under_curve > 0.7
 
 
+def test_classifier_finds_a_planted_word_at_the_end_of_long_texts(forum):
+    endings = {2019: "Chapter", 2021: "EPISODE!"}
+    comments = [
+        {"subreddit": name, "id": str(i), "year": year, "month": 1, "body": 2_000 * "so " + ending}
+        for name in "abcdefgh"
+        for year, ending in endings.items()
+        for i in range(5)
+    ]
+    odd = [{}, {**comments[0], "id": "no words", "body": "😀"}, {**comments[0], "id": None}]
+    tables = forum(forum_comments=comments + odd, releases=[(n, 2020, 1, 1) for n in "abcdefgh"])
+    scored = release_language_classifier(tables.comments, tables.releases)
+    assert_rows(
+        scored.groupBy("period", F.signum(F.col("p_after") - 0.5)).count(),
+        [("before", -1.0, 40), ("before", 0.0, 1), ("after", 1.0, 40)],
+    )
+
+
 def test_classifier_scores_every_comment_without_learning_from_its_community(awkward):
     scored = release_language_classifier(awkward.comments, awkward.releases).collect()
     sql = f"""SELECT DISTINCT subreddit, id, period FROM ({statement("comments_by_period")})
@@ -163,6 +206,16 @@ def test_recommendations_beat_the_most_popular_communities(sample):
     assert hits(recommended(sample.comments)) > hits(popular)
 
 
+def test_a_related_niche_is_recommended_ahead_of_popular_communities(forum):
+    joined = {f"visitor{i}": [f"square{i % 7}"] for i in range(70)}
+    joined |= {fan: ["comic", "cartoon", "cartoon", None] for fan in ("fan1", "fan2", "[deleted]")}
+    joined |= {"reader": ["comic"], None: ["comic", "void"]}
+    rows = [{"author": a, "subreddit": name, "year": 2021} for a in joined for name in joined[a]]
+    lists = recommended(forum(forum_comments=rows).comments)
+    assert [name.rstrip("0123456") for name in lists["reader"]] == ["cartoon", *4 * ["square"]]
+    assert "[deleted]" not in lists
+
+
 def test_recommendations_are_full_new_and_blind_to_later_years(awkward, as_at_scale):
     joined = communities_of_authors(awkward, "year < 2022")
     known = set().union(*joined.values())

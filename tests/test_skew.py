@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from releasewake.operators.joins import lookup, repeated_lookup
+from releasewake.operators.joins import fits_broadcast, lookup, repeated_lookup
 from releasewake.operators.ordering import as_of, magnitude_band, max_before, sum_before
 from tests.comparing import assert_rows
-from tests.conftest import settings
+from tests.configuring import settings
 
 
 def largest_share(rows):
@@ -45,6 +45,19 @@ def test_copies_and_null_keys_are_spread_over_many_tasks(spark, facts, dimension
             assert_rows(join(dimension), facts.join(dimension, "key").collect())
 
 
+def test_prepared_facts_are_rebuilt_when_their_cache_is_lost(spark, facts, dimension, as_at_scale):
+    with repeated_lookup(facts, "key") as join:
+        earlier = join(dimension).collect()
+        spark.catalog.clearCache()
+        assert_rows(join(dimension), earlier)
+
+
+@pytest.mark.parametrize(("limit", "fits"), [("-1", False), ("7k", False), ("8KB", True)])
+def test_the_size_check_follows_the_session(spark, limit, fits):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert fits_broadcast(spark.range(1_000)) is fits
+
+
 def test_a_lookup_cannot_keep_unmatched_dimension_rows(facts, dimension):
     with pytest.raises(ValueError, match="full"):
         lookup(facts, dimension, "key", "full")

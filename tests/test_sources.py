@@ -4,13 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from releasewake.sources.files import Folder
 from releasewake.sources.jsonlines import parse_lines, scan_comments, scan_submissions
 from releasewake.sources.keyed_table import KeyedTable
 from releasewake.sources.schemas import ARCHIVES, COMMENTS, SUBMISSIONS
-from releasewake.sources.scratch import Checkpoint, scratch_folder
+from releasewake.sources.scratch import Checkpoint, free_scratch, scratch_folder
 from releasewake.sql_statements import statement
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.forums import write_lines
@@ -112,6 +113,17 @@ def test_checkpoints_lie_in_the_shared_folder_and_free_their_predecessor(spark):
     assert_rows(second.rows, [(3,), (4,)])
 
 
+def test_a_retried_task_is_saved_and_counted_once(spark):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(30_000, numPartitions=2).mapInArrow(fail_at_first, "id long")
+    saved = Checkpoint(rows, n_rows=F.count("*"))
+    assert saved.totals["n_rows"] == saved.rows.count() == 30_000
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -124,4 +136,5 @@ def test_only_folders_created_as_temporary_are_ever_removed(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.create_temporary()
     folder.remove_temporary()
+    free_scratch(spark, str(tmp_path))
     assert tmp_path.exists()

@@ -9,8 +9,13 @@ from pyspark.sql.types import StringType, StructType
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _END_KEY = "releasewake: end of text"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
+# Text whose strings are all in double quotes and hold no raw control characters.
+_PROPER_STRINGS = rf"""\A(?:[^"']++|{_STRING})*+\z"""
 _ANY_FRACTION = r":\s*+-?\d++[.eE]"
-_FRACTIONAL_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?+|[eE][+-]?\d++)"
+# Fails where the next brace closes an inner object.
+_NOT_NESTED = r'(?!(?:[^"{}]++|' + _STRING + r")*+\}\s*+\S)"
 
 
 def is_blank(text: Column) -> Column:
@@ -25,9 +30,8 @@ def is_json_object(text: Column) -> Column:
     them read on, and only a clean ending lets them reach the final key.
     """
     embedded = F.concat(F.lit('{"text":'), text, F.lit(f',"{_END_KEY}":0}}'))
-    return text.rlike(r"\A\s*\{") & F.json_object_keys(embedded).eqNullSafe(
-        F.lit(["text", _END_KEY])
-    )
+    ends_cleanly = F.json_object_keys(embedded).eqNullSafe(F.lit(["text", _END_KEY]))
+    return text.rlike(r"\A\s*\{") & ends_cleanly & text.rlike(_PROPER_STRINGS)
 
 
 def parse_object(text: Column, schema: StructType | str) -> Column:
@@ -38,11 +42,11 @@ def parse_object(text: Column, schema: StructType | str) -> Column:
 def parse_record(line: Column, schema: StructType) -> Column:
     """Like `parse_object`, but numbers in string fields keep their spelling.
 
-    ``from_json`` alone would turn the time 1600000100.0 into ``'1.6000001E9'``.
+    ``from_json`` alone would turn the time 1600000100.0 into ``'1.6000001E9'``, so such numbers
+    are put in quotes first.
     """
     names = "|".join(re.escape(field.name) for field in schema if field.dataType == StringType())
-    number_field = rf'("(?:{names})"\s*:\s*)({_FRACTIONAL_NUMBER})'
-    quoted = F.regexp_replace(line, number_field, '$1"$2"')
+    quoted = F.regexp_replace(line, rf'("(?:{names})"\s*:\s*)({_FRACTION}){_NOT_NESTED}', '$1"$2"')
     text = F.when(~is_json_object(line), None).when(line.rlike(_ANY_FRACTION), quoted)
     return F.from_json(text.otherwise(line), schema, STRICT_JSON)
 

@@ -24,44 +24,44 @@ def activity_change_points(comments: DataFrame, releases: DataFrame) -> DataFram
 
     A cut scores the pairs of months across it that rise, minus those that fall. That equals the
     sum, over the months before the cut, of how many months are busier minus how many are quieter,
-    so two rankings and a running sum replace all pairs. Empty months count as 0.
+    so two rankings and a running sum replace all pairs. Empty months count as 0. The score climbs
+    evenly through a run of them, so only the cuts at its two ends can win.
     """
     series = Window.partitionBy("subreddit")
     in_time = series.orderBy("month_index")
     index, n_rows = F.col("month_index"), F.col("n_rows")
-    dense = (
+    n_months, n_active = F.col("n_months"), F.col("n_active")
+    n_busier = F.rank().over(series.orderBy(n_rows.desc())) - 1
+    n_quieter = F.rank().over(series.orderBy(n_rows)) - 1 + (n_months - n_active)
+    climb = (F.col("next_index") - index - 1) * n_active
+    around_gap = F.array(
+        F.struct((index + 1).alias("cut"), (F.col("score") - climb).alias("shift_score")),
+        F.struct(F.col("next_index").alias("cut"), F.col("score").alias("shift_score")),
+    )
+    cuts = (
         monthly_counts(comments)
         .withColumns(
             {
-                "last_index": F.max(index).over(series),
                 "n_months": F.max(index).over(series) - F.min(index).over(series) + 1,
-                "n_empty": F.coalesce(F.lead(index).over(in_time) - index - 1, F.lit(0)),
-            }
-        )
-        .where(F.col("n_months") >= MIN_SERIES_MONTHS)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_empty"))))
-        .withColumns(
-            {
-                "month_index": index + F.col("step"),
-                "n_rows": F.when(F.col("step") == 0, n_rows).otherwise(0),
+                "n_active": F.count("*").over(series),
+                "next_index": F.lead(index).over(in_time),
             }
         )
-    )
-    balance = F.rank().over(series.orderBy(n_rows.desc())) - F.rank().over(series.orderBy(n_rows))
-    cuts = (
-        dense.withColumn("balance", balance)
-        .withColumn("shift_score", F.sum("balance").over(in_time))
-        .where(index < F.col("last_index"))
+        .where(n_months >= MIN_SERIES_MONTHS)
+        .withColumn("balance", n_busier - n_quieter)
+        .withColumn("score", F.sum(F.col("balance") + climb).over(in_time))
+        .where(F.col("next_index").isNotNull())
+        .select("subreddit", n_months, F.inline(around_gap))
     )
     return (
-        top_per_group(cuts, ["subreddit"], [F.abs("shift_score").desc(), index], 1)
+        top_per_group(cuts, ["subreddit"], [F.abs("shift_score").desc(), "cut"], 1)
         .join(release_months(releases), "subreddit", "left")
         .select(
             "subreddit",
-            F.col("n_months").cast("int"),
-            first_day_of(index + 1).alias("change_month"),
+            n_months.cast("int"),
+            first_day_of(F.col("cut")).alias("change_month"),
             "shift_score",
-            (index + 1 - F.col("release_index")).cast("int").alias("months_from_release"),
+            (F.col("cut") - F.col("release_index")).cast("int").alias("months_from_release"),
         )
     )
 

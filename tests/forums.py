@@ -37,6 +37,7 @@ _BAD_LINES = [
     *("", " \t", "not json", "null", "7", '"id"', "[]", '[{"id":"a"},{"id":"b"}]', "{}"),
     *("{'id':'a','subreddit':'alpha'}", '{"id":"a","subreddit":"alpha"} and more'),
     *('{"id":"a","subreddit":"alpha"}{"id":"b"}', '{"id":"a","subreddit":"alpha"}}'),
+    '{"id":"a","subreddit":"alpha","author":"raw tab\t}"}',
 ]
 _AIR_DATES = [
     *("2020-10-03T00:00:00+00:00", "2021-01-01T00:30:00+09:00", "2020-4-9", "2020-10-10T"),

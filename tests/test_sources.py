@@ -40,13 +40,13 @@ def test_odd_lines_are_parsed_as_in_sql(awkward, source):
 
 def test_folders_give_year_and_month_and_bad_fields_are_null(spark, tmp_path):
     # These mistyped and broken lines are made up for the test.
-    mistyped = '{"id":"a","score":"7","edited":1.5,"media":{"type":"v"},"year":1999,"other":1}'
+    mistyped = '{"id":"a","score":"7","edited":1.5,"media":{"id":1.5},"year":1999,"other":1}'
     write_lines(tmp_path / "year=2020/month=9/a.json.gz", [mistyped, "", "  "])
     write_lines(tmp_path / "year=2021/month=1/b.json", ['[{"id":"b"},{"id":"c"}]', '{"id":"d","ti'])
     posts = scan_submissions(spark, str(tmp_path))
     assert posts.schema == SUBMISSIONS
     assert filled(posts) == [
-        {"id": "a", "media": '{"type":"v"}', "year": 2020, "month": 9},
+        {"id": "a", "media": '{"id":1.5}', "year": 2020, "month": 9},
         *2 * [{"year": 2021, "month": 1}],
     ]
 

@@ -153,6 +153,8 @@ def k_core(ties: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     state, n_before = Checkpoint(arcs, n_arcs=n_arcs), None
     while state.totals["n_arcs"] not in (0, n_before):
         n_before, arcs = state.totals["n_arcs"], state.rows
+        # To recount degrees it is enough to drop the arcs that lead to a peeled node. Those that
+        # leave it go only once per checkpoint.
         for _ in range(_PEELS_PER_CHECKPOINT):
             strong = strong_nodes(arcs).select("number")
             arcs = lookup(state.rows, strong.toDF("dst"), "dst", "left_semi")
@@ -178,6 +180,7 @@ def propagate_labels(ties: DataFrame, keys: Sequence[str], passes: int = 5) -> D
 
         def step(labels: DataFrame) -> DataFrame:
             votes = send(labels).groupBy("dst", "label").agg(F.sum("weight").alias("votes"))
+            # The label adds less than a quarter of a vote, so it only settles draws.
             standing = F.col("votes") + F.col("label") / 2.0**65
             return votes.groupBy("dst").agg(F.max_by("label", standing)).toDF("src", "label")
 

@@ -57,8 +57,9 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     hot = None if facts.isStreaming else _hot_keys(skewed_like or facts, keys)
-    joined = _deal(facts, hot, keys).join(_copy(dimension, hot, keys), [*keys, "_split"], how)
-    return joined.drop("_split")
+    # The input partition tells exact copies apart, and needs no columns that could be pruned.
+    dealt = _deal(facts, hot, keys, F.spark_partition_id())
+    return dealt.join(_copy(dimension, hot, keys), [*keys, "_split"], how).drop("_split")
 
 
 @contextmanager
@@ -75,7 +76,8 @@ def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
     on = [key, "_split"] if is_skewed else keys
     n_full_tasks = saved.totals["n_rows"] // _rows_per_split(spark)
     n_tasks = min(max(n_full_tasks, spark.sparkContext.defaultParallelism), shuffle_tasks(spark))
-    dealt = _deal(saved.rows, hot.rows, keys) if is_skewed else saved.rows
+    lot = F.hash(F.spark_partition_id(), *facts.columns)
+    dealt = _deal(saved.rows, hot.rows, keys, lot) if is_skewed else saved.rows
     placed = dealt.repartition(n_tasks, *on).sortWithinPartitions(on).persist()
 
     def join(dimension: DataFrame) -> DataFrame:
@@ -122,15 +124,13 @@ def _with_splits(rows: DataFrame, hot: DataFrame | None, keys: list[str]) -> Dat
     return rows.join(F.broadcast(hot), keys, "left").fillna(1, ["_splits"])
 
 
-def _deal(facts: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
-    """Give each fact one ``_split`` of its key, chosen by its input partition.
+def _deal(facts: DataFrame, hot: DataFrame | None, keys: list[str], lot: Column) -> DataFrame:
+    """Give each fact one ``_split`` of its key, by a lot that a retried task draws again.
 
-    That tells exact copies apart and is the same again when a task is retried. Rows with a null
-    key match nothing, so they can go anywhere.
+    Rows with a null key match nothing, so they can go anywhere.
     """
-    origin = F.spark_partition_id()
     has_null_key = F.greatest(F.lit(False), *(F.isnull(key) for key in keys))
-    split = F.when(has_null_key, origin).otherwise(origin % F.col("_splits"))
+    split = F.when(has_null_key, lot).otherwise(F.pmod(lot, F.col("_splits")))
     return _with_splits(facts, hot, keys).withColumn("_split", split).drop("_splits")
 
 

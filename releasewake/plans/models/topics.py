@@ -3,14 +3,15 @@
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releasewake.concurrency import spread
 from releasewake.functions.dates import is_before
-from releasewake.functions.text import is_readable, terms
+from releasewake.functions.text import COMMENT_PREFIX, POST_PREFIX, is_readable, terms
 from releasewake.operators.filters import with_period
-from releasewake.sources.scratch import Checkpoint
+from releasewake.operators.joins import lookup
+from releasewake.sources.scratch import Checkpoint, materialize
 from releasewake.sources.tables import Tables
 
 N_TOPICS = 8
@@ -18,9 +19,12 @@ N_LABEL_TERMS = 8
 VOCABULARY_SIZE = 20_000
 
 _MIN_TERM_TEXTS = 3
+# A longer thread is cut into documents of about this many texts.
+_TEXTS_PER_DOCUMENT = 50
 _N_UPDATES = 20
-_TEXTS_PER_UPDATE = 2_000
+_MIN_DOCUMENTS_PER_UPDATE = 500
 
+_THREAD = ["subreddit", "period", "thread"]
 _RESULT = """subreddit string, topic int, top_terms array<string>, n_before bigint, n_after bigint,
     share_before double, share_after double, share_change double"""
 
@@ -34,65 +38,63 @@ def discussion_topics(
 ) -> DataFrame:
     """Fit one topic model (online LDA) to the whole texts of all tracked communities.
 
-    Returns one row per community and ``topic``, with the topic's ``top_terms``, the numbers of
-    texts in both periods, the topic's mean share of them and its ``share_change``. A share is null
-    for a period without texts. Each post or comment counts once, however often it was crawled,
-    provided that it has a word of the model's vocabulary.
+    Most comments are too short to show a topic, so the texts of a thread are pooled and share its
+    mix (Mehrotra et al., 2013). Each text counts once, however often it was crawled, unless its
+    pool has no word of the vocabulary.
+
+    Returns:
+        One row per community and ``topic``, with the topic's ``top_terms``, the numbers of texts
+        in both periods, the topic's mean share of them and its ``share_change``. A share is null
+        for a period without texts.
     """
     is_mixed = F.min("subreddit") != F.max("subreddit")
-    saved = Checkpoint(_texts(submissions, comments, releases), is_mixed=is_mixed)
-    texts = saved.rows
-    vocabulary = _vocabulary(texts, min_communities=2 if saved.totals["is_mixed"] else 1)
+    texts = Checkpoint(_texts(submissions, comments, releases), is_mixed=is_mixed)
+    vocabulary = _vocabulary(texts.rows, min_communities=2 if texts.totals["is_mixed"] else 1)
     if not vocabulary:
-        return texts.sparkSession.createDataFrame([], _RESULT)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    has_known_term = F.size(F.unwrap_udt(F.col("features"))["values"]) > 0
-    corpus = Checkpoint(
-        spread(counter.transform(texts).where(has_known_term), "id").drop("id", "terms"),
-        n_texts=F.count("*"),
-    )
-    saved.discard()
-    # The updates together see every text once on average, and a small corpus more often.
-    rate = min(1.0, max(1 / _N_UPDATES, _TEXTS_PER_UPDATE / corpus.totals["n_texts"]))
-    model = LDA(
-        k=n_topics, seed=seed, maxIter=_N_UPDATES, subsamplingRate=rate, learningOffset=1.0
-    ).fit(corpus.rows)
+        return comments.sparkSession.createDataFrame([], _RESULT)
+    corpus = texts.advance(_documents(texts.rows, vocabulary), size=F.count("*"))
+    # The updates together see every document once on average, and a small corpus more often.
+    rate = min(1.0, max(1 / _N_UPDATES, _MIN_DOCUMENTS_PER_UPDATE / corpus.totals["size"]))
+    lda = LDA(k=n_topics, seed=seed, maxIter=_N_UPDATES, subsamplingRate=rate, learningOffset=1.0)
+    model = lda.fit(corpus.rows)
+
+    def total(side: Column, value: Column | int = 1) -> Column:
+        return F.sum(F.when(side, F.col("n_texts") * value).otherwise(0))
 
     labels = model.describeTopics(N_LABEL_TERMS).orderBy("topic").collect()
     top_terms = F.lit([[vocabulary[i] for i in topic["termIndices"]] for topic in labels])
-    mixture = vector_to_array(F.col("topicDistribution"))
+    mixture = F.posexplode_outer(vector_to_array(F.col("topicDistribution")))
+    before, after, share = is_before(), ~is_before(), F.col("share")
     return (
         model.transform(corpus.rows)
-        .select("subreddit", "period", F.posexplode_outer(mixture).alias("topic", "share"))
+        .select("subreddit", "period", "n_texts", mixture.alias("topic", "share"))
         .groupBy("subreddit", "topic")
         .agg(
             F.get(top_terms, F.col("topic")).alias("top_terms"),
-            F.count_if(is_before()).alias("n_before"),
-            F.count_if(~is_before()).alias("n_after"),
-            F.avg(F.when(is_before(), F.col("share"))).alias("share_before"),
-            F.avg(F.when(~is_before(), F.col("share"))).alias("share_after"),
+            total(before).alias("n_before"),
+            total(after).alias("n_after"),
+            F.try_divide(total(before, share), total(before)).alias("share_before"),
+            F.try_divide(total(after, share), total(after)).alias("share_after"),
         )
         .withColumn("share_change", F.col("share_after") - F.col("share_before"))
     )
 
 
 def _texts(submissions: DataFrame, comments: DataFrame, releases: DataFrame) -> DataFrame:
-    """The ``terms`` of each post and comment of a tracked community, with its period."""
+    """The ``terms`` of each post and comment of a tracked community, with its period and thread."""
 
-    def crawls(rows: DataFrame, source: str, *parts: str) -> DataFrame:
+    def crawls(rows: DataFrame, prefix: str, link: Column, *parts: str) -> DataFrame:
+        name = F.concat(F.lit(prefix), "id").alias("name")
+        thread = F.coalesce(link, name).alias("thread")
         text = F.concat_ws(" ", *(F.when(is_readable(F.col(part)), F.col(part)) for part in parts))
-        return rows.select("subreddit", "year", "month", "id", text.alias("text")).withColumn(
-            "source", F.lit(source)
-        )
+        return rows.select("subreddit", "year", "month", name, thread, text.alias("text"))
 
-    both = crawls(submissions, "submissions", "title", "selftext").union(
-        crawls(comments, "comments", "body")
-    )
+    posts = crawls(submissions, POST_PREFIX, F.lit(None), "title", "selftext")
+    replies = crawls(comments, COMMENT_PREFIX, F.col("link_id"), "body")
     return (
-        with_period(both.dropna().where(F.col("text") != ""), releases)
-        .groupBy("subreddit", "period", "source", "id")
-        .agg(terms(F.max("text")).alias("terms"))
-        .drop("source")
+        with_period(posts.union(replies).dropna().where(F.col("text") != ""), releases)
+        .groupBy("subreddit", "period", "name")
+        .agg(F.min("thread").alias("thread"), terms(F.max("text")).alias("terms"))
     )
 
 
@@ -100,15 +102,30 @@ def _vocabulary(texts: DataFrame, min_communities: int) -> list[str]:
     """The most widely used terms that are neither function words nor local names."""
     usage = (
         texts.select("subreddit", F.explode(F.array_distinct("terms")).alias("term"))
+        .where(~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .groupBy("term")
         .agg(F.count("*").alias("n_texts"), F.count_distinct("subreddit").alias("n_communities"))
-        .where(~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
-        .where(F.col("n_texts") >= _MIN_TERM_TEXTS)
-        .where(F.col("n_communities") >= min_communities)
+        .where((F.col("n_texts") >= _MIN_TERM_TEXTS) & (F.col("n_communities") >= min_communities))
     )
     return [row["term"] for row in usage.orderBy(F.desc("n_texts"), "term").take(VOCABULARY_SIZE)]
 
 
+def _documents(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """The term counts, ``features``, and ``n_texts`` of each thread or part of a long thread."""
+    n_parts = F.ceil(F.count("*") / _TEXTS_PER_DOCUMENT).alias("n_parts")
+    long_threads = materialize(texts.groupBy(_THREAD).agg(n_parts).where(F.col("n_parts") > 1))
+    pools = (
+        lookup(texts, long_threads, _THREAD, "left")
+        .withColumn("part", F.pmod(F.hash("name"), F.col("n_parts")))
+        .transform(spread, *_THREAD, "part")
+        .groupBy(*_THREAD, "part")
+        .agg(F.count("*").alias("n_texts"), F.flatten(F.collect_list("terms")).alias("terms"))
+    )
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(pools)
+    has_known_term = F.size(F.unwrap_udt(F.col("features"))["values"]) > 0
+    return counted.where(has_known_term).select("subreddit", "period", "n_texts", "features")
+
+
 def run_discussion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's mix of eight topics before and after its release."""
     tables = Tables(spark, data_dir)

@@ -32,6 +32,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def add_marker(self, name: str) -> None:
         """Create an empty file in the folder."""
         self._system.createNewFile(self._path.suffix(f"/{name}"))

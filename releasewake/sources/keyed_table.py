@@ -2,7 +2,7 @@
 
 An upsert writes only the changed rows, to a new folder that counts once Spark has committed it.
 A stopped write therefore leaves the earlier table readable, and costs nothing but a retry.
-Readers take the newest row of each key; now and then the changes are folded into a snapshot.
+Readers reduce each key's rows to one; now and then that result is saved as a new snapshot.
 """
 
 import re
@@ -20,12 +20,14 @@ from releasewake.operators.joins import lookup
 from releasewake.sources.files import Folder
 
 _PART_NAME = re.compile(r"(\d+)-(changes|snapshot)-[0-9a-f]{32}")
+# This many folders of changes are folded into a snapshot however small they are.
+_MAX_CHANGES = 1_024
 
 
 class _Part(NamedTuple):
     version: int
     is_snapshot: bool
-    name: str
+    path: str
 
 
 @dataclass(frozen=True)
@@ -35,9 +37,10 @@ class KeyedTable:
     Attributes:
         schema: The table's columns, as a ``StructType`` or in DDL.
         keys: The columns that identify a row; they must not be null.
-        combine: Reduces the rows written for each key to one, for a table whose upserts add to a
-            row instead of replacing it. Such a table takes no deletions.
-        compact_after: How many upserts may pile up before they are folded into a snapshot.
+        combine: Merges the rows of several upserts, for a table whose upserts add to its rows. It
+            must not depend on their order. By default, the newest row of each key wins.
+        compact_every: After each so many upserts, they are folded into a snapshot if together they
+            are as large as the last one. That keeps all rewriting proportional to what is added.
     """
 
     spark: SparkSession
@@ -45,53 +48,39 @@ class KeyedTable:
     schema: StructType | str
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] | None = None
-    compact_after: int = 32
+    compact_every: int = 32
 
     def exists(self) -> bool:
         """Whether anything has been committed yet."""
         return bool(self._current_parts())
 
-    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The table's rows.
-
-        Args:
-            matching: Distinct values of some key columns; only their rows are read.
-            before: Read the table as it was before this version.
-        """
-        parts = self._current_parts(before)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only those ``matching`` distinct values of some key columns."""
+        parts = self._current_parts()
         rows = self._scan(parts)
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi")
         if len(parts) > 1:
-            if self.combine:
-                return self.combine(rows).select(self._fields().names)
-            newest = F.max_by(F.struct(*rows.columns), "_version").alias("newest")
-            rows = rows.groupBy(*self.keys).agg(newest).select("newest.*")
-        return rows.where(~F.col("_deleted")).select(self._fields().names)
+            rows = (self.combine or self._newest)(rows)
+        return rows.select(self._fields().names)
 
     def written_in(self, version: int) -> DataFrame:
-        """The rows that the upsert with this version inserted or replaced."""
+        """The rows of the upsert with this version."""
         recent = takewhile(lambda part: part.version >= version, self._committed_parts())
         parts = sorted(part for part in recent if part.version == version)
-        return self._scan(parts[:1]).where(~F.col("_deleted")).select(self._fields().names)
+        return self._scan(parts[:1]).select(self._fields().names)
 
-    def upsert(
-        self, rows: DataFrame, version: int | None = None, deleted: DataFrame | None = None
-    ) -> int:
-        """Insert or replace rows, and drop the keys in ``deleted``, all or nothing.
+    def upsert(self, rows: DataFrame, version: int | None = None) -> int:
+        """Add rows with distinct keys, all or nothing, and return the table's new version.
 
-        A key may occur once in the two together. ``version`` defaults to the next one; a stream
-        passes its batch id, so that a replayed batch counts once. Returns the version.
+        ``version`` defaults to the next one. A stream passes its batch id, so that a replayed
+        batch counts once.
         """
         earlier = self._current_parts(before=version)
         if version is None:
             version = earlier[0].version + 1 if earlier else 0
-        changes = rows.select(*self._fields().names, F.lit(False).alias("_deleted"))
-        if deleted is not None and earlier:
-            markers = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-        self._commit(changes, version, "changes" if earlier else "snapshot")
-        if len(earlier) >= self.compact_after:
+        self._commit(rows, version, "changes" if earlier else "snapshot")
+        if earlier and len(earlier) % self.compact_every == 0 and self._is_worth_compacting():
             self.compact()
         return version
 
@@ -99,23 +88,31 @@ class KeyedTable:
         """Fold all changes into one snapshot: a plain Parquet folder with one row per key."""
         parts = self._current_parts()
         if len(parts) > 1:
-            rows = self.read().withColumn("_deleted", F.lit(False))
-            self._commit(rows, parts[0].version, "snapshot")
+            self._commit(self.read(), parts[0].version, "snapshot")
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer needs; remove them once no reader is using them."""
         unused = set(self._committed_parts()) - set(self._current_parts())
-        return [f"{self.path}/{part.name}" for part in sorted(unused)]
+        return sorted(part.path for part in unused)
 
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*rows.columns), "_version").alias("newest")
+        return rows.groupBy(*self.keys).agg(newest).select("newest.*")
+
+    def _is_worth_compacting(self) -> bool:
+        sizes = [Folder(self.spark, part.path).size() for part in self._current_parts()]
+        *changes, snapshot = sizes
+        return sum(changes) >= snapshot or len(changes) >= _MAX_CHANGES
+
     def _committed_parts(self) -> Iterator[_Part]:
         """The complete folders, newest first."""
         folder = Folder(self.spark, self.path)
         for name in reversed(folder.entries()):
             if (match := _PART_NAME.fullmatch(name)) and folder.holds(f"{name}/_SUCCESS"):
-                yield _Part(int(match[1]), match[2] == "snapshot", name)
+                yield _Part(int(match[1]), match[2] == "snapshot", f"{self.path}/{name}")
 
     def _current_parts(self, before: int | None = None) -> list[_Part]:
         """One part for each version back to the latest snapshot, newest first."""
@@ -128,15 +125,14 @@ class KeyedTable:
         return list(current.values())
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        stored = StructType(list(self._fields())).add("_deleted", "boolean").add("_version", "long")
+        stored = StructType(list(self._fields())).add("_version", "long")
         if not parts:
             return self.spark.createDataFrame([], stored).limit(0)
-        paths = (f"{self.path}/{part.name}" for part in parts)
-        return self.spark.read.schema(stored).parquet(*paths)
+        return self.spark.read.schema(stored).parquet(*(part.path for part in parts))
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         (
-            rows.withColumn("_version", F.lit(version).cast("long"))
+            rows.select(*self._fields().names, F.lit(version).cast("long").alias("_version"))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
         )

@@ -1,8 +1,8 @@
 """Each author's visits to a community, kept current as comments arrive.
 
 Spark's own session windows either drop late rows or rewrite all sessions in every micro-batch.
-Here the stored table is the state: a micro-batch reads the sessions of the members that it has
-comments of, merges the two, and writes only what changed.
+But sessions can be merged in any order, so a micro-batch here only writes those of its own
+comments, and the stored table joins them with any earlier ones that they touch.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from releasewake.functions.dates import created_seconds
 from releasewake.functions.text import has_author
 from releasewake.sources.keyed_table import KeyedTable
-from releasewake.sources.scratch import Checkpoint, scratch_folder
+from releasewake.sources.scratch import scratch_folder
 from releasewake.sources.tables import Tables
 from releasewake.streaming.runner import keep_current
 
@@ -24,7 +24,7 @@ _MEMBER = ["subreddit", "author"]
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `start_author_sessions` maintains; times are in epoch seconds."""
     schema = "subreddit string, author string, first_time long, last_time long, n_comments long"
-    return KeyedTable(spark, path, schema, [*_MEMBER, "first_time"])
+    return KeyedTable(spark, path, schema, [*_MEMBER, "first_time"], combine=_join_spans)
 
 
 def start_author_sessions(
@@ -32,24 +32,11 @@ def start_author_sessions(
 ) -> StreamingQuery:
     """Group comments into sessions without pauses over half an hour; a late one may join two."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(matching=batch.select(_MEMBER).distinct(), before=batch_id)
-        spans = Checkpoint(_assign_sessions(_short_spans(batch), stored))
-        changed = (
-            spans.rows.groupBy(*_MEMBER, F.col("session_start").alias("first_time"))
-            .agg(
-                F.max("last_time").alias("last_time"),
-                F.sum("n_comments").alias("n_comments"),
-                F.every("is_stored").alias("is_stored"),
-            )
-            .where(~F.col("is_stored"))
-        )
-        is_absorbed = F.col("is_stored") & (F.col("first_time") > F.col("session_start"))
-        table.upsert(changed, batch_id, deleted=spans.rows.where(is_absorbed))
-        spans.discard()
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(_join_spans(_short_spans(batch)), batch_id)
 
     timed = comments.where(has_author()).select(*_MEMBER, created_seconds().alias("time")).dropna()
-    return keep_current(table, timed, interval, merge)
+    return keep_current(table, timed, interval, upsert)
 
 
 def _short_spans(comments: DataFrame) -> DataFrame:
@@ -57,29 +44,23 @@ def _short_spans(comments: DataFrame) -> DataFrame:
 
     This is summed before the shuffle, so even a bot leaves at most 48 spans a day to sort.
     """
-    slot = F.floor(F.col("time") / MAX_PAUSE_SECONDS).alias("slot")
-    return (
-        comments.groupBy(*_MEMBER, slot)
-        .agg(
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-            F.count("*").alias("n_comments"),
-        )
-        .drop("slot")
+    return comments.groupBy(*_MEMBER, F.floor(F.col("time") / MAX_PAUSE_SECONDS)).agg(
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+        F.count("*").alias("n_comments"),
     )
 
 
-def _assign_sessions(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """New spans and stored sessions together, each with the start of the session it belongs to."""
-    in_time = Window.partitionBy(_MEMBER).orderBy("first_time", "is_stored")
+def _join_spans(spans: DataFrame) -> DataFrame:
+    """Merge each member's spans that overlap or have only a short pause between them."""
+    in_time = Window.partitionBy(_MEMBER).orderBy("first_time")
     reached = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("first_time") - reached > MAX_PAUSE_SECONDS, F.lit(True))
     return (
-        new.withColumn("is_stored", F.lit(False))
-        .unionByName(stored.withColumn("is_stored", F.lit(True)))
-        .withColumn("opening", F.when(opens, F.col("first_time")))
-        .withColumn("session_start", F.max("opening").over(in_time))
-        .drop("opening")
+        spans.withColumn("opening", F.when(opens, F.col("first_time")))
+        .withColumn("first_time", F.max("opening").over(in_time))
+        .groupBy(*_MEMBER, "first_time")
+        .agg(F.max("last_time").alias("last_time"), F.sum("n_comments").alias("n_comments"))
     )
 
 

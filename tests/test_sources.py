@@ -25,7 +25,7 @@ def filled(rows):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_after=3)
+    return KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_every=3)
 
 
 def pairs(table, *rows):
@@ -62,14 +62,15 @@ def test_flat_records_give_their_own_month_and_numbers_keep_their_spelling(spark
     )
 
 
-def test_upserts_replace_and_delete_and_earlier_versions_stay_readable(table):
+def test_upserts_insert_and_replace_without_disturbing_a_reader(table):
     assert not table.exists()
     assert_rows(table.read(), [])
-    table.upsert(pairs(table, ("a", 1), ("b", 2), ("c", 3)))
-    version = table.upsert(pairs(table, ("a", None), ("d", 4)), deleted=pairs(table, ("b", 0)))
-    assert_rows(table.read(), [("a", None), ("c", 3), ("d", 4)])
-    assert_rows(table.read(before=version), [("a", 1), ("b", 2), ("c", 3)])
-    assert_rows(table.read(matching=pairs(table, ("b", 0), ("d", 0)).select("key")), [("d", 4)])
+    table.upsert(pairs(table, ("a", 1), ("b", 2)))
+    earlier = table.read()
+    assert table.upsert(pairs(table, ("a", None), ("c", 3))) == 1
+    assert_rows(table.read(), [("a", None), ("b", 2), ("c", 3)])
+    assert_rows(earlier, [("a", 1), ("b", 2)])
+    assert_rows(table.read(matching=pairs(table, ("a", 0), ("x", 0)).select("key")), [("a", None)])
 
 
 def test_a_replayed_version_counts_once(spark, tmp_path):
@@ -102,6 +103,13 @@ def test_compaction_leaves_one_folder_with_one_row_per_key(spark, table):
     assert_rows(table.read(), expected)
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_small_changes(spark, table):
+    table.upsert(spark.range(20_000).selectExpr("string(id) key", "hash(id) value"))
+    for value in range(3):
+        table.upsert(pairs(table, ("a", value)))
+    assert table.superseded() == []
+
+
 def test_checkpoints_lie_in_the_shared_folder_and_free_their_predecessor(spark):
     first = Checkpoint(spark.range(5), total=F.sum("id"))
     folder = first.rows.inputFiles()[0].rpartition("/")[0]

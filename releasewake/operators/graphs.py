@@ -1,18 +1,21 @@
 """Iterative algorithms on graphs given as edge tables with the columns ``src`` and ``dst``.
 
 Progress is saved to the shared checkpoint folder every few passes, so plans stay short and a lost
-executor costs little. No node's neighbours are ever collected: hubs are summed before each shuffle
+executor costs little. A hub's edges never meet in one task: they are summed before each shuffle
 and split in each join. Where a table holds many networks, ``keys`` tell them apart.
 """
 
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasewake.operators.joins import lookup, repeated_lookup
 from releasewake.sources.scratch import Checkpoint, materialize
 
+TIES_PER_TASK = 50_000
+
 _PASSES_PER_CHECKPOINT = 5
 _PEELS_PER_CHECKPOINT = 3
 # The number of a stand-in for all nodes without outgoing edges; real nodes count from 0.
@@ -132,35 +135,72 @@ def _small_star(downward: DataFrame) -> DataFrame:
     )
 
 
-def k_core(ties: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+def k_core(
+    ties: DataFrame, keys: Sequence[str], k: int, ties_per_task: int = TIES_PER_TASK
+) -> DataFrame:
     """Find each network's k-core, the largest part in which all nodes have ``k`` neighbours.
 
     ``ties`` holds each undirected edge once. Nodes with too few neighbours are peeled off until
-    none is left. Returns the keys, ``node``, ``degree`` and ``core_degree``, the number of
-    neighbours within the core, which is null for a node outside it.
-    """
-
-    def strong_nodes(arcs: DataFrame) -> DataFrame:
-        return arcs.groupBy("src").count().where(F.col("count") >= k).toDF("number", "core_degree")
+    none is left. After the first peel, a network with at most ``ties_per_task`` ties is finished
+    inside a task, so that the many small networks don't go through every pass of the largest.
 
+    Returns:
+        The keys, ``node``, ``degree`` and ``core_degree``, the number of neighbours within the
+        core, which is null for a node outside it.
+    """
     ties = materialize(ties)
     degree = (F.col("in_degree") + F.col("out_degree")).alias("degree")
     nodes = _numbered_nodes(ties, keys).rows.select(*keys, "node", "number", degree)
-    candidates = with_both_ends(ties, nodes.where(F.col("degree") >= k).drop("degree"), keys)
-    arcs = both_directions(candidates.select("source.number", "target.number").toDF("src", "dst"))
+    remaining = Checkpoint(
+        with_both_ends(ties, nodes.where(F.col("degree") >= k).drop("degree"), keys)
+        .select(F.xxhash64(F.struct(*keys)), "source.number", "target.number")
+        .toDF("network", "src", "dst"),
+        n_ties=F.count("*"),
+    )
+    sizes = remaining.rows.groupBy("network").count()
+    large = materialize(sizes.where(F.col("count") > ties_per_task))
+    in_large, in_small = (
+        both_directions(lookup(remaining.rows, large, "network", how))
+        for how in ("left_semi", "left_anti")
+    )
+    n_bundles = remaining.totals["n_ties"] // ties_per_task + 1
+    cores = _peel_in_passes(in_large, k).union(_peel_in_tasks(in_small, k, n_bundles))
+    return nodes.join(cores, "number", "left").drop("number")
+
+
+def _peel_in_passes(arcs: DataFrame, k: int) -> DataFrame:
+    """The ``number`` and ``core_degree`` of the core's nodes, for networks of any size."""
+
+    def strong_nodes(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("src").count().where(F.col("count") >= k).toDF("number", "core_degree")
 
     n_arcs = F.count("*")
-    state, n_before = Checkpoint(arcs, n_arcs=n_arcs), None
+    state, n_before = Checkpoint(arcs.select("src", "dst"), n_arcs=n_arcs), None
     while state.totals["n_arcs"] not in (0, n_before):
-        n_before, arcs = state.totals["n_arcs"], state.rows
+        n_before, kept = state.totals["n_arcs"], state.rows
         # To recount degrees it is enough to drop the arcs that lead to a peeled node. Those that
         # leave it go only once per checkpoint.
         for _ in range(_PEELS_PER_CHECKPOINT):
-            strong = strong_nodes(arcs).select("number")
-            arcs = lookup(state.rows, strong.toDF("dst"), "dst", "left_semi")
-        arcs = lookup(arcs, strong.toDF("src"), "src", "left_semi", skewed_like=state.rows)
-        state = state.advance(arcs, n_arcs=n_arcs)
-    return nodes.join(strong_nodes(state.rows), "number", "left").drop("number")
+            strong = strong_nodes(kept).select("number")
+            kept = lookup(state.rows, strong.toDF("dst"), "dst", "left_semi")
+        kept = lookup(kept, strong.toDF("src"), "src", "left_semi", skewed_like=state.rows)
+        state = state.advance(kept, n_arcs=n_arcs)
+    return strong_nodes(state.rows)
+
+
+def _peel_in_tasks(arcs: DataFrame, k: int, n_bundles: int) -> DataFrame:
+    """The same for small networks, which are dealt into bundles of about a task's size."""
+
+    def peel(bundle: pd.DataFrame) -> pd.DataFrame:
+        while True:
+            degrees = bundle["src"].value_counts()
+            weak = degrees.index[degrees < k]
+            if weak.empty:
+                return pd.DataFrame({"number": degrees.index, "core_degree": degrees.to_numpy()})
+            bundle = bundle[~(bundle["src"].isin(weak) | bundle["dst"].isin(weak))]
+
+    bundles = arcs.groupBy(F.pmod("network", F.lit(n_bundles)))
+    return bundles.applyInPandas(peel, "number bigint, core_degree bigint")
 
 
 def propagate_labels(ties: DataFrame, keys: Sequence[str], passes: int = 5) -> DataFrame:

@@ -76,9 +76,12 @@ class KeyedTable:
         ``version`` defaults to the next one. A stream passes its batch id, so that a replayed
         batch counts once.
         """
-        earlier = self._current_parts(before=version)
+        latest = next((part.version for part in self._committed_parts()), -1)
         if version is None:
-            version = earlier[0].version + 1 if earlier else 0
+            version = latest + 1
+        elif version < latest:
+            raise ValueError(f"{self.path} is at version {latest}; was its checkpoint lost?")
+        earlier = self._current_parts(before=version)
         self._commit(rows, version, "changes" if earlier else "snapshot")
         if earlier and len(earlier) % self.compact_every == 0 and self._is_worth_compacting():
             self.compact()

@@ -83,22 +83,24 @@ def start_shift_monitor(
 
     The monthly counts behind the tests are stored too, so a late comment updates an old month.
     """
+    cell = ["subreddit", "month_index"]
     months = KeyedTable(
         table.spark,
         f"{table.path}/_months",
         "subreddit string, month_index bigint, n_rows bigint",
-        ["subreddit", "month_index"],
+        cell,
+        combine=lambda counts: counts.groupBy(cell).agg(F.sum("n_rows").alias("n_rows")),
     )
 
-    def retest(changed: DataFrame, batch_id: int) -> None:
-        months.upsert(changed, batch_id)
+    def retest(batch: DataFrame, batch_id: int) -> None:
+        months.upsert(monthly_counts(batch, needed_for=releases), batch_id)
         touched = months.written_in(batch_id).select("subreddit").distinct()
         activity = relative_to_release(months.read(matching=touched), releases)
         volumes = activity.groupBy("subreddit").agg(F.sum("n_rows").alias("n_comments"))
         tests = monthly_rank_tests(activity, ["subreddit"])
         table.upsert(volumes.join(tests, "subreddit"), batch_id)
 
-    return keep_current(table, monthly_counts(comments, needed_for=releases), interval, retest)
+    return keep_current(table, comments.select("subreddit", "year", "month"), interval, retest)
 
 
 def run_stream_monthly_activity(

@@ -1,7 +1,7 @@
 """Starting streams so that they can be stopped and resumed at any point.
 
 No job here sets a watermark: archive records arrive months late, and none may be lost for that.
-State therefore never expires, and is kept in RocksDB rather than on the executors' heaps. Every
+Where a job has state, it therefore never expires, and is kept in RocksDB, off the heap. Every
 ``start_*`` function works off the files that are there and then stops, unless it is given an
 ``interval`` such as ``'5 minutes'`` at which to keep looking for more.
 """

@@ -4,10 +4,13 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from releasewake.operators.forests import node_depths, subtree_sizes
 from releasewake.operators.graphs import connected_components, k_core, page_rank
-from releasewake.plans.networks.authors import reply_ties
+from releasewake.plans.networks.authors import NETWORK, reply_ties
 from releasewake.plans.networks.circles import author_circles, circle_members
+from releasewake.sources.scratch import materialize
 from tests.comparing import assert_rows
 
 
@@ -84,15 +87,24 @@ def test_page_rank_spreads_what_dead_ends_hold(spark):
     assert_rows(found.select("node", "rank"), ranks.items())
 
 
-def test_peeling_unravels_a_ladder_but_not_a_clique(spark):
+@pytest.mark.parametrize("ties_per_task", [1, 25, 1_000], ids=["large", "mixed", "small"])
+def test_peeling_unravels_a_ladder_but_not_a_clique(spark, ties_per_task):
     ladder = [(node, node + step) for node in range(2, 16) for step in (1, 2)]
     clique = list(combinations(range(4), 2))
-    ties = [("a", *tie) for tie in {*clique, *ladder}] + [("b", *tie) for tie in ladder]
-    nodes = k_core(spark.createDataFrame(ties, "network string, src int, dst int"), ["network"], 3)
+    rows = [("a", *tie) for tie in {*clique, *ladder}] + [("b", *tie) for tie in ladder]
+    ties = spark.createDataFrame(rows, "name string, src int, dst int")
+    nodes = k_core(ties, ["name"], 3, ties_per_task)
     assert nodes.count() == 18 + 16
     assert_rows(nodes.dropna().drop("degree"), [("a", node, 3) for node in range(4)])
 
 
+def test_large_networks_get_the_same_cores_as_small_ones(sample, as_at_scale):
+    ties = materialize(reply_ties(sample.comments, sample.releases).drop("weight"))
+    in_tasks = k_core(ties, NETWORK, 3).collect()
+    assert any(row.core_degree for row in in_tasks)
+    assert_rows(k_core(ties, NETWORK, 3, ties_per_task=1), in_tasks)
+
+
 def test_planted_circles_split_merge_and_dissolve(forum):
     comments = [
         *conversations("x", 2019, "abcdefgh", "ijkl", "mnop", "qrs", "tuv", "12", "ai"),

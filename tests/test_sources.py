@@ -82,6 +82,8 @@ def test_a_replayed_version_counts_once(spark, tmp_path):
         totals.upsert(pairs(totals, ("a", 10**version)), version)
     assert_rows(totals.read(), [("a", 1111)])
     assert_rows(totals.written_in(2), [("a", 100)])
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        totals.upsert(pairs(totals, ("a", 1)), 0)
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(table):

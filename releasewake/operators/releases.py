@@ -39,6 +39,11 @@ def community_names(table: DataFrame) -> DataFrame:
     return table.select("subreddit").distinct()
 
 
+def collect_communities(releases: DataFrame) -> DataFrame:
+    """Every name in a release table, with ``n_listed``, the number of its rows."""
+    return releases.groupBy("subreddit").agg(F.count("*").alias("n_listed"))
+
+
 def is_early_release(cutoff_day: int = CUTOFF_DAY) -> Column:
     """Whether enough of the release month follows the release to compare whole months."""
     return F.col("day") <= cutoff_day

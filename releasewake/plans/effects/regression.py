@@ -103,33 +103,37 @@ def panel_release_effect(
         .agg(*(F.sum(name).alias(name) for name in ("product", "n_cells", "n_treated")))
         .groupBy("source")
         .applyInPandas(_solve_panel, _PANEL_FIT)
+        .withColumns({name: snap_to_zero(F.col(name)) for name in ("effect", "rmse")})
     )
     sources = releases.sparkSession.range(1).select(each_source())
     return sources.join(fits, "source", "left").fillna(0, ["n_cells", "n_treated"])
 
 
+def _within_products(series: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Labels and matrix X'X of month indicators, treatment and outcome, centred by community."""
+    lengths = series["month_index"].map(len).to_numpy()
+    community = np.repeat(np.arange(len(series)), lengths)
+    months, month = np.unique(np.concatenate(series["month_index"].to_list()), return_inverse=True)
+
+    def centred(name: str) -> np.ndarray:
+        values = np.concatenate(series[name].to_list()).astype(float)
+        return values - (np.bincount(community, values) / lengths)[community]
+
+    present = np.zeros((len(series), len(months)))
+    present[community, month] = 1
+    among_months = np.diag(present.sum(axis=0)) - present.T @ (present / lengths[:, None])
+    variables = np.array([centred("treated"), centred("outcome")])
+    with_months = np.array([np.bincount(month, values) for values in variables])
+    products = np.block([[among_months, with_months.T], [with_months, variables @ variables.T]])
+    return np.append(months, [_TREATED, _OUTCOME]), products
+
+
 def _cross_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The within-community cross products of month indicators, treatment and outcome."""
+    """The upper triangle of each batch's `_within_products`; its last entry carries the counts."""
     for batch in batches:
         for source, series in batch.groupby("source"):
-            lengths = series["month_index"].map(len).to_numpy()
-            community = np.repeat(np.arange(len(series)), lengths)
-            flat = {name: np.concatenate(series[name].to_list()) for name in series.columns[1:]}
-            months, month = np.unique(flat["month_index"], return_inverse=True)
-
-            present = np.zeros((len(series), len(months)))
-            present[community, month] = 1
-            among_months = np.diag(present.sum(axis=0)) - present.T @ (present / lengths[:, None])
-            centred = np.array(
-                [
-                    values - (np.bincount(community, values) / lengths)[community]
-                    for values in (flat["treated"].astype(float), flat["outcome"])
-                ]
-            )
-            with_months = np.array([np.bincount(month, values) for values in centred])
-            products = np.block([[among_months, with_months.T], [with_months, centred @ centred.T]])
-
-            labels = np.append(months, [_TREATED, _OUTCOME])
+            labels, products = _within_products(series)
+            treated = np.concatenate(series["treated"].to_list())
             a, b = np.triu_indices(len(labels))
             is_last = a == len(labels) - 1
             yield pd.DataFrame(
@@ -138,8 +142,8 @@ def _cross_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "a": labels[a],
                     "b": labels[b],
                     "product": products[a, b],
-                    "n_cells": is_last * len(community),
-                    "n_treated": is_last * flat["treated"].sum(),
+                    "n_cells": is_last * len(treated),
+                    "n_treated": is_last * treated.sum(),
                 }
             )
 

@@ -9,17 +9,20 @@ from releasewake.operators.filters import with_period
 from releasewake.operators.joins import lookup
 from releasewake.operators.rank_tests import benjamini_hochberg, mann_whitney_u, n_pairs
 from releasewake.operators.releases import distinct_releases
-from releasewake.plans.study.shift import monthly_rank_tests, run_monthly_activity
+from releasewake.plans.study.shift import monthly_activity, monthly_rank_tests
 from releasewake.sources.scratch import materialize
 from releasewake.sources.tables import Tables
 
 
-def two_sided_shift_tests(activity: DataFrame) -> DataFrame:
-    """Test each series of `monthly_activity` for a shift in either ``direction``.
+def two_sided_shift_tests(
+    submissions: DataFrame, comments: DataFrame, releases: DataFrame
+) -> DataFrame:
+    """Test each community's monthly posts and comments for a shift in either ``direction``.
 
     ``q_value`` is the false discovery rate, among the tests of the same source, at which the
     shift would be reported. Series with an empty sample are left out.
     """
+    activity = monthly_activity(submissions, comments, releases)
     excess = F.col("u_statistic") - n_pairs() / 2
     direction = F.when(excess < 0, "up").when(excess > 0, "down").otherwise("none")
     tests = materialize(
@@ -57,7 +60,8 @@ def flair_independence_tests(submissions: DataFrame, releases: DataFrame) -> Dat
 
 def run_two_sided_shift_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-sided shift tests for every community, with false discovery control."""
-    return two_sided_shift_tests(run_monthly_activity(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return two_sided_shift_tests(tables.submissions, tables.comments, tables.releases)
 
 
 def run_comment_score_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,11 @@ TABLE_LAYOUT = {
 }
 
 
+def baseline_comment_totals(submissions: DataFrame, releases: DataFrame) -> DataFrame:
+    """The `comment_totals` of every release, from one pass over the posts."""
+    return comment_totals(monthly_posts(submissions, releases), release_calendar(releases))
+
+
 def contingency_cells(totals: DataFrame) -> DataFrame:
     """Each cell with its expected count and Pearson residual, to see what drives the test."""
     residual = F.try_divide(F.col("observed") - F.col("expected"), F.sqrt("expected"))
@@ -35,7 +40,7 @@ def contingency_cells(totals: DataFrame) -> DataFrame:
     return cells.withColumn("residual", snap_to_zero(residual))
 
 
-def independence_report(totals: DataFrame) -> DataFrame:
+def independence_tests(totals: DataFrame) -> DataFrame:
     """One chi-square test per baseline, with the numbers of communities used and dropped."""
     tests = chi_square_test(contingency_table(totals), **TABLE_LAYOUT)
     baselines = totals.agg(F.count("*").alias("n_releases")).withColumn(
@@ -52,11 +57,15 @@ def independence_report(totals: DataFrame) -> DataFrame:
     )
 
 
+def independence_report(submissions: DataFrame, releases: DataFrame) -> DataFrame:
+    """The `independence_tests` of the posts' comment counters."""
+    return independence_tests(materialize(baseline_comment_totals(submissions, releases)))
+
+
 def run_baseline_comment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's release-month comment total beside its pooled and its own baseline."""
     tables = Tables(spark, data_dir)
-    releases = tables.releases
-    return comment_totals(monthly_posts(tables.submissions, releases), release_calendar(releases))
+    return baseline_comment_totals(tables.submissions, tables.releases)
 
 
 def run_contingency_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +75,5 @@ def run_contingency_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_independence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the before/after split of comment volume differs between communities."""
-    return independence_report(materialize(run_baseline_comment_totals(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    return independence_report(tables.submissions, tables.releases)

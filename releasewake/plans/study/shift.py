@@ -53,11 +53,8 @@ def monthly_rank_tests(
     return mann_whitney_u(activity, keys, "n_rows", is_before(), alternative, short_samples=True)
 
 
-def activity_shift_report(activity: DataFrame, releases: DataFrame) -> DataFrame:
-    """The one-sided rank test for every community and source, even those without activity.
-
-    The p-values are raw; `two_sided_shift_tests` corrects for the number of tests.
-    """
+def shift_tests(activity: DataFrame, releases: DataFrame) -> DataFrame:
+    """The one-sided `monthly_rank_tests`, with a row even for a series without activity."""
     return (
         _all_series(releases)
         .join(monthly_rank_tests(activity), list(SERIES_KEYS), "left")
@@ -65,6 +62,16 @@ def activity_shift_report(activity: DataFrame, releases: DataFrame) -> DataFrame
     )
 
 
+def activity_shift_report(
+    submissions: DataFrame, comments: DataFrame, releases: DataFrame
+) -> DataFrame:
+    """Test every community's posts and comments for a rise, in one pass over each archive.
+
+    The p-values are raw; `two_sided_shift_tests` corrects for the number of tests.
+    """
+    return shift_tests(monthly_activity(submissions, comments, releases), releases)
+
+
 def _all_series(releases: DataFrame) -> DataFrame:
     return distinct_releases(releases).select("subreddit", each_source())
 
@@ -83,5 +90,5 @@ def run_monthly_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_activity_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each community's monthly activity was lower before its release than after."""
-    activity = run_monthly_activity(spark, data_dir)
-    return activity_shift_report(activity, Tables(spark, data_dir).releases)
+    tables = Tables(spark, data_dir)
+    return activity_shift_report(tables.submissions, tables.comments, tables.releases)

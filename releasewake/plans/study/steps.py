@@ -7,7 +7,7 @@ from releasewake.functions.dates import parse_release_date
 from releasewake.functions.metadata import extract_air_date
 from releasewake.operators import comparison, filters
 from releasewake.operators.chi_square import chi_square_test, expected_frequencies
-from releasewake.operators.releases import distinct_releases
+from releasewake.operators.releases import collect_communities, distinct_releases
 from releasewake.plans.study.catalog import run_release_calendar
 from releasewake.plans.study.independence import TABLE_LAYOUT, run_baseline_comment_totals
 from releasewake.plans.study.shift import monthly_rank_tests, run_monthly_activity
@@ -32,7 +32,7 @@ def run_distinct_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_collect_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked names, one per row, with how often the release list holds each."""
-    return Tables(spark, data_dir).releases.groupBy("subreddit").agg(F.count("*").alias("n_listed"))
+    return collect_communities(Tables(spark, data_dir).releases)
 
 
 def run_extract_air_date(spark: SparkSession, data_dir: str) -> DataFrame:

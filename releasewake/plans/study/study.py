@@ -12,8 +12,8 @@ from releasewake.operators.comparison import comment_totals, compare_months, mon
 from releasewake.operators.releases import release_calendar, release_dates, release_metadata
 from releasewake.plans.study.comparison import comparison_series
 from releasewake.plans.study.extract import read_subset, write_subset
-from releasewake.plans.study.independence import contingency_cells, independence_report
-from releasewake.plans.study.shift import activity_shift_report, monthly_samples
+from releasewake.plans.study.independence import contingency_cells, independence_tests
+from releasewake.plans.study.shift import monthly_samples, shift_tests
 from releasewake.sources.schemas import SOURCES
 from releasewake.sources.scratch import materialize, scratch_folder
 from releasewake.sources.tables import Tables, save_table
@@ -79,10 +79,10 @@ def analyse(submissions: DataFrame, comments: DataFrame, releases: DataFrame) ->
         comparison=comparison,
         chart_series=comparison_series(comparison),
         samples=monthly_samples(activity, calendar),
-        shift_tests=activity_shift_report(activity, calendar),
+        shift_tests=shift_tests(activity, calendar),
         totals=totals,
         contingency=contingency_cells(totals),
-        independence=independence_report(totals),
+        independence=independence_tests(totals),
     )
 
 

@@ -66,7 +66,7 @@ def test_refiling_changes_only_the_folder_and_replaces_earlier_output(forum, tmp
 def test_validation_loads_and_quarantines_by_the_last_value_of_each_key(spark, forum, tmp_path):
     # These mistyped and broken lines are made up for the test.
     verdicts = {
-        '{"id":"a","subreddit":"x","score":"1","score":2}': "ok",
+        '{"id":"a","subreddit":"x","score":"1","score":2,"extra":{"k":1,"k":2}}': "ok",
         '{"id":"b","subreddit":"x","score":1,"score":"2","ups":3}': "mistyped",
         '{"id":"c","subreddit":"x","score":1.0,"ups":9223372036854775808}': "mistyped",
         '{"id":"d","subreddit":"x","id":4}': "unkeyed",

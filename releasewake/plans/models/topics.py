@@ -53,10 +53,11 @@ def discussion_topics(
     if not vocabulary:
         return comments.sparkSession.createDataFrame([], _RESULT)
     corpus = texts.advance(_documents(texts.rows, vocabulary), size=F.count("*"))
+    documents = corpus.rows.where(F.size(F.unwrap_udt(F.col("features"))["values"]) > 0)
     # The updates together see every document once on average, and a small corpus more often.
     rate = min(1.0, max(1 / _N_UPDATES, _MIN_DOCUMENTS_PER_UPDATE / corpus.totals["size"]))
     lda = LDA(k=n_topics, seed=seed, maxIter=_N_UPDATES, subsamplingRate=rate, learningOffset=1.0)
-    model = lda.fit(corpus.rows)
+    model = lda.fit(documents)
 
     def total(side: Column, value: Column | int = 1) -> Column:
         return F.sum(F.when(side, F.col("n_texts") * value).otherwise(0))
@@ -66,7 +67,7 @@ def discussion_topics(
     mixture = F.posexplode_outer(vector_to_array(F.col("topicDistribution")))
     before, after, share = is_before(), ~is_before(), F.col("share")
     return (
-        model.transform(corpus.rows)
+        model.transform(documents)
         .select("subreddit", "period", "n_texts", mixture.alias("topic", "share"))
         .groupBy("subreddit", "topic")
         .agg(
@@ -122,8 +123,7 @@ def _documents(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
         .agg(F.count("*").alias("n_texts"), F.flatten(F.collect_list("terms")).alias("terms"))
     )
     counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(pools)
-    has_known_term = F.size(F.unwrap_udt(F.col("features"))["values"]) > 0
-    return counted.where(has_known_term).select("subreddit", "period", "n_texts", "features")
+    return counted.select("subreddit", "period", "n_texts", "features")
 
 
 def run_discussion_topics(spark: SparkSession, data_dir: str) -> DataFrame:

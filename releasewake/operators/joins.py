@@ -54,6 +54,8 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join.")
     keys = [keys] if isinstance(keys, str) else list(keys)
+    if not keys:
+        raise ValueError("A lookup needs at least one key.")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     hot = None if facts.isStreaming else _hot_keys(skewed_like or facts, keys)

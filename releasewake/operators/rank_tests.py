@@ -138,7 +138,10 @@ def wilcoxon_signed_rank(pairs: DataFrame, keys: Sequence[str], difference: Colu
 
 
 def benjamini_hochberg(tests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The Benjamini-Hochberg ``q_value`` of each distinct ``p_value`` in each family of tests."""
+    """The Benjamini-Hochberg ``q_value`` of each distinct ``p_value`` in each family of tests.
+
+    ``keys`` names the one or more columns that tell the families apart.
+    """
     p_value = F.col("p_value")
     histogram = tests.dropna(subset=["p_value"]).groupBy(*keys, "p_value").count()
     sizes = histogram.groupBy(*keys).agg(F.sum("count").alias("n_tests"))

@@ -1,3 +1,4 @@
+-- The runs of empty months in each tracked community's history.
 WITH active AS (
     SELECT DISTINCT subreddit, source, release_index, month_index
     FROM ({{archive_rows}}) JOIN ({{release_months}}) USING (subreddit)),

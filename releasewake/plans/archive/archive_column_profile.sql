@@ -1,3 +1,4 @@
+-- How completely every archive column is filled, year by year.
 WITH cells AS (
     SELECT 'submissions' AS source, *
     FROM (SELECT year, COLUMNS(* EXCLUDE (year, month))::VARCHAR FROM forum_submissions)

@@ -1,3 +1,4 @@
+-- The folders of both archives after refiling them by creation time.
 WITH dated AS (
     SELECT *, CASE WHEN regexp_full_match(created_utc, '[0-9]{1,10}')
                    THEN epoch_ms(TRY_CAST(created_utc AS BIGINT) * 1000) END AS created

@@ -1,3 +1,4 @@
+-- Each post's comment counter against the comments really archived.
 WITH posts AS (
     SELECT id AS post_id, max(num_comments) AS declared, true AS archived
     FROM forum_submissions WHERE id IS NOT NULL GROUP BY id),

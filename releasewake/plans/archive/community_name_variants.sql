@@ -1,3 +1,4 @@
+-- The activity that exact name matching loses.
 WITH spellings AS (
     SELECT subreddit AS name, count(*) FILTER (source = 'submissions') AS n_posts,
            count(*) FILTER (source = 'comments') AS n_comments,

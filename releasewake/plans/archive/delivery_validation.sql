@@ -1,3 +1,4 @@
+-- The verdict on every delivered line, after loading the usable ones.
 WITH findings AS (
     SELECT f.source, line_id,
            count(*) FILTER (key IN ('id', 'subreddit') AND type = 'VARCHAR' AND text <> '') AS keys,

@@ -1,3 +1,4 @@
+-- The manifest of an extract of the two years around each release.
 SELECT source, year, month, count(*) AS n_rows,
        count(*) FILTER (month_index < release_index) AS n_before,
        count(DISTINCT subreddit) AS n_communities

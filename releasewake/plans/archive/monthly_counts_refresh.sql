@@ -1,3 +1,4 @@
+-- Monthly comment counts after a late delivery.
 WITH added AS (
     SELECT DISTINCT doc ->> '$.id' AS id, doc ->> '$.subreddit' AS subreddit, year, month
     FROM ({{delivered_objects}})

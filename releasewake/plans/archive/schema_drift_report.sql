@@ -1,3 +1,4 @@
+-- The keys and JSON types that the raw records really have over time.
 SELECT f.source, key AS field,
        CASE WHEN type = 'VARCHAR' THEN 'string'
             WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'

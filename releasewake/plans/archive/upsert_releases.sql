@@ -1,3 +1,4 @@
+-- What changes when the release list is refreshed from the fetched documents.
 WITH merged AS (
     SELECT subreddit, release_date AS old_date, fetched, coalesce(fetched, release_date) AS date
     FROM ({{release_months}})

@@ -1,3 +1,4 @@
+-- What becomes of every post when the delivery is merged into the archive.
 SELECT id,
        CASE WHEN NOT bool_or(stored) OVER post THEN 'inserted'
             WHEN stored THEN 'kept' ELSE 'updated' END AS action,

@@ -1,3 +1,4 @@
+-- Activity per community and month, with exact subtotals.
 SELECT CASE grouping(subreddit, year, month)
            WHEN 0 THEN 'month' WHEN 1 THEN 'year' WHEN 3 THEN 'community' ELSE 'all' END AS level,
        subreddit, year, month, count(*) FILTER (source = 'submissions') AS n_posts,

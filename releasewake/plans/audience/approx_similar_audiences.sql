@@ -1,3 +1,4 @@
+-- The pairs of communities that have largely the same commenters.
 WITH audiences AS (
     SELECT subreddit, author, count(*) OVER (PARTITION BY subreddit) AS n_authors
     FROM forum_comments WHERE subreddit IS NOT NULL AND author <> '[deleted]'

@@ -1,3 +1,4 @@
+-- The ten communities that share most of each community's commenters.
 WITH audiences AS ({{human_audiences}})
 SELECT subreddit, neighbour,
        (row_number() OVER (PARTITION BY subreddit ORDER BY jaccard DESC, neighbour))::INT

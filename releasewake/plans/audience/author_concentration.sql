@@ -1,3 +1,4 @@
+-- Whether a community's comments come from a few heavy users or from many people.
 WITH volumes AS (
     SELECT subreddit, period, count(*) AS volume
     FROM ({{comments_by_period}}) WHERE author <> '[deleted]' GROUP BY subreddit, period, author),

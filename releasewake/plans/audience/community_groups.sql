@@ -1,3 +1,4 @@
+-- The groups of communities that shared commenters chain together.
 WITH RECURSIVE audiences AS ({{human_audiences}}),
 links AS (SELECT * FROM ({{audience_pairs}}) WHERE n_shared >= 3 AND jaccard >= 0.1::DOUBLE),
 reached(subreddit, n_authors, other) AS (

@@ -1,3 +1,4 @@
+-- Whether each community's growth comes from new people.
 SELECT *, (sum(n_new) OVER (PARTITION BY subreddit ORDER BY year, month))::BIGINT AS n_ever
 FROM (SELECT subreddit, year, month, count(*) AS n_authors,
              count(*) FILTER (last_index IS NULL) AS n_new,

@@ -1,3 +1,4 @@
+-- The communities that each release's newcomers came from.
 WITH visits AS (
     SELECT subreddit, author, time FROM ({{timed_comments}})
     WHERE subreddit IS NOT NULL AND author <> '[deleted]'),

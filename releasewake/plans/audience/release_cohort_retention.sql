@@ -1,3 +1,4 @@
+-- Whether people who join around a release stay as long as those who joined before it.
 WITH visits AS (
     SELECT first_index - release_index AS cohort_offset, month_index - first_index AS age,
            unnest(range(13))::INT AS months_since

@@ -1,3 +1,4 @@
+-- Word of mouth about each tracked community, month by month around its release.
 -- Matching whole words as the alternative keeps a mention from starting inside one.
 WITH mentions AS (
     SELECT subreddit AS origin, year * 12 + month - 1 AS month_index,

@@ -1,3 +1,4 @@
+-- How many posts get a comment and how fast, before and after each release.
 WITH posts AS (
     SELECT subreddit, id, min(time) AS posted,
            if(min(utc_date) < date_trunc('month', release_date), 'before', 'after') AS period

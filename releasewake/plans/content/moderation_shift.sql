@@ -1,3 +1,4 @@
+-- Whether a release brings more removed, deleted and controversial comments.
 WITH comments AS (
     SELECT subreddit, period, id, max(if(body = '[removed]', 1, 0)) AS removed,
            max(if(body = '[deleted]', 1, 0)) AS deleted,

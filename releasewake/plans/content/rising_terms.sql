@@ -1,3 +1,4 @@
+-- The ten words whose use rose most after each community's release.
 WITH texts AS (SELECT subreddit, period, body FROM ({{comments_by_period}}) WHERE body IS NOT NULL),
 volumes AS (
     SELECT subreddit, count(*) FILTER (period = 'before') AS all_before,

@@ -1,3 +1,4 @@
+-- The five most commented posts of each release month.
 WITH posts AS (
     SELECT * FROM ({{submissions_by_period}})
     WHERE month_offset = 0 AND id IS NOT NULL AND num_comments IS NOT NULL

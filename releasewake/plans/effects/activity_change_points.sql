@@ -1,3 +1,4 @@
+-- Each community's strongest shift in activity and its distance from the release.
 WITH months AS ({{comment_months}}),
 dense AS (
     SELECT subreddit, n_months, month_index, coalesce(n_rows, 0) AS n

@@ -1,3 +1,4 @@
+-- Comment activity before, during and after each title's run.
 WITH phases AS (
     SELECT subreddit, n_days, unnest(['before', 'airing', 'after']) AS phase,
            unnest([aired_from - n_days, aired_from, aired_to + 1]) AS first_date

@@ -1,3 +1,4 @@
+-- Whether comments scored lower before each release than after.
 WITH observations AS (
     SELECT subreddit AS series, period, score AS value
     FROM ({{comments_by_period}}) WHERE score IS NOT NULL)

@@ -1,3 +1,4 @@
+-- Days of unusually many comments and their distance from the release.
 WITH days AS (
     SELECT subreddit, utc_date AS activity_date, count(*) AS n_comments
     FROM ({{timed_comments}}) WHERE subreddit IS NOT NULL GROUP BY ALL),

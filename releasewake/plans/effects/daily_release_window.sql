@@ -1,3 +1,4 @@
+-- Activity day by day around each exact release date.
 WITH days AS (
     SELECT subreddit, day_offset, release_date + day_offset AS activity_date
     FROM (SELECT *, unnest(range(-30, 30))::INT AS day_offset FROM ({{release_months}}))),

@@ -1,3 +1,4 @@
+-- Typical activity from a year before a release to a year after it.
 WITH months AS (
     SELECT source, subreddit, month_index, count(*) AS n FROM ({{archive_rows}}) GROUP BY ALL),
 spans AS (

@@ -1,3 +1,4 @@
+-- Whether each community's mix of post flairs changed with its release.
 WITH cells AS (
     SELECT subreddit AS name, period, link_flair_text AS category, count(*) AS observed
     FROM ({{submissions_by_period}}) WHERE link_flair_text IS NOT NULL

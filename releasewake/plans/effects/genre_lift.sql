@@ -1,3 +1,4 @@
+-- Which genres gain most comment activity from a release.
 WITH communities AS (
     SELECT subreddit, genres,
            coalesce(sum(n_rows) FILTER (month_index = release_index - 1), 0) AS earlier,

@@ -1,3 +1,4 @@
+-- Each community's jump at release, separated from growth already under way.
 WITH points AS (
     SELECT *, t >= 0 AS is_late, ln(1 + n) AS y FROM ({{covered_months}}) WHERE t >= -12),
 lines AS (

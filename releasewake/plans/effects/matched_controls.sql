@@ -1,3 +1,4 @@
+-- Each tracked community beside the untracked one that was closest in size.
 WITH figures AS (SELECT * FROM ({{window_figures}}) WHERE early > 0)
 SELECT own.subreddit, own.early AS own_early, own.late AS own_late, other.subreddit AS control,
        other.early AS control_early, other.late AS control_late

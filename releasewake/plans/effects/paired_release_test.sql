@@ -1,3 +1,4 @@
+-- Whether release months are busier than the months before, over all communities.
 WITH differences AS (
     SELECT source, count(*) FILTER (month_index = release_index)
                    - count(*) FILTER (month_index = release_index - 1) AS d

@@ -1,3 +1,4 @@
+-- Whether the rank test also finds a rise a year before each release.
 WITH observations AS (
     SELECT [subreddit, source] AS series,
            if(month_index < release_index - 12, 'before', 'after') AS period, count(*) AS value

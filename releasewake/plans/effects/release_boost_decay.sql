@@ -1,3 +1,4 @@
+-- The peak and half-life of each release's boost in comments.
 WITH months AS (SELECT * FROM ({{covered_months}}) WHERE t >= -6),
 peaks AS (
     SELECT subreddit, avg(n) FILTER (t < 0) AS baseline, max(n) FILTER (t >= 0) AS peak_comments,

@@ -1,3 +1,4 @@
+-- Communities ranked by their growth in the release month.
 WITH months AS (SELECT subreddit, month_index, count(*) AS n FROM ({{archive_rows}}) GROUP BY ALL),
 site AS (SELECT month_index, sum(n) AS n FROM months GROUP BY ALL),
 lifts AS (

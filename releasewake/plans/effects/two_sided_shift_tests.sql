@@ -1,3 +1,4 @@
+-- Two-sided shift tests for every community, with false discovery control.
 WITH activity AS ({{monthly_activity}}),
 observations AS (
     SELECT [subreddit, source, 'as is'] AS series, period, n_rows AS value FROM activity

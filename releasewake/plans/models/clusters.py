@@ -25,6 +25,8 @@ def release_response_clusters(
     Returns each community's ``n_comments``, ``profile``, ``cluster`` and its ``distance`` from the
     cluster's mean profile.
     """
+    if k < 2:
+        raise ValueError("There must be at least two clusters.")
     monthly = monthly_counts(comments, needed_for=releases)
     profiles = materialize(
         aligned_counts(monthly, release_months(releases), PROFILE_OFFSETS)
@@ -35,11 +37,10 @@ def release_response_clusters(
     )
     shapes = Checkpoint(profiles.groupBy("profile").count(), n_shapes=F.count("*"))
     k = min(k, shapes.totals["n_shapes"])
-    if k > 1:
-        clustered = _fit(_with_features(shapes.rows), k, seed).transform(_with_features(profiles))
-    else:
-        clustered = profiles.withColumn("cluster", F.lit(0))
+    if k <= 1:
+        return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
+    clustered = _fit(_with_features(shapes.rows), k, seed).transform(_with_features(profiles))
     mean = F.array(*(F.avg(F.col("profile")[i]) for i in range(len(PROFILE_OFFSETS))))
     # One row per cluster, so always safe to broadcast.
     centres = clustered.groupBy("cluster").agg(mean.alias("centre"))

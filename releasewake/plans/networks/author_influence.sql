@@ -1,3 +1,4 @@
+-- Authors ranked by PageRank in the network of who replies to whom.
 WITH RECURSIVE known AS (SELECT * FROM forum_comments WHERE author <> '[deleted]'),
 edges AS MATERIALIZED (
     SELECT DISTINCT a.author AS src, b.author AS dst

@@ -1,3 +1,4 @@
+-- Every comment's depth and top ancestor, and whether its chain still reaches a post.
 SELECT id, CASE WHEN len(ancestors) = 0 THEN id ELSE ancestors[1] END AS top_id,
        len(ancestors)::INT AS depth,
        CASE WHEN ancestors IS NULL THEN 'cycle'

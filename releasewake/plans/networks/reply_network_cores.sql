@@ -1,3 +1,4 @@
+-- The core of regulars in each community's reply network, before and after its release.
 WITH RECURSIVE known AS (SELECT * FROM ({{comments_by_period}}) WHERE author <> '[deleted]'),
 arcs AS (
     SELECT DISTINCT subreddit, period, unnest([a.author, b.author]) AS src,

@@ -1,3 +1,4 @@
+-- Each community's release-month comment total beside its pooled and its own baseline.
 WITH posts AS ({{submissions_by_period}}), calendar AS ({{release_calendar}})
 SELECT subreddit,
        (SELECT sum(num_comments)::BIGINT

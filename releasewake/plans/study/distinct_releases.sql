@@ -1 +1,2 @@
+-- The release list without its repeated rows.
 SELECT DISTINCT subreddit, year, month, day FROM releases

@@ -1,3 +1,4 @@
+-- The cells of both tables with the counts expected under independence.
 SELECT *, sum(observed) OVER (PARTITION BY baseline, period)
           * sum(observed) OVER (PARTITION BY baseline, subreddit)
           / sum(observed) OVER (PARTITION BY baseline) AS expected

@@ -1,3 +1,4 @@
+-- The posts of each community's pooled baseline, with how often each counts.
 SELECT posts.*, weight
 FROM ({{filter_before}}) posts
 JOIN (SELECT previous_year, previous_month, count(*) AS weight

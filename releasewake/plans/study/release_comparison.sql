@@ -1,3 +1,4 @@
+-- Each community's activity in its release month and in the month before.
 SELECT subreddit,
        count(num_comments) FILTER (period = 'after') AS release_total_comments,
        count(num_comments) FILTER (period = 'before') AS previous_total_comments,

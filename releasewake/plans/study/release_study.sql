@@ -1,3 +1,4 @@
+-- The whole study, from extracting the subset to one summary row per community.
 WITH kept_submissions AS (SELECT * FROM forum_submissions WHERE {{in_study_scope}}),
 kept_comments AS (SELECT * FROM forum_comments WHERE {{in_study_scope}})
 SELECT * FROM (

@@ -1,3 +1,4 @@
+-- All fetched title documents as a typed catalog.
 WITH days AS (
     SELECT *, split_part(data ->> '$.aired.from', 'T', 1) AS first_day,
            split_part(data ->> '$.aired.to', 'T', 1) AS last_day,

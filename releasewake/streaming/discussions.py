@@ -57,22 +57,31 @@ def start_latest_comments(
 
 
 def start_early_replies(
-    submissions: DataFrame, comments: DataFrame, output: str, interval: str | None = None
+    submissions: DataFrame,
+    comments: DataFrame,
+    output: str,
+    interval: str | None = None,
+    slots_per_hour: int = 1,
 ) -> StreamingQuery:
     """Append each comment made within an hour of its post to a Parquet table, exactly once.
 
-    Either side may arrive first. The join key includes the clock hour, so a huge thread is spread
-    over the cluster, and a post is only compared with the comments of its first two clock hours.
+    Either side may arrive first. The join key includes a slot of the clock, so a huge thread is
+    spread over the cluster and a post meets only the comments made around its first hour.
+
+    Args:
+        slots_per_hour: More slots split a thread's busiest hour further, but keep more copies of
+            each post. It must stay the same when a stream is resumed.
     """
 
-    def hour_of(time: str, later: int = 0) -> Column:
-        return F.floor(F.col(time) / EARLY_SECONDS) + later
+    def slot_of(time: str) -> Column:
+        return F.floor(F.col(time) * slots_per_hour / EARLY_SECONDS)
 
+    first_slot = slot_of("post_time")
     posts = (
         submissions.select(F.col("id").alias("post_id"), created_seconds().alias("post_time"))
         .dropna()
         .transform(first_arrivals)
-        .withColumn("hour", F.explode(F.array(hour_of("post_time"), hour_of("post_time", 1))))
+        .withColumn("slot", F.explode(F.sequence(first_slot, first_slot + slots_per_hour)))
     )
     replies = (
         comments.select(
@@ -82,11 +91,11 @@ def start_early_replies(
         )
         .dropna()
         .transform(first_arrivals)
-        .withColumn("hour", hour_of("time"))
+        .withColumn("slot", slot_of("time"))
     )
     delay = (F.col("time") - F.col("post_time")).alias("delay_seconds")
     matches = (
-        posts.join(replies, ["post_id", "hour"])
+        posts.join(replies, ["post_id", "slot"])
         .select("post_id", "comment_id", "post_time", delay)
         .where(F.col("delay_seconds").between(0, EARLY_SECONDS))
     )

@@ -1,3 +1,4 @@
+-- Every author's visits to each community, after streaming the comments.
 WITH paused AS (
     SELECT subreddit, author, time,
            time - lag(time) OVER (PARTITION BY subreddit, author ORDER BY time) AS pause

@@ -12,6 +12,7 @@ from releasewake.sources.keyed_table import KeyedTable
 from releasewake.sources.schemas import ARCHIVES
 from releasewake.sources.tables import Tables
 from releasewake.sql_statements import statement
+from releasewake.streaming.discussions import read_early_replies, start_early_replies
 from releasewake.streaming.sessions import session_table, start_author_sessions
 from releasewake.streaming.subset import start_extract_subset
 from tests.comparing import assert_matches_sql, assert_rows
@@ -85,6 +86,21 @@ def test_a_late_comment_joins_two_sessions_of_a_running_stream(spark, tmp_path):
     assert_rows(table.read(), [("x", "a", 4_000, 8_600, 5), ("x", "a", 10_401, 10_401, 1)])
 
 
+def test_finer_slots_match_exactly_the_first_hour(spark, forum, tmp_path):
+    delays = [-1, 0, 513, 514, 515, 3_599, 3_600, 3_601]
+    tables = forum(
+        forum_submissions=[{"id": "p", "created_utc": "7199"}],
+        forum_comments=[
+            {"id": str(delay), "link_id": "t3_p", "created_utc": str(7_199 + delay)}
+            for delay in delays
+        ],
+    )
+    streams = tables.submission_stream, tables.comment_stream
+    start_early_replies(*streams, str(tmp_path), slots_per_hour=7).awaitTermination()
+    matches = read_early_replies(spark, str(tmp_path))
+    assert_rows(matches, [("p", str(delay), 7_199, delay) for delay in delays[1:-1]])
+
+
 def test_a_stream_resumes_after_its_sink_failed(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("no space left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from releasewake.functions.dates import is_before, is_filed, month_index, period_of
-from releasewake.operators.joins import lookup
+from releasewake.operators.joins import fits_broadcast, lookup, sieve
 from releasewake.operators.releases import community_names, release_months
 
 # The study's default scope: the year 2016 and all years from 2019, in March, April, September
@@ -17,8 +17,13 @@ STUDY_MONTHS = (3, 4, 9, 10)
 
 
 def filter_tracked(rows: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Keep the rows of the communities that ``tracked`` names in its ``subreddit`` column."""
-    return lookup(rows, community_names(tracked), "subreddit", "left_semi").select(rows.columns)
+    """Keep the rows of the communities that ``tracked`` names in its ``subreddit`` column.
+
+    The rows are read once. With a long list, only those that pass a `sieve` are shuffled.
+    """
+    names = community_names(tracked)
+    likely = rows if fits_broadcast(names) else sieve(rows, names, "subreddit")
+    return lookup(likely, names, "subreddit", "left_semi", count_keys=False).select(rows.columns)
 
 
 def filter_years(

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType, DateType, IntegralType, StringType
 
 from releasewake.concurrency import shuffle_tasks
 from releasewake.sources.scratch import Checkpoint
@@ -14,10 +15,18 @@ from releasewake.sources.scratch import Checkpoint
 ROWS_PER_SPLIT_SETTING = "spark.releasewake.join.rowsPerSplit"
 DEFAULT_ROWS_PER_SPLIT = 50_000
 
-# Any key beyond the largest thousand holds under 0.1% of the rows and is joined unsplit.
-MAX_HOT_KEYS = 1_000
-# A stream's keys cannot be counted in advance, so each of them is split this many ways.
-STREAM_SPLITS = 16
+# Where keys cannot be counted in advance, as in a stream, each of them is split this many ways.
+UNCOUNTED_SPLITS = 16
+# The size of a sieve: 8 MiB, which lets through about 1% of strangers at five million keys.
+SIEVE_WORDS = 2**20
+
+# Keys are counted in so many hash slots per shuffle task, and no split is made smaller than this
+# part of a task's fair share.
+_SLOTS_PER_TASK = 64
+_SPLITS_PER_TASK = 16
+_BITS_PER_KEY = 3
+# Values of these types are the same when a lost task is run again; a sum of floats may not be.
+_REPEATABLE = (StringType, IntegralType, BooleanType, DateType, BinaryType)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -40,16 +49,20 @@ def lookup(
     keys: str | Sequence[str],
     how: str = "inner",
     skewed_like: DataFrame | None = None,
+    count_keys: bool = True,
 ) -> DataFrame:
     """Join facts to a dimension with few rows per key, never sending a hot key to one task.
 
     A dimension that passes the size check is broadcast. Otherwise both sides are shuffled, with
     the facts of each hot key dealt out over several tasks and its dimension rows copied to each.
-    Finding the hot keys takes one more pass over the facts' key columns.
+    Finding the hot keys takes one more pass over the facts' key columns. Facts are dealt out by
+    their contents, so select the needed columns first.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         skewed_like: A table with the same hot keys as ``facts`` that is cheaper to compute.
+        count_keys: If false, all keys are split `UNCOUNTED_SPLITS` ways without the extra pass,
+            and Spark's adaptive execution splits what is still too large.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join.")
@@ -58,9 +71,8 @@ def lookup(
         raise ValueError("A lookup needs at least one key.")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hot = None if facts.isStreaming else _hot_keys(skewed_like or facts, keys)
-    # The input partition tells exact copies apart, and needs no columns that could be pruned.
-    dealt = _deal(facts, hot, keys, F.spark_partition_id())
+    hot = _hot_slots(skewed_like or facts, keys) if count_keys and not facts.isStreaming else None
+    dealt = _deal(facts, hot, keys)
     return dealt.join(_copy(dimension, hot, keys), [*keys, "_split"], how).drop("_split")
 
 
@@ -73,13 +85,12 @@ def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
     """
     spark, keys = facts.sparkSession, [key]
     saved = Checkpoint(facts, n_rows=F.count("*"))
-    hot = Checkpoint(_hot_keys(saved.rows, keys), n_keys=F.count("*"))
-    is_skewed = hot.totals["n_keys"] > 0
+    hot = Checkpoint(_hot_slots(saved.rows, keys), n_slots=F.count("*"))
+    is_skewed = hot.totals["n_slots"] > 0
     on = [key, "_split"] if is_skewed else keys
     n_full_tasks = saved.totals["n_rows"] // _rows_per_split(spark)
     n_tasks = min(max(n_full_tasks, spark.sparkContext.defaultParallelism), shuffle_tasks(spark))
-    lot = F.hash(F.spark_partition_id(), *facts.columns)
-    dealt = _deal(saved.rows, hot.rows, keys, lot) if is_skewed else saved.rows
+    dealt = _deal(saved.rows, hot.rows, keys) if is_skewed else saved.rows
     placed = dealt.repartition(n_tasks, *on).sortWithinPartitions(on).persist()
 
     def join(dimension: DataFrame) -> DataFrame:
@@ -103,34 +114,80 @@ def prefilter(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return facts.join(F.broadcast(wanted), key, "left_semi") if fits_broadcast(wanted) else facts
 
 
+def sieve(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A `prefilter` that also works if the wanted keys are too many to broadcast.
+
+    It then broadcasts a Bloom filter of `SIEVE_WORDS` words, which takes one pass over ``wanted``
+    and lets a few unwanted facts through.
+    """
+    if fits_broadcast(wanted.select(key)):
+        return prefilter(facts, wanted, key)
+    word, bits = _sieve_place(wanted, key)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _sieve_place(facts, key)
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return facts.join(F.broadcast(words), is_set, "left_semi")
+
+
+def _sieve_place(rows: DataFrame, key: str) -> tuple[Column, Column]:
+    """The word of the Bloom filter that a key belongs to, and its bits there."""
+    code, bits = _key_hash(rows, [key]), F.lit(0)
+    for n in range(1, _BITS_PER_KEY + 1):
+        place = F.shiftrightunsigned(code, 64 - 6 * n).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    return code.bitwiseAND(SIEVE_WORDS - 1), bits
+
+
 def _rows_per_split(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SPLIT_SETTING, str(DEFAULT_ROWS_PER_SPLIT)))
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+def _key_hash(rows: DataFrame, keys: list[str]) -> Column:
+    """A hash that is the same for an integer key of any width."""
+    is_integer = {key: isinstance(rows.schema[key].dataType, IntegralType) for key in keys}
+    return F.xxhash64(*(F.col(key).cast("long") if is_integer[key] else key for key in keys))
+
+
+def _slot(rows: DataFrame, keys: list[str]) -> Column:
+    n_slots = _SLOTS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    return F.pmod(_key_hash(rows, keys), F.lit(n_slots))
+
+
+def _hot_slots(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``_splits`` of each hash ``_slot`` that is too full for one task.
+
+    The slot of every hot key is among them. The number of slots depends only on the number of
+    shuffle tasks, so the counts are cheap to shuffle and the result is safe to broadcast.
+    """
+    spark = facts.sparkSession
+    smallest = F.col("total") / (_SPLITS_PER_TASK * shuffle_tasks(spark))
+    splits = F.ceil(F.col("count") / F.greatest(smallest, F.lit(_rows_per_split(spark))))
     return (
         facts.dropna(subset=keys)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_splits", splits_needed(facts.sparkSession, F.col("_rows")))
+        .groupBy(_slot(facts, keys).alias("_slot"))
+        .count()
+        .agg(F.sum("count").alias("total"), F.collect_list(F.struct("*")).alias("slots"))
+        .select("total", F.inline("slots"))
+        .select("_slot", splits.cast("int").alias("_splits"))
         .where(F.col("_splits") > 1)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .drop("_rows")
     )
 
 
 def _with_splits(rows: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
     if hot is None:
-        return rows.withColumn("_splits", F.lit(STREAM_SPLITS))
-    return rows.join(F.broadcast(hot), keys, "left").fillna(1, ["_splits"])
+        return rows.withColumn("_splits", F.lit(UNCOUNTED_SPLITS))
+    slotted = rows.withColumn("_slot", _slot(rows, keys))
+    return slotted.join(F.broadcast(hot), "_slot", "left").drop("_slot").fillna(1, ["_splits"])
 
 
-def _deal(facts: DataFrame, hot: DataFrame | None, keys: list[str], lot: Column) -> DataFrame:
+def _deal(facts: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
     """Give each fact one ``_split`` of its key, by a lot that a retried task draws again.
 
-    Rows with a null key match nothing, so they can go anywhere.
+    The contents spread a key that arrives in one partition, and the partition tells exact copies
+    apart. Rows with a null key match nothing, so they can go anywhere.
     """
+    contents = [facts[n] for n, f in enumerate(facts.schema) if isinstance(f.dataType, _REPEATABLE)]
+    lot = F.hash(F.spark_partition_id(), *contents)
     has_null_key = F.greatest(F.lit(False), *(F.isnull(key) for key in keys))
     split = F.when(has_null_key, lot).otherwise(F.pmod(lot, F.col("_splits")))
     return _with_splits(facts, hot, keys).withColumn("_split", split).drop("_splits")

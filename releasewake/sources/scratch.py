@@ -1,13 +1,16 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table outlives any executor, cuts the lineage of an iterative job, and tells the planner
-its true size. All scratch folders are removed when the application ends.
+its true size. A scratch folder lasts until its `scratch_scope` or the application ends.
 """
 
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -24,6 +27,7 @@ _WRITE_OPTIONS = {
 
 _log = logging.getLogger(__name__)
 _created: set[str] = set()
+_scope: ContextVar[set[str]] = ContextVar("scratch_scope")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -33,15 +37,16 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="releasewake-"))
-    return context.getCheckpointDir()
+    # A local session has only one machine, whose temporary folder all its tasks share.
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty, shared folder that lasts as long as the application."""
+    """A new, empty, shared folder that lasts as long as the current scope or the application."""
     path = f"{_shared_root(spark).rstrip('/')}/releasewake-{uuid.uuid4().hex}"
     Folder(spark, path).create_temporary()
     _created.add(path)
+    _scope.get(set()).add(path)
     return path
 
 
@@ -55,12 +60,29 @@ def free_scratch(spark: SparkSession, *paths: str) -> None:
         Folder(spark, path).remove_temporary()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[set[str]]:
+    """Free the scratch folders that are made within a block when it ends, even by a failure.
+
+    Yields the set of their paths.
+    """
+    made: set[str] = set()
+    token = _scope.set(made)
+    try:
+        yield made
+    finally:
+        _scope.reset(token)
+        for path in made:
+            free_scratch(spark, path)
+
+
 class Checkpoint:
     """A DataFrame computed once and saved as a scratch table.
 
     Attributes:
         rows: The saved rows.
         totals: The value of each aggregate passed by name, gathered while writing.
+        path: The table's folder.
     """
 
     def __init__(self, rows: DataFrame, **totals: Column) -> None:
@@ -72,7 +94,7 @@ class Checkpoint:
         rows.write.options(**_WRITE_OPTIONS).parquet(path, mode="append")
         self.rows = spark.read.schema(rows.schema).parquet(path)
         self.totals = observation.get if totals else {}
-        self._path = path
+        self.path = path
         _log.info("Saved %s to %s %s", rows.columns, path, self.totals)
 
     @staticmethod
@@ -80,7 +102,7 @@ class Checkpoint:
         """The rows of several checkpoints with the same columns, read in one scan."""
         first = checkpoints[0].rows
         reader = first.sparkSession.read.schema(first.schema)
-        return reader.parquet(*(checkpoint._path for checkpoint in checkpoints))
+        return reader.parquet(*(checkpoint.path for checkpoint in checkpoints))
 
     def advance(self, rows: DataFrame, **totals: Column) -> "Checkpoint":
         """Save the next state of an iteration and free this one."""
@@ -90,9 +112,18 @@ class Checkpoint:
 
     def discard(self) -> None:
         """Free the table. Nothing that still reads it may be run afterwards."""
-        free_scratch(self.rows.sparkSession, self._path)
+        free_scratch(self.rows.sparkSession, self.path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a DataFrame now, so that several consumers can read it without redoing the work."""
     return Checkpoint(rows).rows
+
+
+def only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Save the result of a computation, and free all scratch tables that led to it."""
+    with scratch_scope(spark) as made:
+        result = Checkpoint(compute())
+        made.remove(result.path)
+    _scope.get(set()).add(result.path)
+    return result.rows

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from releasewake.llm.batches import Compute, over_texts, ranges, run_totals, utf8_bytes
 from releasewake.llm.corpus import Corpus, is_held_out
-from releasewake.llm.dictionaries import DICTIONARY_BYTES, build_dictionary, compressor
+from releasewake.llm.dictionaries import build_dictionary, compressor
 from releasewake.llm.expressions import or_empty, with_fields
 from releasewake.llm.sampling import sample_condition
 from releasewake.sources.scratch import Checkpoint
 
 TRAINING_LABELS = 20_000
 TRAINING_BYTES = 16 * 1024**2
+DICTIONARY_BYTES = 256 * 1024
 THRESHOLD = 0.3
 
 # Within a longer stretch a text would soon predict itself better than either dictionary does.
@@ -41,7 +42,7 @@ class CompressionClassifier:
     intercept: float = 0.0
 
     def size_difference(self, text: Column | str) -> Column:
-        """``(bad - good) / (bad + good)`` for the compressed sizes of a whole text; 0 if empty."""
+        """What the good dictionary saves over the bad one, per byte of a whole text; 0 if empty."""
         return over_texts(text, "difference double", self._start)["difference"]
 
     def score(self, text: Column | str) -> Column:
@@ -62,7 +63,7 @@ class CompressionClassifier:
                 run_totals(np.fromiter(map(len, map(coder.compress, windows)), np.int64), counts)
                 for coder in coders
             )
-            return [(bad - good) / np.maximum(bad + good, 1)]
+            return [(bad - good) / np.maximum(np.diff(edges), 1)]
 
         return compute
 

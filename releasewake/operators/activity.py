@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasewake.functions.dates import is_filed, month_index, period_of
-from releasewake.operators.joins import prefilter
+from releasewake.operators.joins import lookup, prefilter, sieve
 from releasewake.operators.releases import release_months
 from releasewake.sources.schemas import SOURCES
+from releasewake.sources.scratch import Checkpoint
 
 
 def stack_sources(submissions: DataFrame, comments: DataFrame, *columns: Column | str) -> DataFrame:
@@ -77,6 +78,23 @@ def relative_to_release(monthly: DataFrame, releases: DataFrame) -> DataFrame:
     )
 
 
+def period_counts(rows: DataFrame, releases: DataFrame, **values: Column) -> DataFrame:
+    """The ``n_rows`` of each tracked community, ``period`` and combination of the named values.
+
+    Rows with a null value are ignored. Only counts per month meet the releases, however many
+    those are.
+    """
+    months = release_months(releases)
+    named = (value.alias(name) for name, value in values.items())
+    likely = sieve(rows, releases, "subreddit").select("subreddit", "year", "month", *named)
+    monthly = monthly_counts(likely, ["subreddit", *values])
+    return (
+        lookup(monthly, months, "subreddit", count_keys=False)
+        .groupBy("subreddit", period_of(F.col("month_index")).alias("period"), *values)
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
+
+
 def counts_at(offset: Column, offsets: range) -> Column:
     """Aggregates monthly rows into an array with the ``n_rows`` at each offset, 0 where absent."""
     return F.array(*(F.sum(F.when(offset == k, F.col("n_rows")).otherwise(0)) for k in offsets))
@@ -102,17 +120,21 @@ def array_total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
 
 
-def is_covered(rows: DataFrame, offsets: range) -> Column:
-    """Whether these offsets from ``release_index`` lie within an archive's first and last month.
+def archive_months(rows: DataFrame, keys: Sequence[str] = ("subreddit",)) -> Checkpoint:
+    """The saved `monthly_counts` of all filed rows, null keys included, and the months they span."""
+    monthly = rows.where(is_filed()).groupBy(*keys, month_index().alias("month_index"))
+    counts = monthly.agg(F.count("*").alias("n_rows"))
+    return Checkpoint(counts, earliest=F.min("month_index"), latest=F.max("month_index"))
 
-    Runs a job to find those two.
-    """
-    earliest, latest = rows.agg(F.min(month_index()), F.max(month_index())).first()
-    release_index = F.col("release_index")
-    return (release_index + offsets[0] >= earliest) & (release_index + offsets[-1] <= latest)
+
+def is_covered(archive: Checkpoint, offsets: range) -> Column:
+    """Whether these offsets from ``release_index`` lie within the span of `archive_months`."""
+    first, last = (F.col("release_index") + offsets[end] for end in (0, -1))
+    return (first >= archive.totals["earliest"]) & (last <= archive.totals["latest"])
 
 
 def covered_series(rows: DataFrame, releases: DataFrame, offsets: range) -> DataFrame:
     """The `aligned_counts` of the releases for which the archive covers all the offsets."""
-    anchors = release_months(releases).where(is_covered(rows, offsets))
-    return aligned_counts(monthly_counts(rows, needed_for=releases), anchors, offsets)
+    archive = archive_months(rows)
+    anchors = release_months(releases).where(is_covered(archive, offsets))
+    return aligned_counts(archive.rows, anchors, offsets)

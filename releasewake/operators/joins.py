@@ -29,12 +29,17 @@ _BITS_PER_KEY = 3
 _REPEATABLE = (StringType, IntegralType, BooleanType, DateType, BinaryType)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark's planner derives for a table from that of its files. Runs no job."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's size is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
     limit = int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def splits_needed(spark: SparkSession, n_rows: Column) -> Column:
@@ -114,24 +119,28 @@ def prefilter(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return facts.join(F.broadcast(wanted), key, "left_semi") if fits_broadcast(wanted) else facts
 
 
-def sieve(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def sieve(
+    facts: DataFrame, wanted: DataFrame, keys: str | Sequence[str], how: str = "left_semi"
+) -> DataFrame:
     """A `prefilter` that also works if the wanted keys are too many to broadcast.
 
     It then broadcasts a Bloom filter of `SIEVE_WORDS` words, which takes one pass over ``wanted``
-    and lets a few unwanted facts through.
+    and lets a few unwanted facts through. ``left_anti`` gives exactly the facts that it stops.
     """
-    if fits_broadcast(wanted.select(key)):
-        return prefilter(facts, wanted, key)
-    word, bits = _sieve_place(wanted, key)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    wanted = wanted.select(keys)
+    if fits_broadcast(wanted):
+        return facts.join(F.broadcast(wanted), keys, how)
+    word, bits = _sieve_place(wanted, keys)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    word, bits = _sieve_place(facts, key)
+    word, bits = _sieve_place(facts, keys)
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return facts.join(F.broadcast(words), is_set, "left_semi")
+    return facts.join(F.broadcast(words), is_set, how)
 
 
-def _sieve_place(rows: DataFrame, key: str) -> tuple[Column, Column]:
+def _sieve_place(rows: DataFrame, keys: list[str]) -> tuple[Column, Column]:
     """The word of the Bloom filter that a key belongs to, and its bits there."""
-    code, bits = _key_hash(rows, [key]), F.lit(0)
+    code, bits = _key_hash(rows, keys), F.lit(0)
     for n in range(1, _BITS_PER_KEY + 1):
         place = F.shiftrightunsigned(code, 64 - 6 * n).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))

@@ -32,6 +32,7 @@ def mann_whitney_u(
     is_before: Column,
     alternative: str = "less",
     short_samples: bool = False,
+    frequency: Column | int = 1,
 ) -> DataFrame:
     """The Mann-Whitney U test of the before sample against the after sample, per group.
 
@@ -41,6 +42,7 @@ def mann_whitney_u(
         alternative: How the before sample is suspected to differ; one of `ALTERNATIVES`.
         short_samples: Promises that a group has few rows, such as one per month. That saves the
             join which otherwise spreads each group over many tasks.
+        frequency: The number of observations that a row stands for.
 
     Returns:
         The keys, ``n_before``, ``n_after``, ``u_statistic`` (the pairs whose before value is
@@ -49,11 +51,15 @@ def mann_whitney_u(
     """
     if alternative not in ALTERNATIVES:
         raise ValueError(f"The alternative must be one of {ALTERNATIVES}, not {alternative!r}.")
+
+    def count(side: Column) -> Column:
+        return F.sum(F.when(side, frequency).otherwise(0))
+
     histogram = (
         observations.dropna(subset=[value])
         .where(is_before.isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count_if(is_before).alias("in_before"), F.count_if(~is_before).alias("in_after"))
+        .agg(count(is_before).alias("in_before"), count(~is_before).alias("in_after"))
     )
     band = None if short_samples else magnitude_band(F.col(value))
     in_before, in_after = F.col("in_before"), F.col("in_after")

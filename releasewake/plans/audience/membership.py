@@ -11,11 +11,10 @@ from releasewake.functions.dates import (
     year_of,
 )
 from releasewake.functions.text import has_author, known_author
-from releasewake.operators.activity import counts_by_source, stack_sources
-from releasewake.operators.filters import with_period
-from releasewake.operators.joins import lookup, prefilter
+from releasewake.operators.activity import counts_by_source, period_counts, stack_sources
+from releasewake.operators.joins import lookup, prefilter, sieve
 from releasewake.operators.ordering import as_of, sum_before
-from releasewake.operators.releases import release_dates
+from releasewake.operators.releases import release_dates, release_months
 from releasewake.sources.scratch import materialize
 from releasewake.sources.tables import Tables
 
@@ -98,10 +97,14 @@ def release_cohort_retention(
         F.count_if(F.array_contains("offsets", cohort + later))
         for later in range(FOLLOW_UP_MONTHS + 1)
     )
-    return (
-        with_period(_authored_rows(submissions, comments), releases)
+    members = (
+        sieve(_authored_rows(submissions, comments), releases, "subreddit")
         .groupBy("subreddit", "author")
-        .agg(F.collect_set(month_index() - F.col("release_index")).alias("offsets"))
+        .agg(F.collect_set(month_index()).alias("months"))
+    )
+    return (
+        lookup(members, release_months(releases), "subreddit", count_keys=False)
+        .withColumn("offsets", F.transform("months", lambda month: month - F.col("release_index")))
         .withColumn("cohort_offset", F.array_min("offsets"))
         .where(cohort.between(COHORT_OFFSETS[0], COHORT_OFFSETS[-1]))
         .groupBy(cohort.cast("int").alias("cohort_offset"))
@@ -157,9 +160,8 @@ def author_concentration(comments: DataFrame, releases: DataFrame) -> DataFrame:
     n_comments, n_authors = F.col("n_comments"), F.col("n_authors")
     whole_group = Window.partitionBy(group)
     histogram = (
-        with_period(comments.where(has_author()).select(*_CELL, "author"), releases)
-        .groupBy(*group, "author")
-        .agg(F.count("*").alias("volume"))
+        period_counts(comments, releases, author=known_author())
+        .withColumnRenamed("n_rows", "volume")
         .groupBy(*group, volume)
         .agg(F.count("*").alias("n_tied"))
         .withColumn("n_comments", F.sum(volume * n_tied).over(whole_group))

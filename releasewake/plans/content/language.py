@@ -5,21 +5,17 @@ from pyspark.sql import functions as F
 
 from releasewake.functions.dates import is_before
 from releasewake.functions.text import fold_ascii, mentioned_names, terms
-from releasewake.operators.activity import monthly_counts
-from releasewake.operators.filters import with_period
+from releasewake.operators.activity import monthly_counts, period_counts
 from releasewake.operators.ordering import top_per_group
 from releasewake.operators.releases import release_months
+from releasewake.sources.scratch import materialize
 from releasewake.sources.tables import Tables
 
 N_RISING_TERMS = 10
 MIN_TERM_COMMENTS = 5
 
-
-def _period_counts(prefix: str) -> list[Column]:
-    return [
-        F.count_if(is_before()).alias(f"{prefix}_before"),
-        F.count_if(~is_before()).alias(f"{prefix}_after"),
-    ]
+# No real term is empty, so this one can stand in every comment and count them all.
+_ANY_TERM = ""
 
 
 def rising_terms(comments: DataFrame, releases: DataFrame, k: int = N_RISING_TERMS) -> DataFrame:
@@ -28,17 +24,20 @@ def rising_terms(comments: DataFrame, releases: DataFrame, k: int = N_RISING_TER
     ``lift`` is that growth relative to the growth of all the community's comments, with one added
     to every count. Communities without comments in both periods are left out.
     """
-    texts = with_period(comments.select("subreddit", "year", "month", "body").dropna(), releases)
-    volumes = (
-        texts.groupBy("subreddit")
-        .agg(*_period_counts("all"))
-        .where(F.least("all_before", "all_after") > 0)
-    )
-    usage = (
-        texts.withColumn("term", F.explode(F.array_distinct(terms(F.col("body")))))
+    listed = F.array_append(F.array_distinct(terms(F.col("body"))), _ANY_TERM)
+    is_volume = F.col("term") == _ANY_TERM
+    sides = {"n_before": is_before(), "n_after": ~is_before()}
+    counts = materialize(
+        period_counts(comments, releases, term=F.explode(listed))
         .groupBy("subreddit", "term")
-        .agg(*_period_counts("n"))
-        .where(F.col("n_before") + F.col("n_after") >= MIN_TERM_COMMENTS)
+        .agg(*(F.sum(F.col("n_rows") * side.cast("int")).alias(n) for n, side in sides.items()))
+        .where(is_volume | (F.col("n_before") + F.col("n_after") >= MIN_TERM_COMMENTS))
+    )
+    usage = counts.where(~is_volume)
+    volumes = (
+        counts.where(is_volume & (F.least(*sides) > 0))
+        .select("subreddit", *sides)
+        .toDF("subreddit", "all_before", "all_after")
     )
     growth = (F.col("n_after") + 1) / (F.col("n_before") + 1)
     lift = growth * (F.col("all_before") + 1) / (F.col("all_after") + 1)

@@ -14,8 +14,8 @@ from pyspark.sql.types import ArrayType, DoubleType
 from releasewake.concurrency import spread
 from releasewake.functions.dates import is_before
 from releasewake.functions.distributions import snap_to_zero
-from releasewake.operators.activity import monthly_counts, relative_to_release
-from releasewake.operators.filters import with_period
+from releasewake.operators.activity import monthly_counts, period_counts, relative_to_release
+from releasewake.sources.scratch import materialize
 from releasewake.sources.tables import Tables
 
 N_PERMUTATIONS = 2_000
@@ -94,17 +94,17 @@ def bootstrap_shift_interval(
     def interval(parts: pd.Series) -> pd.Series:
         return parts.map(lambda rows: np.quantile(sum(rows), INTERVAL, method="inverted_cdf"))
 
-    posts = submissions.select("subreddit", "year", "month", "num_comments").dropna()
+    histograms = period_counts(submissions, releases, num_comments=F.col("num_comments"))
     description = F.struct(
         F.col("histogram.num_comments").alias("levels"),
-        F.col("histogram.count").alias("frequencies"),
+        F.col("histogram.n_rows").alias("frequencies"),
         "slice_sizes",
         "slice_number",
         F.when(is_before(), -1).otherwise(1).alias("sign"),
         _seed_for(seed, "subreddit", "period").alias("seed"),
     )
     return (
-        _histogram_slices(with_period(posts, releases))
+        _histogram_slices(histograms)
         .withColumn("means", redrawn_means(description))
         .groupBy("subreddit")
         .agg(
@@ -120,29 +120,28 @@ def bootstrap_shift_interval(
     )
 
 
-def _histogram_slices(posts: DataFrame) -> DataFrame:
+def _histogram_slices(histograms: DataFrame) -> DataFrame:
     """One row per slice of each sample's histogram, with the sizes of all the sample's slices."""
     value = F.col("num_comments")
     in_order = Window.partitionBy("subreddit", "period").orderBy("slice")
     whole_sample = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        posts.groupBy("subreddit", "period", value)
-        .count()
-        .withColumn("slice", F.pmod(F.floor(value / _VALUES_PER_RUN), F.lit(_MAX_SLICES)))
-        .groupBy("subreddit", "period", "slice")
+    place = ["subreddit", "period", "slice"]
+    slices = materialize(
+        histograms.withColumn("slice", F.pmod(F.floor(value / _VALUES_PER_RUN), F.lit(_MAX_SLICES)))
+        .groupBy(place)
         .agg(
-            F.sort_array(F.collect_list(F.struct(value, "count"))).alias("histogram"),
-            F.sum("count").alias("size"),
-            F.sum(value.cast("double") * F.col("count")).alias("total"),
-        )
-        .transform(spread, "subreddit")
-        .withColumns(
-            {
-                "slice_sizes": F.collect_list("size").over(whole_sample),
-                "slice_number": F.row_number().over(in_order) - 1,
-            }
+            F.sort_array(F.collect_list(F.struct(value, "n_rows"))).alias("histogram"),
+            F.sum("n_rows").alias("size"),
+            F.sum(value.cast("double") * F.col("n_rows")).alias("total"),
         )
     )
+    # Only the sizes of a sample's slices meet in one task; the slices themselves stay apart.
+    sizes = slices.select(
+        *place,
+        F.collect_list("size").over(whole_sample).alias("slice_sizes"),
+        (F.row_number().over(in_order) - 1).alias("slice_number"),
+    )
+    return spread(slices, *place).join(sizes, place)
 
 
 def _redraw_slice(part: tuple, n_samples: int) -> np.ndarray:

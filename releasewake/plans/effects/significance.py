@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releasewake.functions.dates import is_before
+from releasewake.operators.activity import period_counts
 from releasewake.operators.chi_square import chi_square_test
-from releasewake.operators.filters import with_period
 from releasewake.operators.joins import lookup
 from releasewake.operators.rank_tests import benjamini_hochberg, mann_whitney_u, n_pairs
 from releasewake.operators.releases import distinct_releases
@@ -40,11 +40,12 @@ def comment_score_rank_test(comments: DataFrame, releases: DataFrame) -> DataFra
     ``effect`` is the chance that a comment from before outscores one from after, ties counting
     half; with samples this large it says more than the p-value.
     """
-    scores = with_period(comments.select("subreddit", "year", "month", "score"), releases)
+    scores = period_counts(comments, releases, score=F.col("score"))
+    tests = mann_whitney_u(scores, ["subreddit"], "score", is_before(), frequency=F.col("n_rows"))
     return (
         distinct_releases(releases)
         .select("subreddit")
-        .join(mann_whitney_u(scores, ["subreddit"], "score", is_before()), "subreddit", "left")
+        .join(tests, "subreddit", "left")
         .fillna(0, ["n_before", "n_after"])
         .withColumn("effect", F.try_divide("u_statistic", n_pairs()))
     )
@@ -52,9 +53,8 @@ def comment_score_rank_test(comments: DataFrame, releases: DataFrame) -> DataFra
 
 def flair_independence_tests(submissions: DataFrame, releases: DataFrame) -> DataFrame:
     """One chi-square test per community on its table of posts by period and flair."""
-    flaired = submissions.select("subreddit", "year", "month", "link_flair_text").dropna()
-    cells = with_period(flaired, releases).groupBy("subreddit", "period", "link_flair_text").count()
-    tests = chi_square_test(materialize(cells), "period", "link_flair_text", "count", ["subreddit"])
+    cells = materialize(period_counts(submissions, releases, flair=F.col("link_flair_text")))
+    tests = chi_square_test(cells, "period", "flair", "n_rows", ["subreddit"])
     return tests.withColumnsRenamed({"n_observed": "n_posts", "n_columns": "n_flairs"})
 
 

@@ -3,16 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from releasewake.functions.dates import created_seconds, month_index, utc_date
+from releasewake.functions.dates import created_seconds, utc_date
 from releasewake.functions.text import known_author
 from releasewake.operators.activity import (
+    archive_months,
     counts_by_source,
     each_source,
-    monthly_counts_by_source,
     relative_to_release,
     stack_sources,
 )
-from releasewake.operators.joins import lookup
+from releasewake.operators.joins import lookup, sieve
 from releasewake.operators.ordering import sum_before
 from releasewake.operators.releases import release_dates, release_months
 from releasewake.plans.study.catalog import followed_titles
@@ -41,8 +41,10 @@ def event_study_curve(
     entries for n archive rows, because different counts must add up to at most n.
     """
     point = ["source", "month_offset"]
+    rows = stack_sources(submissions, comments, "subreddit", "year", "month")
+    monthly = archive_months(rows, ["subreddit", "source"]).rows
     histogram = (
-        relative_to_release(monthly_counts_by_source(submissions, comments, releases), releases)
+        relative_to_release(monthly, releases)
         .where(F.col("month_offset").between(offsets[0], offsets[-1]))
         .groupBy("source", F.col("month_offset").cast("int").alias("month_offset"), "n_rows")
         .count()
@@ -60,7 +62,7 @@ def event_study_curve(
 
     middle = count_at(F.floor((n_communities - 1) / 2)) + count_at(F.floor(n_communities / 2))
     return (
-        _covered_releases(submissions, comments, releases, offsets)
+        _covered_releases(monthly, releases, offsets)
         .join(ranked, point, "left")
         .groupBy(*point, n_communities)
         .agg(
@@ -72,15 +74,11 @@ def event_study_curve(
     )
 
 
-def _covered_releases(
-    submissions: DataFrame, comments: DataFrame, releases: DataFrame, offsets: range
-) -> DataFrame:
+def _covered_releases(monthly: DataFrame, releases: DataFrame, offsets: range) -> DataFrame:
     """For every source and offset, the number of releases whose month there the archive covers."""
     # One row per source, so always safe to broadcast.
-    spans = (
-        stack_sources(submissions, comments, month_index().alias("month_index"))
-        .groupBy("source")
-        .agg(F.min("month_index").alias("earliest"), F.max("month_index").alias("latest"))
+    spans = monthly.groupBy("source").agg(
+        F.min("month_index").alias("earliest"), F.max("month_index").alias("latest")
     )
     no_release = releases.sparkSession.range(1).select(F.lit(0).alias("count"))
     months = release_months(releases).groupBy("release_index").count()
@@ -100,31 +98,33 @@ def daily_release_window(
     submissions: DataFrame, comments: DataFrame, releases: DataFrame, offsets: range = DAY_OFFSETS
 ) -> DataFrame:
     """Posts, comments and distinct authors on each UTC day around the exact release date."""
-    dates = release_dates(releases)
-    day = ["subreddit", "day_offset"]
+    days = materialize(
+        release_dates(releases)
+        .select("*", _each(offsets, "day_offset"))
+        .withColumn("activity_date", F.date_add("release_date", "day_offset"))
+    )
+    day = ["subreddit", "activity_date"]
     rows = stack_sources(
         submissions,
         comments,
         "subreddit",
         known_author().alias("author"),
-        utc_date(created_seconds()).alias("date"),
+        utc_date(created_seconds()).alias("activity_date"),
     )
     daily = (
-        lookup(rows, dates, "subreddit")
-        .withColumn("day_offset", F.datediff("date", "release_date"))
-        .where(F.col("day_offset").between(offsets[0], offsets[-1]))
+        sieve(rows, days, day)
         .groupBy(day)
         .agg(*counts_by_source(), F.count_distinct("author").alias("n_authors"))
     )
     so_far = Window.partitionBy("subreddit").orderBy("day_offset")
     measures = ["n_posts", "n_comments", "n_authors"]
     return (
-        dates.select("*", _each(offsets, "day_offset"))
-        .join(daily, day, "left")
+        days.join(daily, day, "left")
         .fillna(0, measures)
         .select(
-            *day,
-            F.date_add("release_date", "day_offset").alias("activity_date"),
+            "subreddit",
+            "day_offset",
+            "activity_date",
             *measures,
             F.sum(F.col("n_posts") + F.col("n_comments")).over(so_far).alias("running_rows"),
         )
@@ -145,7 +145,7 @@ def airing_phase_activity(
         "subreddit", known_author().alias("author"), utc_date(created_seconds()).alias("date")
     )
     active = (
-        lookup(dated, runs, "subreddit")
+        lookup(sieve(dated, runs, "subreddit"), runs, "subreddit")
         .withColumn("step", F.floor(F.try_divide(F.datediff("date", "aired_from"), n_days)) + 1)
         .where(F.col("step").between(0, len(PHASES) - 1))
         .groupBy("subreddit", "step")

@@ -1,9 +1,10 @@
 """What each community would have done without its release, from a blend of untracked ones.
 
 This is the synthetic control method (Abadie, Diamond and Hainmueller, 2010) on ln(1 + monthly
-posts and comments), with a free level and ridge-regularized weights (Arkhangelsky et al., 2021).
-A community's donors are the untracked communities ranked next to it by volume in the year before
-its release: blends of similar donors extrapolate least, and every fit stays the same small size.
+posts and comments), with a free level and ridge weights that add up to 1 but may be negative
+(Ben-Michael, Feller and Rothstein, 2021). Such a blend depends on its donors only through their
+sums and cross products. So all donors of a release month are added up into one small matrix, and
+no release is ever paired with a donor.
 """
 
 import numpy as np
@@ -11,17 +12,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from releasewake.concurrency import spread
 from releasewake.operators.activity import (
     aligned_counts,
-    array_total,
+    archive_months,
     counts_at,
     is_covered,
-    monthly_counts,
     stack_sources,
 )
 from releasewake.operators.joins import lookup
-from releasewake.operators.ordering import sum_before, tie_band
+from releasewake.operators.ordering import magnitude_band, sum_before
 from releasewake.operators.releases import broadcast_months, release_months
 from releasewake.plans.effects.controls import untracked_around_releases
 from releasewake.sources.scratch import materialize
@@ -29,138 +28,129 @@ from releasewake.sources.tables import Tables
 
 FIT_MONTHS = 12
 EFFECT_MONTHS = 6
-N_DONORS = 30
 MIN_ACTIVE_MONTHS = 3
 
 _OFFSETS = range(-FIT_MONTHS, EFFECT_MONTHS)
-_SOLVER_STEPS = 200
-_FIT = """actual array<double>, synthetic array<double>, weights array<double>,
-    effect double, pre_rmse double, post_rmse double, placebo_effect_sd double, placebo_p double"""
+_LEAST_RIDGE = 0.01
+_FIT = "gaps array<double>, effect double, pre_rmse double, post_rmse double"
 
 
 def synthetic_control_effect(
-    submissions: DataFrame,
-    comments: DataFrame,
-    releases: DataFrame,
-    titles: DataFrame,
-    n_donors: int = N_DONORS,
+    submissions: DataFrame, comments: DataFrame, releases: DataFrame, titles: DataFrame
 ) -> DataFrame:
-    """One fitted counterfactual per community that has enough history and at least one donor.
+    """One row per tracked community, with its counterfactual or the reason why it has none.
+
+    Every untracked community that was active in enough months of the year before is a donor.
 
     Returns:
         ``effect``: the mean gap between actual and synthetic level in the six months from the
         release; 0.69 is about a doubling. ``pre_rmse`` and ``post_rmse``: the gap's size before
-        and after. ``placebo_p``: the share of the community and its donors, each fitted from the
-        other donors, whose gap grows at least as much; ``placebo_effect_sd``: the spread of the
-        donors' own effects. Both are null with a single donor. ``actual`` and ``synthetic``: the
-        18 monthly levels. ``donors`` and their ``weights``, which add up to 1.
+        and after. ``placebo_p``: the share of the community and its ``n_donors``, each fitted from
+        the other donors, whose gap grows at least as much; ``placebo_effect_sd``: the spread of
+        the donors' own effects. Both are null with a single donor. ``actual`` and ``synthetic``:
+        the 18 monthly levels. ``skipped``: null for a fitted community, else ``outside_archive``,
+        ``too_quiet`` or ``no_donors``.
     """
     rows = stack_sources(submissions, comments, "subreddit", "year", "month")
-    series = _ranked_series(rows, releases, titles)
-    pools = _donor_pools(series, n_donors)
-
-    @F.pandas_udf(_FIT)
-    def fit(own: pd.Series, donors: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(
-            [_fit(np.log1p(counts), np.log1p(np.stack(pool))) for counts, pool in zip(own, donors)]
+    series = materialize(_series(rows, releases, titles))
+    usable, is_donor = series.where(F.col("skipped").isNull()), F.col("is_donor")
+    fit = F.pandas_udf(_fit, _FIT)("shape", "moments", is_donor)
+    fits = materialize(
+        lookup(usable, materialize(_donor_moments(usable.where(is_donor))), "release_index")
+        .where(F.col("n_donors") > is_donor.cast("int"))
+        .select("subreddit", "release_index", is_donor, "n_donors", F.inline(F.array(fit)))
+    )
+    synthetic = F.zip_with("actual", "gaps", lambda level, gap: level - gap)
+    return (
+        series.where(~is_donor)
+        .join(_with_placebos(fits), "subreddit", "left")
+        .select(
+            "subreddit",
+            *("n_donors", "effect", "pre_rmse", "post_rmse", "placebo_effect_sd", "placebo_p"),
+            "actual",
+            synthetic.alias("synthetic"),
+            F.coalesce("skipped", F.when(F.isnull("n_donors"), "no_donors")).alias("skipped"),
         )
-
-    return pools.withColumn("fit", fit("counts", "pool.counts")).select(
-        "subreddit",
-        F.size("pool").alias("n_donors"),
-        *(f"fit.{name}" for name in ("effect", "pre_rmse", "post_rmse")),
-        *(f"fit.{name}" for name in ("placebo_effect_sd", "placebo_p", "actual", "synthetic")),
-        F.col("pool.subreddit").alias("donors"),
-        "fit.weights",
     )
 
 
-def _ranked_series(rows: DataFrame, releases: DataFrame, titles: DataFrame) -> DataFrame:
-    """The aligned series of all communities, with the number of smaller donors as ``place``."""
-    monthly = materialize(monthly_counts(rows))
-    history = F.slice("counts", 1, FIT_MONTHS)
+def _series(rows: DataFrame, releases: DataFrame, titles: DataFrame) -> DataFrame:
+    """The ``actual`` levels around each release month, and their ``shape`` without the level."""
+    archive = archive_months(rows)
+    monthly = archive.rows.dropna()
     treated = aligned_counts(monthly, release_months(releases), _OFFSETS)
     donors = (
         untracked_around_releases(monthly, releases, titles, _OFFSETS)
         .groupBy("subreddit", "release_index")
         .agg(counts_at(F.col("month_offset"), _OFFSETS).alias("counts"))
     )
-    series = materialize(
+    is_outside = ~is_covered(archive, _OFFSETS).eqNullSafe(True)
+    is_quiet = F.size(F.array_remove(F.slice("counts", 1, FIT_MONTHS), 0)) < MIN_ACTIVE_MONTHS
+    level = sum(F.get("actual", month) for month in range(FIT_MONTHS)) / FIT_MONTHS
+    return (
         treated.withColumn("is_donor", F.lit(False))
         .unionByName(donors.withColumn("is_donor", F.lit(True)))
-        .where(is_covered(rows, _OFFSETS))
-        .where(F.size(F.array_remove(history, 0)) >= MIN_ACTIVE_MONTHS)
-        .withColumn("volume", array_total(history))
-    )
-    band = tie_band(F.col("volume"), "subreddit")
-    is_donor = F.col("is_donor").cast("long")
-    return materialize(
-        sum_before(series, ["release_index"], [band, "subreddit"], is_donor, "place", band)
+        .withColumn("skipped", F.when(is_outside, "outside_archive").when(is_quiet, "too_quiet"))
+        .withColumn("actual", F.transform("counts", F.log1p))
+        .withColumn("shape", F.transform("actual", lambda value: value - level))
     )
 
 
-def _donor_pools(series: DataFrame, n_donors: int) -> DataFrame:
-    """Each tracked community's ``counts`` with the ``pool`` of donors around its place."""
-    donors = series.where("is_donor")
-    per_release_month = donors.groupBy("release_index").agg(F.count("*").alias("n_available"))
-    centred = F.least(F.col("place") - n_donors // 2, F.col("n_available") - n_donors)
-    first = F.greatest(centred, F.lit(0))
-    wanted = (
-        series.where(~F.col("is_donor"))
-        .join(broadcast_months(per_release_month), "release_index")
-        .withColumn("place", F.explode(F.sequence(first, first + n_donors - 1)))
-    )
-    donor = F.struct("subreddit", "counts").alias("donor")
+def _donor_moments(donors: DataFrame) -> DataFrame:
+    """Per release month, the sums of all products of two entries of ``[1, *shape]``."""
+    entries = F.array_prepend("shape", 1.0)
+    products = F.flatten(F.transform(entries, lambda a: F.transform(entries, lambda b: a * b)))
     return (
-        lookup(wanted, donors.select("release_index", "place", donor), ["release_index", "place"])
-        .transform(spread, "subreddit")
-        .groupBy("subreddit", "counts")
-        .agg(F.sort_array(F.collect_list("donor")).alias("pool"))
+        donors.select("release_index", F.posexplode(products).alias("cell", "product"))
+        .groupBy("release_index", "cell")
+        .agg(F.sum("product").alias("total"))
+        .groupBy("release_index")
+        .agg(F.sort_array(F.collect_list(F.struct("cell", "total")))["total"].alias("moments"))
+        .withColumn("n_donors", F.get("moments", 0).cast("long"))
     )
 
 
-def _fit(own: np.ndarray, donors: np.ndarray) -> dict:
-    """Fit the community from its donors and, as placebos, each donor from the others."""
-    has_placebos = len(donors) > 1
-    levels = np.vstack([own, donors])
-    shapes = levels - levels[:, :FIT_MONTHS].mean(axis=1, keepdims=True)
-    targets = shapes if has_placebos else shapes[:1]
-    weights = _blend_weights(targets[:, :FIT_MONTHS], shapes[1:, :FIT_MONTHS])
-    gaps = targets - weights @ shapes[1:]
+def _fit(shapes: pd.Series, moments: pd.Series, is_donor: pd.Series) -> pd.DataFrame:
+    """Fit each community from its month's donors; a donor is first taken out of their sums."""
+    own = np.insert(np.stack(shapes), 0, 1.0, axis=1)[:, :, None]
+    sums = np.stack(moments).reshape(len(own), own.shape[1], -1)
+    sums = sums - is_donor.to_numpy()[:, None, None] * own * own.transpose(0, 2, 1)
+    mean = sums[:, 1:, :1] / sums[:, :1, :1]
+    scatter = (sums[:, 1:, 1:] - mean * sums[:, :1, 1:])[:, :, :FIT_MONTHS]
+    history, excess = scatter[:, :FIT_MONTHS], own[:, 1:] - mean
+    # Few patterns are shared by the donors, so the middle eigenvalue measures their noise.
+    ridge = np.median(np.linalg.eigvalsh(history), axis=1) + _LEAST_RIDGE
+    damped = history + ridge[:, None, None] * np.eye(FIT_MONTHS)
+    gaps = (excess - scatter @ np.linalg.solve(damped, excess[:, :FIT_MONTHS]))[:, :, 0]
     before, after = np.split(gaps, [FIT_MONTHS], axis=1)
-    pre_rmse, post_rmse = (np.sqrt(np.mean(part**2, axis=1)) for part in (before, after))
-    growth = post_rmse / np.maximum(pre_rmse, 1e-6)
-    return {
-        "actual": own,
-        "synthetic": own - gaps[0],
-        "weights": weights[0],
-        "effect": after[0].mean(),
-        "pre_rmse": pre_rmse[0],
-        "post_rmse": post_rmse[0],
-        "placebo_effect_sd": after[1:].mean(axis=1).std(ddof=1) if has_placebos else None,
-        "placebo_p": np.mean(growth >= growth[0]) if has_placebos else None,
-    }
-
-
-def _blend_weights(targets: np.ndarray, donors: np.ndarray) -> np.ndarray:
-    """Ridge least squares on the simplex by projected gradient; target i + 1 can't use donor i."""
-    ridge = max(np.diff(donors).var(), 1e-6)
-    curvature = donors @ donors.T + ridge * np.eye(len(donors))
-    pull = targets @ donors.T
-    step = 1 / np.linalg.eigvalsh(curvature)[-1]
-    barred = np.eye(len(targets), len(donors), k=-1, dtype=bool)
-    weights = ahead = np.zeros_like(pull)
-    for iteration in range(_SOLVER_STEPS):
-        moved = _onto_simplex(np.where(barred, -np.inf, ahead - step * (ahead @ curvature - pull)))
-        weights, ahead = moved, moved + iteration / (iteration + 3) * (moved - weights)
-    return weights
-
-
-def _onto_simplex(points: np.ndarray) -> np.ndarray:
-    """For each row, the nearest point with non-negative entries that add up to 1."""
-    largest_first = -np.sort(-points, axis=1)
-    cuts = (largest_first.cumsum(axis=1) - 1) / np.arange(1, points.shape[1] + 1)
-    return np.maximum(points - cuts.max(axis=1, keepdims=True), 0.0)
+    return pd.DataFrame(
+        {
+            "gaps": list(gaps),
+            "effect": after.mean(axis=1),
+            "pre_rmse": np.sqrt(np.mean(before**2, axis=1)),
+            "post_rmse": np.sqrt(np.mean(after**2, axis=1)),
+        }
+    )
+
+
+def _with_placebos(fits: DataFrame) -> DataFrame:
+    """The tracked communities' fits, each ranked among those of its donors."""
+    is_donor = F.col("is_donor")
+    spreads = fits.where(is_donor).groupBy("release_index").agg(F.std("effect"))
+    growth = F.round(F.col("post_rmse") / F.greatest("pre_rmse", F.lit(1e-6)), 6)
+    order = [growth.desc(), is_donor.desc(), "subreddit"]
+    counted, band = is_donor.cast("long"), magnitude_band(-growth)
+    p_value = F.when(F.col("n_donors") > 1, (F.col("n_ahead") + 1) / (F.col("n_donors") + 1))
+    return (
+        sum_before(fits, ["release_index"], order, counted, "n_ahead", band)
+        .where(~is_donor)
+        .join(
+            broadcast_months(spreads.toDF("release_index", "placebo_effect_sd")),
+            "release_index",
+            "left",
+        )
+        .withColumn("placebo_p", p_value)
+    )
 
 
 def run_synthetic_control_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """The topics of posts and comments, and how each community's mix of them moves at its release."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,22 +9,20 @@ from releasewake.functions.dates import is_before
 from releasewake.functions.text import COMMENT_PREFIX, POST_PREFIX, is_readable, terms
 from releasewake.operators.filters import with_period
 from releasewake.operators.joins import lookup
+from releasewake.operators.ordering import top_per_group
+from releasewake.operators.releases import release_months
+from releasewake.operators.topic_model import TopicModel, feature_of, fit_topics
 from releasewake.sources.scratch import Checkpoint, materialize
 from releasewake.sources.tables import Tables
 
 N_TOPICS = 8
 N_LABEL_TERMS = 8
-VOCABULARY_SIZE = 20_000
 
 _MIN_TERM_TEXTS = 3
 # A longer thread is cut into documents of about this many texts.
 _TEXTS_PER_DOCUMENT = 50
-_N_UPDATES = 20
-_MIN_DOCUMENTS_PER_UPDATE = 500
 
 _THREAD = ["subreddit", "period", "thread"]
-_RESULT = """subreddit string, topic int, top_terms array<string>, n_before bigint, n_after bigint,
-    share_before double, share_after double, share_change double"""
 
 
 def discussion_topics(
@@ -36,42 +32,35 @@ def discussion_topics(
     n_topics: int = N_TOPICS,
     seed: int = 0,
 ) -> DataFrame:
-    """Fit one topic model (online LDA) to the whole texts of all tracked communities.
+    """Fit one topic model to all whole texts of all tracked communities.
 
     Most comments are too short to show a topic, so the texts of a thread are pooled and share its
-    mix (Mehrotra et al., 2013). Each text counts once, however often it was crawled, unless its
-    pool has no word of the vocabulary.
+    mix (Mehrotra et al., 2013). Each text counts once, however often it was crawled. A pool
+    without any telling word has an even mix.
 
     Returns:
-        One row per community and ``topic``, with the topic's ``top_terms``, the numbers of texts
-        in both periods, the topic's mean share of them and its ``share_change``. A share is null
-        for a period without texts.
+        One row per tracked community and ``topic``, with the topic's ``top_terms``, the numbers of
+        texts in both periods, the topic's mean share of them and its ``share_change``. A share is
+        null for a period without texts.
     """
     is_mixed = F.min("subreddit") != F.max("subreddit")
     texts = Checkpoint(_texts(submissions, comments, releases), is_mixed=is_mixed)
-    vocabulary = _vocabulary(texts.rows, min_communities=2 if texts.totals["is_mixed"] else 1)
-    if not vocabulary:
-        return comments.sparkSession.createDataFrame([], _RESULT)
-    corpus = texts.advance(_documents(texts.rows, vocabulary), size=F.count("*"))
-    documents = corpus.rows.where(F.size(F.unwrap_udt(F.col("features"))["values"]) > 0)
-    # The updates together see every document once on average, and a small corpus more often.
-    rate = min(1.0, max(1 / _N_UPDATES, _MIN_DOCUMENTS_PER_UPDATE / corpus.totals["size"]))
-    lda = LDA(k=n_topics, seed=seed, maxIter=_N_UPDATES, subsamplingRate=rate, learningOffset=1.0)
-    model = lda.fit(documents)
+    vocabulary = materialize(_vocabulary(texts.rows, 2 if texts.totals["is_mixed"] else 1))
+    documents = texts.advance(_documents(texts.rows, vocabulary)).rows
+    model = fit_topics(documents, n_topics, seed=seed)
 
     def total(side: Column, value: Column | int = 1) -> Column:
         return F.sum(F.when(side, F.col("n_texts") * value).otherwise(0))
 
-    labels = model.describeTopics(N_LABEL_TERMS).orderBy("topic").collect()
-    top_terms = F.lit([[vocabulary[i] for i in topic["termIndices"]] for topic in labels])
-    mixture = F.posexplode_outer(vector_to_array(F.col("topicDistribution")))
+    silent = release_months(releases).select("subreddit", F.lit(n_topics * [0.0]).alias("mixture"))
     before, after, share = is_before(), ~is_before(), F.col("share")
     return (
-        model.transform(documents)
-        .select("subreddit", "period", "n_texts", mixture.alias("topic", "share"))
+        documents.select("subreddit", "period", "n_texts", model.mixture("words").alias("mixture"))
+        .unionByName(silent, allowMissingColumns=True)
+        .select("*", F.posexplode_outer("mixture").alias("topic", "share"))
         .groupBy("subreddit", "topic")
         .agg(
-            F.get(top_terms, F.col("topic")).alias("top_terms"),
+            F.get(_labels(vocabulary, model), F.col("topic")).alias("top_terms"),
             total(before).alias("n_before"),
             total(after).alias("n_after"),
             F.try_divide(total(before, share), total(before)).alias("share_before"),
@@ -99,31 +88,45 @@ def _texts(submissions: DataFrame, comments: DataFrame, releases: DataFrame) ->
     )
 
 
-def _vocabulary(texts: DataFrame, min_communities: int) -> list[str]:
-    """The most widely used terms that are neither function words nor local names."""
-    usage = (
+def _vocabulary(texts: DataFrame, min_communities: int) -> DataFrame:
+    """Every ``term`` that is no function word, rarity or local name, with its ``n_texts``."""
+    return (
         texts.select("subreddit", F.explode(F.array_distinct("terms")).alias("term"))
         .where(~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .groupBy("term")
         .agg(F.count("*").alias("n_texts"), F.count_distinct("subreddit").alias("n_communities"))
         .where((F.col("n_texts") >= _MIN_TERM_TEXTS) & (F.col("n_communities") >= min_communities))
     )
-    return [row["term"] for row in usage.orderBy(F.desc("n_texts"), "term").take(VOCABULARY_SIZE)]
 
 
-def _documents(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """The term counts, ``features``, and ``n_texts`` of each thread or part of a long thread."""
+def _documents(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The counted ``words`` and the ``n_texts`` of each thread or part of a long thread."""
+    pool = [*_THREAD, "part"]
     n_parts = F.ceil(F.count("*") / _TEXTS_PER_DOCUMENT).alias("n_parts")
     long_threads = materialize(texts.groupBy(_THREAD).agg(n_parts).where(F.col("n_parts") > 1))
-    pools = (
-        lookup(texts, long_threads, _THREAD, "left")
-        .withColumn("part", F.pmod(F.hash("name"), F.col("n_parts")))
-        .transform(spread, *_THREAD, "part")
-        .groupBy(*_THREAD, "part")
-        .agg(F.count("*").alias("n_texts"), F.flatten(F.collect_list("terms")).alias("terms"))
+    part = F.zeroifnull(F.pmod(F.hash("name"), F.col("n_parts")))
+    pooled = lookup(texts, long_threads, _THREAD, "left").withColumn("part", part)
+    uses = pooled.select(*pool, F.explode("terms").alias("term")).groupBy(*pool, "term").count()
+    word = F.struct(feature_of("term").alias("feature"), "count")
+    words = (
+        lookup(uses, vocabulary.select("term"), "term", "left_semi", count_keys=False)
+        .transform(spread, *pool)
+        .groupBy(pool)
+        .agg(F.sort_array(F.collect_list(word)).alias("words"))
     )
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(pools)
-    return counted.select("subreddit", "period", "n_texts", "features")
+    sizes = spread(pooled.select(pool), *pool).groupBy(pool).agg(F.count("*").alias("n_texts"))
+    return sizes.join(words, pool, "left").select("subreddit", "period", "n_texts", "words")
+
+
+def _labels(vocabulary: DataFrame, model: TopicModel) -> Column:
+    """For each topic, the terms that most texts use for it."""
+    shares = F.posexplode_outer(model.topic_shares(feature_of("term"))).alias("topic", "share")
+    order = [(F.col("n_texts") * F.col("share")).desc(), "term"]
+    best = top_per_group(vocabulary.select("*", shares), ["topic"], order, N_LABEL_TERMS)
+    labels = [[] for _ in range(model.n_topics)]
+    for topic, _, term in sorted(best.select("topic", "position", "term").collect()):
+        labels[topic].append(term)
+    return F.lit(labels).cast("array<array<string>>")
 
 
 def run_discussion_topics(spark: SparkSession, data_dir: str) -> DataFrame:

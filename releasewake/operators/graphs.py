@@ -6,18 +6,17 @@ and split in each join. Where a table holds many networks, ``keys`` tell them ap
 """
 
 from collections.abc import Callable, Sequence
+from itertools import count
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasewake.operators.joins import lookup, repeated_lookup
 from releasewake.sources.scratch import Checkpoint, materialize
 
-TIES_PER_TASK = 50_000
-
 _PASSES_PER_CHECKPOINT = 5
-_PEELS_PER_CHECKPOINT = 3
+_PEELS_PER_CHECKPOINT = 4
+_RESTING_ONE_IN = 8
 # The number of a stand-in for all nodes without outgoing edges; real nodes count from 0.
 _DEAD_ENDS = -1
 
@@ -135,14 +134,12 @@ def _small_star(downward: DataFrame) -> DataFrame:
     )
 
 
-def k_core(
-    ties: DataFrame, keys: Sequence[str], k: int, ties_per_task: int = TIES_PER_TASK
-) -> DataFrame:
+def k_core(ties: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Find each network's k-core, the largest part in which all nodes have ``k`` neighbours.
 
     ``ties`` holds each undirected edge once. Nodes with too few neighbours are peeled off until
-    none is left. After the first peel, a network with at most ``ties_per_task`` ties is finished
-    inside a task, so that the many small networks don't go through every pass of the largest.
+    none is left. A network leaves the loop as soon as it has no such node, so the many quick ones
+    don't go through every pass of the slowest.
 
     Returns:
         The keys, ``node``, ``degree`` and ``core_degree``, the number of neighbours within the
@@ -151,79 +148,87 @@ def k_core(
     ties = materialize(ties)
     degree = (F.col("in_degree") + F.col("out_degree")).alias("degree")
     nodes = _numbered_nodes(ties, keys).rows.select(*keys, "node", "number", degree)
-    remaining = Checkpoint(
+    remaining = (
         with_both_ends(ties, nodes.where(F.col("degree") >= k).drop("degree"), keys)
         .select(F.xxhash64(F.struct(*keys)), "source.number", "target.number")
-        .toDF("network", "src", "dst"),
-        n_ties=F.count("*"),
-    )
-    sizes = remaining.rows.groupBy("network").count()
-    large = materialize(sizes.where(F.col("count") > ties_per_task))
-    in_large, in_small = (
-        both_directions(lookup(remaining.rows, large, "network", how))
-        for how in ("left_semi", "left_anti")
+        .toDF("network", "src", "dst")
     )
-    n_bundles = remaining.totals["n_ties"] // ties_per_task + 1
-    cores = _peel_in_passes(in_large, k).union(_peel_in_tasks(in_small, k, n_bundles))
-    return nodes.join(cores, "number", "left").drop("number")
-
-
-def _peel_in_passes(arcs: DataFrame, k: int) -> DataFrame:
-    """The ``number`` and ``core_degree`` of the core's nodes, for networks of any size."""
+    return nodes.join(_peel(both_directions(remaining), k), "number", "left").drop("number")
 
-    def strong_nodes(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("src").count().where(F.col("count") >= k).toDF("number", "core_degree")
 
-    n_arcs = F.count("*")
-    state, n_before = Checkpoint(arcs.select("src", "dst"), n_arcs=n_arcs), None
-    while state.totals["n_arcs"] not in (0, n_before):
-        n_before, kept = state.totals["n_arcs"], state.rows
+def _peel(arcs: DataFrame, k: int) -> DataFrame:
+    """The ``number`` and ``core_degree`` of the cores' nodes."""
+    is_weak = F.col("count") < k
+    state, cores = Checkpoint(arcs), []
+    while True:
+        degrees = Checkpoint(
+            state.rows.groupBy("network", "src").count(), n_weak=F.count(F.when(is_weak, 1))
+        )
+        if degrees.totals["n_weak"] == 0:
+            state.discard()
+            return Checkpoint.union([*cores, degrees]).drop("network").toDF("number", "core_degree")
+        unsettled = degrees.rows.where(is_weak).select("network").distinct()
+        cores.append(Checkpoint(lookup(degrees.rows, unsettled, "network", "left_anti")))
+        strong = lookup(degrees.rows.where(~is_weak), unsettled, "network", "left_semi")
         # To recount degrees it is enough to drop the arcs that lead to a peeled node. Those that
         # leave it go only once per checkpoint.
         for _ in range(_PEELS_PER_CHECKPOINT):
-            strong = strong_nodes(kept).select("number")
-            kept = lookup(state.rows, strong.toDF("dst"), "dst", "left_semi")
-        kept = lookup(kept, strong.toDF("src"), "src", "left_semi", skewed_like=state.rows)
-        state = state.advance(kept, n_arcs=n_arcs)
-    return strong_nodes(state.rows)
+            survivors = strong.select("src")
+            kept = lookup(state.rows, survivors.toDF("dst"), "dst", "left_semi")
+            strong = kept.groupBy("src").count().where(~is_weak)
+        state = state.advance(lookup(kept, survivors, "src", "left_semi", skewed_like=state.rows))
+        degrees.discard()
 
 
-def _peel_in_tasks(arcs: DataFrame, k: int, n_bundles: int) -> DataFrame:
-    """The same for small networks, which are dealt into bundles of about a task's size."""
-
-    def peel(bundle: pd.DataFrame) -> pd.DataFrame:
-        while True:
-            degrees = bundle["src"].value_counts()
-            weak = degrees.index[degrees < k]
-            if weak.empty:
-                return pd.DataFrame({"number": degrees.index, "core_degree": degrees.to_numpy()})
-            bundle = bundle[~(bundle["src"].isin(weak) | bundle["dst"].isin(weak))]
-
-    bundles = arcs.groupBy(F.pmod("network", F.lit(n_bundles)))
-    return bundles.applyInPandas(peel, "number bigint, core_degree bigint")
-
-
-def propagate_labels(ties: DataFrame, keys: Sequence[str], passes: int = 5) -> DataFrame:
+def propagate_labels(ties: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cluster each network by label propagation (Raghavan, Albert and Kumara, 2007).
 
     ``ties`` holds each undirected edge once, with a whole ``weight``. In every pass a node adopts
-    the label with most weight around it, the greatest on a draw. It also votes for its own label
-    with the weight of its strongest tie, which keeps neighbours from swapping labels forever.
-    Labels are hashes of names, so the result is repeatable. Returns the keys, ``node``, ``label``.
+    the label with most weight around it, the greatest on a draw; its own label has the weight of
+    its strongest tie. A few nodes rest in each pass, so that neighbours cannot swap labels
+    forever. A network is finished, and leaves the loop, when no node would change. Labels and
+    rests come from hashes of names, so the result is repeatable.
+
+    Returns the keys, ``node`` and ``label``.
     """
     nodes = _numbered_nodes(ties, keys).rows.select(*keys, "node", "number")
     numbered = with_both_ends(ties, nodes, keys).select("weight", "source.number", "target.number")
     arcs = both_directions(materialize(numbered.toDF("weight", "src", "dst")))
+    # A node's loop reminds it of its own label, network and seed in every pass.
+    seeds = nodes.select("number", F.xxhash64(F.struct(*keys)), F.xxhash64("node"))
+    seeds = seeds.toDF("src", "network", "seed")
     loops = arcs.groupBy("src").agg(F.max("weight").alias("weight")).withColumn("dst", F.col("src"))
+    looped = arcs.unionByName(loops.join(seeds, "src"), allowMissingColumns=True)
 
-    with repeated_lookup(arcs.unionByName(loops), "src") as send:
+    with repeated_lookup(looped, "src") as send:
 
-        def step(labels: DataFrame) -> DataFrame:
-            votes = send(labels).groupBy("dst", "label").agg(F.sum("weight").alias("votes"))
+        def step(labels: DataFrame, number: int) -> DataFrame:
+            remembered = [F.max(name).alias(name) for name in ("network", "seed")]
+            votes = (
+                send(labels.select("src", "label"))
+                .groupBy("dst", "label")
+                .agg(F.sum("weight").alias("votes"), *remembered)
+            )
             # The label adds less than a quarter of a vote, so it only settles draws.
-            standing = F.col("votes") + F.col("label") / 2.0**65
-            return votes.groupBy("dst").agg(F.max_by("label", standing)).toDF("src", "label")
-
-        start = nodes.select("number", F.xxhash64("node")).toDF("src", "label")
-        labels = _iterate(start, step, passes)
-    return nodes.join(labels.toDF("number", "label"), "number").drop("number")
+            best = F.max_by("label", F.col("votes") + F.col("label") / 2.0**65)
+            own = F.max(F.when(F.col("seed").isNotNull(), F.col("label")))
+            rests = F.pmod(F.xxhash64(F.max("seed"), F.lit(number)), F.lit(_RESTING_ONE_IN)) == 0
+            return votes.groupBy(F.col("dst").alias("src")).agg(
+                F.when(rests, own).otherwise(best).alias("label"),
+                (best != own).alias("is_restless"),
+                F.max("network").alias("network"),
+            )
+
+        labels, state, settled = seeds.withColumnRenamed("seed", "label"), None, []
+        for first in count(0, _PASSES_PER_CHECKPOINT):
+            for number in range(first, first + _PASSES_PER_CHECKPOINT):
+                labels = step(labels, number)
+            save = state.advance if state else Checkpoint
+            state = save(labels, n_restless=F.count(F.when(F.col("is_restless"), 1)))
+            if state.totals["n_restless"] == 0:
+                break
+            unsettled = state.rows.where("is_restless").select("network").distinct()
+            settled.append(Checkpoint(lookup(state.rows, unsettled, "network", "left_anti")))
+            labels = lookup(state.rows, unsettled, "network", "left_semi")
+    final = Checkpoint.union([*settled, state]).select(F.col("src").alias("number"), "label")
+    return nodes.join(final, "number").drop("number")

@@ -4,13 +4,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
-import pytest
-
 from releasewake.operators.forests import node_depths, subtree_sizes
-from releasewake.operators.graphs import connected_components, k_core, page_rank
+from releasewake.operators.graphs import connected_components, k_core, page_rank, propagate_labels
 from releasewake.plans.networks.authors import NETWORK, reply_ties
 from releasewake.plans.networks.circles import author_circles, circle_members
-from releasewake.sources.scratch import materialize
 from tests.comparing import assert_rows
 
 
@@ -87,22 +84,30 @@ def test_page_rank_spreads_what_dead_ends_hold(spark):
     assert_rows(found.select("node", "rank"), ranks.items())
 
 
-@pytest.mark.parametrize("ties_per_task", [1, 25, 1_000], ids=["large", "mixed", "small"])
-def test_peeling_unravels_a_ladder_but_not_a_clique(spark, ties_per_task):
+def test_peeling_unravels_a_ladder_but_not_a_clique(spark):
     ladder = [(node, node + step) for node in range(2, 16) for step in (1, 2)]
     clique = list(combinations(range(4), 2))
     rows = [("a", *tie) for tie in {*clique, *ladder}] + [("b", *tie) for tie in ladder]
-    ties = spark.createDataFrame(rows, "name string, src int, dst int")
-    nodes = k_core(ties, ["name"], 3, ties_per_task)
-    assert nodes.count() == 18 + 16
-    assert_rows(nodes.dropna().drop("degree"), [("a", node, 3) for node in range(4)])
-
-
-def test_large_networks_get_the_same_cores_as_small_ones(sample, as_at_scale):
-    ties = materialize(reply_ties(sample.comments, sample.releases).drop("weight"))
-    in_tasks = k_core(ties, NETWORK, 3).collect()
-    assert any(row.core_degree for row in in_tasks)
-    assert_rows(k_core(ties, NETWORK, 3, ties_per_task=1), in_tasks)
+    rows += [("settled", *tie) for tie in clique]
+    nodes = k_core(spark.createDataFrame(rows, "name string, src int, dst int"), ["name"], 3)
+    assert nodes.count() == 18 + 16 + 4
+    cores = [(name, node, 3) for name in ("a", "settled") for node in range(4)]
+    assert_rows(nodes.dropna().drop("degree"), cores)
+
+
+def test_a_label_travels_as_far_as_it_takes_to_reach_a_fixed_point(spark):
+    # Every node is tied most strongly to the three before it, so a label gains one node a pass.
+    slope = [("slope", a, b, 2 ** (30 - b)) for b in range(30) for a in range(max(b - 3, 0), b)]
+    square = [("square", a, b, 1) for a in (0, 1) for b in (2, 3)]
+    ties = spark.createDataFrame(slope + square, "name string, src int, dst int, weight long")
+    labels = {row[:2]: row.label for row in propagate_labels(ties, ["name"]).collect()}
+    assert len({labels["slope", node] for node in range(5, 30)}) == 1
+    for (name, node), own in labels.items():
+        around = {a + b - node: w for n, a, b, w in slope + square if n == name and node in (a, b)}
+        votes = Counter({own: max(around.values())})
+        for other, weight in around.items():
+            votes[labels[name, other]] += weight
+        assert max(votes, key=lambda label: (votes[label], label)) == own
 
 
 def test_planted_circles_split_merge_and_dissolve(forum):

@@ -98,17 +98,19 @@ def _circumstances() -> dict[str, Column]:
 
 
 def _category_means(posts: DataFrame) -> DataFrame:
-    """For each post and category, the shrunk mean ``excess`` of other folds' posts with its value.
+    """For each post and category, the shrunk mean ``excess`` of training posts with its value.
 
-    Leaving out only the post itself would let the model read its result off a very common value.
+    A scored post gets the mean of all of them, and a training post that of the other folds:
+    leaving out only the post itself would let the model read its result off a very common value.
     """
-    fold, excess = F.pmod(F.hash("id"), F.lit(_N_FOLDS)), F.col("excess")
+    excess = F.col("excess")
+    fold = F.when(excess.isNull(), _N_FOLDS).otherwise(F.pmod(F.hash("id"), F.lit(_N_FOLDS)))
     values = posts.fillna("", list(_CATEGORIES)).unpivot(
         ["id", "excess"], list(_CATEGORIES), "category", "value"
     )
     outside_each_fold = (
         F.sum(F.when(fold != held_out, excess)) / (F.count_if(fold != held_out) + _PRIOR_POSTS)
-        for held_out in range(_N_FOLDS)
+        for held_out in range(_N_FOLDS + 1)
     )
     means = materialize(
         values.where(excess.isNotNull())

@@ -3,35 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from releasewake.functions.text import has_author
 from releasewake.operators.graphs import both_directions, with_both_ends
 from releasewake.operators.joins import lookup
 from releasewake.operators.ordering import sum_before, tie_band, top_per_group
-from releasewake.plans.audience.overlap import memberships, shared_audiences
 from releasewake.sources.scratch import materialize
 from releasewake.sources.tables import Tables
 
 N_RECOMMENDATIONS = 5
 FIRST_UNSEEN_YEAR = 2022
 
-# The model: how many others each community votes for, and how many authors they must share.
+LINK_SPAN = 10
 N_NEIGHBOURS = 10
 MIN_SHARED_AUTHORS = 2
 
 
 def community_recommendations(
-    comments: DataFrame, k: int = N_RECOMMENDATIONS, first_unseen_year: int = FIRST_UNSEEN_YEAR
+    comments: DataFrame,
+    k: int = N_RECOMMENDATIONS,
+    first_unseen_year: int = FIRST_UNSEEN_YEAR,
+    link_span: int = LINK_SPAN,
+    n_neighbours: int = N_NEIGHBOURS,
 ) -> DataFrame:
     """For each author, the ``k`` most likely communities that they have not commented in yet.
 
     This is a nearest-neighbour model on communities, learnt from the years before the given one.
-    Each of an author's communities votes for those that its members are most often also in, by the
-    share who are. All other communities follow in order of popularity, which also breaks ties, so
-    an author gets fewer than ``k`` only if no community is left.
+    Two communities are close if many authors joined one soon after the other. Each of an author's
+    communities votes for its neighbours, by the share of its members who link the two. All other
+    communities follow in order of popularity, which also breaks ties, so an author gets fewer than
+    ``k`` only if no community is left.
+
+    Args:
+        link_span: An author links each community to so many that they joined next. Every
+            membership of every author counts, and the work grows in proportion to their number.
+        n_neighbours: The size of a community's neighbourhood, for which it votes.
     """
-    members = materialize(memberships(comments.where(F.col("year") < first_unseen_year)))
+    joined_in = F.min(F.col("year").cast("long") * 12 + F.zeroifnull("month")).alias("joined_in")
+    arrivals = materialize(
+        comments.where(has_author() & (F.col("year") < first_unseen_year))
+        .dropna(subset=["subreddit"])
+        .groupBy("subreddit", "author")
+        .agg(joined_in)
+    )
+    members = arrivals.drop("joined_in")
     chart = materialize(_popularity_chart(members))
     joined = materialize(lookup(members, chart, "subreddit").select("author", "place"))
-    votes = lookup(members, materialize(_neighbour_votes(members, chart)), "subreddit")
+    neighbours = _neighbour_votes(_links(arrivals, link_span), chart, n_neighbours)
+    votes = lookup(members, materialize(neighbours), "subreddit")
     scores = (
         votes.unionByName(_popular_candidates(joined, k), allowMissingColumns=True)
         .unionByName(joined.withColumn("is_member", F.lit(True)), allowMissingColumns=True)
@@ -50,11 +68,26 @@ def _popularity_chart(members: DataFrame) -> DataFrame:
     return sum_before(sizes, [], [band, "subreddit"], F.lit(1), "place", band)
 
 
-def _neighbour_votes(members: DataFrame, chart: DataFrame) -> DataFrame:
+def _links(arrivals: DataFrame, span: int) -> DataFrame:
+    """The ``n_shared`` authors who joined ``src`` and ``dst`` at most ``span`` steps apart."""
+    band = tie_band(F.col("joined_in"), "subreddit")
+    steps = materialize(sum_before(arrivals, ["author"], [band, "subreddit"], F.lit(1), "step", band))
+    ahead = F.explode(F.sequence(F.col("step") + 1, F.col("step") + span)).alias("step")
+    ends = F.least("earlier", "subreddit"), F.greatest("earlier", "subreddit")
+    return (
+        steps.select("author", F.col("subreddit").alias("earlier"), ahead)
+        .join(steps, ["author", "step"])
+        .groupBy(*ends)
+        .count()
+        .toDF("src", "dst", "n_shared")
+        .where(F.col("n_shared") >= MIN_SHARED_AUTHORS)
+    )
+
+
+def _neighbour_votes(links: DataFrame, chart: DataFrame, n_neighbours: int) -> DataFrame:
     """Each community's ``vote`` for its neighbours' places, in millionths to add up exactly."""
-    _, pairs = shared_audiences(members, MIN_SHARED_AUTHORS)
     order = [F.desc("n_shared"), "dst"]
-    closest = materialize(top_per_group(both_directions(pairs), ["src"], order, N_NEIGHBOURS))
+    closest = materialize(top_per_group(both_directions(links), ["src"], order, n_neighbours))
     vote = F.floor(F.col("n_shared") / F.col("source.n_authors") * 1_000_000)
     return with_both_ends(closest, chart.withColumnRenamed("subreddit", "node")).select(
         F.col("src").alias("subreddit"), "target.place", vote.alias("vote")

@@ -115,6 +115,14 @@ def test_engagement_model_scores_every_post_without_its_counters(awkward):
     assert_rows(again.drop("actual"), [(row.id, row.predicted) for row in scored])
 
 
+def test_posts_that_differ_only_in_their_id_get_one_prediction(sample):
+    post = sample.submissions.where("year = 2022 and num_comments > 0").limit(1)
+    twins = post.withColumn("id", F.explode(F.lit([f"twin {number}" for number in range(20)])))
+    scored = post_engagement_model(sample.submissions.union(twins), sample.releases)
+    predictions = [row.predicted for row in scored.where("id like 'twin %'").collect()]
+    assert predictions == 20 * predictions[:1] != []
+
+
 def test_classifier_separates_the_periods_in_unseen_communities(sample):
     scored = release_language_classifier(sample.comments, sample.releases).toPandas()
     ranks = scored["p_after"].rank()[scored["period"] == "after"]
@@ -216,12 +224,22 @@ def test_a_related_niche_is_recommended_ahead_of_popular_communities(forum):
     assert "[deleted]" not in lists
 
 
+def test_an_author_of_sixty_communities_teaches_the_model_too(forum):
+    joined = {f"visitor{i}": [f"square{i % 7}"] for i in range(70)}
+    joined |= {"fan": ["comic", "cartoon"], "roamer": ["comic", "cartoon"], "reader": ["comic"]}
+    rows = [{"author": a, "subreddit": name, "year": 2021} for a in joined for name in joined[a]]
+    rows += [{"author": "roamer", "subreddit": f"town{i}", "year": 2020} for i in range(58)]
+    comments = forum(forum_comments=rows).comments
+    assert recommended(comments)["reader"][0] == "cartoon"
+    assert "cartoon" not in recommended(comments.where("author <> 'roamer'"))["reader"]
+
+
 def test_recommendations_are_full_new_and_blind_to_later_years(awkward, as_at_scale):
     joined = communities_of_authors(awkward, "year < 2022")
     known = set().union(*joined.values())
     joined |= {"everywhere": known, "nearly": known - {"alpha", "town_7"}}
-    rows = [(name, author, 2020) for author in ("everywhere", "nearly") for name in joined[author]]
-    added = awkward.spark.createDataFrame(rows, "subreddit string, author string, year int")
+    rows = [(name, who, 2020, 1) for who in ("everywhere", "nearly") for name in joined[who]]
+    added = awkward.spark.createDataFrame(rows, ["subreddit", "author", "year", "month"])
     comments = awkward.comments.select(added.columns).union(added)
 
     lists = recommended(comments)
@@ -254,12 +272,25 @@ def test_topics_recover_a_planted_change_of_subject(forum):
     tables = forum(
         forum_comments=comments + comments[:20] + odd + [{}],
         forum_submissions=[post],
-        releases=[(name, 2020, 1, 1) for name in ("turns", "stays", "new")],
+        releases=[(name, 2020, 1, 1) for name in ("turns", "stays", "new", "silent")],
     )
     rows = discussion_topics(tables.submissions, tables.comments, tables.releases, 2).collect()
     assert {frozenset(row.top_terms) for row in rows} == {frozenset(reading), frozenset(watching)}
     mix = {row.subreddit: row for row in rows if "episode" in row.top_terms}
-    assert (mix["turns"].n_before, mix["turns"].n_after) == (41, 40)
+    assert (mix["turns"].n_before, mix["turns"].n_after) == (42, 40)
     assert mix["turns"].share_change > 0.8
     assert mix["stays"].share_change == pytest.approx(0, abs=0.05)
     assert mix["new"].share_before is None and mix["new"].share_after > 0.9
+    assert mix["silent"][3:] == (0, 0, None, None, None)
+
+
+def test_topics_count_every_text_of_every_tracked_community(awkward):
+    sql = f"""SELECT subreddit, count(id) FROM (SELECT DISTINCT subreddit FROM releases) LEFT JOIN (
+                SELECT subreddit, period, 't1' || id AS id FROM ({statement("comments_by_period")})
+                WHERE body NOT IN ('', '[deleted]', '[removed]')
+                UNION SELECT subreddit, period, 't3' || id FROM ({statement("submissions_by_period")})
+                WHERE title NOT IN ('', '[deleted]', '[removed]')
+                   OR selftext NOT IN ('', '[deleted]', '[removed]')
+              ) USING (subreddit) GROUP BY subreddit"""
+    mixes = discussion_topics(awkward.submissions, awkward.comments, awkward.releases, 2)
+    assert_rows(mixes.selectExpr("subreddit", "n_before + n_after"), 2 * select(awkward.folder, sql))

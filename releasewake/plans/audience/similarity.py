@@ -5,13 +5,16 @@ authors and MinHash banding quadratic. Prefix filtering (Chaudhuri, Ganti and Ka
 that: each community sets aside its most widespread authors, as long as they are too few to make a
 similar pair by themselves. Every similar pair still meets through another author, and the authors
 set aside are counted afterwards for the few pairs that can reach the threshold. No pair is missed.
+
+As the smaller of a pair a community needs a larger share of its authors in common, so in that role
+it sets more of them aside (Xiao et al., 2008): up to a third at the default threshold.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releasewake.operators.joins import lookup, splits_needed
-from releasewake.operators.ordering import sum_before
+from releasewake.operators.ordering import sum_before, tie_band
 from releasewake.plans.audience.overlap import memberships
 from releasewake.sources.scratch import materialize
 from releasewake.sources.tables import Tables
@@ -22,29 +25,18 @@ MIN_SIMILARITY = 0.2
 # Authors in no more communities than this are cheap to join on and are never set aside.
 _ORDINARY_REACH = 25
 _PAIR = ["subreddit_a", "subreddit_b", "authors_a", "authors_b"]
+_MARGIN = 1e-6
 
 
 def similar_audiences(
     comments: DataFrame, threshold: float = MIN_SIMILARITY, min_audience: int = MIN_AUDIENCE
 ) -> DataFrame:
     """All pairs of audiences of at least ``min_audience`` whose Jaccard similarity is that high."""
-
-    def needed(size_a: Column, size_b: Column) -> Column:
-        """The overlap at which two audiences are similar, less a margin for float error."""
-        return (size_a + size_b) * (threshold / (1 + threshold)) - 1e-6
-
-    members = _members_with_reach(comments, min_audience)
-    size = F.col("authors")
-    smallest_partner = F.greatest(size * threshold, F.lit(min_audience))
-    members = materialize(_set_aside(members, needed(size, smallest_partner)))
-
-    overlap = needed(F.col("authors_a"), F.col("authors_b"))
-    # Of two communities, the one that set more kinds of authors aside holds all the uncounted.
-    aside = F.least("aside_a", "aside_b")
+    members = ranked_members(comments, min_audience)
+    overlap = _needed(F.col("authors_a"), F.col("authors_b"), threshold)
     candidates = materialize(
-        _meetings(members.where(~F.col("is_aside")))
-        .where(F.least("authors_a", "authors_b") >= overlap)
-        .groupBy(*_PAIR, aside.alias("aside"))
+        meetings(members, threshold, min_audience)
+        .groupBy(*_PAIR, "aside")
         .agg(F.count("*").alias("n_shared"))
         .where(F.col("n_shared") + F.coalesce("aside.n_authors", F.lit(0)) >= overlap)
     )
@@ -58,47 +50,68 @@ def similar_audiences(
     )
 
 
-def _members_with_reach(comments: DataFrame, min_audience: int) -> DataFrame:
-    """Memberships that could be shared, with the audience's size and the author's ``reach``."""
+def ranked_members(comments: DataFrame, min_audience: int) -> DataFrame:
+    """Memberships that could be shared, with the audience's size and the author's ``reach``.
+
+    A widespread author also has ``n_wider``, the number of the community's authors who come
+    earlier in one order of all authors, widest first.
+    """
     members = materialize(memberships(comments))
     sizes = members.groupBy("subreddit").agg(F.count("*").alias("authors"))
     reaches = members.groupBy("author").agg(F.count("*").alias("reach"))
     sized = lookup(members, sizes.where(F.col("authors") >= min_audience), "subreddit")
     shared = reaches.where(F.col("reach") > 1)
-    return materialize(lookup(sized, shared, "author", skewed_like=members))
+    known = materialize(lookup(sized, shared, "author", skewed_like=members))
+    is_widespread, rank = F.col("reach") > _ORDINARY_REACH, _rank()
+    ranked = sum_before(
+        known.where(is_widespread), ["subreddit"], [rank], F.lit(1), "n_wider", rank["band"]
+    )
+    return materialize(ranked.unionByName(known.where(~is_widespread), allowMissingColumns=True))
 
 
-def _set_aside(members: DataFrame, least_overlap: Column) -> DataFrame:
-    """Mark each community's most widespread authors, staying below ``least_overlap`` of them.
+def meetings(members: DataFrame, threshold: float, min_audience: int) -> DataFrame:
+    """One row per author and two communities of fitting sizes that have not set them aside.
 
-    ``is_aside`` marks them, and ``aside`` gives their lowest reach, their number and the community.
+    The authors that a pair shares but does not meet through were all set aside by one of the two.
+    ``aside`` gives that ``subreddit`` and its ``n_authors`` set aside. The meetings of a wide
+    author are spread over many tasks.
     """
-    reach = F.col("reach")
-    widespread = members.where(reach > _ORDINARY_REACH)
-    histogram = widespread.groupBy("subreddit", "authors", reach).count()
-    n_so_far = F.col("n_wider") + F.col("count")
-    cuts = (
-        sum_before(histogram, ["subreddit"], [reach.desc()], F.col("count"), "n_wider")
-        .where(n_so_far < least_overlap)
-        .groupBy("subreddit")
-        .agg(F.min(F.struct(reach, n_so_far.alias("n_authors"), "subreddit")).alias("aside"))
+    size = F.col("authors")
+    n_blocks = splits_needed(members.sparkSession, F.pow("reach", 2))
+
+    def side(name: str, smallest_partner: Column, block: Column) -> DataFrame:
+        is_aside = F.col("n_wider") + 1 < _needed(size, smallest_partner, threshold)
+        cut = F.struct(F.max(_rank()).alias("last"), F.count("*").alias("n_authors"), "subreddit")
+        cuts = members.where(is_aside).groupBy("subreddit").agg(cut.alias("aside"))
+        active = lookup(members.where(~is_aside.eqNullSafe(True)), cuts, "subreddit", "left")
+        community = F.struct(size, "subreddit", "aside")
+        return active.select("author", block.alias("block"), community.alias(name))
+
+    smaller = side("smaller", size, F.pmod(F.hash("subreddit"), n_blocks))
+    every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
+    larger = side("larger", F.greatest(size * threshold, F.lit(min_audience)), every_block)
+    small, large = F.col("smaller"), F.col("larger")
+    in_order = small["subreddit"] < large["subreddit"]
+    a, b = F.when(in_order, small).otherwise(large), F.when(in_order, large).otherwise(small)
+    return (
+        smaller.join(larger, ["author", "block"])
+        .where(small.dropFields("aside") < large.dropFields("aside"))
+        .where(small["authors"] >= _needed(small["authors"], large["authors"], threshold))
+        .select(
+            *(end[field] for field in ("subreddit", "authors") for end in (a, b)),
+            F.greatest(small["aside"], large["aside"]),
+        )
+        .toDF(*_PAIR, "aside")
     )
-    is_aside = F.coalesce(reach >= F.col("aside.reach"), F.lit(False))
-    return lookup(members, cuts, "subreddit", "left").withColumn("is_aside", is_aside)
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """One row per author and two of their communities; a wide author is spread over many tasks."""
+def _needed(size_a: Column, size_b: Column, threshold: float) -> Column:
+    """The overlap at which two audiences are similar, less a margin for float error."""
+    return (size_a + size_b) * (threshold / (1 + threshold)) - _MARGIN
 
-    def side(suffix: str, block: Column) -> DataFrame:
-        names = {name: f"{name}_{suffix}" for name in ("subreddit", "authors", "aside")}
-        return members.select("author", block.alias("block"), *names).withColumnsRenamed(names)
 
-    n_blocks = splits_needed(members.sparkSession, F.pow("reach", 2))
-    first = side("a", F.pmod(F.hash("subreddit"), n_blocks))
-    second = side("b", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    in_order = F.col("subreddit_a") < F.col("subreddit_b")
-    return first.join(second, ["author", "block"]).where(in_order)
+def _rank() -> Column:
+    return F.struct(tie_band(-F.col("reach"), "author").alias("band"), "author")
 
 
 def _shared_among_aside(candidates: DataFrame, members: DataFrame) -> DataFrame:
@@ -107,10 +120,10 @@ def _shared_among_aside(candidates: DataFrame, members: DataFrame) -> DataFrame:
     other = F.when(owner == first, second).otherwise(first)
     widespread = members.where(F.col("reach") > _ORDINARY_REACH)
     probes = lookup(
-        candidates.select(*_PAIR, owner.alias("subreddit"), other.alias("other")),
-        widespread.where("is_aside").select("subreddit", "author"),
+        candidates.select(*_PAIR, owner.alias("subreddit"), other.alias("other"), "aside.n_authors"),
+        widespread.select("subreddit", "author", "n_wider"),
         "subreddit",
-    )
+    ).where(F.col("n_wider") < F.col("n_authors"))
     present = widespread.select(F.col("subreddit").alias("other"), "author")
     shared = probes.join(present, ["other", "author"], "left_semi")
     return shared.select(*_PAIR, F.lit(1).alias("n_shared"))

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from releasewake.plans.audience.similarity import similar_audiences
+from releasewake.plans.audience.similarity import meetings, ranked_members, similar_audiences
 from releasewake.plans.audience.sketches import approx_active_authors, approx_heavy_authors
 from releasewake.plans.content.reception import approx_score_quantiles
 from releasewake.plans.content.threads import stratified_thread_sample
@@ -102,6 +102,22 @@ def test_similar_audiences_count_the_bots_that_they_set_aside(forum):
     assert_matches_sql(similar_audiences(tables.comments), tables.folder, sql)
 
 
+def test_shared_bots_keep_the_search_for_similar_audiences_linear(forum):
+    def n_meetings(n_towns):
+        comments = [
+            {"subreddit": f"town{town}", "author": f"{group}-{number}"}
+            for town in range(n_towns)
+            for group, size in [("bot", 7), (f"pair{town // 2}", 3), (f"own{town}", 20)]
+            for number in range(size)
+        ]
+        tables = forum(forum_comments=comments)
+        twins = [sorted([f"town{town}", f"town{town + 1}"]) for town in range(0, n_towns, 2)]
+        assert_rows(similar_audiences(tables.comments), [(*pair, 30, 30, 0.2) for pair in twins])
+        return meetings(ranked_members(tables.comments, 10), 0.2, 10).count()
+
+    assert n_meetings(400) == 2 * n_meetings(200) == 600
+
+
 def test_thread_samples_are_whole_and_repeatable(spark, awkward, tmp_path):
     def draw(submissions, seed):
         output = f"{tmp_path}/{len(list(tmp_path.iterdir()))}"
@@ -234,21 +250,53 @@ def test_synthetic_control_recovers_a_tripling_despite_a_shared_boom(spark, foru
         releases=[(name, 2020, 1, 5) for name in ("hit", "hit", "flop", "silent")],
         titles=[("announced", 1)],
     )
-    flop, hit = sorted(run_synthetic_control_effect(spark, tables.folder).collect())
+    flop, hit, silent = sorted(run_synthetic_control_effect(spark, tables.folder).collect())
     assert hit.effect == pytest.approx(np.log(3), abs=0.08)
     assert flop.effect == pytest.approx(0, abs=0.08)
     assert hit.placebo_p == pytest.approx(1 / 13) and flop.placebo_p > hit.placebo_p
-    weights = dict(zip(hit.donors, hit.weights))
-    assert len(weights) == 12 and min(hit.weights) >= 0 and sum(hit.weights) == pytest.approx(1)
-    assert sum(weights[name] for name in weights if name.startswith("donor0")) > 0.95
+    assert (hit.n_donors, hit.skipped, silent.effect, silent.skipped) == (12, None, None, "too_quiet")
 
 
-def test_synthetic_controls_on_odd_rows_use_only_untracked_donors(spark, awkward, as_at_scale):
-    tracked = {row[0] for row in awkward.releases.collect() + awkward.titles.collect()}
+def test_synthetic_control_uses_an_ideal_donor_of_a_very_different_size(spark, forum):
+    rng = np.random.default_rng(0)
+    own, others = rng.integers(3, 12, 18), rng.integers(6, 9, (40, 18))
+
+    def fit(donors):
+        series = {"own": own} | {f"donor{i}": counts for i, counts in enumerate(donors)}
+        comments = [row for name in series for row in monthly_rows(name, (2019, 1), series[name])]
+        tables = forum(forum_comments=comments, releases=[("own", 2020, 1, 1)])
+        return run_synthetic_control_effect(spark, tables.folder).first()
+
+    def gaps(target, donors):
+        shapes = np.log1p([target, *donors])
+        shapes -= shapes[:, :12].mean(axis=1, keepdims=True)
+        excess, *spread = (shapes - shapes[1:].mean(axis=0))[:, :12]
+        ridge = np.median(np.linalg.svd(spread)[1] ** 2) + 0.01
+        curvature = np.inner(spread, spread) + ridge * np.eye(len(donors))
+        weights = 1 / len(donors) + np.linalg.solve(curvature, spread @ excess)
+        assert weights.sum() == pytest.approx(1)
+        return shapes[0] - weights @ shapes[1:]
+
+    def growth(gap):
+        return np.mean(gap[12:] ** 2) / np.mean(gap[:12] ** 2)
+
+    donors = np.array([*others, 60 * (own + 1) - 1])
+    best = fit(donors)
+    assert best.n_donors == 41 and best.post_rmse < 0.6 * fit(others).post_rmse
+    assert np.subtract(best.actual, best.synthetic) == pytest.approx(gaps(own, donors))
+    placebos = [gaps(donors[i], np.delete(donors, i, axis=0)) for i in range(41)]
+    n_ahead = sum(growth(gap) >= growth(gaps(own, donors)) for gap in placebos)
+    assert best.placebo_p == (n_ahead + 1) / 42
+    assert fit([]).skipped == "no_donors"
+
+
+def test_every_tracked_community_gets_a_synthetic_control_or_a_reason(spark, awkward, as_at_scale):
     fits = run_synthetic_control_effect(spark, awkward.folder)
     rows = fits.withColumn("gaps", F.zip_with("actual", "synthetic", lambda a, b: a - b)).collect()
-    assert rows
-    for row in rows:
-        assert row.n_donors == len(set(row.donors) - tracked)
+    assert_rows([row[:1] for row in rows], {row[:1] for row in awkward.releases.collect()})
+    assert all((row.effect is None) != (row.skipped is None) for row in rows)
+    fitted = [row for row in rows if not row.skipped]
+    assert fitted
+    for row in fitted:
         assert row.effect == pytest.approx(np.mean(row.gaps[12:]))
         assert np.mean(row.gaps[:12]) == pytest.approx(0, abs=1e-9)

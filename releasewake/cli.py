@@ -3,17 +3,26 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
+
+import pyarrow as pa
 
 from releasewake.jobs import find_jobs
+from releasewake.operators.releases import release_metadata, release_table
 from releasewake.plans.study.extract import STUDY_SCOPE, Scope, extract_subset
-from releasewake.plans.study.study import release_study
+from releasewake.plans.study.study import study_subset
 from releasewake.session import build_session
 from releasewake.sources.schemas import TITLE_DOCS, TITLES
+from releasewake.sources.scratch import scratch_scope
 from releasewake.streaming.subset import start_extract_subset
 
 
 def _extract(arguments: argparse.Namespace) -> None:
-    tracked = build_session().read.schema("subreddit string").parquet(arguments.titles)
+    spark = build_session()
+    if arguments.communities:
+        tracked = spark.createDataFrame(pa.table({"subreddit": arguments.communities}))
+    else:
+        tracked = spark.read.schema("subreddit string").parquet(arguments.titles)
     scope = Scope(arguments.years, arguments.since, arguments.months)
     if not arguments.follow:
         extract_subset(arguments.submissions, arguments.comments, tracked, arguments.output, scope)
@@ -24,10 +33,17 @@ def _extract(arguments: argparse.Namespace) -> None:
 
 
 def _study(arguments: argparse.Namespace) -> None:
+    if bool(arguments.titles) != bool(arguments.title_docs):
+        raise SystemExit("--titles and --title-docs go together.")
     spark = build_session()
-    titles = spark.read.schema(TITLES).parquet(arguments.titles)
-    title_docs = spark.read.schema(TITLE_DOCS).parquet(arguments.title_docs)
-    release_study(arguments.subset, titles, title_docs, arguments.output).show()
+    if arguments.releases:
+        releases = release_table(spark, arguments.releases)
+    else:
+        titles = spark.read.schema(TITLES).parquet(arguments.titles)
+        title_docs = spark.read.schema(TITLE_DOCS).parquet(arguments.title_docs)
+        releases = release_metadata(titles, title_docs)
+    with scratch_scope(spark):
+        study_subset(arguments.subset, releases, arguments.output).show()
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -35,11 +51,13 @@ def _run(arguments: argparse.Namespace) -> None:
     options = {"store": arguments.store} if arguments.store else {}
     if options and "store" not in inspect.signature(job).parameters:
         raise SystemExit(f"{arguments.job} keeps no tables, so it takes no --store.")
-    result = job(build_session(), arguments.data, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    spark = build_session()
+    with scratch_scope(spark):
+        result = job(spark, arguments.data, **options)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show()
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -51,6 +69,11 @@ def _year_or_none(text: str) -> int | None:
     return None if text == "none" else int(text)
 
 
+def _release(text: str) -> tuple[str, int, int, int]:
+    name, day = text.rsplit("=", 1)
+    return name, *date.fromisoformat(day).timetuple()[:3]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="releasewake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -58,7 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     extract = commands.add_parser("extract", help="cut the archives down to a subset")
     extract.add_argument("--submissions", required=True, help="JSON Lines folder of posts")
     extract.add_argument("--comments", required=True, help="JSON Lines folder of comments")
-    extract.add_argument("--titles", required=True, help="Parquet table of tracked communities")
+    tracked = extract.add_mutually_exclusive_group(required=True)
+    tracked.add_argument("--titles", help="Parquet table of tracked communities")
+    tracked.add_argument("--communities", nargs="+", metavar="NAME", help="or their names")
     extract.add_argument("--output", required=True, help="subset folder; its tables are replaced")
     extract.add_argument("--years", type=int, nargs="*", default=STUDY_SCOPE.years)
     extract.add_argument(
@@ -79,9 +104,11 @@ def _parser() -> argparse.ArgumentParser:
 
     study = commands.add_parser("study", help="run the whole study on a subset")
     study.add_argument("--subset", required=True, help="folder that 'extract' wrote")
-    study.add_argument("--titles", required=True, help="Parquet table of subreddit, title_id")
-    study.add_argument("--title-docs", required=True, help="Parquet table of title_id, payload")
-    study.add_argument("--output", required=True, help="new folder for the result tables")
+    dated = study.add_mutually_exclusive_group(required=True)
+    dated.add_argument("--releases", nargs="+", type=_release, metavar="NAME=YYYY-MM-DD")
+    dated.add_argument("--titles", help="or a Parquet table of subreddit, title_id")
+    study.add_argument("--title-docs", help="with --titles, a Parquet table of title_id, payload")
+    study.add_argument("--output", required=True, help="folder for the results; a rerun resumes")
     study.set_defaults(action=_study)
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")

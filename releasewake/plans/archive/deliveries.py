@@ -9,17 +9,19 @@ from pyspark.sql.types import StructType
 
 from releasewake.concurrency import in_parallel
 from releasewake.functions.json_text import (
+    boolean_value,
+    integer_value,
     is_blank,
     json_type,
     last_of_each_key,
-    sql_type,
     string_value,
     top_level_fields,
 )
 from releasewake.sources.jsonlines import parse_lines
+from releasewake.sources.outputs import JobOutput
 from releasewake.sources.schemas import ARCHIVES, BIGINT, BOOLEAN, columns_of_type
 from releasewake.sources.scratch import materialize, scratch_folder
-from releasewake.sources.tables import Tables, save_table
+from releasewake.sources.tables import Tables
 
 LOADED_VERDICTS = ("ok", "mistyped")
 QUARANTINED_VERDICTS = ("malformed", "unkeyed")
@@ -39,11 +41,11 @@ def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
 
     def is_mistyped(field: Column) -> Column:
-        key, found = field["key"], sql_type(field["value"])
+        key, value = field["key"], field["value"]
         return (
-            F.when(found == "VOID", False)
-            .when(key.isin(columns_of_type(schema, BIGINT)), found != "BIGINT")
-            .when(key.isin(columns_of_type(schema, BOOLEAN)), found != "BOOLEAN")
+            F.when(value.isNull(), False)
+            .when(key.isin(columns_of_type(schema, BIGINT)), integer_value(value).isNull())
+            .when(key.isin(columns_of_type(schema, BOOLEAN)), boolean_value(value).isNull())
             .otherwise(False)
         )
 
@@ -64,25 +66,21 @@ def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def load_delivery(lines: DataFrame, schema: StructType, output: str) -> DataFrame:
-    """Sort a delivery into new ``records`` and ``quarantine`` tables, and return its verdicts.
+    """Sort a delivery into ``records`` and ``quarantine`` tables, and return its verdicts.
 
     Usable lines become typed records whose bad fields are null. Malformed and unkeyed lines are
-    kept with their raw text and verdict, so that they can be repaired and delivered again.
+    kept with their raw text and verdict, so that they can be repaired and delivered again. A
+    stopped run is finished by running it again.
     """
+    tables = JobOutput(lines.sparkSession, output, "load_delivery", lines, schema)
     judged = materialize(judge_lines(lines, schema))
     usable = judged.where(F.col("verdict").isin(*LOADED_VERDICTS))
-    # The parser keeps an earlier good value of a repeated key; the verdict goes by the last.
-    cleared = {
-        name: F.when(~F.array_contains("bad_fields", name), F.col(name))
-        for name in columns_of_type(schema, BIGINT) + columns_of_type(schema, BOOLEAN)
-    }
-    records = parse_lines(usable, schema, keep=["bad_fields"]).withColumns(cleared)
     rejected = judged.where(F.col("verdict").isin(*QUARANTINED_VERDICTS))
     in_parallel(
         lines.sparkSession,
         [
-            partial(save_table, records.drop("bad_fields"), f"{output}/records"),
-            partial(save_table, rejected.drop("bad_fields"), f"{output}/quarantine"),
+            partial(tables.table, "records", parse_lines(usable, schema)),
+            partial(tables.table, "quarantine", rejected.drop("bad_fields")),
         ],
     )
     return judged

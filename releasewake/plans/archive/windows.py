@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
-from hashlib import sha256
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,70 +14,57 @@ from releasewake.operators.filters import with_period
 from releasewake.operators.releases import release_months
 from releasewake.plans.study.extract import read_subset
 from releasewake.sources.files import Folder
-from releasewake.sources.scratch import free_scratch, scratch_folder
+from releasewake.sources.outputs import JobOutput, checksum
+from releasewake.sources.scratch import scratch_folder
 from releasewake.sources.tables import Tables
 
 WINDOW = range(-12, 12)
 
 
 def extract_release_windows(
-    archives: Mapping[str, DataFrame], releases: DataFrame, output: str, window: range = WINDOW
+    archives: Mapping[str, DataFrame],
+    releases: DataFrame,
+    output: str,
+    window: range = WINDOW,
+    months_per_pass: int | None = None,
 ) -> None:
     """Write the rows near each release as gzip JSON Lines to ``output/<source>/year=/month=``.
 
-    Every month is recorded once it is complete. Running the job again leaves those months alone
-    and replaces whatever a stopped run left of the others. Each archive is read once, into a
-    scratch table from which the open months are then committed a year at a time.
+    The months are written in order, a few in each pass, and recorded as soon as their pass ends.
+    Running the job again leaves those months alone and replaces whatever a stopped run left of the
+    others.
 
     Args:
         window: The months to keep, as offsets from the release month.
+        months_per_pass: The most that a stop can cost. By default it is one month for an archive
+            in month folders, of which a pass opens only its own, and twelve for any other.
 
     Raises:
         ValueError: If ``output`` was begun with other releases or another window.
     """
-    spark = releases.sparkSession
-    release_indexes = _register_request(releases, window, output)
-    wanted = {index + offset for index in release_indexes for offset in window}
+    spark, dated = releases.sparkSession, release_months(releases)
+    JobOutput(spark, output, "release_windows", checksum(dated), window)
+    release_indexes = dated.select("release_index").distinct().collect()
+    wanted = {index + offset for (index,) in release_indexes for offset in window}
     in_window = (month_index() - F.col("release_index")).between(window[0], window[-1])
 
-    def extract(source: str) -> None:
+    def extract(source: str, rows: DataFrame) -> None:
         Folder(spark, f"{output}/{source}").create()
         progress = Folder(spark, f"{output}/_finished/{source}")
         finished = {int(index) for name in progress.entries() for index in name.split("+")}
-        if open_months := sorted(wanted - finished):
-            rows = archives[source].where(month_index().isin(open_months))
-            kept = with_period(rows, releases).where(in_window).select(rows.columns)
-            _write_by_year(kept, open_months, f"{output}/{source}", progress)
-
-    in_parallel(spark, [partial(extract, source) for source in archives])
-
-
-def _write_by_year(rows: DataFrame, months: list[int], path: str, progress: Folder) -> None:
-    """Replace the folders of the rows' months, recording each year's months once they are safe."""
-    spark, staging = rows.sparkSession, scratch_folder(rows.sparkSession)
-    rows.hint("rebalance", "year", "month").write.partitionBy("year").parquet(staging, "append")
-
-    def commit(year: int) -> None:
-        if Folder(spark, staging).holds(f"year={year}"):
-            staged = spark.read.schema(rows.drop("year").schema).parquet(f"{staging}/year={year}")
-            writer = staged.write.partitionBy("month").option("partitionOverwriteMode", "dynamic")
-            writer.json(f"{path}/year={year}", mode="overwrite", compression="gzip")
-        progress.add_marker("+".join(str(index) for index in months if index // 12 == year))
-
-    in_parallel(spark, [partial(commit, year) for year in {index // 12 for index in months}])
-    free_scratch(spark, staging)
-
-
-def _register_request(releases: DataFrame, window: range, output: str) -> list[int]:
-    """Make sure that an output never mixes two requests; return the distinct release months."""
-    months = release_months(releases).groupBy("release_index")
-    checksums = sorted(map(tuple, months.agg(F.bit_xor(F.xxhash64("subreddit"))).collect()))
-    fingerprint = sha256(repr((checksums, window)).encode()).hexdigest()
-    requests = Folder(releases.sparkSession, f"{output}/_request")
-    if requests.entries() not in ([], [fingerprint]):
-        raise ValueError(f"{output} holds an extract for another request; choose a new folder.")
-    requests.add_marker(fingerprint)
-    return [release_index for release_index, _ in checksums]
+        has_folders = any("/month=" in file for file in rows.inputFiles())
+        size = months_per_pass or (1 if has_folders else 12)
+        passes = groupby(sorted(wanted - finished), lambda index: (index // 12, index % 12 // size))
+        for (year, _), indexes in passes:
+            indexes = list(indexes)
+            months = [index % 12 + 1 for index in indexes]
+            due = rows.where((F.col("year") == year) & F.col("month").isin(months))
+            kept = with_period(due, releases).where(in_window).select(rows.columns).drop("year")
+            writer = kept.write.partitionBy("month").option("partitionOverwriteMode", "dynamic")
+            writer.json(f"{output}/{source}/year={year}", mode="overwrite", compression="gzip")
+            progress.add_marker("+".join(map(str, indexes)))
+
+    in_parallel(spark, [partial(extract, source, rows) for source, rows in archives.items()])
 
 
 def window_manifest(output: str, releases: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from releasewake.operators.joins import lookup, prefilter
 from releasewake.operators.ordering import as_of, magnitude_band, sum_before, top_per_group
 from releasewake.operators.releases import distinct_releases, release_months
 from releasewake.sources.jsonlines import read_archive, write_json_gzip
+from releasewake.sources.outputs import JobOutput, checksum
 from releasewake.sources.scratch import materialize, scratch_folder
 from releasewake.sources.tables import Tables
 
@@ -108,8 +109,11 @@ def stratified_thread_sample(
     The posts with the smallest seeded hashes are drawn, so row order and repeats don't matter.
     All crawls of the drawn posts go to ``output/submissions``, and all their comments to
     ``output/comments``. Returns one row per drawn post, whose ``weight`` is the number of posts
-    that it stands for.
+    that it stands for. A stopped run is finished by running it again.
     """
+    spark = comments.sparkSession
+    request = "thread_sample", submissions, comments, checksum(releases), size, seed
+    folders = JobOutput(spark, output, *request)
     posts = materialize(
         with_period(submissions.select("subreddit", "id", "year", "month").dropna(), releases)
         .groupBy("subreddit", "id", "release_index")
@@ -126,15 +130,15 @@ def stratified_thread_sample(
 
     thread = post_id_of(F.col("link_id"))
     threads = drawn.select(F.col("id").alias("thread")).distinct()
+    linked = comments.withColumn("thread", thread)
     samples = {
         "submissions": lookup(submissions, drawn, ["subreddit", "id"], "left_semi"),
-        "comments": lookup(comments.withColumn("thread", thread), threads, "thread", "left_semi"),
+        "comments": lookup(linked, threads, "thread", "left_semi").drop("thread"),
     }
-    spark = comments.sparkSession
     in_parallel(
         spark,
         [
-            partial(write_json_gzip, rows.drop("thread"), f"{output}/{source}", replace=False)
+            partial(folders.step, source, partial(write_json_gzip, rows, replace=False))
             for source, rows in samples.items()
         ],
     )

@@ -1,5 +1,6 @@
 """The whole study in one job: month comparison, rank tests and the test of independence."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 from functools import partial
 
@@ -14,9 +15,10 @@ from releasewake.plans.study.comparison import comparison_series
 from releasewake.plans.study.extract import read_subset, write_subset
 from releasewake.plans.study.independence import contingency_cells, independence_tests
 from releasewake.plans.study.shift import monthly_samples, shift_tests
+from releasewake.sources.outputs import JobOutput
 from releasewake.sources.schemas import SOURCES
 from releasewake.sources.scratch import materialize, scratch_folder
-from releasewake.sources.tables import Tables, save_table
+from releasewake.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -32,12 +34,9 @@ class Study:
     contingency: DataFrame
     independence: DataFrame
 
-    def save(self, output: str) -> "Study":
-        """Write each table as Parquet to ``output/<table>`` and return the written study."""
-        writes = [
-            partial(save_table, getattr(self, table.name), f"{output}/{table.name}")
-            for table in fields(self)
-        ]
+    def save(self, output: JobOutput) -> "Study":
+        """Write each table that the output still lacks, and return the written study."""
+        writes = [partial(output.table, each.name, getattr(self, each.name)) for each in fields(self)]
         return Study(*in_parallel(self.calendar.sparkSession, writes))
 
     def summary(self) -> DataFrame:
@@ -64,16 +63,28 @@ class Study:
         )
 
 
-def analyse(submissions: DataFrame, comments: DataFrame, releases: DataFrame) -> Study:
-    """Study the given releases. Each archive is read once, into monthly figures."""
-    inputs = [release_calendar(releases), monthly_posts(submissions), monthly_counts(comments)]
+def analyse(
+    submissions: DataFrame,
+    comments: DataFrame,
+    releases: DataFrame,
+    keep: Callable[[str, DataFrame], DataFrame] = lambda _, rows: materialize(rows),
+) -> Study:
+    """Study the given releases. Each archive is read once, into monthly figures.
+
+    ``keep`` saves, by name, those of the study's tables from which others are derived.
+    """
     calendar, posts, replies = in_parallel(
-        releases.sparkSession, [partial(materialize, table) for table in inputs]
+        releases.sparkSession,
+        [
+            partial(keep, "calendar", release_calendar(releases)),
+            partial(materialize, monthly_posts(submissions)),
+            partial(materialize, monthly_counts(comments)),
+        ],
     )
     monthly = stack_sources(posts, replies, "subreddit", "month_index", "n_rows")
     activity = relative_to_release(monthly, calendar)
     comparison = compare_months(posts, calendar)
-    totals = materialize(comment_totals(posts, calendar))
+    totals = keep("totals", comment_totals(posts, calendar))
     return Study(
         calendar=calendar,
         comparison=comparison,
@@ -86,23 +97,31 @@ def analyse(submissions: DataFrame, comments: DataFrame, releases: DataFrame) ->
     )
 
 
+def study_subset(subset_folder: str, releases: DataFrame, output: str) -> DataFrame:
+    """Run the study on an extracted subset.
+
+    Writes the tables of `Study` and their ``summary`` to folders under ``output``, and returns the
+    summary. A community with a bad date is left out; one with an empty sample gets nulls. Running
+    it again on the same input writes only the tables that a stopped run has left undone.
+    """
+    spark = releases.sparkSession
+    subset = read_subset(spark, subset_folder)
+    tables = JobOutput(spark, output, "study", *subset.values(), releases)
+    study = analyse(subset["submissions"], subset["comments"], releases, tables.table)
+    return tables.table("summary", study.save(tables).summary())
+
+
 def release_study(
     subset_folder: str, titles: DataFrame, title_docs: DataFrame, output: str
 ) -> DataFrame:
-    """Run the study on an extracted subset, with release dates from the title documents.
-
-    Writes the tables of `Study` and their ``summary`` to new folders under ``output``, and returns
-    the summary. A community with a bad date is left out; one with an empty sample gets nulls.
-    """
-    subset = read_subset(titles.sparkSession, subset_folder)
-    releases = release_metadata(titles, title_docs)
-    study = analyse(subset["submissions"], subset["comments"], releases).save(output)
-    return save_table(study.summary(), f"{output}/summary")
+    """`study_subset` with the release dates that the title documents give."""
+    return study_subset(subset_folder, release_metadata(titles, title_docs), output)
 
 
 def run_release_study(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The whole study, from extracting the subset to one summary row per community."""
     tables = Tables(spark, data_dir)
-    folder = store or scratch_folder(spark)
-    write_subset(tables.archives, tables.titles, f"{folder}/subset")
-    return release_study(f"{folder}/subset", tables.titles, tables.title_docs, f"{folder}/study")
+    archives, titles, folder = tables.archives, tables.titles, store or scratch_folder(spark)
+    steps = JobOutput(spark, folder, "subset_and_study", *archives.values(), titles)
+    subset = steps.step("subset", partial(write_subset, archives, titles))
+    return release_study(subset, titles, tables.title_docs, f"{folder}/study")

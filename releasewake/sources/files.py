@@ -40,6 +40,12 @@ class Folder:
         """Create an empty file in the folder."""
         self._system.createNewFile(self._path.suffix(f"/{name}"))
 
+    def publish(self, draft: str, name: str) -> None:
+        """Give an entry its final name, which must be free."""
+        source, target = (self._path.suffix(f"/{entry}") for entry in (draft, name))
+        if self.holds(name) or not self._system.rename(source, target):
+            raise FileExistsError(target.toString())
+
     def create(self) -> None:
         """Create the folder unless it exists."""
         self._system.mkdirs(self._path)

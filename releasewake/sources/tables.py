@@ -1,4 +1,4 @@
-"""The input tables, stored as Parquet in one folder, and the writer of result tables."""
+"""The input tables, stored as Parquet in one folder."""
 
 from dataclasses import dataclass
 
@@ -84,9 +84,3 @@ class Tables:
             return reader.parquet(path)
         # A stream can watch a directory or a pattern, but not a single file.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
-
-
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a result as Parquet to a new folder, and return the written table."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,10 +5,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from releasewake.jobs import find_jobs
 from releasewake.plans.archive import merging
 from releasewake.plans.archive.deliveries import delivery_validation, schema_drift_report
 from releasewake.plans.archive.refiling import refile
-from releasewake.plans.archive.windows import run_extract_release_windows
+from releasewake.plans.archive.windows import extract_release_windows, run_extract_release_windows
+from releasewake.plans.study.catalog import title_catalog
 from releasewake.plans.study.extract import read_subset
 from releasewake.sources.files import Folder
 from releasewake.sources.schemas import SUBMISSIONS
@@ -47,6 +49,53 @@ def test_a_stopped_window_extract_keeps_finished_months(spark, forum, tmp_path,
         run_extract_release_windows(spark, moved.folder, str(tmp_path))
 
 
+def test_a_failure_while_reading_the_archive_costs_only_its_month(spark, forum, tmp_path):
+    tables = forum(forum_comments=monthly_rows("a", (2020, 1), 4 * [1]), releases=[("a", 2020, 2, 1)])
+    tables.comments.write.partitionBy("year", "month").parquet(f"{tmp_path}/archive")
+    archive = spark.read.parquet(f"{tmp_path}/archive")
+    broken = archive.withColumn("body", F.when(F.col("month") == 3, F.raise_error("unreadable")))
+
+    def extract(comments):
+        extract_release_windows({"comments": comments}, tables.releases, f"{tmp_path}/out", range(-1, 3))
+
+    with pytest.raises(Exception, match="unreadable"):
+        extract(broken.withColumn("body", F.col("body").cast("string")))
+    finished = set(tmp_path.glob("out/comments/year=2020/month=*/*.gz"))
+    extract(archive)
+    written = set(tmp_path.glob("out/comments/year=2020/month=*/*.gz"))
+    assert finished < written and (len(finished), len(written)) == (2, 4)
+
+
+@pytest.mark.parametrize(
+    ("name", "last_step"),
+    [
+        ("release_study", "samples"),
+        ("delivery_validation", "quarantine"),
+        ("stratified_thread_sample", "comments"),
+    ],
+)
+def test_a_job_finishes_its_own_stopped_run(spark, sample, awkward, tmp_path, monkeypatch, name, last_step):
+    def stop(folder, draft, step):
+        if step == last_step:
+            raise InterruptedError
+        publish(folder, draft, step)
+
+    job, publish = find_jobs()[name], Folder.publish
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "publish", stop)
+        job(spark, awkward.folder, str(tmp_path))
+    finished = set(tmp_path.rglob("part-*"))
+    assert_rows(job(spark, awkward.folder, str(tmp_path)), job(spark, awkward.folder).collect())
+    assert finished < set(tmp_path.rglob("part-*"))
+    with pytest.raises(ValueError, match="another request"):
+        job(spark, sample.folder, str(tmp_path))
+
+
+def test_a_genre_that_repeats_a_key_keeps_its_name(forum):
+    payload = '{"data":{"genres":[{"id":1,"id":2,"name":"A"},"{}",7,[],{"name":"x","name":"B"}]}}'
+    assert title_catalog(forum(title_docs=[(1, payload)]).title_docs).first().genres == ["A", "B"]
+
+
 def test_refiling_changes_only_the_folder_and_replaces_earlier_output(forum, tmp_path):
     refile(forum(forum_comments=[{"year": 1999, "month": 1}]).comments, str(tmp_path))
     rows = [

@@ -163,7 +163,7 @@ def test_extract_and_study_from_the_command_line(spark, tables, archive, tmp_pat
     documents = ["--title-docs", f"{tables.folder}/title_docs.parquet"]
     output = tmp_path / "study"
     main(["study", "--subset", f"{tmp_path}/subset", *titles, *documents, "--output", str(output)])
-    written = {path.name: spark.read.parquet(str(path)).collect() for path in output.iterdir()}
+    written = {path.name: spark.read.parquet(str(path)).collect() for path in output.glob("[a-z]*")}
     assert_rows(
         [row[:4] for row in written["summary"]],
         [
@@ -176,6 +176,17 @@ def test_extract_and_study_from_the_command_line(spark, tables, archive, tmp_pat
     assert [len(written[name]) for name in ("chart_series", "samples", "contingency")] == [4, 16, 8]
 
 
+def test_a_hand_kept_list_needs_no_tables_and_a_study_can_be_repeated(spark, archive, tmp_path):
+    main(["extract", *archive, "--communities", "alpha", "beta", "--output", f"{tmp_path}/subset"])
+    study = ["study", "--subset", f"{tmp_path}/subset", "--output", f"{tmp_path}/study"]
+    for _ in range(2):
+        main([*study, "--releases", "alpha=2020-10-03"])
+    summary = spark.read.parquet(f"{tmp_path}/study/summary").collect()
+    assert_rows([row[:4] for row in summary], [("alpha", date(2020, 10, 3), 3, 1)])
+    with pytest.raises(ValueError, match="another request"):
+        main([*study, "--releases", "alpha=2020-10-04"])
+
+
 def test_extract_takes_other_years_and_months(spark, tables, archive, tmp_path):
     scope = ["--years", "2017", "--since", "none", "--months", "3"]
     titles = ["--titles", f"{tables.folder}/titles.parquet"]

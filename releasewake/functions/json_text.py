@@ -1,21 +1,28 @@
-"""Strict reading of JSON held in string columns."""
+"""Strict reading of JSON held in string columns.
 
-import re
+Spark's parser gives the same text for the string "7" and the number 7, and respells fractions. So
+every string is tagged with a first letter before parsing, and every fraction is turned into a
+string with another tag. The parsed *raw values* then tell their JSON type and keep their spelling,
+whatever the session's settings. Of a repeated key, the last value counts.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING_TAG, _NUMBER_TAG = "s", "d"
 _END_KEY = "releasewake: end of text"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\.)*+'
+_STRING = f'"{_STRING_BODY}"'
 # Text whose strings are all in double quotes and hold no raw control characters.
 _PROPER_STRINGS = rf"""\A(?:[^"']++|{_STRING})*+\z"""
-_ANY_FRACTION = r":\s*+-?\d++[.eE]"
-_FRACTION = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?+|[eE][+-]?\d++)"
-# Fails where the next brace closes an inner object.
-_NOT_NESTED = r'(?!(?:[^"{}]++|' + _STRING + r")*+\}\s*+\S)"
+_ANY_FRACTION = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+_FRACTION = r"(?:-0|-?\d++[.eE])[-+.\deE]*+"
+_UP_TO_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_FRACTION})-?\d++)*+)({_FRACTION})'
+_TAGGED = rf'"{_NUMBER_TAG}([^"]*+)"|("){_STRING_TAG}({_STRING_BODY}")'
+_TYPE_BY_START = {_STRING_TAG: "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
 def is_blank(text: Column) -> Column:
@@ -34,26 +41,26 @@ def is_json_object(text: Column) -> Column:
     return text.rlike(r"\A\s*\{") & ends_cleanly & text.rlike(_PROPER_STRINGS)
 
 
-def parse_object(text: Column, schema: StructType | str) -> Column:
-    """A complete JSON object as a value of the schema, with mistyped fields null; else null."""
-    return F.from_json(F.when(is_json_object(text), text), schema, STRICT_JSON)
+def parse_object(text: Column, shape: StructType | str) -> Column:
+    """A complete JSON object as a struct whose string fields hold raw values; else null."""
+    return members(_tagged(text), shape)
 
 
-def parse_record(line: Column, schema: StructType) -> Column:
-    """Like `parse_object`, but numbers in string fields keep their spelling.
+def members(value: Column, shape: StructType | str) -> Column:
+    """The named members of a raw value that is an object."""
+    shape = StructType.fromDDL(shape) if isinstance(shape, str) else shape
+    return F.from_json(value, _with_tagged_names(shape), STRICT_JSON).cast(shape)
 
-    ``from_json`` alone would turn the time 1600000100.0 into ``'1.6000001E9'``, so such numbers
-    are put in quotes first.
-    """
-    names = "|".join(re.escape(field.name) for field in schema if field.dataType == StringType())
-    quoted = F.regexp_replace(line, rf'("(?:{names})"\s*:\s*)({_FRACTION}){_NOT_NESTED}', '$1"$2"')
-    text = F.when(~is_json_object(line), None).when(line.rlike(_ANY_FRACTION), quoted)
-    return F.from_json(text.otherwise(line), schema, STRICT_JSON)
+
+def elements(value: Column) -> Column:
+    """The raw values in a raw value that is an array; null for any other."""
+    return F.from_json(F.when(value.startswith("["), value), "array<string>")
 
 
 def top_level_fields(text: Column) -> Column:
-    """The ``(key, value)`` entries of a JSON object, values as variants; null for other text."""
-    return F.map_entries(parse_object(text, "map<string, variant>"))
+    """The ``key`` and raw ``value`` of each member of a JSON object; null for other text."""
+    entries = F.map_entries(F.from_json(_tagged(text), "map<string, string>", STRICT_JSON))
+    return F.transform(entries, lambda entry: entry.withField("key", _untagged(entry["key"])))
 
 
 def last_of_each_key(fields: Column) -> Column:
@@ -66,26 +73,59 @@ def last_of_each_key(fields: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last).otherwise(fields)
 
 
-def sql_type(value: Column) -> Column:
-    """The SQL type of a variant, such as ``'BIGINT'``; ``'VOID'`` for a null."""
-    return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-
-
 def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, object, array or null."""
-    names = F.map_from_arrays(
-        F.lit(["STRING", "BOOLEAN", "OBJECT", "ARRAY", "VOID"]),
-        F.lit(["string", "boolean", "object", "array", "null"]),
-    )
-    outer_type = F.substring_index(sql_type(value), "<", 1)
-    return F.coalesce(F.try_element_at(names, outer_type), F.lit("number"))
+    """The JSON type of a raw value: string, number, boolean, object, array or null."""
+    name = F.when(value.isNull(), "null")
+    for start, kind in _TYPE_BY_START.items():
+        name = name.when(value.startswith(start), kind)
+    return name.otherwise("number")
 
 
 def string_value(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for any other value."""
-    return F.when(sql_type(value) == "STRING", value.try_cast("string"))
+    """The text of a raw value that is a JSON string; null for any other."""
+    return F.when(value.startswith(_STRING_TAG), _untagged(value))
 
 
 def integer_value(value: Column) -> Column:
-    """The value of a variant that is a 64-bit JSON integer; null for any other value."""
-    return F.when(sql_type(value) == "BIGINT", value.try_cast("long"))
+    """The number of a raw value that is a 64-bit JSON integer; null for any other."""
+    # Of all raw values, only integers start with a sign or a digit, which sort before the colon.
+    is_integer = value < ":"
+    return F.when(is_integer, value.try_cast("long")).when(value == f"{_NUMBER_TAG}-0", 0)
+
+
+def boolean_value(value: Column) -> Column:
+    """The truth of a raw value that is a JSON boolean; null for any other."""
+    return F.when(value.isin("true", "false"), value == "true")
+
+
+def text_value(value: Column) -> Column:
+    """The `string_value`, or else the compact JSON text, with numbers as they were written."""
+    is_tagged = value.startswith(_STRING_TAG) | value.startswith(_NUMBER_TAG)
+    return F.when(is_tagged, _untagged(value)).otherwise(F.regexp_replace(value, _TAGGED, "$1$2$3"))
+
+
+def typed_value(value: Column, kind: DataType) -> Column:
+    """A raw value for a string, boolean or integer column; null if it does not belong there."""
+    if kind == StringType():
+        return text_value(value)
+    return boolean_value(value) if kind == BooleanType() else integer_value(value).try_cast(kind)
+
+
+def _tagged(text: Column) -> Column:
+    """A complete JSON object as a raw value; null for other text."""
+    strings = F.regexp_replace(text, f'"({_STRING_BODY}")', f'"{_STRING_TAG}$1')
+    fractions = F.regexp_replace(strings, _UP_TO_FRACTION, f'$1"{_NUMBER_TAG}$2"')
+    tagged = F.when(text.rlike(_ANY_FRACTION), fractions).otherwise(strings)
+    return F.when(is_json_object(text), tagged)
+
+
+def _untagged(value: Column) -> Column:
+    return F.substr(value, F.lit(2))
+
+
+def _with_tagged_names(kind: DataType) -> DataType:
+    if not isinstance(kind, StructType):
+        return kind
+    return StructType(
+        [StructField(_STRING_TAG + each.name, _with_tagged_names(each.dataType)) for each in kind]
+    )

@@ -3,14 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from releasewake.functions.json_text import parse_object, string_value
-
-# The leaves are variants, so that a value's JSON type can be checked before it is used.
+from releasewake.functions.json_text import (
+    elements,
+    members,
+    parse_object,
+    string_value,
+    text_value,
+)
+
+# The leaves are raw values, so that a value's JSON type can be checked before it is used.
 _DOCUMENT = """data struct<
-    title: variant,
-    episodes: variant,
-    aired: struct<`from`: variant, `to`: variant>,
-    genres: variant
+    title: string,
+    episodes: string,
+    aired: struct<`from`: string, `to`: string>,
+    genres: string
 >"""
 
 
@@ -26,8 +32,6 @@ def extract_air_date(payload: Column) -> Column:
 
 def genre_names(genres: Column) -> Column:
     """The distinct names in a document's genre list, sorted; empty if there are none."""
-    names = F.transform(
-        genres.try_cast("array<variant>"),
-        lambda genre: F.try_variant_get(genre, "$.name", "string"),
-    )
+    raw = F.transform(elements(genres), lambda genre: members(genre, "name string"))["name"]
+    names = F.transform(raw, text_value)
     return F.coalesce(F.sort_array(F.array_distinct(F.array_compact(names))), F.array())

@@ -10,8 +10,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide skew from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Without this, a nested object that repeats a key makes its whole line count as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Iterative jobs go through more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building wide plans.

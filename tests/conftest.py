@@ -11,13 +11,14 @@ from tests.forums import awkward_forum, write_forum
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "releasewake-tests",
         {
             # A failed task gets a second attempt, as on a cluster.
             "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.driver.memory": "6g",
@@ -45,6 +46,8 @@ def as_at_scale(spark):
 @pytest.fixture(scope="session")
 def sample(spark):
     """The supplied sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -11,7 +11,14 @@ from releasewake.sources.files import Folder
 from releasewake.sources.jsonlines import parse_lines, scan_comments, scan_submissions
 from releasewake.sources.keyed_table import KeyedTable
 from releasewake.sources.schemas import ARCHIVES, COMMENTS, SUBMISSIONS
-from releasewake.sources.scratch import Checkpoint, free_scratch, scratch_folder
+from releasewake.sources.scratch import (
+    Checkpoint,
+    free_scratch,
+    materialize,
+    only_result,
+    scratch_folder,
+    scratch_scope,
+)
 from releasewake.sql_statements import statement
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.forums import write_lines
@@ -62,6 +69,18 @@ def test_flat_records_give_their_own_month_and_numbers_keep_their_spelling(spark
     )
 
 
+def test_the_last_value_of_a_key_counts_and_nested_numbers_keep_their_spelling(spark, tmp_path):
+    # These odd lines are made up for the test.
+    media = '{"k":[1600000100.0,1e400,-0,0.12345678901234567890],"k":"d1.5 \\"s\\": 2.50","s":-7}'
+    lines = [
+        '{"id":"a","score":1,"score":"2","ups":"1","ups":-0,"saved":true,"saved":"true"}',
+        f'{{"score":{{"a":{{"k":1,"k":2}}}},"\\u0069d":"b","media":{media}}}',
+    ]
+    write_lines(tmp_path / "a.json", lines)
+    found = filled(scan_submissions(spark, str(tmp_path)))
+    assert found == [{"id": "a", "ups": 0}, {"id": "b", "media": media}]
+
+
 def test_upserts_insert_and_replace_without_disturbing_a_reader(table):
     assert not table.exists()
     assert_rows(table.read(), [])
@@ -112,11 +131,20 @@ def test_a_large_table_is_not_rewritten_for_a_few_small_changes(spark, table):
     assert table.superseded() == []
 
 
+def test_scratch_tables_end_with_their_scope(spark):
+    shared = Folder(spark, spark.conf.get("spark.checkpoint.dir"))
+    earlier = shared.entries()
+    with scratch_scope(spark):
+        result = only_result(spark, lambda: materialize(spark.range(5)).where("id > 3"))
+        assert len(shared.entries()) == len(earlier) + 1
+        assert_rows(result, [(4,)])
+    assert shared.entries() == earlier
+
+
 def test_checkpoints_lie_in_the_shared_folder_and_free_their_predecessor(spark):
     first = Checkpoint(spark.range(5), total=F.sum("id"))
     folder = first.rows.inputFiles()[0].rpartition("/")[0]
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert Folder(spark, folder).overlaps(Folder(spark, shared))
+    assert Folder(spark, folder).overlaps(Folder(spark, spark.conf.get("spark.checkpoint.dir")))
     second = first.advance(first.rows.where("id > 2"), total=F.sum("id"))
     assert (first.totals, second.totals) == ({"total": 10}, {"total": 7})
     assert not Folder(spark, folder).exists()

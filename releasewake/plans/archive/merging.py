@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from releasewake.functions.dates import date_parts
 from releasewake.functions.json_text import parse_object, string_value
-from releasewake.operators.joins import lookup, prefilter
+from releasewake.operators.joins import lookup, prefilter, sieve
 from releasewake.operators.releases import release_dates, release_metadata
 from releasewake.sources.jsonlines import parse_lines
 from releasewake.sources.keyed_table import KeyedTable
@@ -75,8 +75,10 @@ def upsert_submissions(
         return merged.select(report)
 
     delivered = materialize(delivered)
-    ids = delivered.select("id").distinct()
-    untouched = table.read().join(ids, "id", "left_anti")
+    ids = materialize(delivered.select("id").distinct())
+    stored = table.read().select("id", *_REPORTED)
+    doubtful = sieve(stored, ids, "id").join(ids, "id", "left_anti")
+    untouched = sieve(stored, ids, "id", "left_anti").unionByName(doubtful)
     merged = materialize(newest_posts(table.read(matching=ids), delivered))
     table.upsert(merged.where(F.col("action") != "kept"))
     kept = untouched.withColumns({"action": F.lit("kept"), "n_versions": F.lit(1).cast("long")})
@@ -145,7 +147,7 @@ class MonthlyCounts:
 
 def _new_comments(comments: DataFrame, lines: DataFrame) -> DataFrame:
     """The distinct cells and ids of the delivered comments whose id is nowhere in the archive."""
-    record = parse_object(F.col("line"), "id variant, subreddit variant")
+    record = parse_object(F.col("line"), "id string, subreddit string")
     keys = [string_value(F.col(name)).alias(name) for name in ("id", "subreddit")]
     delivered = materialize(
         lines.select(F.inline(F.array(record)), "year", "month")

@@ -2,7 +2,8 @@
 
 An upsert writes only the changed rows, to a new folder that counts once Spark has committed it.
 A stopped write therefore leaves the earlier table readable, and costs nothing but a retry.
-Readers reduce each key's rows to one; now and then that result is saved as a new snapshot.
+Readers merge the rows of the changed keys and pass the rest of the last snapshot through without a
+shuffle. Now and then that result is saved as a new snapshot.
 """
 
 import re
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from releasewake.operators.joins import lookup
+from releasewake.operators.joins import fits_broadcast, lookup, sieve
 from releasewake.sources.files import Folder
 
 _PART_NAME = re.compile(r"(\d+)-(changes|snapshot)-[0-9a-f]{32}")
@@ -41,6 +42,8 @@ class KeyedTable:
             must not depend on their order. By default, the newest row of each key wins.
         compact_every: After each so many upserts, they are folded into a snapshot if together they
             are as large as the last one. That keeps all rewriting proportional to what is added.
+        merge_keys: The columns in which rows must agree to affect each other; by default the keys.
+            No columns promise that every upsert brings only new keys, so nothing is ever merged.
     """
 
     spark: SparkSession
@@ -49,20 +52,33 @@ class KeyedTable:
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] | None = None
     compact_every: int = 32
+    merge_keys: Sequence[str] | None = None
 
     def exists(self) -> bool:
         """Whether anything has been committed yet."""
         return bool(self._current_parts())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those ``matching`` distinct values of some key columns."""
-        parts = self._current_parts()
-        rows = self._scan(parts)
-        if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        if len(parts) > 1:
-            rows = (self.combine or self._newest)(rows)
-        return rows.select(self._fields().names)
+    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The table's rows, or only those ``matching`` distinct values of some key columns.
+
+        With ``before``, it is the table as it was before the upsert of that version.
+        """
+
+        def scan(some: Sequence[_Part]) -> DataFrame:
+            rows = self._scan(some)
+            if matching is None:
+                return rows
+            likely = rows if fits_broadcast(matching) else sieve(rows, matching, matching.columns)
+            return lookup(likely, matching, matching.columns, "left_semi")
+
+        parts, names = self._current_parts(before), self._fields().names
+        keys = self.keys if self.merge_keys is None else self.merge_keys
+        if len(parts) < 2 or not keys:
+            return scan(parts).select(names)
+        changes, snapshot = self._scan(parts[:-1]), scan(parts[-1:])
+        touched = sieve(snapshot, changes, keys).unionByName(scan(parts[:-1]))
+        merged = (self.combine or self._newest)(touched)
+        return sieve(snapshot, changes, keys, "left_anti").select(names).union(merged.select(names))
 
     def written_in(self, version: int) -> DataFrame:
         """The rows of the upsert with this version."""
@@ -102,8 +118,9 @@ class KeyedTable:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*rows.columns), "_version").alias("newest")
-        return rows.groupBy(*self.keys).agg(newest).select("newest.*")
+        # A key has one row per version. Picking each column alone lets Spark skip unused ones.
+        values = rows.drop(*self.keys).columns
+        return rows.groupBy(*self.keys).agg(*(F.max_by(n, "_version").alias(n) for n in values))
 
     def _is_worth_compacting(self) -> bool:
         sizes = [Folder(self.spark, part.path).size() for part in self._current_parts()]

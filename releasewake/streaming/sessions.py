@@ -24,7 +24,8 @@ _MEMBER = ["subreddit", "author"]
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `start_author_sessions` maintains; times are in epoch seconds."""
     schema = "subreddit string, author string, first_time long, last_time long, n_comments long"
-    return KeyedTable(spark, path, schema, [*_MEMBER, "first_time"], combine=_join_spans)
+    keys = [*_MEMBER, "first_time"]
+    return KeyedTable(spark, path, schema, keys, combine=_join_spans, merge_keys=_MEMBER)
 
 
 def start_author_sessions(

@@ -3,16 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from releasewake.functions.text import terms
+from releasewake.operators.activity import period_counts
 from releasewake.operators.filters import filter_tracked
 from releasewake.operators.releases import release_table
+from releasewake.plans.archive.merging import post_table, upsert_submissions
 from releasewake.plans.content.language import run_rising_terms
+from releasewake.plans.effects.significance import run_comment_score_rank_test
 from releasewake.plans.study.comparison import release_comparison, run_release_comparison
 from releasewake.plans.study.extract import STUDY_SCOPE
 from releasewake.plans.study.shift import run_activity_shift_report
 from releasewake.sources.jsonlines import read_archive, read_delivery
 from releasewake.sources.schemas import COMMENTS, SUBMISSIONS
 from tests.forums import write_lines
+from tests.planning import paths_to_scans
 
 
 @pytest.fixture
@@ -71,3 +77,28 @@ def test_python_sees_only_one_row_per_rank_test(spark, sample, plan):
 
 def test_top_terms_are_limited_before_they_are_shuffled_by_community(spark, sample, plan):
     assert "row_number(), 10, Partial" in plan(run_rising_terms(spark, sample.folder))
+
+
+def test_a_long_list_sieves_the_archive_in_its_only_parse(spark, sample, tmp_path, as_at_scale):
+    write_lines(tmp_path / "year=2020/month=9/a.json", ["{}"])
+    extract = STUDY_SCOPE.select(read_archive(spark, str(tmp_path), COMMENTS), sample.titles)
+    [path] = paths_to_scans(extract, str(tmp_path))
+    assert path.index("BroadcastHashJoin") < path.index("ShuffleExchange")
+
+
+def test_scores_and_terms_are_counted_below_the_release_join(spark, sample, as_at_scale):
+    used = period_counts(sample.comments, sample.releases, term=F.explode(terms(F.col("body"))))
+    for rows in (used, run_comment_score_rank_test(spark, sample.folder)):
+        paths = paths_to_scans(rows, "forum_comments")
+        assert paths and all(p.index("HashAggregate") < p.index("ShuffleExchange") for p in paths)
+
+
+def test_a_small_change_shuffles_only_the_rows_that_it_touches(spark, sample, tmp_path, as_at_scale):
+    table, one = post_table(spark, str(tmp_path)), sample.submissions.dropna(subset=["id"]).limit(1)
+    upsert_submissions(table, one, sample.submissions)
+    upsert_submissions(table, one.withColumn("retrieved_on", F.lit(2**40)))
+    for rows in (table.read(), upsert_submissions(table, one)):
+        paths = paths_to_scans(rows, "snapshot")
+        shuffled = [path for path in paths if "ShuffleExchange" in path]
+        assert len(shuffled) == len(paths) - 1
+        assert all(p.index("BroadcastHashJoin") < p.index("ShuffleExchange") for p in shuffled)

@@ -7,11 +7,12 @@ from pyspark.sql.types import StructType
 
 from releasewake.functions.dates import created_seconds
 from releasewake.functions.text import post_id_of
+from releasewake.operators.joins import lookup, sieve
 from releasewake.sources.keyed_table import KeyedTable
 from releasewake.sources.schemas import COMMENTS
-from releasewake.sources.scratch import scratch_folder
+from releasewake.sources.scratch import materialize, scratch_folder, scratch_scope
 from releasewake.sources.tables import Tables
-from releasewake.streaming.runner import first_arrivals, keep_current, start
+from releasewake.streaming.runner import keep_current
 
 EARLY_SECONDS = 3_600
 
@@ -21,6 +22,8 @@ MIN_BURST_COMMENTS = 5
 # The crawl of a comment that is greatest in these columns wins; null is lowest.
 _PRECEDENCE = ["retrieved_on", "score", "body", "subreddit", "author"]
 _MATCH = "post_id string, comment_id string, post_time bigint, delay_seconds bigint"
+_POST = "post_id string, post_time bigint"
+_REPLY = "post_id string, comment_id string, time bigint"
 
 
 def _newest_crawls(crawls: DataFrame) -> DataFrame:
@@ -56,56 +59,62 @@ def start_latest_comments(
     return keep_current(table, crawls, interval, upsert)
 
 
-def start_early_replies(
-    submissions: DataFrame,
-    comments: DataFrame,
-    output: str,
-    interval: str | None = None,
-    slots_per_hour: int = 1,
-) -> StreamingQuery:
-    """Append each comment made within an hour of its post to a Parquet table, exactly once.
-
-    Either side may arrive first. The join key includes a slot of the clock, so a huge thread is
-    spread over the cluster and a post meets only the comments made around its first hour.
-
-    Args:
-        slots_per_hour: More slots split a thread's busiest hour further, but keep more copies of
-            each post. It must stay the same when a stream is resumed.
-    """
+def _growing_table(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+    return KeyedTable(spark, path, schema, StructType.fromDDL(schema).names, merge_keys=())
 
-    def slot_of(time: str) -> Column:
-        return F.floor(F.col(time) * slots_per_hour / EARLY_SECONDS)
 
-    first_slot = slot_of("post_time")
-    posts = (
-        submissions.select(F.col("id").alias("post_id"), created_seconds().alias("post_time"))
-        .dropna()
-        .transform(first_arrivals)
-        .withColumn("slot", F.explode(F.sequence(first_slot, first_slot + slots_per_hour)))
-    )
-    replies = (
-        comments.select(
-            post_id_of(F.col("link_id")).alias("post_id"),
-            F.col("id").alias("comment_id"),
-            created_seconds().alias("time"),
-        )
-        .dropna()
-        .transform(first_arrivals)
-        .withColumn("slot", slot_of("time"))
-    )
+def early_matches(posts: DataFrame, replies: DataFrame) -> DataFrame:
+    """Pair the replies with the posts of the hour before; a busy thread is split over many tasks."""
     delay = (F.col("time") - F.col("post_time")).alias("delay_seconds")
-    matches = (
-        posts.join(replies, ["post_id", "slot"])
+    return (
+        lookup(replies, posts, "post_id")
         .select("post_id", "comment_id", "post_time", delay)
         .where(F.col("delay_seconds").between(0, EARLY_SECONDS))
     )
-    writer = matches.writeStream.format("parquet").option("path", output)
-    return start(comments.sparkSession, writer, f"{output}/_checkpoint", interval)
+
+
+def start_early_replies(
+    submissions: DataFrame, comments: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Add each comment made within an hour of its post to a stored table, exactly once.
+
+    Either side may arrive first, so the ids and times of both are kept, once each, in tables
+    beside the matches. A micro-batch scans them, but shuffles only the rows of its own threads.
+    """
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def take_in(name: str, schema: str) -> tuple[DataFrame, DataFrame]:
+            table = _growing_table(spark, f"{output}/{name}", schema)
+            earlier, rows = table.read(before=batch_id), arrived.select(table.keys).dropna()
+            known = sieve(earlier, rows, table.keys)
+            table.upsert(rows.join(known, table.keys, "left_anti"), batch_id)
+            return earlier, table.written_in(batch_id)
+
+        with scratch_scope(spark):
+            arrived = materialize(batch.distinct())
+            old_posts, new_posts = take_in("posts", _POST)
+            old_replies, new_replies = take_in("replies", _REPLY)
+            answered = new_posts.unionByName(sieve(old_posts, new_replies, "post_id"))
+            waiting = sieve(old_replies, new_posts, "post_id")
+            found = early_matches(answered, new_replies).union(early_matches(new_posts, waiting))
+            matches.upsert(found, batch_id)
+
+    posts = submissions.select(F.col("id").alias("post_id"), created_seconds().alias("post_time"))
+    replies = comments.select(
+        post_id_of(F.col("link_id")).alias("post_id"),
+        F.col("id").alias("comment_id"),
+        created_seconds().alias("time"),
+    )
+    arrivals = posts.dropna().unionByName(replies.dropna(), allowMissingColumns=True)
+    matches = _growing_table(comments.sparkSession, f"{output}/matches", _MATCH)
+    return keep_current(matches, arrivals, interval, match)
 
 
 def read_early_replies(spark: SparkSession, output: str) -> DataFrame:
     """The matches that `start_early_replies` has committed so far."""
-    return spark.read.schema(_MATCH).parquet(output)
+    return _growing_table(spark, f"{output}/matches", _MATCH).read()
 
 
 def busy_window_table(spark: SparkSession, path: str) -> KeyedTable:

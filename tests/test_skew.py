@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from releasewake.operators.joins import fits_broadcast, lookup, repeated_lookup
+from releasewake.operators.joins import fits_broadcast, lookup, repeated_lookup, sieve
 from releasewake.operators.ordering import as_of, magnitude_band, max_before, sum_before
+from releasewake.streaming.discussions import early_matches
 from tests.comparing import assert_rows
 from tests.configuring import settings
 
+FIXED_TASKS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+
 
 def largest_share(rows):
     """The share of the rows that the fullest partition holds."""
@@ -36,8 +39,7 @@ def test_a_split_lookup_equals_a_plain_join(facts, dimension, as_at_scale, how):
 
 
 def test_copies_and_null_keys_are_spread_over_many_tasks(spark, facts, dimension, as_at_scale):
-    fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
-    with settings(spark, fixed_tasks):
+    with settings(spark, FIXED_TASKS):
         assert largest_share(facts.join(dimension, "key", "left")) > 0.4
         assert largest_share(lookup(facts, dimension, "key", "left")) < 0.1
         with repeated_lookup(facts, "key") as join:
@@ -45,6 +47,30 @@ def test_copies_and_null_keys_are_spread_over_many_tasks(spark, facts, dimension
             assert_rows(join(dimension), facts.join(dimension, "key").collect())
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_split(spark, dimension, as_at_scale):
+    clustered = spark.range(6_000, numPartitions=3).selectExpr("int(if(id < 2000, 0, id)) key", "id")
+    with settings(spark, FIXED_TASKS):
+        joined = lookup(clustered, dimension, "key", "left")
+        assert largest_share(joined) < 0.08
+        assert_rows(joined, clustered.join(dimension, "key", "left").collect())
+
+
+def test_the_first_hour_of_a_huge_thread_is_matched_in_many_tasks(spark, as_at_scale):
+    posts = spark.range(6_000).selectExpr("string(id) post_id", "7200 post_time")
+    replies = spark.range(6_000, numPartitions=3).selectExpr(
+        "string(if(id < 2000, 0, id)) post_id", "string(id) comment_id", "7201 time"
+    )
+    with settings(spark, FIXED_TASKS):
+        assert early_matches(posts, replies).distinct().count() == 6_000
+        assert largest_share(early_matches(posts, replies)) < 0.06
+
+
+def test_a_sieve_passes_all_wanted_rows_and_its_complement_the_rest(facts, dimension, as_at_scale):
+    passed, stopped = (sieve(facts, dimension, "key", how) for how in ("left_semi", "left_anti"))
+    assert_rows(passed, facts.join(dimension, "key", "left_semi").collect())
+    assert_rows(passed.union(stopped), facts.collect())
+
+
 def test_prepared_facts_are_rebuilt_when_their_cache_is_lost(spark, facts, dimension, as_at_scale):
     with repeated_lookup(facts, "key") as join:
         earlier = join(dimension).collect()

@@ -49,7 +49,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Messages:
-    """A list of objects, each with a role and a text.
+    """A list of objects, each with a role and a text; null entries are skipped.
 
     Attributes:
         roles: The canonical name of each role that is called differently here.
@@ -80,7 +80,8 @@ class Messages:
                 text = F.array_join(F.transform(parts, lambda p: _at(p, self.part_text)), "")
             return turn(role, text)
 
-        return F.transform(F.array_compact(_at(record, self.path, "array<variant>")), convert)
+        messages = _at(record, self.path, "array<variant>")
+        return F.transform(F.filter(messages, lambda each: ~F.is_variant_null(each)), convert)
 
 
 @dataclass(frozen=True)
@@ -154,7 +155,7 @@ def field_paths(record: Column) -> Column:
             lambda entry: node(F.concat_ws(".", path, entry["key"]), entry["value"]),
         )
         elements = F.transform(
-            F.array_compact(F.try_variant_get(value, "$", "array<variant>")),
+            F.try_variant_get(value, "$", "array<variant>"),
             lambda element: node(F.concat_ws("", path, F.lit("[]")), element),
         )
         return F.coalesce(members, elements, F.array(parent))

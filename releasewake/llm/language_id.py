@@ -192,7 +192,9 @@ def _features(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words, or of their n-grams between spaces, and the word of each."""
     if length == _WORDS:
         return hash_strings(words).view(np.int64), np.arange(len(words))
-    characters, sizes = code_points(pc.binary_join_element_wise(" ", words, " ", ""))
+    # A space alone would be evidence even for a word of an unknown script.
+    edge = " " if length > 1 else ""
+    characters, sizes = code_points(pc.binary_join_element_wise(edge, words, edge, ""))
     n_grams = np.maximum(sizes - length + 1, 0)
     starts = ranges(bounds(sizes)[:-1], n_grams)
     keys = np.zeros(len(starts), np.uint64)

@@ -81,7 +81,7 @@ DETECTORS = (
         rf"{_ASSIGNED}([\w.@+-]+)",
         value_group=1,
     ),
-    Detector("url", ENDPOINT, r"""\b[a-z][a-z0-9+]{1,20}://[^\s"'<>]+"""),
+    Detector("url", ENDPOINT, r"""(?<!\w)[a-z][a-z0-9+]{1,20}://[^\s"'<>]+"""),
     Detector(
         "host",
         ENDPOINT,

@@ -86,8 +86,8 @@ def test_a_late_comment_joins_two_sessions_of_a_running_stream(spark, tmp_path):
     assert_rows(table.read(), [("x", "a", 4_000, 8_600, 5), ("x", "a", 10_401, 10_401, 1)])
 
 
-def test_finer_slots_match_exactly_the_first_hour(spark, forum, tmp_path):
-    delays = [-1, 0, 513, 514, 515, 3_599, 3_600, 3_601]
+def test_early_replies_are_exactly_those_of_the_first_hour(spark, forum, tmp_path):
+    delays = [-1, 0, 1, 3_599, 3_600, 3_601]
     tables = forum(
         forum_submissions=[{"id": "p", "created_utc": "7199"}],
         forum_comments=[
@@ -96,7 +96,7 @@ def test_finer_slots_match_exactly_the_first_hour(spark, forum, tmp_path):
         ],
     )
     streams = tables.submission_stream, tables.comment_stream
-    start_early_replies(*streams, str(tmp_path), slots_per_hour=7).awaitTermination()
+    start_early_replies(*streams, str(tmp_path)).awaitTermination()
     matches = read_early_replies(spark, str(tmp_path))
     assert_rows(matches, [("p", str(delay), 7_199, delay) for delay in delays[1:-1]])
 

@@ -1,10 +1,11 @@
 """A quality classifier that asks which kind of text predicts a document better.
 
 One Zstandard dictionary is built from good texts and one from bad ones. A document is compressed
-with each, and the normalised difference of the two sizes is turned into a probability by Platt
-scaling (1999), fitted on labelled texts that the dictionaries have not seen.
+with each, and the normalised difference of the two sizes is turned into a probability by isotonic
+regression (Zadrozny and Elkan, 2002), fitted on labelled texts that the dictionaries have not seen.
 """
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -29,25 +30,25 @@ _WINDOW_BYTES = 1024
 _LEVEL = 3
 _CALIBRATION_ONE_IN = 3
 _CALIBRATION_DIGITS = 3
-_RIDGE = 1e-3
+# This much of a score is the difference itself, which orders the texts of equal probability.
+_TIE_BREAK = 0.01
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The two dictionaries, and the line that turns a size difference into log odds."""
+    """The two dictionaries, and the points ``(size difference, probability)`` of a rising curve."""
 
     good_dictionary: bytes
     bad_dictionary: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
+    calibration: Sequence[tuple[float, float]] = ((0.0, 0.5),)
 
-    def size_difference(self, text: Column | str) -> Column:
-        """What the good dictionary saves over the bad one, per byte of a whole text; 0 if empty."""
-        return over_texts(text, "difference double", self._start)["difference"]
+    def measure(self, text: Column | str) -> Column:
+        """A struct of a whole text's size ``difference`` and ``score``; a null text is empty.
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that a text is good. A null text is scored like an empty one."""
-        return 1 / (1 + F.exp(-(self.slope * self.size_difference(text) + self.intercept)))
+        The difference is what the good dictionary saves over the bad one per byte of the text, 0
+        for an empty one. The score is the probability that a text with this difference is good.
+        """
+        return over_texts(text, "difference double, score double", self._start)
 
     def _start(self) -> Compute:
         dictionaries = self.good_dictionary, self.bad_dictionary
@@ -63,7 +64,9 @@ class CompressionClassifier:
                 run_totals(np.fromiter(map(len, map(coder.compress, windows)), np.int64), counts)
                 for coder in coders
             )
-            return [(bad - good) / np.maximum(np.diff(edges), 1)]
+            difference = np.clip((bad - good) / np.maximum(np.diff(edges), 1), -1, 1)
+            probability = np.interp(difference, *zip(*self.calibration))
+            return [difference, (1 - _TIE_BREAK) * probability + _TIE_BREAK * (difference + 1) / 2]
 
         return compute
 
@@ -102,21 +105,20 @@ def fit_compression_classifier(
     uncalibrated = CompressionClassifier(good, bad)
     histogram = (
         examples.rows.where(calibrates)
-        .select(quality, uncalibrated.size_difference(text).alias("difference"))
+        .select(quality, uncalibrated.measure(text)["difference"].alias("difference"))
         .groupBy(F.round("difference", _CALIBRATION_DIGITS))
         .agg(F.sum(quality), F.sum(1 - quality))
         .collect()
     )
     examples.discard()
-    slope, intercept = _platt_scaling(*np.array(sorted(histogram), float).reshape(-1, 3).T)
-    return replace(uncalibrated, slope=slope, intercept=intercept)
+    return replace(uncalibrated, calibration=_isotonic_curve(histogram) or uncalibrated.calibration)
 
 
 def classify_quality(
     docs: DataFrame, model: CompressionClassifier, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Add to every row the ``score`` of its ``text``, and ``predicted``: 1 from ``threshold`` on."""
-    score = model.score("text")
+    """Add the ``score`` of every row's ``text``, and ``predicted``: 1 from ``threshold`` on."""
+    score = model.measure("text")["score"]
     predicted = (score >= threshold).cast("int")
     return with_fields(docs, F.struct(score.alias("score"), predicted.alias("predicted")))
 
@@ -129,22 +131,13 @@ def run_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
-def _platt_scaling(values: np.ndarray, n_good: np.ndarray, n_bad: np.ndarray) -> list[float]:
-    """The slope and intercept of a logistic fit, by Newton's method with step halving."""
-    # Targets just inside 0 and 1 keep the slope finite when the classes do not overlap.
-    targets = n_good * (n_good.sum() + 1) / (n_good.sum() + 2) + n_bad / (n_bad.sum() + 2)
-    design, counts = np.stack([values, np.ones_like(values)], axis=1), n_good + n_bad
-
-    def loss(line: np.ndarray) -> float:
-        log_odds = design @ line
-        return counts @ np.logaddexp(0, log_odds) - targets @ log_odds + _RIDGE * line @ line / 2
-
-    line, step = np.zeros(2), np.ones(2)
-    while np.abs(step).max() > 1e-7:
-        fitted = np.exp(-np.logaddexp(0, -design @ line))
-        curvature = design.T * (counts * fitted * (1 - fitted)) @ design + _RIDGE * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (targets - counts * fitted) - _RIDGE * line)
-        while loss(line + step) > loss(line):
-            step /= 2
-        line += step
-    return line.tolist()
+def _isotonic_curve(histogram: Iterable[tuple[float, int, int]]) -> list[tuple[float, float]]:
+    """Pool neighbouring bins ``(value, n_good, n_bad)`` until their shares of good texts rise."""
+    pools: list[tuple[float, float, int, int]] = []
+    for value, n_good, n_bad in sorted(histogram):
+        lowest = value
+        while pools and pools[-1][2] * n_bad >= n_good * pools[-1][3]:
+            lowest, _, more_good, more_bad = pools.pop()
+            n_good, n_bad = n_good + more_good, n_bad + more_bad
+        pools.append((lowest, value, n_good, n_bad))
+    return [(end, n_good / (n_good + n_bad)) for *ends, n_good, n_bad in pools for end in ends]

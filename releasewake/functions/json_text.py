@@ -6,23 +6,21 @@ string with another tag. The parsed *raw values* then tell their JSON type and k
 whatever the session's settings. Of a repeated key, the last value counts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, MapType, StringType, StructField, StructType
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_TAG, _NUMBER_TAG = "s", "d"
-_END_KEY = "releasewake: end of text"
-_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\.)*+'
-_STRING = f'"{_STRING_BODY}"'
-# Text whose strings are all in double quotes and hold no raw control characters.
-_PROPER_STRINGS = rf"""\A(?:[^"']++|{_STRING})*+\z"""
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _ANY_FRACTION = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
-_FRACTION = r"(?:-0|-?\d++[.eE])[-+.\deE]*+"
-_UP_TO_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_FRACTION})-?\d++)*+)({_FRACTION})'
+_FRACTION = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+|-0)(?=\s*+[,\]}])"
+_UP_TO_FRACTION = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"|(?!{_FRACTION})-?\d++)*+)({_FRACTION})'
 _TAGGED = rf'"{_NUMBER_TAG}([^"]*+)"|("){_STRING_TAG}({_STRING_BODY}")'
-_TYPE_BY_START = {_STRING_TAG: "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
+_TYPE_STARTS = {_STRING_TAG: "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
 def is_blank(text: Column) -> Column:
@@ -30,26 +28,15 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(r"(?U)\S")
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether a text is one complete JSON object with nothing after it.
-
-    Spark's parsers stop at the first closing brace. Embedding the text in a larger object makes
-    them read on, and only a clean ending lets them reach the final key.
-    """
-    embedded = F.concat(F.lit('{"text":'), text, F.lit(f',"{_END_KEY}":0}}'))
-    ends_cleanly = F.json_object_keys(embedded).eqNullSafe(F.lit(["text", _END_KEY]))
-    return text.rlike(r"\A\s*\{") & ends_cleanly & text.rlike(_PROPER_STRINGS)
-
-
-def parse_object(text: Column, shape: StructType | str) -> Column:
-    """A complete JSON object as a struct whose string fields hold raw values; else null."""
-    return members(_tagged(text), shape)
+def parse_object(text: Column, names: Sequence[str]) -> Column:
+    """The named raw values of a text that is one complete JSON object; null for other text."""
+    return _parse_whole(text, _shape(names, _STRING_TAG)).cast(_shape(names))
 
 
-def members(value: Column, shape: StructType | str) -> Column:
-    """The named members of a raw value that is an object."""
-    shape = StructType.fromDDL(shape) if isinstance(shape, str) else shape
-    return F.from_json(value, _with_tagged_names(shape), STRICT_JSON).cast(shape)
+def members(value: Column, names: Sequence[str]) -> Column:
+    """The named raw values in a raw value that is an object; null for any other."""
+    parsed = F.from_json(F.when(value.startswith("{"), value), _shape(names, _STRING_TAG))
+    return parsed.cast(_shape(names))
 
 
 def elements(value: Column) -> Column:
@@ -59,7 +46,7 @@ def elements(value: Column) -> Column:
 
 def top_level_fields(text: Column) -> Column:
     """The ``key`` and raw ``value`` of each member of a JSON object; null for other text."""
-    entries = F.map_entries(F.from_json(_tagged(text), "map<string, string>", STRICT_JSON))
+    entries = F.map_entries(_parse_whole(text, MapType(StringType(), StringType())))
     return F.transform(entries, lambda entry: entry.withField("key", _untagged(entry["key"])))
 
 
@@ -76,7 +63,7 @@ def last_of_each_key(fields: Column) -> Column:
 def json_type(value: Column) -> Column:
     """The JSON type of a raw value: string, number, boolean, object, array or null."""
     name = F.when(value.isNull(), "null")
-    for start, kind in _TYPE_BY_START.items():
+    for start, kind in _TYPE_STARTS.items():
         name = name.when(value.startswith(start), kind)
     return name.otherwise("number")
 
@@ -111,21 +98,32 @@ def typed_value(value: Column, kind: DataType) -> Column:
     return boolean_value(value) if kind == BooleanType() else integer_value(value).try_cast(kind)
 
 
+def _parse_whole(text: Column, kind: DataType) -> Column:
+    """Parse an object if the text holds it and nothing else.
+
+    Spark's parser stops at the first closing brace and reads on after an error. So the text is
+    embedded in a larger object, whose final key must be reached without any error or other key.
+    """
+    embedded = F.concat(F.lit('{"keys":{"text":'), _tagged(text), F.lit(',"end":null}}'))
+    schema = StructType().add("keys", MapType(StringType(), kind)).add("error", StringType())
+    parsed = F.from_json(embedded, schema, STRICT_JSON | {"columnNameOfCorruptRecord": "error"})
+
+    def unwrap(found: Column) -> Column:
+        is_whole = found["error"].isNull() & (F.map_keys(found["keys"]) == F.lit(["text", "end"]))
+        return F.when(is_whole, found["keys"]["text"])
+
+    return F.get(F.transform(F.array(parsed), unwrap), 0)
+
+
 def _tagged(text: Column) -> Column:
-    """A complete JSON object as a raw value; null for other text."""
-    strings = F.regexp_replace(text, f'"({_STRING_BODY}")', f'"{_STRING_TAG}$1')
+    strings = F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{_STRING_TAG}$1')
     fractions = F.regexp_replace(strings, _UP_TO_FRACTION, f'$1"{_NUMBER_TAG}$2"')
-    tagged = F.when(text.rlike(_ANY_FRACTION), fractions).otherwise(strings)
-    return F.when(is_json_object(text), tagged)
+    return F.when(text.rlike(_ANY_FRACTION), fractions).otherwise(strings)
 
 
 def _untagged(value: Column) -> Column:
     return F.substr(value, F.lit(2))
 
 
-def _with_tagged_names(kind: DataType) -> DataType:
-    if not isinstance(kind, StructType):
-        return kind
-    return StructType(
-        [StructField(_STRING_TAG + each.name, _with_tagged_names(each.dataType)) for each in kind]
-    )
+def _shape(names: Sequence[str], tag: str = "") -> StructType:
+    return StructType([StructField(tag + name, StringType()) for name in names])

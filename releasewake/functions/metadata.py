@@ -11,27 +11,25 @@ from releasewake.functions.json_text import (
     text_value,
 )
 
-# The leaves are raw values, so that a value's JSON type can be checked before it is used.
-_DOCUMENT = """data struct<
-    title: string,
-    episodes: string,
-    aired: struct<`from`: string, `to`: string>,
-    genres: string
->"""
-
 
 def title_data(payload: Column) -> Column:
-    """The ``data`` object of a title document; null if the document has none or is not JSON."""
-    return parse_object(payload, _DOCUMENT)["data"]
+    """Raw values of a title document's ``data``; null if that is no object or the text no JSON."""
+    data = parse_object(payload, ["data"])["data"]
+    return members(data, ["title", "episodes", "aired", "genres"])
+
+
+def aired(data: Column, end: str) -> Column:
+    """The string at ``aired.from`` or ``aired.to`` of `title_data`; null if there is none."""
+    return string_value(members(data["aired"], [end])[end])
 
 
 def extract_air_date(payload: Column) -> Column:
     """The string at ``data.aired.from`` of a title document; null if there is none."""
-    return string_value(title_data(payload)["aired"]["from"])
+    return aired(title_data(payload), "from")
 
 
 def genre_names(genres: Column) -> Column:
     """The distinct names in a document's genre list, sorted; empty if there are none."""
-    raw = F.transform(elements(genres), lambda genre: members(genre, "name string"))["name"]
+    raw = F.transform(elements(genres), lambda genre: members(genre, ["name"]))["name"]
     names = F.transform(raw, text_value)
     return F.coalesce(F.sort_array(F.array_distinct(F.array_compact(names))), F.array())

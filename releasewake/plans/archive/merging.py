@@ -147,7 +147,7 @@ class MonthlyCounts:
 
 def _new_comments(comments: DataFrame, lines: DataFrame) -> DataFrame:
     """The distinct cells and ids of the delivered comments whose id is nowhere in the archive."""
-    record = parse_object(F.col("line"), "id string, subreddit string")
+    record = parse_object(F.col("line"), ["id", "subreddit"])
     keys = [string_value(F.col(name)).alias(name) for name in ("id", "subreddit")]
     delivered = materialize(
         lines.select(F.inline(F.array(record)), "year", "month")

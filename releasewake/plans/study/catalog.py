@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from releasewake.functions.dates import written_date
 from releasewake.functions.json_text import integer_value, string_value
-from releasewake.functions.metadata import genre_names, title_data
+from releasewake.functions.metadata import aired, genre_names, title_data
 from releasewake.operators.joins import lookup, prefilter
 from releasewake.operators.releases import release_calendar, release_metadata
 from releasewake.sources.tables import Tables
@@ -26,8 +26,8 @@ def title_catalog(title_docs: DataFrame) -> DataFrame:
             data.isNotNull().alias("readable"),
             string_value(data["title"]).alias("title"),
             integer_value(data["episodes"]).try_cast("int").alias("episodes"),
-            written_date(string_value(data["aired"]["from"])).alias("aired_from"),
-            written_date(string_value(data["aired"]["to"])).alias("aired_to"),
+            written_date(aired(data, "from")).alias("aired_from"),
+            written_date(aired(data, "to")).alias("aired_to"),
             F.when(data.isNotNull(), genre_names(data["genres"])).alias("genres"),
         )
         .distinct()

@@ -121,7 +121,7 @@ def array_total(values: Column) -> Column:
 
 
 def archive_months(rows: DataFrame, keys: Sequence[str] = ("subreddit",)) -> Checkpoint:
-    """The saved `monthly_counts` of all filed rows, null keys included, and the months they span."""
+    """The saved `monthly_counts` of all filed rows, null keys included, and their span."""
     monthly = rows.where(is_filed()).groupBy(*keys, month_index().alias("month_index"))
     counts = monthly.agg(F.count("*").alias("n_rows"))
     return Checkpoint(counts, earliest=F.min("month_index"), latest=F.max("month_index"))

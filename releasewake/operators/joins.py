@@ -195,8 +195,8 @@ def _deal(facts: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame
     The contents spread a key that arrives in one partition, and the partition tells exact copies
     apart. Rows with a null key match nothing, so they can go anywhere.
     """
-    contents = [facts[n] for n, f in enumerate(facts.schema) if isinstance(f.dataType, _REPEATABLE)]
-    lot = F.hash(F.spark_partition_id(), *contents)
+    names = [field.name for field in facts.schema if isinstance(field.dataType, _REPEATABLE)]
+    lot = F.hash(F.spark_partition_id(), *(f"`{name.replace('`', '``')}`" for name in names))
     has_null_key = F.greatest(F.lit(False), *(F.isnull(key) for key in keys))
     split = F.when(has_null_key, lot).otherwise(F.pmod(lot, F.col("_splits")))
     return _with_splits(facts, hot, keys).withColumn("_split", split).drop("_splits")

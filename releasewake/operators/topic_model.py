@@ -57,7 +57,8 @@ class TopicModel:
         """For some documents at a time: their topic weights, and each word's column and uses."""
         prior = 1 / self.n_topics
         smoothed = self.uses + prior
-        affinity = _exp_digamma(smoothed) / _exp_digamma(smoothed.sum(axis=1, keepdims=True) + prior)
+        totals = smoothed.sum(axis=1, keepdims=True) + prior
+        affinity = _exp_digamma(smoothed) / _exp_digamma(totals)
         for first in range(0, len(documents), _DOCUMENTS_AT_ONCE):
             some = documents[first : first + _DOCUMENTS_AT_ONCE]
             sizes = some.value_lengths().fill_null(0).to_numpy()

@@ -119,8 +119,9 @@ def _shared_among_aside(candidates: DataFrame, members: DataFrame) -> DataFrame:
     owner, first, second = F.col("aside.subreddit"), F.col("subreddit_a"), F.col("subreddit_b")
     other = F.when(owner == first, second).otherwise(first)
     widespread = members.where(F.col("reach") > _ORDINARY_REACH)
+    roles = owner.alias("subreddit"), other.alias("other")
     probes = lookup(
-        candidates.select(*_PAIR, owner.alias("subreddit"), other.alias("other"), "aside.n_authors"),
+        candidates.select(*_PAIR, *roles, "aside.n_authors"),
         widespread.select("subreddit", "author", "n_wider"),
         "subreddit",
     ).where(F.col("n_wider") < F.col("n_authors"))

@@ -71,7 +71,8 @@ def _popularity_chart(members: DataFrame) -> DataFrame:
 def _links(arrivals: DataFrame, span: int) -> DataFrame:
     """The ``n_shared`` authors who joined ``src`` and ``dst`` at most ``span`` steps apart."""
     band = tie_band(F.col("joined_in"), "subreddit")
-    steps = materialize(sum_before(arrivals, ["author"], [band, "subreddit"], F.lit(1), "step", band))
+    order = [band, "subreddit"]
+    steps = materialize(sum_before(arrivals, ["author"], order, F.lit(1), "step", band))
     ahead = F.explode(F.sequence(F.col("step") + 1, F.col("step") + span)).alias("step")
     ends = F.least("earlier", "subreddit"), F.greatest("earlier", "subreddit")
     return (

@@ -1,7 +1,7 @@
 """The whole study in one job: month comparison, rank tests and the test of independence."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,7 @@ class Study:
 
     def save(self, output: JobOutput) -> "Study":
         """Write each table that the output still lacks, and return the written study."""
-        writes = [partial(output.table, each.name, getattr(self, each.name)) for each in fields(self)]
+        writes = [partial(output.table, name, rows) for name, rows in vars(self).items()]
         return Study(*in_parallel(self.calendar.sparkSession, writes))
 
     def summary(self) -> DataFrame:

@@ -120,10 +120,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Checkpoint(rows).rows
 
 
-def only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+def only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Checkpoint:
     """Save the result of a computation, and free all scratch tables that led to it."""
     with scratch_scope(spark) as made:
         result = Checkpoint(compute())
         made.remove(result.path)
     _scope.get(set()).add(result.path)
-    return result.rows
+    return result

@@ -64,7 +64,7 @@ def _growing_table(spark: SparkSession, path: str, schema: str) -> KeyedTable:
 
 
 def early_matches(posts: DataFrame, replies: DataFrame) -> DataFrame:
-    """Pair the replies with the posts of the hour before; a busy thread is split over many tasks."""
+    """Pair replies with their posts of the hour before, splitting a busy thread over tasks."""
     delay = (F.col("time") - F.col("post_time")).alias("delay_seconds")
     return (
         lookup(replies, posts, "post_id")

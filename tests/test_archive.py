@@ -50,13 +50,15 @@ def test_a_stopped_window_extract_keeps_finished_months(spark, forum, tmp_path,
 
 
 def test_a_failure_while_reading_the_archive_costs_only_its_month(spark, forum, tmp_path):
-    tables = forum(forum_comments=monthly_rows("a", (2020, 1), 4 * [1]), releases=[("a", 2020, 2, 1)])
+    rows = monthly_rows("a", (2020, 1), 4 * [1])
+    tables = forum(forum_comments=rows, releases=[("a", 2020, 2, 1)])
     tables.comments.write.partitionBy("year", "month").parquet(f"{tmp_path}/archive")
     archive = spark.read.parquet(f"{tmp_path}/archive")
     broken = archive.withColumn("body", F.when(F.col("month") == 3, F.raise_error("unreadable")))
 
     def extract(comments):
-        extract_release_windows({"comments": comments}, tables.releases, f"{tmp_path}/out", range(-1, 3))
+        archives = {"comments": comments}
+        extract_release_windows(archives, tables.releases, f"{tmp_path}/out", range(-1, 3))
 
     with pytest.raises(Exception, match="unreadable"):
         extract(broken.withColumn("body", F.col("body").cast("string")))
@@ -74,7 +76,9 @@ def test_a_failure_while_reading_the_archive_costs_only_its_month(spark, forum,
         ("stratified_thread_sample", "comments"),
     ],
 )
-def test_a_job_finishes_its_own_stopped_run(spark, sample, awkward, tmp_path, monkeypatch, name, last_step):
+def test_a_job_finishes_its_own_stopped_run(
+    spark, sample, awkward, tmp_path, monkeypatch, name, last_step
+):
     def stop(folder, draft, step):
         if step == last_step:
             raise InterruptedError

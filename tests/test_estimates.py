@@ -254,7 +254,8 @@ def test_synthetic_control_recovers_a_tripling_despite_a_shared_boom(spark, foru
     assert hit.effect == pytest.approx(np.log(3), abs=0.08)
     assert flop.effect == pytest.approx(0, abs=0.08)
     assert hit.placebo_p == pytest.approx(1 / 13) and flop.placebo_p > hit.placebo_p
-    assert (hit.n_donors, hit.skipped, silent.effect, silent.skipped) == (12, None, None, "too_quiet")
+    assert (hit.n_donors, hit.skipped) == (12, None)
+    assert (silent.effect, silent.skipped) == (None, "too_quiet")
 
 
 def test_synthetic_control_uses_an_ideal_donor_of_a_very_different_size(spark, forum):

@@ -288,9 +288,11 @@ def test_topics_count_every_text_of_every_tracked_community(awkward):
     sql = f"""SELECT subreddit, count(id) FROM (SELECT DISTINCT subreddit FROM releases) LEFT JOIN (
                 SELECT subreddit, period, 't1' || id AS id FROM ({statement("comments_by_period")})
                 WHERE body NOT IN ('', '[deleted]', '[removed]')
-                UNION SELECT subreddit, period, 't3' || id FROM ({statement("submissions_by_period")})
+                UNION
+                SELECT subreddit, period, 't3' || id FROM ({statement("submissions_by_period")})
                 WHERE title NOT IN ('', '[deleted]', '[removed]')
                    OR selftext NOT IN ('', '[deleted]', '[removed]')
               ) USING (subreddit) GROUP BY subreddit"""
     mixes = discussion_topics(awkward.submissions, awkward.comments, awkward.releases, 2)
-    assert_rows(mixes.selectExpr("subreddit", "n_before + n_after"), 2 * select(awkward.folder, sql))
+    counted = mixes.selectExpr("subreddit", "n_before + n_after")
+    assert_rows(counted, 2 * select(awkward.folder, sql))

@@ -93,7 +93,7 @@ def test_scores_and_terms_are_counted_below_the_release_join(spark, sample, as_a
         assert paths and all(p.index("HashAggregate") < p.index("ShuffleExchange") for p in paths)
 
 
-def test_a_small_change_shuffles_only_the_rows_that_it_touches(spark, sample, tmp_path, as_at_scale):
+def test_a_small_change_shuffles_only_the_touched_rows(spark, sample, tmp_path, as_at_scale):
     table, one = post_table(spark, str(tmp_path)), sample.submissions.dropna(subset=["id"]).limit(1)
     upsert_submissions(table, one, sample.submissions)
     upsert_submissions(table, one.withColumn("retrieved_on", F.lit(2**40)))

@@ -48,7 +48,8 @@ def test_copies_and_null_keys_are_spread_over_many_tasks(spark, facts, dimension
 
 
 def test_a_hot_key_that_arrives_in_one_partition_is_split(spark, dimension, as_at_scale):
-    clustered = spark.range(6_000, numPartitions=3).selectExpr("int(if(id < 2000, 0, id)) key", "id")
+    key = "int(if(id < 2000, 0, id)) key"
+    clustered = spark.range(6_000, numPartitions=3).selectExpr(key, "id")
     with settings(spark, FIXED_TASKS):
         joined = lookup(clustered, dimension, "key", "left")
         assert largest_share(joined) < 0.08

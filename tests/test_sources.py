@@ -1,5 +1,7 @@
 """Reading raw files, and the tables that jobs write."""
 
+import json
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from releasewake.functions.json_text import parse_object, top_level_fields
 from releasewake.sources.files import Folder
 from releasewake.sources.jsonlines import parse_lines, scan_comments, scan_submissions
 from releasewake.sources.keyed_table import KeyedTable
@@ -81,6 +84,30 @@ def test_the_last_value_of_a_key_counts_and_nested_numbers_keep_their_spelling(s
     assert found == [{"id": "a", "ups": 0}, {"id": "b", "media": media}]
 
 
+def test_damaged_lines_are_objects_exactly_if_python_finds_them_so(spark):
+    def keys(line):
+        try:
+            value = json.loads(line, parse_constant=int)
+        except ValueError:
+            return None
+        return list(value) if isinstance(value, dict) else None
+
+    # The line and the damage done to it are made up for the test.
+    rng, whole = random.Random(0), '{"a":1.5,"b":[-0,2e3,{"c":"\\"x"}],"end":null,"d":true}'
+    damage = [*"{}[],:\"'\\ \t0-.e", "", "", "NaN", "1.5", '},"text":{', '},"end":null}}']
+    lines = []
+    for _ in range(5_000):
+        line = whole
+        for place in rng.choices(range(len(whole) + 1), k=rng.randint(1, 2)):
+            line = line[:place] + rng.choice(damage) + line[place + rng.choice([0, 0, 1, 3]) :]
+        lines.append(line)
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    found = rows.select("line", F.array_distinct(top_level_fields(F.col("line"))["key"])).collect()
+    assert [(line, names) for line, names in found if names != keys(line)] == []
+    parsed = rows.select("line", parse_object(F.col("line"), ["a"]).isNull()).collect()
+    assert [line for line, is_null in parsed if is_null != (keys(line) is None)] == []
+
+
 def test_upserts_insert_and_replace_without_disturbing_a_reader(table):
     assert not table.exists()
     assert_rows(table.read(), [])
@@ -137,7 +164,7 @@ def test_scratch_tables_end_with_their_scope(spark):
     with scratch_scope(spark):
         result = only_result(spark, lambda: materialize(spark.range(5)).where("id > 3"))
         assert len(shared.entries()) == len(earlier) + 1
-        assert_rows(result, [(4,)])
+        assert_rows(result.rows, [(4,)])
     assert shared.entries() == earlier
 
 

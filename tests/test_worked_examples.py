@@ -18,8 +18,13 @@ LN2 = log(2)
 
 @pytest.fixture(scope="module")
 def run(spark, forum):
-    """Runs a job on tables with the given rows."""
-    return lambda name, **rows: JOBS[name](spark, forum(**rows).folder)
+    """Runs a job on tables with the given rows; by default there is one release, `NEW_YEAR`."""
+
+    def job(name, posts=(), comments=(), releases=NEW_YEAR, **others):
+        archives = {"forum_submissions": posts, "forum_comments": comments}
+        return JOBS[name](spark, forum(releases=releases, **archives, **others).folder)
+
+    return job
 
 
 def row(subreddit="a", place=JANUARY, **fields):
@@ -37,7 +42,7 @@ def document(title_id, start, end=None, genres=()):
 
 @pytest.fixture(scope="module")
 def step(spark, forum):
-    """Releases on days 10 and 1 of one month, and on day 11 of the next; counters name the posts."""
+    """Releases on days 10 and 1 of a month and on day 11 of the next; counters name the posts."""
     tables = forum(
         releases=[*NEW_YEAR, ("b", 2021, 1, 1), ("late", 2021, 2, 11)],
         forum_submissions=[
@@ -89,16 +94,20 @@ def test_placebo_shift_tests(run):
     comments = monthly_rows("a", (2019, 11), [1, 2, 3, 4]) + [row(), row(None), row("a", {})]
     posts = monthly_rows("a", (2019, 12), [2, 2])
     assert_rows(
-        run("placebo_shift_tests", releases=NEW_YEAR, forum_comments=comments, forum_submissions=posts),
-        [("a", "comments", 2, 2, 0.0, 1 / 6, "exact"), ("a", "submissions", 1, 1, 0.5, 1.0, "asymptotic")],
+        run("placebo_shift_tests", comments=comments, posts=posts),
+        [
+            ("a", "comments", 2, 2, 0.0, 1 / 6, "exact"),
+            ("a", "submissions", 1, 1, 0.5, 1.0, "asymptotic"),
+        ],
     )
 
 
 def test_seasonal_release_lift(run):
-    comments = monthly_rows("a", (2020, 1), [1, *10 * [0], 1, 11]) + monthly_rows(None, (2019, 12), [1])
-    releases = [*NEW_YEAR, ("silent", 2021, 1, 31), ("too early", 2020, 12, 1), ("too late", 2021, 2, 1)]
+    comments = monthly_rows("a", (2020, 1), [1, *10 * [0], 1, 11])
+    comments += monthly_rows(None, (2019, 12), [1])
+    releases = [*NEW_YEAR, ("silent", 2021, 1, 31), ("early", 2020, 12, 1), ("late", 2021, 2, 1)]
     assert_rows(
-        run("seasonal_release_lift", releases=releases, forum_comments=comments),
+        run("seasonal_release_lift", releases=releases, comments=comments),
         [("a", 0, 1, 1, 11, 3.0), ("silent", 0, 0, 0, 0, 1.0)],
     )
 
@@ -108,7 +117,7 @@ def test_release_boost_decay(run):
     comments = [r for name in series for r in monthly_rows(name, (2020, 7), 6 * [2] + series[name])]
     releases = [(name, 2021, 1, 1) for name in series]
     assert_rows(
-        run("release_boost_decay", releases=releases, forum_comments=[*comments, {}]),
+        run("release_boost_decay", releases=releases, comments=[*comments, {}]),
         [("a", 2.0, 10, 1, 3), ("lasting", 2.0, 9, 0, None), ("flat", 2.0, 2, 0, None)],
     )
 
@@ -117,7 +126,7 @@ def test_activity_change_points(run):
     series = {"a": 4 * [1] + 8 * [2], "flat": 12 * [1], "short": 11 * [1], None: 12 * [1]}
     comments = [r for name, counts in series.items() for r in monthly_rows(name, (2020, 7), counts)]
     assert_rows(
-        run("activity_change_points", releases=NEW_YEAR, forum_comments=comments),
+        run("activity_change_points", comments=comments),
         [("a", 12, date(2020, 11, 1), 32, -2), ("flat", 12, date(2020, 8, 1), 0, None)],
     )
 
@@ -126,7 +135,7 @@ def test_daily_activity_spikes(run):
     days = {("a", 1): 70, ("a", 29): 10, ("a", 30): 10, ("b", 1): 9, ("b", 2): 10, (None, 1): 10}
     comments = [timed(seconds(2021, 1, d), name) for (name, d), n in days.items() for _ in range(n)]
     assert_rows(
-        run("daily_activity_spikes", releases=NEW_YEAR, forum_comments=comments),
+        run("daily_activity_spikes", comments=comments),
         [
             ("a", date(2021, 1, 1), 70, 0.0, -9),
             ("a", date(2021, 1, 30), 10, 10 / 28, 20),
@@ -140,7 +149,7 @@ def test_controls(run):
     tables = {
         "releases": [*NEW_YEAR, ("alone", 2019, 1, 1)],
         "titles": [("titled", 1)],
-        "forum_comments": monthly_rows("alone", (2018, 6), [5, 10])
+        "comments": monthly_rows("alone", (2018, 6), [5, 10])
         + [r for name, counts in series.items() for r in monthly_rows(name, (2020, 12), counts)],
     }
     assert_rows(
@@ -156,7 +165,7 @@ def test_controls(run):
 def test_event_study_curve(run):
     releases = [*NEW_YEAR, ("b", 2021, 1, 1), ("c", 2021, 1, 1), ("d", 2021, 2, 1)]
     comments = [*3 * [row("a")], *3 * [row("b")], row(None, {"year": 2021, "month": 2})]
-    curve = run("event_study_curve", releases=releases, forum_comments=comments)
+    curve = run("event_study_curve", releases=releases, comments=comments)
     assert curve.where("n_communities = 0 and total_rows = 0 and median_rows is null").count() == 47
     assert_rows(
         curve.where("n_communities > 0").drop("source"),
@@ -168,7 +177,7 @@ def test_daily_release_window(run):
     first, end = seconds(2020, 12, 11), seconds(2021, 2, 9)
     comments = [timed(time, author="x") for time in (first - 1, first, first, end, f"{first}.0")]
     posts = [timed(first, author="x"), timed(end - 1, author="[deleted]"), timed(end - 1)]
-    days = run("daily_release_window", releases=NEW_YEAR, forum_comments=comments, forum_submissions=posts)
+    days = run("daily_release_window", comments=comments, posts=posts)
     assert days.where("running_rows = 3").count() == 59
     assert_rows(
         days.where("n_posts + n_comments > 0"),
@@ -186,7 +195,7 @@ def test_airing_phase_activity(run):
             document(2, "2021-01-10"),
             document(3, "2021-01-10", "2021-01-09"),
         ],
-        forum_comments=[*(timed(time, author="x") for time in times), timed(seconds(2021, 1, 12))],
+        comments=[*(timed(time, author="x") for time in times), timed(seconds(2021, 1, 12))],
     )
     assert_rows(
         phases,
@@ -202,7 +211,7 @@ def test_activity_rollup(run):
     posts = [row(author="x", score=5), row(None, author="z", score=100)]
     comments = [row("a", DECEMBER, author="x", score=-2), row(author="X"), row(author="[deleted]")]
     assert_rows(
-        run("activity_rollup", forum_submissions=posts, forum_comments=comments),
+        run("activity_rollup", posts=posts, comments=comments),
         [
             ("month", "a", 2020, 12, 0, 1, -2, 1),
             ("month", "a", 2021, 1, 1, 2, 5, 2),
@@ -216,9 +225,10 @@ def test_activity_rollup(run):
 
 def test_monthly_newcomers(run):
     series = {"stays": [2, 1, 1], "returns": [1, 0, 1], "joins": [0, 0, 1], None: [1, 1, 1, 1]}
-    comments = [{**r, "author": a} for a in series for r in monthly_rows("a", (2020, 12), series[a])]
+    first = 2020, 12
+    comments = [{**r, "author": a} for a in series for r in monthly_rows("a", first, series[a])]
     assert_rows(
-        run("monthly_newcomers", forum_comments=comments).drop("subreddit"),
+        run("monthly_newcomers", comments=comments).drop("subreddit"),
         [(2020, 12, 2, 2, 0, 0, 2), (2021, 1, 1, 0, 1, 0, 2), (2021, 2, 3, 1, 1, 1, 3)],
     )
 
@@ -227,7 +237,7 @@ def test_release_cohort_retention(run):
     series = {"veteran": [1, 1], "once": [0, 2], "loyal": [0, 1, *11 * [0], 1, 1], None: [0, 1]}
     comments = [{**r, "author": a} for a in series for r in monthly_rows("a", (2020, 6), series[a])]
     assert_rows(
-        run("release_cohort_retention", releases=NEW_YEAR, forum_comments=comments),
+        run("release_cohort_retention", comments=comments),
         [(-6, 0, 2, 2, 1.0), *((-6, n, 2, 0, 0.0) for n in range(1, 12)), (-6, 12, 2, 1, 0.5)],
     )
 
@@ -242,7 +252,7 @@ def test_newcomer_origins(run):
     }
     comments = [timed(*visit, author=author) for author in visits for visit in visits[author]]
     assert_rows(
-        run("newcomer_origins", releases=NEW_YEAR, forum_comments=comments),
+        run("newcomer_origins", comments=comments),
         [("a", "c", 1, 0.5), ("a", "(none)", 1, 0.5)],
     )
 
@@ -251,14 +261,14 @@ def test_author_concentration(run):
     before = [row("a", DECEMBER, author=author) for author in [*"xxxy", None, "[deleted]"]]
     after = [row(author=author) for author in "abcdefghijk"]
     assert_rows(
-        run("author_concentration", releases=NEW_YEAR, forum_comments=before + after),
+        run("author_concentration", comments=before + after),
         [("a", "before", 4, 2, 0.25, 0.75), ("a", "after", 11, 11, 0.0, 2 / 11)],
     )
 
 
 def test_archive_column_profile(run):
     bodies = [None, "", " ", "[removed]", "[deleted]", "[deleted] ", 11 * "😀"]
-    profile = run("archive_column_profile", forum_comments=[*(row(body=b) for b in bodies), {"score": 1}])
+    profile = run("archive_column_profile", comments=[*(row(body=b) for b in bodies), {"score": 1}])
     assert_rows(
         profile.where("column_name in ('body', 'score')").drop("source"),
         [
@@ -276,8 +286,8 @@ def test_comment_count_reconciliation(run):
     assert_rows(
         run(
             "comment_count_reconciliation",
-            forum_submissions=[{"id": post, "num_comments": count} for post, count in declared],
-            forum_comments=[{"id": comment, "link_id": link} for comment, link in links],
+            posts=[{"id": post, "num_comments": count} for post, count in declared],
+            comments=[{"id": comment, "link_id": link} for comment, link in links],
         ),
         [
             *(("p", 2, 2, "match"), ("q", None, 0, "undeclared"), ("r", 1, 0, "fewer")),
@@ -290,8 +300,8 @@ def test_community_name_variants(run):
     variants = run(
         "community_name_variants",
         releases=[*NEW_YEAR, ("A", 2021, 1, 1), ("é", 2021, 1, 1)],
-        forum_submissions=[row("a"), row(" a ")],
-        forum_comments=[row(name, {}) for name in ("a", " a ", " a ", "a\t", "É", None)],
+        posts=[row("a"), row(" a ")],
+        comments=[row(name, {}) for name in ("a", " a ", " a ", "a\t", "É", None)],
     )
     assert_rows(variants, [("a", " a ", 1, 2, 2), ("A", " a ", 1, 2, 0), ("A", "a", 1, 1, 0)])
 
@@ -299,7 +309,7 @@ def test_community_name_variants(run):
 def test_activity_gaps(run):
     comments = monthly_rows("a", (2020, 9), [1, 2, 0, 0, 0, 1, 0, 1]) + [row("a", {"year": 2021})]
     assert_rows(
-        run("activity_gaps", releases=NEW_YEAR, forum_comments=comments, forum_submissions=[row()]),
+        run("activity_gaps", comments=comments, posts=[row()]),
         [
             ("a", "comments", date(2020, 11, 1), date(2021, 1, 1), 3, 2),
             ("a", "comments", date(2021, 3, 1), date(2021, 3, 1), 1, 0),
@@ -309,17 +319,19 @@ def test_activity_gaps(run):
 
 def test_rising_terms(run):
     before = [row("a", DECEMBER, body=body) for body in ("ink", "ink ink", "", None)]
-    after = [*4 * [row(body="Dub, cast: INK rare")], row(body="dub_cast"), *5 * [row("b", body="dub")]]
+    after = [*4 * [row(body="Dub, cast: INK rare")], row(body="dub_cast")]
+    after += 5 * [row("b", body="dub")]
     assert_rows(
-        run("rising_terms", releases=[*NEW_YEAR, ("b", 2021, 1, 1)], forum_comments=before + after),
+        run("rising_terms", releases=[*NEW_YEAR, ("b", 2021, 1, 1)], comments=before + after),
         [("a", 1, "cast", 0, 5, 4.0), ("a", 2, "dub", 0, 5, 4.0), ("a", 3, "ink", 2, 4, 10 / 9)],
     )
 
 
 def test_community_mentions(run):
     said = [("b", "r/a and /R/A!"), ("b", "(r/a)"), ("B", "ér/a"), ("b", "or/a r/a_"), ("A", "r/a")]
-    comments = [row(name, DECEMBER, body=body) for name, body in [*said, (None, "r/a"), ("b", None)]]
-    found = run("community_mentions", releases=NEW_YEAR, forum_comments=comments)
+    said += [(None, "r/a"), ("b", None)]
+    comments = [row(name, DECEMBER, body=body) for name, body in said]
+    found = run("community_mentions", comments=comments)
     assert_rows(found, [("a", -1, 3, 2)])
 
 
@@ -333,7 +345,7 @@ def test_lifts(run):
             document(2, "2021-1-1"),
             document(3, "2021-02-30", genres=["Drama"]),
         ],
-        "forum_comments": [r for n in series for r in monthly_rows(n, (2020, 12), series[n])],
+        "comments": [r for n in series for r in monthly_rows(n, (2020, 12), series[n])],
     }
     assert_rows(
         run("release_lift_ranking", **tables),
@@ -344,24 +356,26 @@ def test_lifts(run):
             ("new", 0, 1, None, 4.0, None, None),
         ],
     )
-    assert_rows(run("genre_lift", **tables), [("Drama", 2, 1, 2, 3, 1.5), ("(none)", 1, 1, 0, 1, None)])
+    genres = run("genre_lift", **tables)
+    assert_rows(genres, [("Drama", 2, 1, 2, 3, 1.5), ("(none)", 1, 1, 0, 1, None)])
 
 
 def test_interrupted_trend_fit(run):
     comments = monthly_rows("a", (2020, 1), 12 * [1] + 12 * [7]) + [row("cut off"), row("a", {})]
     releases = [*NEW_YEAR, ("silent", 2021, 1, 1), ("cut off", 2021, 2, 1)]
     assert_rows(
-        run("interrupted_trend_fit", releases=releases, forum_comments=comments),
+        run("interrupted_trend_fit", releases=releases, comments=comments),
         [("a", 96, LN2, 0.0, 2 * LN2, 0.0, 0.0)],
     )
 
 
 def test_audience_overlap(run):
     towns = [f"town{number}" for number in range(47)]
-    joined = {"x": "aabcd", "y": "c", "roamer": [*"abc", *towns], "bot": [*"abcd", *towns], None: "ad"}
+    joined = {"x": "aabcd", "y": "c", None: "ad"}
+    joined |= {"roamer": [*"abc", *towns], "bot": [*"abcd", *towns]}
     comments = [row(name, author=author) for author in joined for name in joined[author]]
     assert_rows(
-        run("audience_overlap", forum_comments=comments),
+        run("audience_overlap", comments=comments),
         [
             *(("a", "b", 1, 2, 1.0), ("a", "c", 2, 2, 2 / 3)),
             *(("b", "a", 1, 2, 1.0), ("b", "c", 2, 2, 2 / 3)),
@@ -379,7 +393,7 @@ def test_moderation_shift(run):
         row(body="[removed]", distinguished="moderator"),
     ]
     assert_rows(
-        run("moderation_shift", releases=NEW_YEAR, forum_comments=comments),
+        run("moderation_shift", comments=comments),
         [("a", "before", 0, None, None, None, None), ("a", "after", 4, 0.5, 0.25, 0.25, 0.0)],
     )
 
@@ -389,17 +403,19 @@ def test_top_release_posts(run):
     crawls += [(name, 1, None, None) for name in "edcba"] + [("y", None, 0, "")]
     posts = [row(id=name, num_comments=n, score=score, title=t) for name, n, score, t in crawls]
     assert_rows(
-        run("top_release_posts", releases=NEW_YEAR, forum_submissions=posts).drop("subreddit"),
-        [(1, "z", "new", 0, 5, 0.5), *((n, x, None, None, 1, 0.1) for n, x in enumerate("abcd", 2))],
+        run("top_release_posts", posts=posts).drop("subreddit"),
+        [(1, "z", "new", 0, 5, 0.5)]
+        + [(position, name, None, None, 1, 0.1) for position, name in enumerate("abcd", 2)],
     )
 
 
 def test_first_reply_latency(run):
     start = seconds(2021, 1)
-    posts = [timed(start, id=name) for name in "pqrs"] + [timed(start - 1, id="s"), timed("", id="t")]
+    posts = [timed(start, id=name) for name in "pqrs"]
+    posts += [timed(start - 1, id="s"), timed("", id="t")]
     waits = [("p", -1), ("p", 0), ("p", 0), ("q", 90), ("q", 60), ("r", -5)]
     comments = [timed(start + wait, None, link_id=f"t3_{post}") for post, wait in waits]
     assert_rows(
-        run("first_reply_latency", releases=NEW_YEAR, forum_submissions=posts, forum_comments=comments),
+        run("first_reply_latency", posts=posts, comments=comments),
         [("a", "before", 1, 0, None, None), ("a", "after", 3, 2, 0, 60)],
     )

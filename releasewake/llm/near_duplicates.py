@@ -109,7 +109,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         rows = lookup(sketched.drop("buckets"), by_digest, "digest", "left")
         return rows.select("doc_id", "address", "size", F.coalesce("first", own).alias("first"))
 
-    return only_result(docs.sparkSession, compute)
+    return only_result(docs.sparkSession, compute).rows
 
 
 def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:

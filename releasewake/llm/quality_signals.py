@@ -7,7 +7,7 @@ from pyspark.sql import Column
 
 from releasewake.llm.batches import over_texts, owners, run_totals, split_words
 
-SYMBOLS = r"[*#$%&|<>]"
+SYMBOLS = r"[#*$%&|<>]"
 
 SIGNALS = {
     "n_words": "runs without ASCII white space",
@@ -29,7 +29,7 @@ _WORD_SHAPES = {
     "n_plain_words": r"""^["'(\[¿¡«“„]?\pL[\pL\pM'’-]*["')\]»”]?[.,;:!?]?["')»”]?$""",
     "n_letterless_words": r"^\PL+$",
     "n_capital_words": r"^\P{Ll}*\p{Lu}\P{Ll}*\p{Lu}\P{Ll}*$",
-    "n_noisy_words": r"[*#$%&|<>!?]{2}",
+    "n_noisy_words": r"[#*$%&|<>!?]{2}",
 }
 
 

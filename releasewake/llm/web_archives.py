@@ -22,6 +22,7 @@ from releasewake.llm.dictionaries import build_dictionary, compressor
 from releasewake.llm.expressions import or_empty
 from releasewake.llm.sampling import sample_condition
 from releasewake.operators.joins import lookup
+from releasewake.sources.files import Folder
 from releasewake.sources.scratch import Checkpoint, materialize, only_result, scratch_folder
 
 TRAINING_BYTES = 8 * 1024**2
@@ -49,6 +50,7 @@ def write_warc(
     min_revisit_bytes: int = 0,
     training_bytes: int = TRAINING_BYTES,
     file_bytes: int = FILE_BYTES,
+    rename: bool = True,
 ) -> None:
     """Write one record for each row of ``page_id``, ``url`` and ``html`` to a new folder.
 
@@ -58,14 +60,15 @@ def write_warc(
     columns give the same record again.
 
     The files are written by Spark's own writer, so they can be on any of its file systems and
-    appear only when their task has succeeded. That writer names them ``part-*.txt``; each is a
-    complete ``.warc.zst`` file.
+    appear only when their task has succeeded.
 
     Args:
         fetched_at: The date of all records; by default the present time.
         training_bytes: The size of the sample of records that the dictionary is built from. If the
             pages are too few for a dictionary, the files have none.
         file_bytes: The size at which a task starts another file.
+        rename: Whether to change the writer's ending ``.txt`` to ``.warc.zst`` at the end. Turn it
+            off on an object store, where renaming copies.
     """
     moment = (fetched_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     date = moment.strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -104,6 +107,10 @@ def write_warc(
     writer.option("maxRecordsPerFile", _RUNS_PER_FILE).text(path, compression="none", lineSep="\n")
     index.discard()
     originals.discard()
+    folder = Folder(pages.sparkSession, path)
+    for name in folder.entries() if rename else []:
+        if name.endswith(".txt"):
+            folder.publish(name, name.removesuffix(".txt") + ".warc.zst")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -160,7 +167,7 @@ def run_web_archive(spark: SparkSession, data_dir: str, store: str | None = None
         write_warc(Corpus(spark, data_dir).pages, path)
         return archive_listing(read_warc(spark, path))
 
-    return only_result(spark, archive)
+    return only_result(spark, archive).rows
 
 
 def _record_id(key: bytes, page_id: int | None, url: str) -> str:

@@ -52,7 +52,8 @@ def near_duplicates(docs):
             doc_id = parent[doc_id]
         return doc_id
 
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    meetings = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in meetings for pair in combinations(ids, 2)}:
         if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             first, second = sorted([root(a), root(b)])
             parent[second] = first

@@ -69,7 +69,8 @@ def test_added_fields_replace_columns_of_the_same_name(spark):
 
 def test_a_sample_fills_each_class_s_budget_despite_a_heavy_key(spark):
     rows = spark.range(30_000).selectExpr(
-        "if(id % 3 = 0, 0, id) key", "case when id < 9 then 'rare' when id % 2 = 0 then 'even' end l"
+        "if(id % 3 = 0, 0, id) key",
+        "case when id < 9 then 'rare' when id % 2 = 0 then 'even' end l",
     )
     chosen = sampling.sample_condition(rows, F.col("key"), F.lit(10), 2_000, F.col("l"))
     sizes = dict(rows.where(chosen).groupBy("l").count().collect())

@@ -36,7 +36,8 @@ def test_the_base_check_at_its_boundaries(corpus_of):
     words = [f"w{n}" for n in range(100)]
     texts = [words[:49], words[:50], words[:75] + words[:25], words[:74] + words[:25]]
     docs = corpus_of(documents=list(enumerate(map(" ".join, texts)))).documents
-    assert_rows(assess_quality(docs).select("doc_id", "base_failed"), enumerate([True, False, False, True]))
+    failures = assess_quality(docs).select("doc_id", "base_failed")
+    assert_rows(failures, enumerate([True, False, False, True]))
 
 
 def test_accuracies_are_recovered_without_labels(spark):

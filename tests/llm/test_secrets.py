@@ -99,7 +99,7 @@ def test_redaction_masks_values_once_and_leaves_the_rest(corpus_of, passes):
     docs = with_clashing(corpus_of(documents=[(None, text) for text in cases]).documents, "secrets")
     for _ in range(passes):
         docs = docs.sparkSession.createDataFrame(redact_secrets(docs).collect(), docs.schema)
-    assert [(row.text, row.secrets) for row in docs.collect()] == [(t, "clash") for t in cases.values()]
+    assert docs.select("text", "secrets").collect() == [(text, "clash") for text in cases.values()]
 
 
 def test_no_documents_no_python_and_no_shuffle(spark, corpus_of, capsys):

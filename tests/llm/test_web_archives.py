@@ -56,7 +56,7 @@ def test_each_file_has_the_dictionary_and_each_record_stands_alone(spark, archiv
 
 
 def test_damage_is_an_error(archive):
-    data = next(archive.glob("part-*")).read_bytes()
+    data = next(archive.glob("*.warc.zst")).read_bytes()
     offset, size, _ = next(read_records(memoryview(data)))
     flipped = bytearray(data)
     flipped[offset + size - 9] ^= 1

@@ -5,16 +5,20 @@ but the last return the columns of their input, extra ones included. An empty in
 output.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releasewake.llm.corpus import Corpus, tokenizer_file
 from releasewake.llm.language_id import fit_languages, keep_identified
 from releasewake.llm.near_duplicates import drop_near_duplicates
-from releasewake.llm.packing import TOKENIZER, bucket_pieces, decompose
+from releasewake.llm.packing import TOKENIZER, bucket_pieces, decompose, write_buckets
 from releasewake.llm.quality_rules import keep_quality
 from releasewake.llm.secrets import redact_secrets
-from releasewake.sources.scratch import Checkpoint
+from releasewake.session import build_session
+from releasewake.sources.scratch import only_result
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +63,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, saving each one's output for the next to read."""
     docs, saved = Corpus(spark, sf_dir).documents, None
     for _, stage in STAGES:
-        output = stage(spark, docs, sf_dir)
-        saved = saved.advance(output) if saved else Checkpoint(output)
-        docs = saved.rows
+        output = only_result(spark, partial(stage, spark, docs, sf_dir))
+        if saved:
+            saved.discard()
+        docs, saved = output.rows, output
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences, by length")
+    arguments = parser.parse_args()
+    write_buckets(run(build_session("corpus-pipeline"), arguments.data), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

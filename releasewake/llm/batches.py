@@ -53,6 +53,11 @@ def bounds(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """Several consecutive runs of values as one list each."""
+    return pa.ListArray.from_arrays(bounds(counts).astype(np.int32), values)
+
+
 def owners(counts: np.ndarray) -> np.ndarray:
     """For each element of several consecutive runs, the number of its run."""
     return np.repeat(np.arange(len(counts)), counts)

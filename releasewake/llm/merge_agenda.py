@@ -1,75 +1,48 @@
 """Segmenting strings with a merge-type vocabulary (Kudo and Richardson, 2018).
 
-A string starts as single characters. Its agenda holds the adjacent pairs of symbols that together
-form a piece. The pair whose piece has the best score is merged, the leftmost on a tie, and the two
-new pairs beside it enter the agenda, until that is empty.
+A string starts as single symbols. Its agenda holds the adjacent pairs of symbols that can be
+merged. The pair with the best score is merged, the leftmost on a tie, and the two new pairs beside
+it enter the agenda, until that is empty.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from sentencepiece import SentencePieceProcessor
 
-from releasewake.llm.batches import bounds, code_points, owners, ranges, run_totals
+from releasewake.llm.batches import bounds, ranges
 
 # Longer strings keep their agenda in a heap instead of a row that is searched at every step.
 _LONGEST_ROW = 48
 _NO_MERGE = np.iinfo(np.int32).max
-_N_CODE_POINTS = 0x110000
+
+
+class Merge(NamedTuple):
+    """Two symbols that become a third. Symbols are non-negative 32-bit numbers."""
+
+    left: int
+    right: int
+    merged: int
+    score: float
 
 
 class MergeAgenda:
-    """The merges of a SentencePiece model.
-
-    A symbol is a piece's id, or for a character that is no piece, its code point plus the size of
-    the vocabulary.
-    """
-
-    def __init__(self, model: SentencePieceProcessor) -> None:
-        self._size, self._unknown = model.get_piece_size(), model.unk_id()
-        kinds = model.is_control, model.is_unknown, model.is_byte, model.is_unused
-        ids = {
-            model.id_to_piece(number): number
-            for number in range(self._size)
-            if not any(is_kind(number) for is_kind in kinds)
-        }
-        self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
-        self._symbols = np.arange(_N_CODE_POINTS, dtype=np.int32) + self._size
-        self._is_joined = np.zeros(1 << 16, bool)
-        pairs, merged = [], []
-        for piece, number in ids.items():
-            if len(piece) == 1:
-                self._symbols[ord(piece)] = number
-            for cut in range(1, len(piece)):
-                halves = piece[:cut], piece[cut:]
-                self._is_joined[halves[0].encode()[-1] << 8 | halves[1].encode()[0]] = True
-                if all(half in ids or len(half) == 1 for half in halves):
-                    left, right = (ids.get(half, self._size + ord(half[0])) for half in halves)
-                    pairs.append(left << 32 | right)
-                    merged.append(number)
-        _, ranks = np.unique([-model.get_score(number) for number in merged], return_inverse=True)
-        self._pairs = pd.Index(pairs, dtype=np.int64)
+    """Applies merges to many strings of symbols."""
+
+    def __init__(self, merges: Sequence[Merge]) -> None:
+        left, right, merged, scores = map(np.array, zip(*merges))
+        self._pairs = pd.Index(left.astype(np.int64) << 32 | right)
+        _, ranks = np.unique(-scores, return_inverse=True)
         # A pair that is not found has the place -1, and so reads the last entry.
         self._ranks = np.append(ranks, _NO_MERGE).astype(np.int32)
-        self._merged = np.array([*merged, -1], np.int32)
-
-    def may_cut(self, data: np.ndarray) -> np.ndarray:
-        """For each UTF-8 byte but the first, whether no piece can reach over its start."""
-        is_joined = self._is_joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        return ~is_joined & (data[1:] & 0xC0 != 0x80)
+        self._merged = np.append(merged, -1).astype(np.int32)
 
-    def encode(self, strings: pa.Array) -> pa.ListArray:
-        """The ids of each normalised, non-empty string.
-
-        A character outside the vocabulary becomes its bytes if the model has pieces for them, and
-        otherwise the unknown id.
-        """
-        characters, lengths = code_points(strings)
-        symbols, starts = self._symbols[characters], bounds(lengths)[:-1]
-        counts = np.zeros(len(strings), np.int64)
+    def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The merged symbols and the new lengths of consecutive strings of the given lengths."""
+        symbols, starts = symbols.astype(np.int32), bounds(lengths)[:-1]
+        counts = np.zeros(len(lengths), np.int64)
         # Merging only shortens a string, so its result is written over its own start.
         for rows, merged in self._merge_side_by_side(symbols, starts, lengths):
             counts[rows] = merged.shape[1]
@@ -78,16 +51,7 @@ class MergeAgenda:
             own = symbols[starts[row] : starts[row] + lengths[row]]
             merged = self._merge_with_heap(own.tolist())
             counts[row], own[: len(merged)] = len(merged), merged
-        return self._spell_out(symbols[ranges(starts, counts)], counts)
-
-    def join_unknown(self, ids: pa.ListArray) -> pa.ListArray:
-        """Reduce each run of unknown ids within a text to one."""
-        flat, counts = ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
-        is_unknown = flat == self._unknown
-        if not is_unknown.any():
-            return ids
-        stays = np.append(True, ~(is_unknown[1:] & is_unknown[:-1]) | (np.diff(owners(counts)) > 0))
-        return _lists(flat[stays], run_totals(stays, counts))
+        return symbols[ranges(starts, counts)], counts
 
     def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) << 32 | right
@@ -101,9 +65,10 @@ class MergeAgenda:
         Each step shortens every row by one symbol, and the strings of that length then join in.
         Yields the numbers and the symbols of the strings that are finished.
         """
-        rows, state = np.empty(0, np.int64), np.empty((0, _LONGEST_ROW), np.int32)
-        agenda = np.empty((0, _LONGEST_ROW - 1), np.int64)
-        for width in range(_LONGEST_ROW, 0, -1):
+        widest = min(lengths.max(initial=1), _LONGEST_ROW)
+        rows, state = np.empty(0, np.int64), np.empty((0, widest), np.int32)
+        agenda = np.empty((0, widest - 1), np.int64)
+        for width in range(widest, 0, -1):
             joining = np.flatnonzero(lengths == width)
             fresh = symbols[starts[joining, None] + np.arange(width)]
             rows, state = np.append(rows, joining), np.vstack([state, fresh])
@@ -148,19 +113,3 @@ class MergeAgenda:
                 propose(before[left], left)
                 propose(left, after[left])
         return [symbol for symbol in symbols if symbol >= 0]
-
-    def _spell_out(self, symbols: np.ndarray, counts: np.ndarray) -> pa.ListArray:
-        is_foreign = symbols >= self._size
-        if self._unknown in self._byte_ids:
-            return _lists(np.where(is_foreign, self._unknown, symbols), counts)
-        foreign = (symbols[is_foreign] - self._size).astype("<u4")
-        spelled = np.frombuffer(foreign.tobytes().decode("utf-32-le").encode(), np.uint8)
-        widths = np.ones(len(symbols), np.int64)
-        widths[is_foreign] += np.searchsorted([0x80, 0x800, 0x10000], foreign, side="right")
-        ids = np.repeat(symbols, widths)
-        ids[np.repeat(is_foreign, widths)] = self._byte_ids[spelled]
-        return _lists(ids, run_totals(widths, counts))
-
-
-def _lists(ids: np.ndarray, counts: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(bounds(counts).astype(np.int32), ids.astype(np.int32))

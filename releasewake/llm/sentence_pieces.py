@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from releasewake.llm.batches import Memo, encode_by_segment, over_texts, slices
 from releasewake.llm.corpus import Corpus, tokenizer_file
 from releasewake.llm.expressions import with_fields
-from releasewake.llm.merge_agenda import MergeAgenda
+from releasewake.llm.piece_vocabulary import PieceVocabulary
 
 CHECK_EVERY = 32
 
@@ -28,15 +28,15 @@ class _Codec:
 
     def __init__(self, model: bytes, check_every: int) -> None:
         self._library = SentencePieceProcessor(model_proto=model)
-        self._agenda = MergeAgenda(self._library)
-        self._encode_segments = Memo(self._agenda.encode)
+        self._pieces = PieceVocabulary(self._library)
+        self._encode_segments = Memo(self._pieces.encode)
         self._check_every = check_every
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         plain = texts.to_pylist()
         normal = pa.array(map(self._library.normalize, plain), pa.string())
-        ids = encode_by_segment(normal, self._agenda.may_cut, self._encode_segments)
-        ids = self._agenda.join_unknown(ids)
+        ids = encode_by_segment(normal, self._pieces.may_cut, self._encode_segments)
+        ids = self._pieces.join_unknown(ids)
         for row in range(0, len(plain), self._check_every):
             if not np.array_equal(ids[row].values, self._library.encode(plain[row])):
                 raise ValueError(

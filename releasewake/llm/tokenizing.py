@@ -3,47 +3,88 @@
 import json
 import re
 from collections.abc import Callable
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from releasewake.llm.batches import Memo, bounds, encode_by_segment
+from releasewake.llm.batches import Memo, encode_by_segment, lists, slices, utf8_bytes
+from releasewake.llm.merge_agenda import Merge, MergeAgenda
 
-_MARKS = b".,;:!?"
+Encode = Callable[[pa.Array], pa.ListArray]
 
+# Letters of the Latin, Greek and Cyrillic alphabets, on which all Unicode versions agree.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſα-ωА-я]+$"
+_MARKS = b".,;:!?#$%&*"
+# The library's result takes about a hundred bytes per token and a thousand per string.
+_LIBRARY_BYTES, _BYTES_PER_STRING = 2**17, 32
 
-def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+
+def text_encoder(definition: str) -> Encode:
     """The function that gives each whole text's ids, without adding special tokens.
 
-    A plain byte-level tokenizer never joins words, so each distinct word is given to it only once
-    and the texts are put together from the results. Any other gets the texts as they are.
+    A plain byte-level tokenizer never joins words, so each distinct word is encoded only once and
+    the texts are put together from the results. Any other gets the texts as they are.
     """
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    by_library = partial(_encode_with_library, tokenizer)
+    if not _keeps_words_apart(settings):
+        return by_library
+    by_merges = _word_encoder(settings["model"])
+
+    def encode_segments(segments: pa.Array) -> pa.ListArray:
+        is_word = pc.match_substring_regex(segments, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids = [by_merges(segments.filter(is_word)), by_library(segments.filter(~is_word))]
+        places = np.where(is_word, np.cumsum(is_word), len(ids[0]) + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays(ids).take(places)
+
+    return partial(encode_by_segment, may_cut=_ends_word, encode=Memo(encode_segments))
+
+
+def _encode_with_library(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
+    ids = []
+    for part in slices(pc.binary_length(strings).to_numpy() + _BYTES_PER_STRING, _LIBRARY_BYTES):
+        encoded = tokenizer.encode_batch_fast(strings[part].to_pylist(), add_special_tokens=False)
+        ids += (each.ids for each in encoded)
+    return lists(np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), int))
+
 
-    def encode(strings: pa.Array) -> pa.ListArray:
-        texts = strings.to_numpy(zero_copy_only=False).tolist()
-        ids = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        edges = bounds(np.fromiter(map(len, ids), np.int32, len(ids))).astype(np.int32)
-        return pa.ListArray.from_arrays(edges, np.fromiter(chain.from_iterable(ids), np.int32))
+def _word_encoder(model: dict) -> Encode:
+    """Applies the model's merges to many single words at once, which the library cannot."""
+    ids = model["vocab"]
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    agenda = MergeAgenda([Merge(ids[a], ids[b], ids[a + b], -n) for n, (a, b) in enumerate(pairs)])
+    byte_ids = np.array([ids[character] for character in _byte_alphabet()], np.int32)
 
-    if not _keeps_words_apart(json.loads(definition)):
-        return encode
-    remembered = Memo(encode)
-    return lambda texts: encode_by_segment(texts, _ends_word, remembered)
+    def encode(words: pa.Array) -> pa.ListArray:
+        data, edges = utf8_bytes(words)
+        return lists(*agenda.merge(byte_ids[data], np.diff(edges)))
+
+    return encode
+
+
+def _byte_alphabet() -> list[str]:
+    """How a byte-level vocabulary writes each byte: as itself if visible, else from U+0100 on."""
+    stand_ins = map(chr, range(0x100, 0x200))
+    return [c if c.isprintable() and c != " " else next(stand_ins) for c in map(chr, range(256))]
 
 
 def _keeps_words_apart(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    variations = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not settings["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, variations))
+        and model["vocab"].keys() >= set(_byte_alphabet())
         and all(
             re.fullmatch(r"<[\w|/]+>", token["content"])
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
@@ -53,13 +94,21 @@ def _keeps_words_apart(settings: dict) -> bool:
 
 
 def _ends_word(data: np.ndarray) -> np.ndarray:
-    """Where a space or line feed follows a visible character, or a mark follows a small letter."""
+    """Where a space or line feed follows a visible character, or a mark follows a letter.
+
+    A single line feed between two visible characters is a token too.
+    """
     before, after = data[:-1], data[1:]
     is_visible = (before > 0x20) & (before < 0x7F)
     # Of the two-byte characters, only some that start with 0xC2 are white space.
     is_visible[1:] |= (before[:-1] > 0xC2) & (before[:-1] < 0xE0)
     # Longer ones that are white space start with 0xE1 to 0xE3.
     is_visible[2:] |= (before[:-2] == 0xE0) | (before[:-2] > 0xE3) & (before[:-2] < 0xF0)
-    is_letter = (before >= ord("a")) & (before <= ord("z"))
-    is_mark = np.logical_or.reduce([after == mark for mark in _MARKS])
-    return is_visible & ((after == 0x20) | (after == 0x0A)) | is_letter & is_mark
+    is_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    is_mark = np.zeros(len(after), bool)
+    for mark in _MARKS:
+        is_mark |= after == mark
+    ends_line = is_visible & (after == 0x0A)
+    is_cut = ends_line | is_visible & (after == 0x20) | is_letter & is_mark
+    is_cut[1:] |= ends_line[:-1] & (after[1:] > 0x20) & (after[1:] < 0x7F)
+    return is_cut

@@ -18,9 +18,9 @@ from releasewake.functions.json_text import (
     top_level_fields,
 )
 from releasewake.sources.jsonlines import parse_lines
-from releasewake.sources.outputs import JobOutput
+from releasewake.sources.outputs import JobOutput, checksum
 from releasewake.sources.schemas import ARCHIVES, BIGINT, BOOLEAN, columns_of_type
-from releasewake.sources.scratch import materialize, scratch_folder
+from releasewake.sources.scratch import Checkpoint, scratch_folder
 from releasewake.sources.tables import Tables
 
 LOADED_VERDICTS = ("ok", "mistyped")
@@ -72,8 +72,8 @@ def load_delivery(lines: DataFrame, schema: StructType, output: str) -> DataFram
     kept with their raw text and verdict, so that they can be repaired and delivered again. A
     stopped run is finished by running it again.
     """
-    tables = JobOutput(lines.sparkSession, output, "load_delivery", lines, schema)
-    judged = materialize(judge_lines(lines, schema))
+    saved = Checkpoint(judge_lines(lines, schema), checksum=checksum())
+    judged, tables = saved.rows, JobOutput(lines.sparkSession, output, "delivery", saved.totals)
     usable = judged.where(F.col("verdict").isin(*LOADED_VERDICTS))
     rejected = judged.where(F.col("verdict").isin(*QUARANTINED_VERDICTS))
     in_parallel(

@@ -42,10 +42,10 @@ def extract_release_windows(
     Raises:
         ValueError: If ``output`` was begun with other releases or another window.
     """
-    spark, dated = releases.sparkSession, release_months(releases)
-    JobOutput(spark, output, "release_windows", checksum(dated), window)
-    release_indexes = dated.select("release_index").distinct().collect()
-    wanted = {index + offset for (index,) in release_indexes for offset in window}
+    spark = releases.sparkSession
+    by_month = dict(release_months(releases).groupBy("release_index").agg(checksum()).collect())
+    JobOutput(spark, output, "release_windows", sorted(by_month.items()), window)
+    wanted = {index + offset for index in by_month for offset in window}
     in_window = (month_index() - F.col("release_index")).between(window[0], window[-1])
 
     def extract(source: str, rows: DataFrame) -> None:

@@ -20,8 +20,8 @@ from releasewake.operators.joins import lookup, prefilter
 from releasewake.operators.ordering import as_of, magnitude_band, sum_before, top_per_group
 from releasewake.operators.releases import distinct_releases, release_months
 from releasewake.sources.jsonlines import read_archive, write_json_gzip
-from releasewake.sources.outputs import JobOutput, checksum
-from releasewake.sources.scratch import materialize, scratch_folder
+from releasewake.sources.outputs import JobOutput, checksum, source_files
+from releasewake.sources.scratch import Checkpoint, materialize, scratch_folder
 from releasewake.sources.tables import Tables
 
 N_TOP_POSTS = 5
@@ -111,9 +111,6 @@ def stratified_thread_sample(
     ``output/comments``. Returns one row per drawn post, whose ``weight`` is the number of posts
     that it stands for. A stopped run is finished by running it again.
     """
-    spark = comments.sparkSession
-    request = "thread_sample", submissions, comments, checksum(releases), size, seed
-    folders = JobOutput(spark, output, *request)
     posts = materialize(
         with_period(submissions.select("subreddit", "id", "year", "month").dropna(), releases)
         .groupBy("subreddit", "id", "release_index")
@@ -121,12 +118,16 @@ def stratified_thread_sample(
     )
     strata = posts.groupBy(_STRATUM).agg(F.count("*").alias("stratum_size"))
     lot = F.xxhash64(F.lit(seed), "subreddit", "id")
-    drawn = materialize(
+    saved = Checkpoint(
         top_per_group(posts, _STRATUM, [lot, "id"], size)
         .join(strata, _STRATUM)
         .select("subreddit", "id", "period", "stratum_size")
-        .withColumn("weight", F.col("stratum_size") / F.least("stratum_size", F.lit(size)))
+        .withColumn("weight", F.col("stratum_size") / F.least("stratum_size", F.lit(size))),
+        checksum=checksum(),
     )
+    spark, drawn = comments.sparkSession, saved.rows
+    request = saved.totals, source_files(submissions), source_files(comments)
+    folders = JobOutput(spark, output, "thread_sample", *request)
 
     thread = post_id_of(F.col("link_id"))
     threads = drawn.select(F.col("id").alias("thread")).distinct()

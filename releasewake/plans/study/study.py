@@ -15,9 +15,9 @@ from releasewake.plans.study.comparison import comparison_series
 from releasewake.plans.study.extract import read_subset, write_subset
 from releasewake.plans.study.independence import contingency_cells, independence_tests
 from releasewake.plans.study.shift import monthly_samples, shift_tests
-from releasewake.sources.outputs import JobOutput
+from releasewake.sources.outputs import JobOutput, checksum, source_files
 from releasewake.sources.schemas import SOURCES
-from releasewake.sources.scratch import materialize, scratch_folder
+from releasewake.sources.scratch import Checkpoint, materialize, scratch_folder
 from releasewake.sources.tables import Tables
 
 
@@ -105,9 +105,9 @@ def study_subset(subset_folder: str, releases: DataFrame, output: str) -> DataFr
     it again on the same input writes only the tables that a stopped run has left undone.
     """
     spark = releases.sparkSession
-    subset = read_subset(spark, subset_folder)
-    tables = JobOutput(spark, output, "study", *subset.values(), releases)
-    study = analyse(subset["submissions"], subset["comments"], releases, tables.table)
+    subset, dates = read_subset(spark, subset_folder), Checkpoint(releases, checksum=checksum())
+    tables = JobOutput(spark, output, "study", dates.totals, *map(source_files, subset.values()))
+    study = analyse(subset["submissions"], subset["comments"], dates.rows, tables.table)
     return tables.table("summary", study.save(tables).summary())
 
 
@@ -122,6 +122,7 @@ def run_release_study(spark: SparkSession, data_dir: str, store: str | None = No
     """The whole study, from extracting the subset to one summary row per community."""
     tables = Tables(spark, data_dir)
     archives, titles, folder = tables.archives, tables.titles, store or scratch_folder(spark)
-    steps = JobOutput(spark, folder, "subset_and_study", *archives.values(), titles)
+    inputs = map(source_files, [*archives.values(), titles])
+    steps = JobOutput(spark, folder, "subset_and_study", *inputs)
     subset = steps.step("subset", partial(write_subset, archives, titles))
     return release_study(subset, titles, tables.title_docs, f"{folder}/study")

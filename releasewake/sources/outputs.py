@@ -4,18 +4,24 @@ import uuid
 from collections.abc import Callable
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from releasewake.operators.joins import estimated_bytes
 from releasewake.sources.files import Folder
 
 _REQUEST = "_request"
 
 
-def checksum(rows: DataFrame) -> str:
-    """A short text that changes with a table's rows, but not with their order. Runs a job."""
-    return str(rows.agg(F.sum(F.xxhash64(F.struct("*")).cast("decimal(28)"))).first()[0])
+def checksum() -> Column:
+    """An aggregate that changes with a table's rows, but not with their order."""
+    return F.sum(F.xxhash64(F.struct("*")).cast("decimal(28)")).cast("string")
+
+
+def source_files(table: DataFrame) -> tuple[list[str], list[int]]:
+    """The names and the size of the files behind a table that is too large for a `checksum`."""
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = {int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size())}
+    return sorted(table.inputFiles()), sorted(sizes)
 
 
 class JobOutput:
@@ -25,8 +31,7 @@ class JobOutput:
     overwritten or removed.
 
     Args:
-        request: Whatever determines the results. A DataFrame that reads files stands for their
-            names and sizes, and any other for its `checksum`.
+        request: Plain values that identify the job, its settings and its input.
 
     Raises:
         ValueError: If the folder holds anything that was not written for this request.
@@ -34,7 +39,7 @@ class JobOutput:
 
     def __init__(self, spark: SparkSession, path: str, *request: object) -> None:
         self._spark, self._path, self._folder = spark, path, Folder(spark, path)
-        fingerprint = sha256(repr([_describe(part) for part in request]).encode()).hexdigest()
+        fingerprint = sha256(repr(request).encode()).hexdigest()
         claims = Folder(spark, f"{path}/{_REQUEST}")
         is_unused = self._folder.entries() in ([], [_REQUEST]) and not claims.entries()
         if not is_unused and claims.entries() != [fingerprint]:
@@ -53,10 +58,3 @@ class JobOutput:
         """A `step` that writes Parquet; returns the written table."""
         path = self.step(name, rows.write.parquet)
         return self._spark.read.schema(rows.schema).parquet(path)
-
-
-def _describe(part: object) -> object:
-    if not isinstance(part, DataFrame):
-        return part
-    files = sorted(part.inputFiles())
-    return (files, estimated_bytes(part)) if files else checksum(part)

@@ -1,10 +1,12 @@
 """Encoding texts with a merge-type SentencePiece model, and decoding them again.
 
 Texts are cut wherever no piece can span two characters, and a task merges each distinct segment
-only once. That is several times faster than merging whole texts, and gives the same ids.
+only once. In every Arrow batch, the sentencepiece library confirms the ids of all new segments, and
+those of some whole texts.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,14 +24,19 @@ from releasewake.llm.piece_vocabulary import PieceVocabulary
 
 CHECK_EVERY = 32
 
+# Appended to a model, this protocol buffer field turns its normaliser off: it has no character
+# map, adds no leading space and keeps repeated spaces.
+_WITHOUT_NORMALISER = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
+
 
 class _Codec:
     """One task's encoder and decoder."""
 
     def __init__(self, model: bytes, check_every: int) -> None:
         self._library = SentencePieceProcessor(model_proto=model)
+        self._plain_library = SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALISER)
         self._pieces = PieceVocabulary(self._library)
-        self._encode_segments = Memo(self._pieces.encode)
+        self._encode_segments = Memo(self._merge_segments)
         self._check_every = check_every
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
@@ -37,18 +44,18 @@ class _Codec:
         normal = pa.array(map(self._library.normalize, plain), pa.string())
         ids = encode_by_segment(normal, self._pieces.may_cut, self._encode_segments)
         ids = self._pieces.join_unknown(ids)
-        for row in range(0, len(plain), self._check_every):
-            if not np.array_equal(ids[row].values, self._library.encode(plain[row])):
-                raise ValueError(
-                    "The ids differ from the sentencepiece library's. Only merge-type models "
-                    "without user-defined or unused pieces are supported."
-                )
+        _confirm(ids[:: self._check_every], plain[:: self._check_every], self._library)
         return [ids]
 
     def encode_and_decode(self, texts: pa.Array) -> list[pa.Array]:
         (ids,) = self.encode(texts)
         return [ids, _decode(self._library, ids)]
 
+    def _merge_segments(self, segments: pa.Array) -> pa.ListArray:
+        ids = self._pieces.encode(segments)
+        _confirm(self._pieces.join_unknown(ids), segments.to_pylist(), self._plain_library)
+        return ids
+
 
 def encode_pieces(
     docs: DataFrame, model_path: str, decode: bool = False, check_every: int = CHECK_EVERY
@@ -60,8 +67,8 @@ def encode_pieces(
     Args:
         model_path: A ``.model`` file. It is sent to the executors.
         decode: Also add the ``decoded`` text, in the same pass. It shows what encoding loses.
-        check_every: In every Arrow batch, one in so many texts is also encoded by the library,
-            starting with the first, and a difference fails the job. 1 checks all texts.
+        check_every: Besides all segments, one in so many whole texts of each batch is compared
+            with the library. A difference fails the job.
     """
     model = _shared(model_path)
     if decode:
@@ -100,6 +107,15 @@ def _shared(model_path: str) -> Broadcast:
     return SparkSession.active().sparkContext.broadcast(Path(model_path).read_bytes())
 
 
+def _confirm(ids: pa.ListArray, texts: list[str], library: SentencePieceProcessor) -> None:
+    expected = np.fromiter(chain.from_iterable(library.encode(texts, num_threads=1)), np.int32)
+    if not np.array_equal(ids.flatten(), expected):
+        raise ValueError(
+            "The ids differ from the sentencepiece library's. Only merge-type models without "
+            "user-defined or unused pieces are supported."
+        )
+
+
 def _decode(library: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
     rows = (row.values.to_numpy().tolist() for row in ids)
     return pa.array([library.decode(row) if row else "" for row in rows], pa.string())

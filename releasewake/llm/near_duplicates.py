@@ -5,27 +5,37 @@ the full sets. The groups are those that comparing all pairs of every bucket wou
 pairs of a crowded bucket are never all formed:
 
 1. Equal sets are represented by one of them.
-2. Each member of a bucket is compared with its smallest set. That joins groups of near copies.
+2. Each member of a bucket is compared with its most central one. That joins near copies.
 3. Where a bucket still holds several groups, only a link between two of them would matter, and
    only shingles that several groups have can contribute to it. Counting those rules out nearly all
-   sets that merely share a passage. The few that remain are compared.
+   sets that merely share a passage. Those that remain are compared in blocks of bounded size.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from releasewake.llm.batches import over_texts
+from releasewake.llm.batches import lists, over_texts
 from releasewake.llm.corpus import Corpus
 from releasewake.llm.expressions import with_fields
-from releasewake.llm.similarity_sketch import band_keys, overlaps, shingle_sets, unpack
+from releasewake.llm.similarity_sketch import (
+    ShingleSets,
+    band_keys,
+    overlap_matrix,
+    overlaps,
+    shingle_sets,
+)
 from releasewake.operators.graphs import connected_components
 from releasewake.operators.joins import lookup, sieve
 from releasewake.sources.scratch import Checkpoint, materialize, only_result
 
+# A block holds about so many shingles, and each set counts as so many more.
+_BLOCK_WEIGHT = 2**19
+_SET_WEIGHT = 2**9
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -92,7 +102,7 @@ def _address() -> Column:
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``doc_id``, ``address`` and ``size``, and the same of the ``first`` in its group."""
+    """Each row's ``doc_id``, ``address`` and ``size``, and the ``first`` row of its group."""
 
     def compute() -> DataFrame:
         sketched = materialize(_sketched(docs, similarity))
@@ -103,7 +113,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .agg(F.min(own).alias("first"), F.any_value("buckets").alias("buckets"))
             .withColumn("set", F.monotonically_increasing_id())
         )
-        labelled = _with_groups(sets.drop("buckets"), _components(docs, sets, similarity))
+        labelled = materialize(_labelled(docs, sets, similarity))
         firsts = materialize(labelled.groupBy("group").agg(F.min("first").alias("first")))
         by_digest = lookup(labelled.select("digest", "group"), firsts, "group").drop("group")
         rows = lookup(sketched.drop("buckets"), by_digest, "digest", "left")
@@ -122,32 +132,42 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return with_fields(addressed, sketch).drop("text")
 
 
-def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of each ``node``, a set that is not the namesake of its group."""
+def _labelled(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add to each distinct set the number of its ``group``."""
     members = _bucket_members(sets)
     contents = _contents(docs, sets.join(members.select("set"), "set", "left_semi"), similarity)
 
     size, pivot = F.col("size"), F.col("pivot")
     spokes = members.where(F.col("set") != pivot["set"])
-    could_link = similarity.is_reached(pivot["size"], pivot["size"], size)
+    could_link = similarity.is_reached(F.least(size, pivot["size"]), size, pivot["size"])
     with_pivots = spokes.where(could_link).select("set", pivot["set"])
     groups = materialize(connected_components(_confirmed(with_pivots, contents, similarity)))
 
     unsettled = _in_mixed_buckets(_with_groups(spokes.drop("pivot"), groups))
-    bridges = Checkpoint(
-        _confirmed(_possible_bridges(unsettled, contents, similarity), contents, similarity),
-        n_links=F.count("*"),
-    )
-    return connected_components(bridges.rows.union(groups)) if bridges.totals["n_links"] else groups
+    able = materialize(_able_to_link(unsettled, contents, similarity))
+    bridges = Checkpoint(_bridges(able, contents, similarity), n_links=F.count("*"))
+    labelled = _with_groups(sets.drop("buckets"), groups)
+    if bridges.totals["n_links"] == 0:
+        return labelled
+    merged = connected_components(bridges.rows).toDF("group", "merged")
+    final = F.coalesce("merged", "group")
+    return lookup(labelled, merged, "group", "left").withColumn("group", final).drop("merged")
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """Each ``set`` and its ``size`` in each ``bucket`` that it shares, and the smallest there."""
+    """Each ``set`` and its ``size`` in each ``bucket`` that it shares, with the bucket's ``pivot``.
+
+    The pivot is the member that meets most others in all its buckets.
+    """
     entries = sets.select(F.explode("buckets").alias("bucket"), "set", "size")
-    shared = materialize(entries.groupBy("bucket").count().where("count > 1").drop("count"))
-    members = materialize(lookup(sieve(entries, shared, "bucket"), shared, "bucket", "left_semi"))
-    pivots = members.groupBy("bucket").agg(F.min(F.struct("size", "set")).alias("pivot"))
-    return materialize(lookup(members, pivots, "bucket"))
+    shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
+    members = materialize(
+        lookup(sieve(entries, shared, "bucket"), shared, "bucket").select(
+            *entries.columns, F.sum("count").over(Window.partitionBy("set")).alias("n_met")
+        )
+    )
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("n_met", "set", "size")).alias("pivot"))
+    return materialize(lookup(members.drop("n_met"), pivots, "bucket"))
 
 
 def _contents(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -161,8 +181,8 @@ def _contents(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     texts = docs.select(_address().alias("address"), "text")
     fetched = sieve(texts, wanted, "address").distinct().join(wanted, "address")
     shingled = over_texts("text", "found binary, shingles binary", lambda: compute)
-    is_right_text = F.col("found") == F.col("digest")
-    return materialize(with_fields(fetched, shingled).where(is_right_text).select("set", "shingles"))
+    verified = with_fields(fetched, shingled).where(F.col("found") == F.col("digest"))
+    return materialize(verified.select("set", "shingles"))
 
 
 def _confirmed(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -194,32 +214,19 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     return materialize(lookup(members, mixed, "bucket"))
 
 
-def _possible_bridges(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of sets from one bucket and different groups that have enough to offer each other.
-
-    A set's ``offer`` is the number of its shingles that another group has too. Two sets of
-    different groups cannot overlap in more than the smaller of their offers.
-    """
-    size, offer = F.col("size"), F.col("offer")
+def _able_to_link(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that have enough shingles in common with other groups to be linked to one."""
     offers = _offers(members.select("set", "group").distinct().join(contents, "set"))
-    able = materialize(
-        members.join(offers, "set").where(similarity.is_reached(offer, size, F.col("smallest")))
-    )
-    # Pairing groups first keeps the members of a large one from being tried against each other.
-    present = able.select("bucket", F.col("group").alias("other_group")).distinct()
-    facing = lookup(able, present, "bucket").where(F.col("group") < F.col("other_group"))
-    others = able.select("bucket", F.col("group").alias("other_group"), F.struct("*").alias("other"))
-    other = F.col("other")
-    return (
-        lookup(materialize(facing), others, ["bucket", "other_group"])
-        .where(similarity.is_reached(F.least(offer, other["offer"]), size, other["size"]))
-        .select("set", other["set"])
-    )
+    is_enough = similarity.is_reached(F.col("offer"), F.col("size"), F.col("smallest"))
+    return members.join(offers, "set").where(is_enough).drop("offer", "smallest")
 
 
 def _offers(sets: DataFrame) -> DataFrame:
+    """Each set's ``offer``: the number of its shingles that another group has too."""
+
     def listed(packed: pa.Array) -> pa.Array:
-        return pa.array([unpack(each).view(np.int64) for each in packed], pa.list_(pa.int64()))
+        hashes, sizes = ShingleSets.unpacked(packed)
+        return lists(hashes.view(np.int64), sizes)
 
     hashes = F.arrow_udf(listed, "array<bigint>")("shingles")
     uses = materialize(sets.select("set", "group", hashes.alias("hashes"))).select(
@@ -233,3 +240,43 @@ def _offers(sets: DataFrame) -> DataFrame:
     )
     offered = lookup(sieve(uses.drop("group"), common, "shingle"), common, "shingle", "left_semi")
     return offered.groupBy("set").agg(F.count("*").alias("offer"))
+
+
+def _bridges(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links ``src, dst`` between groups to connect all that some bucket's members link.
+
+    A bucket is dealt into blocks, with those of its largest group last. Each two blocks meet in
+    one task, unless both belong to that group.
+    """
+    weights = members.groupBy("bucket", "group").agg(
+        F.sum(F.col("size") + _SET_WEIGHT).alias("weight")
+    )
+    plans = weights.groupBy("bucket").agg(
+        F.max(F.struct("weight", "group"))["group"].alias("largest"),
+        F.ceil(F.max("weight") / _BLOCK_WEIGHT).alias("n_last"),
+        F.ceil((F.sum("weight") - F.max("weight")) / _BLOCK_WEIGHT).alias("n_first"),
+    )
+    n_first, n_last, lot = F.col("n_first"), F.col("n_last"), F.xxhash64("set")
+    is_last = F.col("group") == F.col("largest")
+    block = F.when(is_last, n_first + F.pmod(lot, n_last)).otherwise(F.pmod(lot, n_first))
+    n_partners = F.when(is_last, n_first).otherwise(n_first + n_last)
+    partners = F.array_remove(F.sequence(F.lit(0), n_partners - 1), block)
+    meetings = F.transform(partners, lambda other: F.sort_array(F.array(block, other)))
+    return (
+        lookup(members, materialize(plans.where(n_first > 0)), "bucket")
+        .join(contents, "set")
+        .select("bucket", F.explode(meetings).alias("blocks"), "group", "shingles")
+        .groupBy("bucket", "blocks")
+        .applyInArrow(lambda sets: _join_groups(sets, similarity), "src bigint, dst bigint")
+    )
+
+
+def _join_groups(members: pa.Table, similarity: Similarity) -> pa.Table:
+    sets, groups = ShingleSets.unpacked(members["shingles"]), members["group"].to_numpy()
+    is_linked = similarity.is_reached(overlap_matrix(sets), sets.sizes, sets.sizes[:, None])
+    is_joined = is_linked | (groups == groups[:, None])
+    roots, earlier = np.arange(len(groups), dtype=np.int32), None
+    while not np.array_equal(roots, earlier):
+        earlier, roots = roots, roots[np.where(is_joined, roots, len(roots)).min(axis=1)]
+    links = np.unique(np.stack([groups, groups[roots]])[:, groups != groups[roots]], axis=1)
+    return pa.table({"src": links[0], "dst": links[1]})

@@ -15,6 +15,7 @@ import xxhash
 from releasewake.llm.batches import (
     bounds,
     hash_strings,
+    lists,
     mix,
     owners,
     ranges,
@@ -26,6 +27,8 @@ from releasewake.llm.batches import (
 _EMPTY_BIN = np.iinfo(np.uint64).max
 _VALUE_BITS = 48
 _BINS_AT_ONCE = 2**16
+_FEW_HOLDERS = 16
+_SHINGLES_AT_ONCE = 1024
 
 
 class ShingleSets(NamedTuple):
@@ -34,6 +37,12 @@ class ShingleSets(NamedTuple):
     hashes: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def unpacked(cls, packed: pa.Array | pa.ChunkedArray) -> "ShingleSets":
+        """The inverse of `packed`."""
+        sets = [_unpack(each) for each in packed]
+        return cls(np.concatenate(sets), np.array([len(each) for each in sets]))
+
     def packed(self) -> pa.Array:
         """Each set as one binary value."""
         offsets = (bounds(self.sizes) * self.hashes.itemsize).astype(np.int32)
@@ -105,21 +114,44 @@ def band_keys(sets: ShingleSets, n_bands: int, band_rows: int) -> pa.ListArray:
         weighted = sketches(some, n_bins) * _factors(n_bins)
         keys[part] = weighted.reshape(-1, n_bands, band_rows).sum(axis=2)
     is_filled = sets.sizes > 0
-    offsets = bounds(is_filled * n_bands).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, keys[is_filled].ravel().view(np.int64))
-
-
-def unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    """The hashes in one value of `ShingleSets.packed`."""
-    return np.frombuffer(packed.as_buffer(), np.uint64)
+    return lists(keys[is_filled].ravel().view(np.int64), is_filled * n_bands)
 
 
 def overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
     """The size of the intersection of each pair of packed sets."""
-    merged = (np.sort(np.concatenate([unpack(a), unpack(b)])) for a, b in zip(left, right))
+    merged = (np.sort(np.concatenate([_unpack(a), _unpack(b)])) for a, b in zip(left, right))
     return pa.array([np.count_nonzero(both[1:] == both[:-1]) for both in merged], pa.int64())
 
 
+def overlap_matrix(sets: ShingleSets) -> np.ndarray:
+    """The size of the intersection of every two different sets of one block.
+
+    A shingle that few sets hold is credited to each pair of them. The others are counted by
+    multiplying a matrix of who holds what with its transpose.
+    """
+    order = np.argsort(sets.hashes)
+    hashes, holders = sets.hashes[order], owners(sets.sizes)[order]
+    shingles = np.cumsum(np.append(False, hashes[1:] != hashes[:-1]))
+    n_holders, n_sets = np.bincount(shingles), len(sets.sizes)
+    is_rare = n_holders[shingles] <= _FEW_HOLDERS
+    n_later = np.cumsum(n_holders)[shingles] - np.arange(len(shingles)) - 1
+    counts, places = np.zeros((n_sets, n_sets), np.int64), np.flatnonzero(is_rare)
+    for step in range(1, _FEW_HOLDERS):
+        places = places[n_later[places] >= step]
+        np.add.at(counts.ravel(), holders[places] * n_sets + holders[places + step], 1)
+    counts += counts.T
+    rows, columns = holders[~is_rare], (np.cumsum(n_holders > _FEW_HOLDERS) - 1)[shingles[~is_rare]]
+    for part in slices(np.diff(columns, append=0), _SHINGLES_AT_ONCE):
+        holds = np.zeros((n_sets, _SHINGLES_AT_ONCE), np.float32)
+        holds[rows[part], columns[part] % _SHINGLES_AT_ONCE] = 1
+        counts += (holds @ holds.T).astype(np.int32)
+    return counts
+
+
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), np.uint64)
+
+
 def _factors(count: int) -> np.ndarray:
     """Fixed, odd, random-looking numbers."""
     return mix(np.arange(1, count + 1, dtype=np.uint64)) | 1

@@ -17,6 +17,7 @@ from releasewake.llm.expressions import bind, or_empty, with_fields
 
 TURNS = "array<struct<role: string, text: string>>"
 MAX_DEPTH = 6
+TURNS_PER_PART = 1_000
 
 _FINGERPRINT_DIGITS = 16
 
@@ -209,14 +210,18 @@ def layout_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
     )
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """One row of ``conv_id`` and canonical ``turns`` for rows of ``turn``, ``role`` and ``text``.
+def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Rows of ``conv_id``, ``part`` and ``turns`` for rows of ``turn``, ``role`` and ``text``.
 
-    Turns are ordered by number, those without one last, and ties by role and text. Repeated rows
-    all stay, and rows without an id form one conversation. A conversation must fit into one row.
+    A ``part`` covers ``turns_per_part`` turn numbers, so that no task gets all of an endless
+    conversation; the formatted parts together are the formatted whole. Turns are ordered by number
+    and ties by role and text. Those without a number come last, as a part with a null number.
+    Repeated rows all stay, and rows without an id form one conversation.
     """
-    entry = F.struct(F.isnull("turn"), "turn", turn(F.col("role"), F.col("text")).alias("said"))
-    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry))["said"].alias("turns"))
+    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    entry = F.struct("turn", turn(F.col("role"), F.col("text")).alias("said"))
+    turns = F.sort_array(F.collect_list(entry))["said"]
+    return rows.groupBy("conv_id", part).agg(turns.alias("turns"))
 
 
 def _at(value: Column, path: str, kind: str = "string") -> Column:

@@ -123,6 +123,32 @@ def format_chats(chats: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
     return with_fields(chats, template.render(F.col("turns")))
 
 
+def join_parts(formatted: DataFrame) -> DataFrame:
+    """One ``formatted`` text and its ``loss_spans`` per ``conv_id``, from those of each ``part``.
+
+    This is for consumers that need each conversation whole, and it must then fit into one row.
+    """
+
+    def moved(piece: Column, end: Column) -> Column:
+        def shift(span: Column, by: Column) -> Column:
+            return F.struct(*((span[edge] + by).alias(edge) for edge in ("start", "end")))
+
+        start = end - F.length(piece["formatted"])
+        return bind(start, lambda by: F.transform(piece["loss_spans"], lambda s: shift(s, by)))
+
+    entry, pieces = F.struct(F.isnull("part"), "part", "formatted", "loss_spans"), F.col("pieces")
+    ends = running_sum(F.transform(pieces["formatted"], F.length))
+    return (
+        formatted.groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("pieces"))
+        .select(
+            "conv_id",
+            F.array_join(pieces["formatted"], "").alias("formatted"),
+            F.flatten(F.zip_with(pieces, ends, moved)).alias("loss_spans"),
+        )
+    )
+
+
 def audit_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Add what a trainer would find in ``formatted`` and ``loss_spans``, as sizes and digests.
 

@@ -15,7 +15,13 @@ from releasewake.llm.chat_layouts import (
     gather_turns,
     layout_census,
 )
-from releasewake.llm.chat_template import DEFAULT_TEMPLATE, ChatTemplate, audit_chats, format_chats
+from releasewake.llm.chat_template import (
+    DEFAULT_TEMPLATE,
+    ChatTemplate,
+    audit_chats,
+    format_chats,
+    join_parts,
+)
 from tests.comparing import assert_rows
 from tests.llm.brute_force import sha256
 from tests.llm.texts import ODD_TEXTS, prose, with_clashing
@@ -86,13 +92,21 @@ def test_the_census_shows_a_new_layout_that_a_declaration_then_covers(spark):
         canonical_turns(rows, [declared, Layout("twin", declared.parts)])
 
 
-def test_rows_are_gathered_in_order_with_ties_nulls_and_repeats(corpus_of):
-    rows = [(1, None, "a", "last"), (1, 2, "b", "z"), (1, 2, "b", "y"), (1, 2, "b", "y")]
-    rows += [(1, -1, None, None), (None, 0, "user", "lost")]
-    assert dict(gather_turns(corpus_of(conversations=rows).conversations).collect()) == {
-        1: [("", ""), ("b", "y"), ("b", "y"), ("b", "z"), ("a", "last")],
-        None: [("user", "lost")],
-    }
+def test_rows_are_gathered_in_order_with_ties_nulls_and_repeats(spark, corpus_of):
+    rows = [(1, None, "assistant", "last"), (1, 2, "b", "z"), (1, 2, "b", "y"), (1, 2, "b", "y")]
+    rows += [(1, -1, None, None), (1, 3, "assistant", "😀"), (None, 0, "user", "lost")]
+    parts = gather_turns(corpus_of(conversations=rows).conversations, turns_per_part=3)
+    tied = [("b", "y"), ("b", "y"), ("b", "z")]
+    assert parts.orderBy("conv_id", "part").collect() == [
+        (None, 0, [("user", "lost")]),
+        (1, None, [("assistant", "last")]),
+        (1, -1, [("", "")]),
+        (1, 0, tied),
+        (1, 1, [("assistant", "😀")]),
+    ]
+    whole = [("", ""), *tied, ("assistant", "😀"), ("assistant", "last")]
+    expected = format_chats(chats(spark, whole, [("user", "lost")])).drop("turns").collect()
+    assert_rows(join_parts(format_chats(parts)).drop("conv_id"), expected)
 
 
 def test_the_formatted_text_and_mask_by_hand(spark):

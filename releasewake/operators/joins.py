@@ -25,6 +25,7 @@ SIEVE_WORDS = 2**20
 _SLOTS_PER_TASK = 64
 _SPLITS_PER_TASK = 16
 _BITS_PER_KEY = 3
+_WORDS_PER_ROW = 64
 # Values of these types are the same when a lost task is run again; a sum of floats may not be.
 _REPEATABLE = (StringType, IntegralType, BooleanType, DateType, BinaryType)
 
@@ -126,20 +127,23 @@ def sieve(
     wanted = wanted.select(keys)
     if fits_broadcast(wanted):
         return facts.join(F.broadcast(wanted), keys, how)
-    word, bits = _sieve_place(wanted, keys)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    word, bits = _sieve_place(facts, keys)
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return facts.join(F.broadcast(words), is_set, how)
+    row, word, bits = _sieve_place(wanted, keys)
+    words = ", ".join(f"bit_or(if(word = {n}, bits, 0))" for n in range(_WORDS_PER_ROW))
+    placed = wanted.select(row.alias("_row"), word.alias("word"), bits.alias("bits"))
+    bitmap = placed.groupBy("_row").agg(F.expr(f"array({words})").alias("_words"))
+    row, word, bits = _sieve_place(facts, keys)
+    is_set = (row == F.col("_row")) & (F.get("_words", word).bitwiseAND(bits) == bits)
+    return facts.join(F.broadcast(bitmap), is_set, how)
 
 
-def _sieve_place(rows: DataFrame, keys: list[str]) -> tuple[Column, Column]:
-    """The word of the Bloom filter that a key belongs to, and its bits there."""
+def _sieve_place(rows: DataFrame, keys: list[str]) -> tuple[Column, Column, Column]:
+    """The row of the Bloom filter that a key belongs to, its word there, and its bits in that."""
     code, bits = _key_hash(rows, keys), F.lit(0)
     for n in range(1, _BITS_PER_KEY + 1):
         place = F.shiftrightunsigned(code, 64 - 6 * n).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return code.bitwiseAND(SIEVE_WORDS - 1), bits
+    word = code.bitwiseAND(SIEVE_WORDS - 1).cast("int")
+    return F.floor(word / _WORDS_PER_ROW), word % _WORDS_PER_ROW, bits
 
 
 def _rows_per_split(spark: SparkSession) -> int:

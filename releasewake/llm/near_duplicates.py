@@ -33,8 +33,8 @@ from releasewake.operators.joins import lookup, sieve
 from releasewake.sources.scratch import Checkpoint, materialize, only_result
 
 # A block holds about so many shingles, and each set counts as so many more.
-_BLOCK_WEIGHT = 2**19
-_SET_WEIGHT = 2**9
+_BLOCK_WEIGHT = 500_000
+_SET_WEIGHT = 4_000
 
 
 @dataclass(frozen=True)

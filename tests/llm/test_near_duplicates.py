@@ -95,7 +95,7 @@ def test_no_link_is_lost_when_all_sets_crowd_into_one_bucket(corpus_of, monkeypa
         return pa.array([[0] * bool(size) for size in sets.sizes], pa.list_(pa.int64()))
 
     monkeypatch.setattr("releasewake.llm.near_duplicates.band_keys", one_bucket)
-    monkeypatch.setattr("releasewake.llm.near_duplicates._BLOCK_WEIGHT", 15_000)
+    monkeypatch.setattr("releasewake.llm.near_duplicates._BLOCK_WEIGHT", 100_000)
     docs = list(enumerate(tangled_texts()))
     found = near_duplicates(corpus_of(documents=docs).documents)
     assert_rows(found, brute_force.near_duplicates(docs))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,9 +17,21 @@ from releasewake.llm.expressions import or_empty
 Compute = Callable[[pa.Array], Sequence]
 
 # Working arrays are some tens of times larger than the texts that they describe.
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 1024**2
 MEMO_BYTES = 32 * 1024**2
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to `BATCH_BYTES`, unless it has a limit of its own.
+
+    Texts would fill Spark's default of 64 MB, of which a task holds several copies off the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def over_texts(text: Column | str, schema: str, start: Callable[[], Compute]) -> Column:
     """A struct that Python computes from each whole text; a null text arrives as empty.
@@ -27,6 +39,7 @@ def over_texts(text: Column | str, schema: str, start: Callable[[], Compute]) ->
     ``start`` runs once per task. The function that it returns gets about `SLICE_BYTES` of texts
     at a time and gives one sequence of values for each field of the schema.
     """
+    use_small_batches(SparkSession.active())
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
@@ -37,6 +50,7 @@ def over_texts(text: Column | str, schema: str, start: Callable[[], Compute]) ->
                 results = zip(compute(texts[part].cast(pa.string())), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(evaluate, result_type)(or_empty(text))
 

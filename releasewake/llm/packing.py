@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releasewake.concurrency import shuffle_tasks
-from releasewake.llm.batches import bounds, owners, slices
+from releasewake.llm.batches import bounds, owners, slices, use_small_batches
 from releasewake.llm.corpus import Corpus, tokenizer_file
 from releasewake.llm.expressions import or_empty
 from releasewake.llm.tokenizing import text_encoder
@@ -49,6 +49,7 @@ def decompose(
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("The maximum length must be a power of two.")
+    use_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,6 +58,7 @@ def decompose(
             for part in slices(pc.binary_length(texts).to_numpy()):
                 ids = encode(texts[part].cast(pa.string()))
                 yield _pieces(doc_ids[part], ids, max_length, end_id)
+        pa.default_memory_pool().release_unused()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", or_empty("text").alias("text")).mapInArrow(

@@ -1,4 +1,4 @@
-"""The command line: extract a subset, run the study on it, or run any single job."""
+"""The command line: extract a subset, run or revise the study, or run any single job."""
 
 import argparse
 import inspect
@@ -8,12 +8,14 @@ from datetime import date
 import pyarrow as pa
 
 from releasewake.jobs import find_jobs
-from releasewake.operators.releases import release_metadata, release_table
+from releasewake.operators.releases import release_metadata, release_table, title_table
 from releasewake.plans.study.extract import STUDY_SCOPE, Scope, extract_subset
+from releasewake.plans.study.revision import study_revision
 from releasewake.plans.study.study import study_subset
 from releasewake.session import build_session
 from releasewake.sources.schemas import TITLE_DOCS, TITLES
 from releasewake.sources.scratch import scratch_scope
+from releasewake.sources.tables import Tables
 from releasewake.streaming.subset import start_extract_subset
 
 
@@ -46,6 +48,15 @@ def _study(arguments: argparse.Namespace) -> None:
         study_subset(arguments.subset, releases, arguments.output).show()
 
 
+def _revise(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    tables = Tables(spark, arguments.data)
+    titles = title_table(spark, arguments.communities) if arguments.communities else tables.titles
+    study_revision(
+        tables.archives, tables.deliveries, titles, tables.title_docs, arguments.output
+    ).show()
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = find_jobs()[arguments.job]
     options = {"store": arguments.store} if arguments.store else {}
@@ -74,6 +85,11 @@ def _release(text: str) -> tuple[str, int, int, int]:
     return name, *date.fromisoformat(day).timetuple()[:3]
 
 
+def _title(text: str) -> tuple[str, int]:
+    name, title_id = text.rsplit("=", 1)
+    return name, int(title_id)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="releasewake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -111,6 +127,18 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--output", required=True, help="folder for the results; a rerun resumes")
     study.set_defaults(action=_study)
 
+    revise = commands.add_parser("revise", help="run the study again with a late delivery")
+    revise.add_argument("--data", required=True, help="folder of input tables")
+    revise.add_argument(
+        "--communities",
+        nargs="+",
+        type=_title,
+        metavar="NAME=TITLE_ID",
+        help="the communities to study, in place of the folder's titles table",
+    )
+    revise.add_argument("--output", required=True, help="study folder; its tables are replaced")
+    revise.set_defaults(action=_revise)
+
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
     run.add_argument("job", choices=sorted(find_jobs()), metavar="job", help="see 'list'")
     run.add_argument("--data", required=True, help="folder of input tables")

@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from releasewake.functions.dates import month_index, month_of, parse_release_date, year_of
 from releasewake.functions.metadata import extract_air_date
 from releasewake.operators.joins import lookup, prefilter
-from releasewake.sources.schemas import RELEASES
+from releasewake.sources.schemas import RELEASES, TITLES
 
 # A release is compared with the month before only if it falls on this day or earlier; for a later
 # one, the calendar shows the marker instead of a previous year and month.
@@ -24,9 +25,18 @@ NO_PREVIOUS_MONTH = -1
 
 def release_table(spark: SparkSession, rows: Iterable[tuple[str, int, int, int]]) -> DataFrame:
     """A release table from hand-kept ``(subreddit, year, month, day)`` tuples."""
+    return _short_table(spark, rows, RELEASES)
+
+
+def title_table(spark: SparkSession, rows: Iterable[tuple[str, int]]) -> DataFrame:
+    """A title table from hand-kept ``(subreddit, title_id)`` tuples."""
+    return _short_table(spark, rows, TITLES)
+
+
+def _short_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     # Spark knows the size of an Arrow table, so a short list passes the check for broadcasting.
-    records = [dict(zip(RELEASES.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(RELEASES)))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
 
 
 def distinct_releases(releases: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The whole study in one job: month comparison, rank tests and the test of independence."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,9 @@ from releasewake.sources.schemas import SOURCES
 from releasewake.sources.scratch import Checkpoint, materialize, scratch_folder
 from releasewake.sources.tables import Tables
 
+# Saves a table under a name, and returns the saved one.
+Keep = Callable[[str, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Study:
@@ -34,11 +37,6 @@ class Study:
     contingency: DataFrame
     independence: DataFrame
 
-    def save(self, output: JobOutput) -> "Study":
-        """Write each table that the output still lacks, and return the written study."""
-        writes = [partial(output.table, name, rows) for name, rows in vars(self).items()]
-        return Study(*in_parallel(self.calendar.sparkSession, writes))
-
     def summary(self) -> DataFrame:
         """One row per dated community with its figures, and the pooled test on every row."""
         pooled = self.independence.where(F.col("baseline") == "pooled").first()
@@ -67,7 +65,7 @@ def analyse(
     submissions: DataFrame,
     comments: DataFrame,
     releases: DataFrame,
-    keep: Callable[[str, DataFrame], DataFrame] = lambda _, rows: materialize(rows),
+    keep: Keep = lambda _, rows: materialize(rows),
 ) -> Study:
     """Study the given releases. Each archive is read once, into monthly figures.
 
@@ -97,6 +95,15 @@ def analyse(
     )
 
 
+def write_study(subset: Mapping[str, DataFrame], releases: DataFrame, keep: Keep) -> DataFrame:
+    """Study a subset's archives, ``keep`` each table once, and return the kept ``summary``."""
+    study = analyse(subset["submissions"], subset["comments"], releases, keep)
+    unsaved = [name for name in vars(study) if name not in ("calendar", "totals")]
+    writes = [partial(keep, name, getattr(study, name)) for name in unsaved]
+    saved = dict(zip(unsaved, in_parallel(releases.sparkSession, writes)))
+    return keep("summary", replace(study, **saved).summary())
+
+
 def study_subset(subset_folder: str, releases: DataFrame, output: str) -> DataFrame:
     """Run the study on an extracted subset.
 
@@ -107,8 +114,7 @@ def study_subset(subset_folder: str, releases: DataFrame, output: str) -> DataFr
     spark = releases.sparkSession
     subset, dates = read_subset(spark, subset_folder), Checkpoint(releases, checksum=checksum())
     tables = JobOutput(spark, output, "study", dates.totals, *map(source_files, subset.values()))
-    study = analyse(subset["submissions"], subset["comments"], dates.rows, tables.table)
-    return tables.table("summary", study.save(tables).summary())
+    return write_study(subset, dates.rows, tables.table)
 
 
 def release_study(

@@ -46,6 +46,13 @@ class Folder:
         if self.holds(name) or not self._system.rename(source, target):
             raise FileExistsError(target.toString())
 
+    def hand_over(self, table: "Folder") -> None:
+        """Move the folder's data files into another table. A second call moves those left."""
+        for name in self.entries():
+            source, target = (folder._path.suffix(f"/{name}") for folder in (self, table))
+            if not name.startswith(("_", ".")) and not self._system.rename(source, target):
+                raise OSError(f"Could not move {source.toString()} to {target.toString()}.")
+
     def create(self) -> None:
         """Create the folder unless it exists."""
         self._system.mkdirs(self._path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from releasewake.sources.files import Folder
 
 _REQUEST = "_request"
+_FINISHED = "finished"
 
 
 def checksum() -> Column:
@@ -39,7 +40,7 @@ class JobOutput:
 
     def __init__(self, spark: SparkSession, path: str, *request: object) -> None:
         self._spark, self._path, self._folder = spark, path, Folder(spark, path)
-        fingerprint = sha256(repr(request).encode()).hexdigest()
+        fingerprint = _fingerprint(request)
         claims = Folder(spark, f"{path}/{_REQUEST}")
         is_unused = self._folder.entries() in ([], [_REQUEST]) and not claims.entries()
         if not is_unused and claims.entries() != [fingerprint]:
@@ -58,3 +59,48 @@ class JobOutput:
         """A `step` that writes Parquet; returns the written table."""
         path = self.step(name, rows.write.parquet)
         return self._spark.read.schema(rows.schema).parquet(path)
+
+
+class Progress:
+    """The finished steps of a job that replaces its own tables, for one run at a time.
+
+    Only the folder's latest run is carried on, and only if it was stopped and had the same request.
+
+    Args:
+        request: Plain values that identify the job's settings and its input.
+
+    Raises:
+        ValueError: If the folder is neither empty nor one that this job has written to.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, job: str, *request: object) -> None:
+        folder, log = Folder(spark, path), f"_{job}"
+        if folder.entries() and not folder.holds(log):
+            raise ValueError(f"{path} holds files of something else; choose a new folder.")
+        runs, fingerprint = Folder(spark, f"{path}/{log}").entries(), _fingerprint(request)
+        latest, following = (
+            Folder(spark, f"{path}/{log}/{number:06d}-{fingerprint}")
+            for number in (len(runs), len(runs) + 1)
+        )
+        self._run = latest if latest.exists() and not latest.holds(_FINISHED) else following
+        self._run.create()
+
+    def once(self, step: str, action: Callable[[], object]) -> None:
+        """Take a step unless this run has finished it. It must be safe to repeat after a stop."""
+        if not self._run.holds(step):
+            action()
+            self._run.add_marker(step)
+
+    def finish(self) -> None:
+        """End the run, so that the next one starts afresh."""
+        self._run.add_marker(_FINISHED)
+
+
+def replace_table(folder: str, name: str, rows: DataFrame) -> DataFrame:
+    """Write a Parquet table in place of any earlier one of that name, and return it."""
+    rows.write.parquet(f"{folder}/{name}", mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+
+def _fingerprint(request: tuple) -> str:
+    return sha256(repr(request).encode()).hexdigest()

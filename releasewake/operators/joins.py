@@ -14,11 +14,14 @@ from releasewake.sources.scratch import Checkpoint
 # The session setting for how many rows of one key a join task takes before the key is split.
 ROWS_PER_SPLIT_SETTING = "spark.releasewake.join.rowsPerSplit"
 DEFAULT_ROWS_PER_SPLIT = 50_000
+# The session setting for the size of a sieve. Each MiB takes 600,000 keys before it lets through
+# more than about 1% of strangers.
+SIEVE_MIB_SETTING = "spark.releasewake.join.sieveMiB"
+DEFAULT_SIEVE_MIB = 8
+MAX_SIEVE_MIB = 2_048
 
 # Where keys cannot be counted in advance, as in a stream, each of them is split this many ways.
 UNCOUNTED_SPLITS = 16
-# The size of a sieve: 8 MiB, which lets through about 1% of strangers at five million keys.
-SIEVE_WORDS = 2**20
 
 # Keys are counted in so many hash slots per shuffle task, and no split is made smaller than this
 # part of a task's fair share.
@@ -26,6 +29,7 @@ _SLOTS_PER_TASK = 64
 _SPLITS_PER_TASK = 16
 _BITS_PER_KEY = 3
 _WORDS_PER_ROW = 64
+_WORDS_PER_MIB = 2**17
 # Values of these types are the same when a lost task is run again; a sum of floats may not be.
 _REPEATABLE = (StringType, IntegralType, BooleanType, DateType, BinaryType)
 
@@ -120,8 +124,9 @@ def sieve(
 ) -> DataFrame:
     """A `prefilter` that also works if the wanted keys are too many to broadcast.
 
-    It then broadcasts a Bloom filter of `SIEVE_WORDS` words, which takes one pass over ``wanted``
-    and lets a few unwanted facts through. ``left_anti`` gives exactly the facts that it stops.
+    It then broadcasts a Bloom filter of the size that `SIEVE_MIB_SETTING` gives, which takes one
+    pass over ``wanted`` and lets a few unwanted facts through. ``left_anti`` gives exactly the
+    facts that it stops.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     wanted = wanted.select(keys)
@@ -142,10 +147,17 @@ def _sieve_place(rows: DataFrame, keys: list[str]) -> tuple[Column, Column, Colu
     for n in range(1, _BITS_PER_KEY + 1):
         place = F.shiftrightunsigned(code, 64 - 6 * n).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    word = code.bitwiseAND(SIEVE_WORDS - 1).cast("int")
+    word = F.pmod(code, F.lit(_sieve_words(rows.sparkSession))).cast("int")
     return F.floor(word / _WORDS_PER_ROW), word % _WORDS_PER_ROW, bits
 
 
+def _sieve_words(spark: SparkSession) -> int:
+    size = int(spark.conf.get(SIEVE_MIB_SETTING, str(DEFAULT_SIEVE_MIB)))
+    if not 1 <= size <= MAX_SIEVE_MIB:
+        raise ValueError(f"{SIEVE_MIB_SETTING} must be from 1 to {MAX_SIEVE_MIB}.")
+    return size * _WORDS_PER_MIB
+
+
 def _rows_per_split(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SPLIT_SETTING, str(DEFAULT_ROWS_PER_SPLIT)))
 

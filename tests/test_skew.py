@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from releasewake.operators.joins import fits_broadcast, lookup, repeated_lookup, sieve
+from releasewake.operators.joins import (
+    SIEVE_MIB_SETTING,
+    fits_broadcast,
+    lookup,
+    repeated_lookup,
+    sieve,
+)
 from releasewake.operators.ordering import as_of, magnitude_band, max_before, sum_before
 from releasewake.streaming.discussions import early_matches
 from tests.comparing import assert_rows
@@ -72,6 +78,20 @@ def test_a_sieve_passes_all_wanted_rows_and_its_complement_the_rest(facts, dimen
     assert_rows(passed.union(stopped), facts.collect())
 
 
+def test_a_larger_sieve_stops_more_strangers(spark, as_at_scale):
+    wanted, facts = spark.range(1_800_000), spark.range(-50_000, 50_000)
+
+    def strangers_passed(size):
+        with settings(spark, {SIEVE_MIB_SETTING: size}):
+            passed = dict(sieve(facts, wanted, "id").groupBy(F.col("id") >= 0).count().collect())
+        assert passed[True] == 50_000
+        return passed[False] / 50_000
+
+    assert strangers_passed("3") < 0.015 and strangers_passed("1") > 0.1
+    with pytest.raises(ValueError, match="from 1 to"):
+        strangers_passed("0")
+
+
 def test_prepared_facts_are_rebuilt_when_their_cache_is_lost(spark, facts, dimension, as_at_scale):
     with repeated_lookup(facts, "key") as join:
         earlier = join(dimension).collect()

@@ -80,15 +80,27 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """Exactly one row of each group of `near_duplicates`, one with the smallest id, unchanged.
 
-    Rows without words all stay, except that those with the same id and text count as one.
+    Rows without words all stay, except that those with the same id and text count as one. Only the
+    rows that a `sieve` takes for losers or repeats are shuffled to be dropped.
     """
-    key = F.struct("doc_id", "address")
-    first = F.struct("first.doc_id", "first.address")
-    winners = _grouped(docs, similarity).where(key == first).select(key.alias("key"))
+    key, loses = F.struct("doc_id", "address"), F.col("loses")
+    contested = materialize(
+        _grouped(docs, similarity)
+        .withColumn("loses", key != F.struct("first.doc_id", "first.address"))
+        .groupBy("doc_id", "address", loses)
+        .count()
+        .where(loses | (F.col("count") > 1))
+    )
     addressed = docs.select("doc_id", _address().alias("address"), F.struct("*").alias("row"))
     # Copies of a row are merged before the shuffle, and the join needs no second one.
-    distinct = addressed.select(key.alias("key"), "row").dropDuplicates(["key"])
-    return distinct.join(winners.distinct(), "key", "left_semi").select("row.*")
+    survivors = (
+        sieve(addressed, contested, "address")
+        .select(key.alias("key"), "row")
+        .dropDuplicates(["key"])
+        .join(contested.where(loses).select(key.alias("key")), "key", "left_anti")
+    )
+    uncontested = sieve(addressed, contested, "address", "left_anti")
+    return uncontested.select("row").union(survivors.select("row")).select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

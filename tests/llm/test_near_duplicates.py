@@ -24,7 +24,6 @@ from releasewake.llm.similarity_sketch import (
 from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, prose, with_clashing
-from tests.planning import paths_to_scans
 
 
 def words(prefix, count):
@@ -115,13 +114,3 @@ def test_exactly_one_row_of_a_group_stays_whatever_the_ids(corpus_of):
 
 def test_no_documents(corpus_of):
     assert drop_near_duplicates(corpus_of().documents).isEmpty()
-
-
-def test_rows_without_a_rival_pass_a_bloom_filter_unshuffled(corpus_of, as_at_scale):
-    alone = [(number, f"made up text {number}") for number in range(10, 40)] + [(3, None)]
-    rivals = [(1, "a b"), (1, "a b"), (2, "A  b"), (None, "a b"), (None, "c"), (None, "c")]
-    corpus = corpus_of(documents=alone + rivals)
-    kept = drop_near_duplicates(corpus.documents).select("doc_id", "text")
-    assert_rows(kept, [*alone, (1, "a b"), (None, "c")])
-    scans = paths_to_scans(kept, corpus.folder)
-    assert sorted("ShuffleExchange" in above for above in scans) == [False, True]

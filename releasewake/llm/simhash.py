@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasewake.llm.expressions import bind, chunks, or_empty
+from releasewake.operators.graphs import both_directions
 from releasewake.operators.joins import lookup, sieve
 from releasewake.sources.scratch import Checkpoint, materialize
 
@@ -97,30 +98,44 @@ def with_nearest(
     key_blocks: int = KEY_BLOCKS,
     bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
-    """Add to rows of ``doc_id`` and ``fingerprint`` their class and the nearest other class.
+    """Add to rows of ``doc_id`` and ``fingerprint`` their class and all links within ``radius``.
 
-    ``class_id`` is the smallest id with the same fingerprint. ``nearest_class_id`` is the class
-    of the closest other fingerprint, the smallest on a tie, and ``nearest_distance`` tells how
-    close; both are null if there is none within ``radius``. A null fingerprint gets three nulls.
+    Two rows are linked if their fingerprints differ in at most ``radius`` bits. They then share a
+    class, or each one's class lists the other's. The new columns, null for a null fingerprint:
+
+    - ``class_id``: the smallest id with the same fingerprint.
+    - ``nearest_class_id``, ``nearest_distance``: the first of the linked classes, if there is one.
+    - ``n_links``: the number of other rows that the row is linked to, its copies included.
+    - ``linked_classes``: the ``distance``, ``fingerprint`` and ``class_id`` of every linked class,
+      sorted by these. Copies do not repeat the list: it is null unless the row's id is the class's.
     """
-    own = F.col("fingerprint")
-    saved = materialize(docs.drop("class_id", "nearest_class_id", "nearest_distance"))
-    classes = materialize(saved.groupBy(own).agg(F.min("doc_id").alias("class_id")))
-
-    def ranked(neighbour: Column) -> Column:
-        return F.struct(hamming_distance(own, neighbour).alias("distance"), neighbour.alias("to"))
-
-    nearest = (
-        _neighbour_lists(classes, radius, key_blocks, bucket_size)
-        .groupBy(own)
-        .agg(F.min(F.array_min(F.transform("neighbours", ranked))).alias("best"))
-        .select(own, "best.to", F.col("best.distance").alias("nearest_distance"))
+    own, linked = F.col("fingerprint"), F.col("linked_classes")
+    added = {
+        "class_id": F.col("class_id"),
+        "nearest_class_id": F.get(linked, 0)["class_id"],
+        "nearest_distance": F.get(linked, 0)["distance"],
+        "n_links": F.col("n_rows") - 1 + F.coalesce("n_linked_rows", F.lit(0)),
+        "linked_classes": F.coalesce(linked, F.array()),
+    }
+    saved = materialize(docs.drop(*added))
+    classes = materialize(
+        saved.groupBy(own).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n_rows"))
+    )
+    pairs = close_pairs(classes, radius, key_blocks, bucket_size).toDF("src", "dst", "distance")
+    around = (
+        both_directions(pairs)
+        .join(classes, F.col("dst") == own)
+        .groupBy("src")
+        .agg(F.sort_array(F.collect_list(F.struct("distance", own, "class_id"))), F.sum("n_rows"))
+        .toDF("fingerprint", "linked_classes", "n_linked_rows")
     )
-    named = nearest.join(classes.toDF("to", "nearest_class_id"), "to")
-    found = classes.join(named, "fingerprint", "left")
-    added = found.select(own, "class_id", "nearest_class_id", "nearest_distance")
+    found = classes.join(around, "fingerprint", "left").withColumns(added).select(own, *added)
     rows = saved.select("doc_id", own, F.struct("*").alias("row"))
-    return lookup(rows, added, "fingerprint", "left").select("row.*", *added.columns[1:])
+    return (
+        lookup(rows, found, "fingerprint", "left")
+        .withColumn("linked_classes", F.when(F.col("doc_id").eqNullSafe(F.col("class_id")), linked))
+        .select("row.*", *added)
+    )
 
 
 def _weighted_hash(term: Column) -> Column:

@@ -75,6 +75,39 @@ def test_copies_share_a_class_and_ties_go_to_the_smaller_fingerprint(spark):
     )
 
 
+def test_a_link_is_kept_although_both_its_ends_have_a_nearer_one(spark):
+    rows = list(enumerate([0b00000, 0b00001, 0b01111, 0b11111, 0b01111, -1, None], start=1))
+    plain = spark.createDataFrame(rows, "doc_id long, fingerprint long")
+    found = with_nearest(with_clashing(plain, "n_links", "linked_classes")).orderBy("doc_id")
+    assert found.select("class_id", "n_links", "linked_classes").collect() == [
+        (1, 1, [(1, 0b00001, 2)]),
+        (2, 3, [(1, 0b00000, 1), (3, 0b01111, 3)]),
+        (3, 3, [(1, 0b11111, 4), (3, 0b00001, 2)]),
+        (4, 2, [(1, 0b01111, 3)]),
+        (3, 3, None),
+        (6, 0, []),
+        (None, None, None),
+    ]
+
+
+def test_links_equal_those_of_all_pairs_when_buckets_are_split(spark, as_at_scale):
+    rng, radius = random.Random(1), 2
+    values = [
+        signed(centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(4))))
+        for centre in 80 * [0] + 20 * [2**64 - 1]
+    ]
+    rows = [*enumerate(values), (0, values[0]), (None, values[1]), (None, 0b11)]
+    classes = {0b11: None} | {value: values.index(value) for value in values}
+    docs = spark.createDataFrame(rows, "doc_id long, fingerprint long")
+    found = with_nearest(docs, radius, key_blocks=1, bucket_size=30).collect()
+    assert_rows([row[:3] for row in found], [(n, value, classes[value]) for n, value in rows])
+    for row in found:
+        apart = {value: distance(row.fingerprint, value) for value in classes}
+        links = sorted((n, value, classes[value]) for value, n in apart.items() if 0 < n <= radius)
+        assert row.n_links == sum(apart[value] <= radius for _, value in rows) - 1
+        assert row.linked_classes == (links if row.doc_id == row.class_id else None)
+
+
 def test_no_documents_and_no_python(corpus_of, capsys):
     fingerprinted = corpus_of().documents.select("doc_id", simhash("text").alias("fingerprint"))
     assert with_nearest(fingerprinted).isEmpty()

extract_release_windows: scan a flat archive twice, not once per year

Symptom: An archive without month folders was scanned for every year that a window touches, and twice for each year once the releases were too large to broadcast.
Evidence: On 0.10 GB (1,877,075 archive rows) the job read 6,397,758 rows in 74 stages, 47 of them with a scan, shuffled 3.3 MB, held up to 71 MB in a task and took 332 CPU seconds per GB.
Fix: Write the unfinished years in two passes of one scan each. To keep the larger passes out of memory, a task keeps a file open per month instead of sorting, and rows are sieved before a shuffled join. A stop now costs up to half of the open years instead of one; months_per_pass=12 gives yearly passes back.
Effect: at 1 GB of input CPU 642 -> 363 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 1.80 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 303 -> 71 MB; at 6 GB of input CPU 1673 -> 1458 s, shuffle 0.21 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 22.06 -> 10.72 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 440 -> 80 MB; with hot keys, at 1 GB of input CPU 677 -> 437 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 1.78 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 303 -> 71 MB.

@@ -49,9 +49,13 @@ def filter_release_month(rows: DataFrame, year: int, month: int) -> DataFrame:
     return rows.where((F.col("year") == year) & (F.col("month") == month))
 
 
-def with_period(rows: DataFrame, releases: DataFrame) -> DataFrame:
-    """Keep the filed rows of tracked communities, adding ``release_index`` and ``period``."""
-    tracked = lookup(rows.where(is_filed()), release_months(releases), "subreddit")
+def with_period(rows: DataFrame, releases: DataFrame, count_keys: bool = True) -> DataFrame:
+    """Keep the filed rows of tracked communities, adding ``release_index`` and ``period``.
+
+    ``count_keys`` is passed on to `lookup`.
+    """
+    filed = rows.where(is_filed())
+    tracked = lookup(filed, release_months(releases), "subreddit", count_keys=count_keys)
     return tracked.withColumn("period", period_of(month_index()))
 
 

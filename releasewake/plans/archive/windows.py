@@ -11,6 +11,7 @@ from releasewake.concurrency import in_parallel
 from releasewake.functions.dates import is_before, month_index, month_of, year_of
 from releasewake.operators.activity import monthly_counts_by_source, relative_to_release
 from releasewake.operators.filters import with_period
+from releasewake.operators.joins import fits_broadcast, sieve
 from releasewake.operators.releases import release_months
 from releasewake.plans.study.extract import read_subset
 from releasewake.sources.files import Folder
@@ -20,6 +21,10 @@ from releasewake.sources.tables import Tables
 
 WINDOW = range(-12, 12)
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# A task that meets more months than this sorts the rest of its rows.
+_MAX_OPEN_FILES = "128"
+
 
 def extract_release_windows(
     archives: Mapping[str, DataFrame],
@@ -37,7 +42,8 @@ def extract_release_windows(
     Args:
         window: The months to keep, as offsets from the release month.
         months_per_pass: The most that a stop can cost. By default it is one month for an archive
-            in month folders, of which a pass opens only its own, and twelve for any other.
+            in month folders, of which a pass opens only its own. Any other archive is scanned in
+            every pass, so it gets only two, each for half of the unfinished years.
 
     Raises:
         ValueError: If ``output`` was begun with other releases or another window.
@@ -46,27 +52,71 @@ def extract_release_windows(
     by_month = dict(release_months(releases).groupBy("release_index").agg(checksum()).collect())
     JobOutput(spark, output, "release_windows", sorted(by_month.items()), window)
     wanted = {index + offset for index in by_month for offset in window}
-    in_window = (month_index() - F.col("release_index")).between(window[0], window[-1])
 
     def extract(source: str, rows: DataFrame) -> None:
         Folder(spark, f"{output}/{source}").create()
         progress = Folder(spark, f"{output}/_finished/{source}")
         finished = {int(index) for name in progress.entries() for index in name.split("+")}
         has_folders = any("/month=" in file for file in rows.inputFiles())
-        size = months_per_pass or (1 if has_folders else 12)
-        passes = groupby(sorted(wanted - finished), lambda index: (index // 12, index % 12 // size))
-        for (year, _), indexes in passes:
-            indexes = list(indexes)
-            months = [index % 12 + 1 for index in indexes]
-            due = rows.where((F.col("year") == year) & F.col("month").isin(months))
-            kept = with_period(due, releases).where(in_window).select(rows.columns).drop("year")
-            writer = kept.write.partitionBy("month").option("partitionOverwriteMode", "dynamic")
-            writer.json(f"{output}/{source}/year={year}", mode="overwrite", compression="gzip")
-            progress.add_marker("+".join(map(str, indexes)))
+        size = months_per_pass or (1 if has_folders else None)
+        rows = _with_unsorted_writes(rows)
+        for indexes in _passes(sorted(wanted - finished), size):
+            kept = _rows_in_windows(rows, releases, window, indexes)
+            writer = kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("year", "month").json(f"{output}/{source}", compression="gzip")
+            # One marker per year, because the name of a file cannot list many more months.
+            for _, of_year in groupby(indexes, lambda index: index // 12):
+                progress.add_marker("+".join(map(str, of_year)))
 
     in_parallel(spark, [partial(extract, source, rows) for source, rows in archives.items()])
 
 
+def _passes(indexes: list[int], size: int | None) -> list[list[int]]:
+    """Cut sorted months into runs of at most ``size`` within a year, or else into two halves."""
+    if size:
+        runs = groupby(indexes, lambda index: (index // 12, index % 12 // size))
+    else:
+        years = sorted({index // 12 for index in indexes})
+        runs = groupby(indexes, lambda index: index // 12 < years[len(years) // 2])
+    return [list(run) for _, run in runs]
+
+
+def _rows_in_windows(
+    rows: DataFrame, releases: DataFrame, window: range, indexes: list[int]
+) -> DataFrame:
+    """The rows of the given months that lie in their community's window, found in one scan.
+
+    If the releases are too many to broadcast, only the rows that pass a `sieve` are shuffled.
+    """
+    # The first two conditions are those by which a reader can skip parts of a file.
+    due = rows.where(
+        F.col("year").isin({index // 12 for index in indexes})
+        & F.col("month").isin({index % 12 + 1 for index in indexes})
+        & month_index().isin(indexes)
+    )
+    near = releases.where(month_index().between(indexes[0] - window[-1], indexes[-1] - window[0]))
+    months = release_months(near)
+    first, last = (F.col("release_index") + window[end] for end in (0, -1))
+    if not fits_broadcast(months):
+        cells = months.select("subreddit", F.explode(F.sequence(first, last)).alias("_index"))
+        due = sieve(due.withColumn("_index", month_index()), cells, cells.columns)
+    tracked = with_period(due, near, count_keys=False)
+    return tracked.where(month_index().between(first, last)).select(rows.columns)
+
+
+def _with_unsorted_writes(rows: DataFrame) -> DataFrame:
+    """Let the tasks that write these rows keep a file open per month, instead of sorting them.
+
+    Spark has only a session setting for that, and changing it would break other running writes.
+    The rows therefore move to a copy of their session, which keeps any limit that was set there.
+    """
+    spark = rows.sparkSession
+    session = spark._jsparkSession.cloneSession()
+    session.conf().set(_OPEN_FILES_SETTING, spark.conf.get(_OPEN_FILES_SETTING, _MAX_OPEN_FILES))
+    moved = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(session, rows._jdf.logicalPlan())
+    return DataFrame(moved, spark)
+
+
 def window_manifest(output: str, releases: DataFrame) -> DataFrame:
     """What can be read back from an extract: rows and communities per source and month."""
     written = read_subset(releases.sparkSession, output)

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from releasewake.jobs import find_jobs
@@ -16,6 +17,7 @@ from releasewake.sources.files import Folder
 from releasewake.sources.schemas import SUBMISSIONS
 from releasewake.sql_statements import statement
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.configuring import AS_AT_SCALE, settings
 from tests.forums import monthly_rows, seconds
 
 
@@ -68,6 +70,77 @@ def test_a_failure_while_reading_the_archive_costs_only_its_month(spark, forum,
     assert finished < written and (len(finished), len(written)) == (2, 4)
 
 
+@pytest.mark.parametrize("scale", [{}, AS_AT_SCALE], ids=["broadcast", "shuffled"])
+def test_a_flat_archive_of_many_years_is_scanned_only_twice(spark, forum, tmp_path, scale):
+    releases = [(str(year), year, 6, 1) for year in (2016, 2018, 2020)]
+    rows = [row for name, *_ in releases for row in monthly_rows(name, (2015, 1), 84 * [1])]
+    tables = forum(forum_comments=rows, releases=releases)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    archives = {"comments": tables.comments.mapInArrow(count_rows, tables.comments.schema)}
+    with settings(spark, scale):
+        extract_release_windows(archives, tables.releases, str(tmp_path))
+        extract_release_windows(archives, tables.releases, str(tmp_path))
+    assert n_read.value == 2 * len(rows)
+    assert spark.read.text(f"{tmp_path}/comments").count() == 3 * 24
+
+
+@pytest.mark.parametrize(("own", "used"), [(None, "128"), ("2", "2")])
+def test_only_the_extract_keeps_many_files_open(spark, forum, tmp_path, monkeypatch, own, used):
+    def note_limits(writer, *arguments, **options):
+        limits.add((spark.conf.get(name, None), writer._df._jdf.sparkSession().conf().get(name)))
+        write(writer, *arguments, **options)
+
+    name, limits, write = "spark.sql.maxConcurrentOutputFileWriters", set(), DataFrameWriter.json
+    rows = 2 * monthly_rows("a", (2019, 1), 24 * [1])
+    tables = forum(forum_comments=rows, releases=[("a", 2020, 1, 1)])
+    monkeypatch.setattr(DataFrameWriter, "json", note_limits)
+    with settings(spark, {name: own} if own else {}):
+        extract_release_windows(tables.archives, tables.releases, str(tmp_path))
+    assert limits == {(own, used)}
+    assert_rows(read_subset(spark, str(tmp_path))["comments"], tables.comments.collect())
+
+
+def test_a_late_failure_in_a_flat_archive_keeps_the_earlier_years(spark, forum, tmp_path):
+    rows = [row for name in "ab" for row in monthly_rows(name, (2017, 1), 48 * [1])]
+    tables = forum(forum_comments=rows, releases=[("a", 2018, 1, 1), ("b", 2020, 1, 1)])
+    unreadable = F.when(F.col("year") == 2020, F.raise_error("unreadable")).cast("string")
+
+    def extract(comments):
+        extract_release_windows({"comments": comments}, tables.releases, str(tmp_path))
+
+    with pytest.raises(Exception, match="unreadable"):
+        extract(tables.comments.withColumn("body", unreadable))
+    finished = set(tmp_path.glob("comments/year=201[78]/month=*/*.gz"))
+    extract(tables.comments)
+    written = set(tmp_path.glob("comments/year=*/month=*/*.gz"))
+    assert finished < written and (len(finished), len(written)) == (24, 48)
+
+
+@pytest.mark.parametrize("scale", [{}, AS_AT_SCALE], ids=["broadcast", "shuffled"])
+def test_a_window_extract_keeps_repeats_and_drops_unfiled_rows(spark, forum, tmp_path, scale):
+    def comments(*places):
+        return [dict(zip(("id", "subreddit", "year", "month"), place)) for place in places]
+
+    kept = comments(("x", "a", 2019, 3), ("x", "a", 2019, 3), ("x", "a", 2021, 2))
+    kept += comments((None, "a", 2020, 3), ("", "", 2020, 1))
+    dropped = comments(("y", "a", 2019, 2), ("y", "a", 2021, 3), ("y", "a", 2019, 13))
+    dropped += comments(("y", "a", None, 3), ("y", "a", 2020, None), ("y", None, 2020, 3))
+    dropped += comments(("y", "A", 2020, 3), ("y", "a ", 2020, 3), ("y", "b", 2020, 3))
+    releases = [("a", 2020, 3, 1), ("a", 2020, 3, 1), ("", 2020, 1, 1), ("b", 2020, 3, None)]
+    tables = forum(forum_comments=kept + dropped, releases=releases)
+    with settings(spark, scale):
+        extract_release_windows(tables.archives, tables.releases, str(tmp_path))
+    written = read_subset(spark, str(tmp_path))
+    assert_rows(written["comments"], forum(forum_comments=kept).comments.collect())
+    assert written["submissions"].isEmpty()
+
+
 @pytest.mark.parametrize(
     ("name", "last_step"),
     [

@@ -33,6 +33,9 @@ def start_monthly_activity(
     counts = (
         stack_sources(submissions, comments, *table.keys, "id")
         .dropna()
+        # Shuffled rows compress better with the columns that rarely change first, and the name,
+        # whose length varies most, last.
+        .select("year", "month", "source", "id", "subreddit")
         .transform(first_arrivals)
         .groupBy(*table.keys)
         .agg(*counts_by_source())

@@ -1,6 +1,7 @@
 """Streams reach the same result whatever the arrival order, batching and restarts."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from releasewake.sources.keyed_table import KeyedTable
 from releasewake.sources.schemas import ARCHIVES
 from releasewake.sources.tables import Tables
 from releasewake.sql_statements import statement
+from releasewake.streaming.counts import monthly_activity_table, start_monthly_activity
 from releasewake.streaming.discussions import read_early_replies, start_early_replies
 from releasewake.streaming.sessions import session_table, start_author_sessions
 from releasewake.streaming.subset import start_extract_subset
@@ -46,6 +48,38 @@ def test_shuffled_arrivals_with_a_replayed_batch(spark, tmp_path, name):
     assert_matches_sql(result, data, statement(name))
 
 
+def test_monthly_activity_shuffles_the_name_last_and_keeps_its_state_key(
+    spark, forum, tmp_path, capsys
+):
+    tables = forum(forum_comments=[{"id": "a", "subreddit": "x", "year": 2020, "month": 1}])
+    table = monthly_activity_table(spark, str(tmp_path))
+    query = start_monthly_activity(tables.submission_stream, tables.comment_stream, table)
+    query.awaitTermination()
+    query.explain()
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    # Stored checkpoints hold their keys in this order, and cannot be resumed with another.
+    assert "StreamingDeduplicate [subreddit, source, year, id, month]" in plan
+    assert re.search(r"Exchange.*\n.*MapInArrow.*\[year, month, source, id, subreddit\]", plan)
+
+
+def test_monthly_activity_counts_an_id_once_per_source_name_and_month(spark, tmp_path):
+    def arrive(**archives):
+        names = ("id", "subreddit", "year", "month")
+        rows = {table: [dict(zip(names, row)) for row in new] for table, new in archives.items()}
+        data = write_forum(tmp_path / "data", **rows)
+        return STREAMS["stream_monthly_activity"](spark, data, f"{tmp_path}/store")
+
+    record = ("a", "x", 2020, 1)
+    with_nulls = [(*record[:n], None, *record[n + 1 :]) for n in range(4)]
+    assert_rows(arrive(forum_comments=with_nulls), [])
+    assert_rows(arrive(forum_comments=[record, record]), [("x", 2020, 1, 0, 1)])
+    others = [("a", "X", 2020, 1), ("a", "x", 2019, 13), ("x", "a", 2020, 1), ("", "", 2020, 1)]
+    assert_rows(
+        arrive(forum_submissions=[record], forum_comments=[record, *others]),
+        [("x", 2020, 1, 1, 1), *((*cell, 0, 1) for _, *cell in others)],
+    )
+
+
 @pytest.mark.parametrize("scale", [None, "as_at_scale"])
 def test_the_subset_gets_each_arriving_record_once(spark, awkward, tmp_path, request, scale):
     if scale:
